@@ -9,7 +9,7 @@ from stationmart.functions.times import hour_timestamp
 from stationmart.operators.grouping import join_summary
 from stationmart.operators.ordering import OrderedBlocks
 from stationmart.schemas import DAY, HOUR, SITE, SITE_HOUR, TEMPERATURE
-from stationmart.warehouse.cleaning import neighbor_mean
+from stationmart.warehouse.cleaning import NEXT_TEMP, PREVIOUS_TEMP, neighbor_mean
 from stationmart.warehouse.validation import valid_reports
 
 
@@ -19,8 +19,8 @@ def fill_within_site(observations: DataFrame) -> DataFrame:
     return gaps.select(
         "row_id",
         *SITE_HOUR,
-        F.col("previous")[TEMPERATURE].alias("prev_temp"),
-        F.col("next")[TEMPERATURE].alias("next_temp"),
+        F.col(PREVIOUS_TEMP).alias("prev_temp"),
+        F.col(NEXT_TEMP).alias("next_temp"),
         neighbor_mean().alias("filled_temp"),
     )
 
@@ -71,7 +71,7 @@ def fill_from_nearby_sites(observations: DataFrame, k: int = 3) -> DataFrame:
 
 
 def _with_site_neighbors(observations: DataFrame) -> DataFrame:
-    """Valid reports with the `previous` and `next` report of the same site, in whichever batch."""
+    """Valid reports with the temperatures of the same site's previous and next report, in whichever batch."""
     reports = valid_reports(observations).select("row_id", *SITE_HOUR, TEMPERATURE)
     blocks = OrderedBlocks.cut(reports, [*SITE_HOUR, "row_id"], n_rows=observations.count())
     return blocks.with_neighbors([TEMPERATURE], within=[SITE]).rows

@@ -13,10 +13,14 @@ DAYTIME_LABELS = [f"{hour:02d}:00" for hour in DAYTIME_HOURS]
 _DATE_WITH_TIME = r"(?s)\A(?!0000)\d{4}-\d\d-\d\d.{9}\z"
 
 
+def date_part(text: Column | str) -> Column:
+    """The date of a text that `report_date` is known to accept, without checking its form again."""
+    return F.substring(text, 1, 10).try_cast("date")
+
+
 def report_date(text: Column | str) -> Column:
     """The date of a text like 2024-01-23T00:00:00; null unless it is a real day in exactly that form."""
-    text = as_column(text)
-    return F.when(text.rlike(_DATE_WITH_TIME), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(as_column(text).rlike(_DATE_WITH_TIME), date_part(text))
 
 
 def is_clock_hour(hour: Column | str) -> Column:

@@ -37,12 +37,6 @@ def group_mode(rows: DataFrame, group: Sequence[str], value: str, weight: str |
     )
 
 
-def fill_from_group(rows: DataFrame, fills: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Replace a null `value` by that of its group's row in `fills`. A null group key matches nothing."""
-    joined = join_summary(rows, fills.select(*group, F.col(value).alias("_fill")), group, "left")
-    return joined.withColumn(value, F.coalesce(value, "_fill")).select(*rows.columns)
-
-
 def last_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
 ) -> DataFrame:

@@ -1,9 +1,9 @@
 """Window calculations over one total order, however unevenly its keys are filled.
 
 A window partitioned by site would send a flooding site to one task, and a window without partitions would
-send everything there. Here the order is cut into blocks of about equal size instead, even in the middle
-of a key. Each block is sorted by one task, and a summary with a few rows per block carries neighbors and
-sums across the cuts.
+send everything there. Here the order is cut into blocks of about equal size instead, in the middle of a
+key if need be, and each block is sorted by one task. Adjacent blocks overlap a little, so that rows at a
+cut see their neighbors, and one number per block carries running sums across the cuts.
 
 The cuts come from a sample, but they only balance the work: any cuts give the same results. They are
 constants in the plan, so a task that is run again puts every row in the same block.
@@ -13,148 +13,124 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 BLOCK = "_block"
 ROWS_PER_BLOCK = 4_000_000
-# Bounds the cuts and every per-block summary that is broadcast below.
+# These bound the sample, the cuts, and the per-block summary that is broadcast.
 MAX_BLOCKS = 65_536
-SAMPLES_PER_BLOCK = 200
 MAX_SAMPLES = 1_000_000
+SAMPLES_PER_BLOCK = 200
+
+
+class Cut(NamedTuple):
+    """Two successive keys of the sample. A block begins at `after`, and both blocks see the rows between them."""
+
+    before: dict
+    after: dict
 
 
 @dataclass(frozen=True)
 class OrderedBlocks:
-    """Rows with a `_block` number that never falls along `order`, which must have no ties."""
+    """Rows with a `_block` number that never falls along `order`.
+
+    The order is ascending with nulls first and must have no ties. The rows are read more than once, so they
+    must be the same each time. Below, `within` always names leading columns of the order.
+    """
 
     rows: DataFrame
     order: Sequence[str]
-    n_blocks: int
+    cuts: Sequence[Cut]
     shuffled: bool = False
 
     @classmethod
     def cut(
         cls, rows: DataFrame, order: Sequence[str], *, n_blocks: int | None = None, n_rows: int | None = None
     ) -> OrderedBlocks:
-        """Cut `rows`, ascending by `order` with nulls first. A rough `n_rows` saves counting them."""
+        """Cut into at most `n_blocks`, by default enough for all cores. A rough `n_rows` saves a count."""
         n_rows = rows.count() if n_rows is None else n_rows
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_blocks = min(n_blocks or max(cores, math.ceil(n_rows / ROWS_PER_BLOCK)), MAX_BLOCKS)
-        cuts = _quantile_cuts(rows, order, n_blocks, n_rows)
-        return cls(_with_block_number(rows, order, cuts), order, n_blocks)
-
-    def with_columns(self, columns: Mapping[str, Column]) -> OrderedBlocks:
-        return replace(self, rows=self.rows.withColumns(dict(columns)))
-
-    def with_sequence(self, name: str) -> OrderedBlocks:
-        """Add a number that rises along the order, with gaps. It is cheaper than a running count."""
-        sequence = F.shiftleft(F.col(BLOCK).cast("long"), 32) + F.row_number().over(self._along())
-        return self._by_block().with_columns({name: sequence})
+        return cls(rows, order, _choose_cuts(rows, order, n_blocks, n_rows))._numbered()
 
     def with_neighbors(self, columns: Sequence[str], within: Sequence[str] = ()) -> OrderedBlocks:
-        """Add the structs `previous` and `next`, which hold `columns` of the adjacent rows.
-
-        `within` names leading columns of the order; a neighbor that differs in them is null.
-        """
-        value, key = F.struct(*within, *columns), F.struct(*self.order)
-        ends = self.rows.groupBy(BLOCK).agg(
-            F.min_by(value, key).alias("first"), F.max_by(value, key).alias("last")
-        )
-        across = Window.orderBy(BLOCK)
-        beyond = ends.select(
-            BLOCK, F.lag("last").over(across).alias("_before"), F.lead("first").over(across).alias("_after")
-        )
-
-        def neighbor(inside: str, outside: str) -> Column:
-            found = F.coalesce(inside, outside)
-            same_series = F.lit(True)
-            for name in within:
-                same_series &= found[name].eqNullSafe(F.col(name))
-            return F.when(same_series, found)
-
-        local = self._by_block().with_columns(
-            {"previous": F.lag(value).over(self._along()), "next": F.lead(value).over(self._along())}
+        """Add `previous_<column>` and `next_<column>` from the adjacent rows with the same `within`."""
+        key, block = F.struct(*self.order), F.col(BLOCK)
+        near_start = key <= F.get(self._keys([cut.after for cut in self.cuts]), block - 1)
+        near_end = key >= F.get(self._keys([cut.before for cut in self.cuts]), block)
+        seen_from = F.sequence(block - F.when(near_start, 1).otherwise(0), block + F.when(near_end, 1).otherwise(0))
+        overlapping = self.rows.withColumn("_home", block).withColumn(BLOCK, F.explode(seen_from))
+
+        along = self._along(within)
+        neighbors = {f"previous_{name}": F.lag(name).over(along) for name in columns}
+        neighbors |= {f"next_{name}": F.lead(name).over(along) for name in columns}
+        rows = self._shuffle(overlapping).withColumns(neighbors).where(block == F.col("_home")).drop("_home")
+        return replace(self, rows=rows, shuffled=True)
+
+    def with_running_sum(self, name: str, value: Column, within: Sequence[str] = ()) -> OrderedBlocks:
+        """Add the sum of a non-null `value` up to and including each row. It restarts when `within` changes."""
+        so_far = self._along(within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        earlier_blocks = Window.partitionBy(*within).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        piece = F.struct(BLOCK, *within)
+        # Only the series that a block begins in can have a carry, so there is at most one per block.
+        carries = (
+            self.rows.groupBy(BLOCK, *within)
+            .agg(F.sum(value).alias(name))
+            .select(piece.alias("_piece"), F.sum(name).over(earlier_blocks).alias("_carry"))
+            .where(F.col("_carry").isNotNull())
         )
-        rows = local.rows.join(F.broadcast(beyond), BLOCK, "left").withColumns(
-            {"previous": neighbor("previous", "_before"), "next": neighbor("next", "_after")}
+        rows = (
+            (self.rows if self.shuffled else self._shuffle(self.rows))
+            .withColumn(name, F.sum(value).over(so_far))
+            .join(F.broadcast(carries), piece == F.col("_piece"), "left")
+            .withColumn(name, F.col(name) + F.coalesce("_carry", F.lit(0)))
         )
-        return replace(local, rows=rows.drop("_before", "_after"))
-
-    def with_running_sums(self, values: Mapping[str, Column], within: Sequence[str] = ()) -> OrderedBlocks:
-        """Add sums up to and including each row. They restart when the leading columns `within` change."""
-        inside = self._along(within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._with_sums(values, within, inside, last_block=-1)
+        return replace(self, rows=rows.drop(*carries.columns), shuffled=True)
 
-    def with_group_sums(self, values: Mapping[str, Column], group: Sequence[str]) -> OrderedBlocks:
-        """Add the sums of each row's whole group. Only a few groups may interleave along the order."""
-        inside = self._along(group).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return self._with_sums(values, group, inside, last_block=Window.unboundedFollowing)
+    def _numbered(self) -> OrderedBlocks:
+        """Binary search among the cuts: each step adds one bit to the block number."""
+        starts = [cut.after for cut in self.cuts]
+        key, block = F.struct(*self.order), F.col(BLOCK)
+        rows = self.rows.withColumn(BLOCK, F.lit(0))
+        for bit in reversed(range(len(starts).bit_length())):
+            pivots = self._keys(starts[2**bit - 1 :: 2 ** (bit + 1)])
+            rows = rows.withColumn(BLOCK, block * 2 + F.when(key >= F.get(pivots, block), 1).otherwise(0))
+        return replace(self, rows=rows)
 
-    def _with_sums(
-        self, values: Mapping[str, Column], group: Sequence[str], inside: WindowSpec, last_block: int
-    ) -> OrderedBlocks:
-        """Sum within each block, and add what a group that spans a cut has in its other blocks."""
-        terms = {name: F.coalesce(value, F.lit(0)) for name, value in values.items()}
-        piece = F.struct(BLOCK, *group)
-        pieces = self.rows.groupBy(BLOCK, *group).agg(*(F.sum(t).alias(name) for name, t in terms.items()))
-        whole = Window.partitionBy(*group).orderBy(BLOCK)
-        reach = whole.rowsBetween(Window.unboundedPreceding, last_block)
-        includes_own = int(last_block >= 0)
-        elsewhere = pieces.select(
-            piece.alias("_piece"),
-            (F.count("*").over(reach) - includes_own).alias("_others"),
-            F.struct(*((F.sum(n).over(reach) - includes_own * F.col(n)).alias(n) for n in terms)).alias("_sums"),
-        ).where(F.col("_others") > 0)
-
-        local = self._by_block().with_columns({name: F.sum(t).over(inside) for name, t in terms.items()})
-        rows = local.rows.join(F.broadcast(elsewhere), piece == F.col("_piece"), "left").withColumns(
-            {name: F.col(name) + F.coalesce(F.col("_sums")[name], F.lit(0)) for name in terms}
-        )
-        return replace(local, rows=rows.drop(*elsewhere.columns))
+    def _keys(self, keys: Sequence[dict]) -> Column:
+        """A constant array of keys. As one JSON text, even thousands of them reach Spark in a single call."""
+        key_type = StructType([self.rows.schema[name] for name in self.order])
+        return F.from_json(F.lit(json.dumps(keys)), ArrayType(key_type))
 
-    def _along(self, group: Sequence[str] = ()) -> WindowSpec:
-        return Window.partitionBy(BLOCK, *group).orderBy(*(name for name in self.order if name not in group))
+    def _along(self, within: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(BLOCK, *within).orderBy(*self.order[len(within) :])
 
-    def _by_block(self) -> OrderedBlocks:
-        if self.shuffled:
-            return self
-        return replace(self, rows=self.rows.repartitionById(self.n_blocks, BLOCK), shuffled=True)
+    def _shuffle(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(len(self.cuts) + 1, BLOCK)
 
 
 def sort_with_position(rows: DataFrame, order: Sequence[str], position: str) -> DataFrame:
     """Sort ascending with nulls last, within and across partitions, and number the rows from 1."""
     flags = {f"_no_{name}": F.col(name).isNull() for name in order}
     nulls_last = [column for pair in zip(flags, order) for column in pair]
-    blocks = OrderedBlocks.cut(rows.withColumns(flags), nulls_last).with_running_sums({position: F.lit(1)})
+    blocks = OrderedBlocks.cut(rows.withColumns(flags), nulls_last).with_running_sum(position, F.lit(1))
     return blocks.rows.sortWithinPartitions(BLOCK, *nulls_last).select(*rows.columns, position)
 
 
-def _quantile_cuts(rows: DataFrame, order: Sequence[str], n_blocks: int, n_rows: int) -> list[dict | None]:
-    """The keys at which blocks 1 and up begin, in their JSON form."""
+def _choose_cuts(rows: DataFrame, order: Sequence[str], n_blocks: int, n_rows: int) -> list[Cut]:
+    """Cuts at the quantiles of a sample. Only the cuts are collected, not the sample."""
     if n_blocks == 1 or n_rows == 0:
         return []
     fraction = min(1.0, min(n_blocks * SAMPLES_PER_BLOCK, MAX_SAMPLES) / n_rows)
     sample = rows.select(*order).sample(fraction, seed=0)
     keys = sample.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("keys"))
-    cuts = F.transform(
-        F.sequence(F.lit(1), F.lit(n_blocks - 1)),
-        lambda block: F.get("keys", (block / n_blocks * F.size("keys")).cast("int")),
-    )
-    return json.loads(keys.select(F.to_json(cuts)).first()[0])
-
-
-def _with_block_number(rows: DataFrame, order: Sequence[str], cuts: list[dict | None]) -> DataFrame:
-    """Binary search among the cuts: each step adds one bit to the block number."""
-    key = F.struct(*order)
-    cuts_type = ArrayType(rows.select(*order).schema)
-    rows = rows.withColumn(BLOCK, F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        pivots = F.from_json(F.lit(json.dumps(cuts[2**bit - 1 :: 2 ** (bit + 1)])), cuts_type)
-        upper_half = F.when(key >= F.get(pivots, F.col(BLOCK)), 1).otherwise(0)
-        rows = rows.withColumn(BLOCK, F.col(BLOCK) * 2 + upper_half)
-    return rows
+    blocks = F.sequence(F.lit(1), F.lit(n_blocks - 1))
+    quantiles = F.transform(blocks, lambda block: (block / n_blocks * F.size("keys")).cast("int"))
+    pairs = F.transform(F.array_except(quantiles, F.lit([0])), lambda place: F.slice("keys", place, 2))
+    return [Cut(*pair) for pair in json.loads(keys.select(F.to_json(pairs)).first()[0])]

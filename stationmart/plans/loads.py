@@ -13,17 +13,11 @@ from stationmart.sources.scratch import materialize, scratch_folder
 from stationmart.sources.tables import read_table, read_tables
 from stationmart.warehouse.cleaning import clean
 from stationmart.warehouse.corrections import current_hours_table, upsert_hours
-from stationmart.warehouse.dimensions import GEO, SITES, Dimension, attach_keys, geo_rows, site_rows
-from stationmart.warehouse.loading import (
-    LoadOptions,
-    batch_ids_of,
-    derive_star,
-    load_batches,
-    load_csv_folder,
-    resume_load,
-)
+from stationmart.warehouse.dimensions import GEO, SITE_ATTRIBUTES, SITES, Dimension, attach_keys, geo_rows, site_rows
+from stationmart.warehouse.loading import LoadOptions, batch_ids_of, load_batches, load_csv_folder, resume_load
 from stationmart.warehouse.reporting import load_then_report
 from stationmart.warehouse.site_history import current_sites_table, upsert_sites
+from stationmart.warehouse.star import derive_star
 from stationmart.warehouse.store import ADOPTED, StarStore
 from stationmart.warehouse.validation import valid_reports
 
@@ -47,7 +41,7 @@ def attach_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     observations, geo, sites = read_tables(spark, data_dir, "observations", "stored_geo", "stored_sites")
     own = ["row_id", SITE, *GEO.natural_key]
     keyed = attach_keys(observations.select(*own), geo, sites)
-    return keyed.select(*own, GEO.foreign_key, SITES.foreign_key, "site_name", "latitude", "longitude")
+    return keyed.select(*own, GEO.foreign_key, SITES.foreign_key, *SITE_ATTRIBUTES)
 
 
 def hourly_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +65,7 @@ def load_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_batch_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly run: load the earliest waiting batch over its provisional load, and return all facts."""
     store = _new_store(spark)
-    store.adopt_dimension(GEO, read_table(spark, data_dir, "stored_geo"))
-    store.adopt_dimension(SITES, read_table(spark, data_dir, "stored_sites"))
-    store.adopt_facts(read_table(spark, data_dir, "stored_facts"))
-    store.adopt_daily(read_table(spark, data_dir, "stored_daily"))
+    store.adopt(*read_tables(spark, data_dir, "stored_geo", "stored_sites", "stored_facts", "stored_daily"))
     observations = read_table(spark, data_dir, "observations")
     load_batches(observations, store, batch_ids_of(observations)[:1], LoadOptions(replace_month=True))
     return store.facts()
@@ -119,7 +110,7 @@ def aggregate_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily aggregate after each batch has displaced its calendar month."""
     observations, store = read_table(spark, data_dir, "observations"), _new_store(spark)
     store.adopt_daily(read_table(spark, data_dir, "stored_daily"))
-    daily = materialize(derive_star(observations).daily, "daily")
+    daily = materialize(derive_star(observations).daily(), "daily")
     store.replace_daily_months(daily, batch_ids_of(observations))
     return store.daily().drop("dt")
 

@@ -15,8 +15,9 @@ from stationmart.sources.scratch import materialize, scratch_folder
 from stationmart.sources.tables import Table, read_table, read_tables
 from stationmart.warehouse import cleaning, dimensions
 from stationmart.warehouse.dimensions import GEO, SITES, Dimension
-from stationmart.warehouse.loading import batch_ids_of, derive_star, load_batches
+from stationmart.warehouse.loading import batch_ids_of, load_batches
 from stationmart.warehouse.reporting import hottest_site_days, publish
+from stationmart.warehouse.star import derive_star
 from stationmart.warehouse.store import StarStore
 from stationmart.warehouse.validation import valid_reports
 
@@ -56,7 +57,7 @@ def fact_batch_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after those batches that are delivered again have been written over."""
     store = _store_with_facts(spark, data_dir)
     again = _observations(spark, data_dir).where(F.col("dt").isin(store.fact_table.partition_values()))
-    store.fact_table.replace(derive_star(again).facts, batch_ids_of(again))
+    store.fact_table.replace(derive_star(again).facts(), batch_ids_of(again))
     return store.facts()
 
 
@@ -116,14 +117,14 @@ def group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_with_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid report's country, filled from its batch and region where it had none."""
     reports = _reports(spark, data_dir)
-    filled = cleaning.fill_countries(reports, cleaning.region_countries(reports))
+    filled = cleaning.fill_countries(reports, cleaning.usual_countries(reports))
     return filled.select("row_id", "region", "country")
 
 
 def fill_with_neighbor_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports without a reading, with what their neighbors in the batch fill in."""
-    filled = cleaning.fill_temperatures(_reports(spark, data_dir)).rows
-    return filled.where(F.col(TEMPERATURE).isNull()).select("row_id", "dt", *SITE_HOUR, "filled_temp")
+    reports = _reports(spark, data_dir).select("row_id", "dt", *SITE_HOUR, TEMPERATURE)
+    return cleaning.filled_gaps(reports).withColumnRenamed(TEMPERATURE, "filled_temp")
 
 
 def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,12 +227,12 @@ def distinct_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly facts that a load would write."""
-    return derive_star(_observations(spark, data_dir)).facts
+    return derive_star(_observations(spark, data_dir)).facts()
 
 
 def daily_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily aggregate that a load would write."""
-    return derive_star(_observations(spark, data_dir)).daily
+    return derive_star(_observations(spark, data_dir)).daily()
 
 
 def collect_hourly_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +279,7 @@ def load_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def hottest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hottest site-day of the raw reports, as a load would report it, but without keeping a store."""
     star = derive_star(_observations(spark, data_dir))
-    return hottest_site_days(materialize(star.daily, "daily"), star.geo, star.sites, measures.TOLERANCE)
+    return hottest_site_days(materialize(star.daily(), "daily"), star.geo, star.sites, measures.TOLERANCE)
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:

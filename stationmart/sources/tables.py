@@ -80,6 +80,10 @@ class Table:
     def partition_values(self) -> list[str]:
         return self.folder.partition_values(self.partition_by[0])
 
+    def create(self, rows: DataFrame) -> None:
+        """Write a table that must not exist yet."""
+        self._writer(rows).mode("errorifexists").parquet(self.folder.path)
+
     def write(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content. They must not be read from the table itself."""
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.folder.path)

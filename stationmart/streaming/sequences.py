@@ -17,6 +17,7 @@ from stationmart.schemas import DAY, DOUBLE, HOUR, INT, LONG, SITE, TEMPERATURE,
 from stationmart.sources.scratch import materialize
 from stationmart.sources.tables import Table
 from stationmart.streaming.job import DeliveryJob
+from stationmart.warehouse.cleaning import NEXT_TEMP, PREVIOUS_TEMP
 from stationmart.warehouse.validation import valid_reports
 
 # Frost hours that are at most this many hours apart belong to one episode.
@@ -42,13 +43,13 @@ class NeighborFill(DeliveryJob):
     def apply(self, changes: DataFrame, delivery: int) -> None:
         reports = self._last_reports(delivery - 1).read().unionByName(changes, allowMissingColumns=True)
         ordered = OrderedBlocks.cut(reports, [SITE, "row_id"]).with_neighbors(["row_id", TEMPERATURE], [SITE])
-        before = F.coalesce(F.col("previous")[TEMPERATURE], "reading_before")
+        before = F.coalesce(PREVIOUS_TEMP, "reading_before")
         is_last = F.col("next_row_id").isNull()
         flanked = ordered.rows.select(
             *changes.columns,
             before.alias("reading_before"),
-            F.col("next.row_id").alias("next_row_id"),
-            ((before + F.col("next")[TEMPERATURE]) / 2).alias("filled_temp"),
+            "next_row_id",
+            ((before + F.col(NEXT_TEMP)) / 2).alias("filled_temp"),
         )
         of_interest = materialize(flanked.where(is_last | F.col(TEMPERATURE).isNull()), "gaps")
         self.fills.partition(delivery).write(of_interest.where(~is_last))

@@ -1,80 +1,116 @@
 """Cleaning of hourly reports. Every batch is cleaned on its own, even when several share a DataFrame."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationmart.concurrency import run_together
 from stationmart.functions.keys import trimmed_name
+from stationmart.functions.measures import zero_filled_mean
 from stationmart.functions.times import day_night, hour_label
-from stationmart.operators.grouping import fill_from_group, group_mode
+from stationmart.operators.grouping import group_mode, join_summary
 from stationmart.operators.ordering import OrderedBlocks
 from stationmart.schemas import DAY, HOUR, SITE, SITE_HOUR, TEMPERATURE
+from stationmart.sources.scratch import materialize
 from stationmart.warehouse.validation import valid_reports
 
-# How several reports of one site-hour are ordered: as delivered, or, where there is no such order, by value.
-DELIVERY_ORDER = ("row_id",)
-TEMPERATURE_ORDER = (TEMPERATURE, "row_id")
+PREVIOUS_TEMP, NEXT_TEMP = f"previous_{TEMPERATURE}", f"next_{TEMPERATURE}"
 
 _BATCH_REGION = ["dt", "region"]
 
 
+@dataclass(frozen=True)
+class Adjacency:
+    """Which reports of a batch are neighbors. They are ordered by site, date and hour, however far apart.
+
+    across_sites: the order runs on from one site to the next, so a gap in a site's first report can borrow
+        from the previous site's last.
+    repeats_by_value: several reports of one site-hour are ordered by temperature, missing ones first,
+        instead of by `row_id`. This is for input that has no order of delivery.
+    """
+
+    across_sites: bool = True
+    repeats_by_value: bool = False
+
+    def order(self) -> list[str]:
+        return ["dt", *SITE_HOUR, *([TEMPERATURE] if self.repeats_by_value else []), "row_id"]
+
+    def series(self) -> list[str]:
+        return ["dt"] if self.across_sites else ["dt", SITE]
+
+    def precedence(self) -> Column:
+        """A number that is greatest for the last of a site-hour's unfilled reports."""
+        return F.coalesce(TEMPERATURE, F.lit(float("-inf"))) if self.repeats_by_value else F.col("row_id")
+
+
 def region_countries(reports: DataFrame, weight: str | None = None) -> DataFrame:
     """Per batch and region, the country that most of its reports name, and how clear that choice is."""
     modes = group_mode(reports.where(F.col("region").isNotNull()), _BATCH_REGION, "country", weight)
-    return modes.withColumnsRenamed(
-        {"mode_rows": "country_rows", "n_values": "n_countries", "null_rows": "blank_rows"}
-    )
+    return modes.withColumnsRenamed({"mode_rows": "country_rows", "n_values": "n_countries", "null_rows": "blank_rows"})
+
 
+def usual_countries(reports: DataFrame, weight: str | None = None) -> DataFrame:
+    """The choices of `region_countries` as a scratch table, which Spark broadcasts if it finds it small."""
+    choices = region_countries(reports, weight).select(*_BATCH_REGION, F.col("country").alias("usual_country"))
+    return materialize(choices, "countries")
 
-def fill_countries(reports: DataFrame, countries: DataFrame) -> DataFrame:
-    """Give reports without a country the one that `region_countries` chose for their batch and region."""
-    return fill_from_group(reports, countries, _BATCH_REGION, "country")
+
+def fill_countries(reports: DataFrame, usual: DataFrame) -> DataFrame:
+    """Give each report without a country the `usual_countries` of its batch and region, if there is one."""
+    joined = reports.join(usual, _BATCH_REGION, "left")
+    return joined.withColumn("country", F.coalesce("country", "usual_country")).select(*reports.columns)
 
 
 def neighbor_mean() -> Column:
-    """The mean temperature of the `previous` and `next` reports; null if either lacks one."""
-    return (F.col("previous")[TEMPERATURE] + F.col("next")[TEMPERATURE]) / 2
+    """The mean temperature of the previous and next reports; null if either lacks one."""
+    return (F.col(PREVIOUS_TEMP) + F.col(NEXT_TEMP)) / 2
 
 
-def fill_temperatures(
-    reports: DataFrame,
-    *,
-    tie_order: Sequence[str] = DELIVERY_ORDER,
-    across_sites: bool = True,
-    n_rows: int | None = None,
-) -> OrderedBlocks:
-    """Add `filled_temp`: the reading, or for a lone gap the mean of the reports before and after it.
+def filled_gaps(reports: DataFrame, adjacency: Adjacency = Adjacency(), n_rows: int | None = None) -> DataFrame:
+    """The reports without a reading, with the mean of their two neighbors' readings in its place.
 
-    A batch is ordered by site, date and hour, and distance in time is ignored. By default that order runs
-    on from one site to the next, so a site's first report can borrow from the previous site's last.
+    Neighbors are read before any fill, so adjacent gaps stay null. All reports have to be sorted to find the
+    neighbors, but only the few gaps take their other columns through that shuffle.
     """
-    blocks = OrderedBlocks.cut(reports, ["dt", *SITE_HOUR, *tie_order], n_rows=n_rows)
-    blocks = blocks.with_neighbors([TEMPERATURE], within=["dt"] if across_sites else ["dt", SITE])
-    return blocks.with_columns({"filled_temp": F.coalesce(TEMPERATURE, neighbor_mean())})
+    sorted_columns = list(dict.fromkeys([*adjacency.order(), TEMPERATURE]))
+    others = F.struct(*(name for name in reports.columns if name not in sorted_columns))
+    narrow = reports.select(*sorted_columns, F.when(F.col(TEMPERATURE).isNull(), others).alias("others"))
+    blocks = OrderedBlocks.cut(narrow, adjacency.order(), n_rows=n_rows)
+    gaps = blocks.with_neighbors([TEMPERATURE], within=adjacency.series()).rows.where(F.col(TEMPERATURE).isNull())
+    return gaps.withColumn(TEMPERATURE, neighbor_mean()).select("*", "others.*").select(*reports.columns)
+
+
+def fill_temperatures(reports: DataFrame, adjacency: Adjacency = Adjacency(), n_rows: int | None = None) -> DataFrame:
+    """All reports with their lone gaps filled. The fills are computed now, so reading the result sorts nothing."""
+    gaps = materialize(filled_gaps(reports, adjacency, n_rows), "gaps")
+    return reports.where(F.col(TEMPERATURE).isNotNull()).unionByName(gaps)
 
 
-def clean(observations: DataFrame, *, across_sites: bool = True) -> DataFrame:
-    """One cleaned row per valid report, with the mean of its site's day or night.
+def with_day_night_means(reports: DataFrame) -> DataFrame:
+    """Add `day_night`, and the `avg_temp` and `count_temp` of that part of the site's date in its batch.
 
-    Names lose their code, countries and lone temperature gaps are filled, and the hour becomes HH:00.
-    `count_temp` counts the readings of the site, date and `day_night` after filling. `avg_temp` is their
-    sum divided by the number of reports, so that readings that are still missing count as zero.
+    `count_temp` counts readings. `avg_temp` counts the missing ones as zero, and is null if all are missing.
     """
-    reports = valid_reports(observations)
-    filled = F.col("filled_temp")
-    totals = {"total": filled, "n_reports": F.lit(1), "count_temp": filled.isNotNull().cast("int")}
-    blocks = (
-        fill_temperatures(reports, across_sites=across_sites, n_rows=observations.count())
-        .with_columns({"day_night": day_night(HOUR)})
-        .with_group_sums(totals, ["dt", SITE, DAY, "day_night"])
+    group = ["dt", SITE, DAY, "day_night"]
+    flagged = reports.withColumn("day_night", day_night(HOUR))
+    means = flagged.groupBy(*group).agg(
+        zero_filled_mean(TEMPERATURE).alias("avg_temp"), F.count(TEMPERATURE).alias("count_temp")
     )
-    cleaned = fill_countries(blocks.rows, region_countries(reports)).withColumns(
-        {
-            HOUR: hour_label(HOUR),
-            TEMPERATURE: filled,
-            "site_name": trimmed_name("site_name", SITE),
-            "avg_temp": F.when(F.col("count_temp") > 0, F.col("total") / F.col("n_reports")),
-        }
+    return join_summary(flagged, means, group).select(*flagged.columns, "avg_temp", "count_temp")
+
+
+def clean(observations: DataFrame, adjacency: Adjacency = Adjacency()) -> DataFrame:
+    """One cleaned row per valid report.
+
+    Names lose their code, countries and lone temperature gaps are filled, the means of the filled
+    temperatures are added, and the hour becomes HH:00.
+    """
+    reports = valid_reports(observations)
+    averaged, countries = run_together(
+        observations.sparkSession,
+        lambda: with_day_night_means(fill_temperatures(reports, adjacency, observations.count())),
+        lambda: usual_countries(reports),
     )
-    return cleaned.select(*observations.columns, "day_night", "avg_temp", "count_temp")
+    labels = {HOUR: hour_label(HOUR), "site_name": trimmed_name("site_name", SITE)}
+    return fill_countries(averaged, countries).withColumns(labels)

@@ -31,6 +31,7 @@ GEO = Dimension(
     "geo_location", "geo_dimension", GEO_DIMENSION, ("region", "country"), "location_id", "fk_location_id"
 )
 SITES = Dimension("site", "site_dimension", SITE_DIMENSION, (SITE,), "site_id", "fk_site_id")
+SITE_ATTRIBUTES = ["site_name", "latitude", "longitude"]
 DIMENSIONS = {dimension.name: dimension for dimension in (GEO, SITES)}
 
 

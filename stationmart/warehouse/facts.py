@@ -1,40 +1,13 @@
 """The hourly facts and the daily aggregate of cleaned reports."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationmart.functions.times import DAYTIME_HOURS, DAYTIME_LABELS, hour_label, is_daytime
-from stationmart.schemas import (
-    DAILY_AGGREGATE,
-    DAY,
-    HOUR,
-    HOURLY_FACT,
-    HOURLY_READINGS,
-    MEASURES,
-    SITE,
-    SITE_HOUR,
-    TEMPERATURE,
-)
-from stationmart.warehouse.cleaning import DELIVERY_ORDER, fill_countries, fill_temperatures
+from stationmart.schemas import DAILY_AGGREGATE, DAY, HOUR, HOURLY_FACT, HOURLY_READINGS, SITE, TEMPERATURE
 from stationmart.warehouse.dimensions import GEO, SITES, attach_key, attach_keys
 
 
-def fact_input(
-    reports: DataFrame,
-    countries: DataFrame,
-    *,
-    tie_order: Sequence[str] = DELIVERY_ORDER,
-    across_sites: bool = True,
-    n_rows: int | None = None,
-) -> DataFrame:
-    """Valid reports, cleaned as far as the fact tables need it. `sequence` orders the reports of one hour."""
-    blocks = fill_temperatures(reports, tie_order=tie_order, across_sites=across_sites, n_rows=n_rows)
-    filled = blocks.with_sequence("sequence").rows.withColumn(TEMPERATURE, F.col("filled_temp"))
-    return fill_countries(filled.select("dt", *SITE_HOUR, *MEASURES, "region", "country", "sequence"), countries)
-
-
 def hourly_facts(cleaned: DataFrame, geo: DataFrame, sites: DataFrame) -> DataFrame:
     """One fact per report and per row that its site had in the dimension when the batch was loaded.
 
@@ -45,12 +18,12 @@ def hourly_facts(cleaned: DataFrame, geo: DataFrame, sites: DataFrame) -> DataFr
     return known_by_then.withColumn(HOUR, hour_label(HOUR)).select(*HOURLY_FACT.names)
 
 
-def daily_aggregates(cleaned: DataFrame, geo: DataFrame, site_keys: DataFrame) -> DataFrame:
+def daily_aggregates(cleaned: DataFrame, geo: DataFrame, sites: DataFrame) -> DataFrame:
     """Per batch, location, site and date: the daytime mean, and the last reading of each daytime hour.
 
     The mean covers all daytime reports of the site and date, under any location or none, and counts
     missing readings as zero. Site-days without a location or without any reading get no row.
-    `site_keys` holds each pair of code and `site_id` once.
+    Of several reports of one hour, the one with the greatest `precedence` is the last.
     """
     daytime = cleaned.where(is_daytime(HOUR))
     located = attach_key(daytime, {GEO.name: geo.select(*GEO.schema.names)}, GEO.name)
@@ -60,11 +33,11 @@ def daily_aggregates(cleaned: DataFrame, geo: DataFrame, site_keys: DataFrame) -
         _sum_in_hour_order().alias("total"),
         _last_reading_per_hour().alias("temperature"),
     )
-    site_day = Window.partitionBy("dt", SITE, DAY)
+    site_day = Window.partitionBy(SITE, DAY, "dt", SITES.foreign_key)
     total, n_reports, n_readings = (F.sum(name).over(site_day) for name in ("total", "n_reports", "n_readings"))
-    means = parts.withColumn("avg_temp", F.when(n_readings > 0, total / n_reports))
-    keyed = means.dropna(subset=[GEO.foreign_key, "avg_temp"]).join(site_keys, SITE)
-    return keyed.withColumnRenamed(SITES.key, SITES.foreign_key).select("dt", *DAILY_AGGREGATE.names)
+    site_keys = sites.select(SITE, F.col(SITES.key).alias(SITES.foreign_key)).distinct()
+    means = parts.join(site_keys, SITE).withColumn("avg_temp", F.when(n_readings > 0, total / n_reports))
+    return means.dropna(subset=[GEO.foreign_key, "avg_temp"]).select("dt", *DAILY_AGGREGATE.names)
 
 
 def _in_hour(hour: int, column: str) -> Column:
@@ -80,7 +53,7 @@ def _last_reading_per_hour() -> Column:
     """Nine fixed slots instead of a collected list, so a flood of repeats never makes a group grow."""
     slots = []
     for hour, label in zip(DAYTIME_HOURS, DAYTIME_LABELS):
-        sequence = _in_hour(hour, "sequence")
-        entry = F.struct(F.lit(label), F.max_by(TEMPERATURE, sequence))
-        slots.append(F.when(F.count(sequence) > 0, entry))
+        precedence = _in_hour(hour, "precedence")
+        entry = F.struct(F.lit(label), F.max_by(TEMPERATURE, precedence))
+        slots.append(F.when(F.count(precedence) > 0, entry))
     return F.array_compact(F.array(*slots)).cast(HOURLY_READINGS)

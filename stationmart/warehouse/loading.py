@@ -8,26 +8,21 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationmart.schemas import OBSERVATIONS, SITE
+from stationmart.concurrency import run_together
+from stationmart.schemas import OBSERVATIONS
 from stationmart.sources import csv_lines
 from stationmart.sources.csv_folder import read_batch_lines
 from stationmart.sources.folders import Folder
 from stationmart.sources.scratch import materialize, scratch_scope
-from stationmart.warehouse.cleaning import DELIVERY_ORDER, TEMPERATURE_ORDER, region_countries
-from stationmart.warehouse.dimensions import GEO, SITES, geo_rows, site_rows
-from stationmart.warehouse.facts import daily_aggregates, fact_input, hourly_facts
+from stationmart.warehouse.cleaning import Adjacency
+from stationmart.warehouse.dimensions import Dimension
+from stationmart.warehouse.star import derive_star
 from stationmart.warehouse.store import StarStore
-from stationmart.warehouse.validation import (
-    RejectedBatchError,
-    invalid_reports,
-    require_accepted,
-    valid_reports,
-)
+from stationmart.warehouse.validation import RejectedBatchError, invalid_reports, require_accepted
 
 log = logging.getLogger(__name__)
 
@@ -42,25 +37,16 @@ class LoadOptions:
 
     strict: refuse a batch with any fault before writing, instead of quarantining its invalid rows.
     replace_month: a batch also displaces the aggregate rows that other batches hold for its month.
-    across_sites: a gap in a site's first or last report may borrow from the adjacent site.
-    tie_order: the columns that order several reports of one site-hour.
+    adjacency: which reports may fill each other's gaps.
     after_write: called with a table's name and the batch ids after each write. If it raises, the load stops.
     """
 
     strict: bool = False
     replace_month: bool = False
-    across_sites: bool = True
-    tie_order: Sequence[str] = DELIVERY_ORDER
+    adjacency: Adjacency = Adjacency()
     after_write: Callable[[str, Sequence[str]], None] = _log_write
 
 
-class Star(NamedTuple):
-    geo: DataFrame
-    sites: DataFrame
-    facts: DataFrame
-    daily: DataFrame
-
-
 def batch_ids_of(rows: DataFrame) -> list[str]:
     """The batch ids in ascending order. They are dates, so the list stays short."""
     return sorted(row.dt for row in rows.select("dt").distinct().collect())
@@ -121,18 +107,8 @@ def load_csv_folder(
                 raise RejectedBatchError(f"Batch {line.dt} has a malformed line in {line.file_name}")
             require_accepted(observations)
         store.malformed_lines.replace(malformed, batch_ids)
-        _load(observations, store, batch_ids, replace(options, strict=False, tie_order=TEMPERATURE_ORDER))
-
-
-def derive_star(observations: DataFrame) -> Star:
-    """The four tables that loading every batch into an empty store would give, without a store."""
-    reports = valid_reports(observations)
-    census = _census(reports)
-    geo, sites = materialize(geo_rows(census), "geo"), materialize(site_rows(census), "sites")
-    cleaned = fact_input(reports, region_countries(census, weight="count"), n_rows=observations.count())
-    facts = hourly_facts(cleaned, geo, sites)
-    daily = daily_aggregates(cleaned, geo, _site_keys(sites))
-    return Star(geo.select(*GEO.schema.names), sites.select(*SITES.schema.names), facts, daily)
+        by_value = replace(options.adjacency, repeats_by_value=True)
+        _load(observations, store, batch_ids, replace(options, strict=False, adjacency=by_value))
 
 
 def _load(
@@ -149,46 +125,32 @@ def _load(
         require_accepted(observations)
     journal = store.journal()
     journal.begin(batch_ids)
+    load_no = journal.next_load_no
 
-    store.quarantine.replace(invalid_reports(observations), batch_ids)
-    options.after_write(store.quarantine.name, batch_ids)
+    def write_quarantine() -> None:
+        store.quarantine.replace(invalid_reports(observations), batch_ids)
+        options.after_write(store.quarantine.name, batch_ids)
 
-    reports = valid_reports(observations)
-    census = _census(reports)
-    for dimension, rows in ((GEO, geo_rows(census)), (SITES, site_rows(census))):
-        store.merge_dimension(dimension, rows, journal.next_load_no)
+    def write_dimension(dimension: Dimension, rows: DataFrame) -> DataFrame:
+        store.merge_dimension(dimension, rows, load_no)
         options.after_write(dimension.table, batch_ids)
+        # Rows of earlier loads count for every batch of this one, its own rows from their first batch on.
+        known_since = F.when(F.col("load_no") == load_no, F.col("first_dt"))
+        return store.dimension_table(dimension).read().withColumn("first_dt", known_since)
 
-    cleaned = fact_input(
-        reports,
-        region_countries(census, weight="count"),
-        tie_order=options.tie_order,
-        across_sites=options.across_sites,
-        n_rows=observations.count(),
-    )
-    cleaned = materialize(cleaned, "cleaned")
-    geo = store.dimension(GEO)
-    # Site rows of earlier loads count for every batch, those of this load from their own batch on.
-    known_since = F.when(F.col("load_no") == journal.next_load_no, F.col("first_dt"))
-    sites = store.dimension_table(SITES).read().withColumn("first_dt", known_since)
-
-    store.fact_table.replace(hourly_facts(cleaned, geo, sites), batch_ids)
-    options.after_write(store.fact_table.name, batch_ids)
+    def write_facts() -> None:
+        store.fact_table.replace(star.facts(), batch_ids)
+        options.after_write(store.fact_table.name, batch_ids)
 
+    spark = observations.sparkSession
+    star, _ = run_together(
+        spark, lambda: derive_star(observations, options.adjacency, write_dimension), write_quarantine
+    )
+    daily, _ = run_together(spark, lambda: materialize(star.daily(), "daily"), write_facts)
     replace_daily = store.replace_daily_months if options.replace_month else store.replace_daily_batches
-    replace_daily(daily_aggregates(cleaned, geo, _site_keys(sites)), batch_ids)
+    replace_daily(daily, batch_ids)
     options.after_write(store.daily_table.name, batch_ids)
-    journal.finish(label or f"load-{journal.next_load_no}")
-
-
-def _census(reports: DataFrame) -> DataFrame:
-    """Row counts per batch and description. One pass thus serves both dimensions and the country fill."""
-    described = reports.groupBy("dt", SITE, "site_name", "latitude", "longitude", "region", "country")
-    return materialize(described.count(), "census")
-
-
-def _site_keys(sites: DataFrame) -> DataFrame:
-    return sites.select(SITE, SITES.key).distinct()
+    journal.finish(label or f"load-{load_no}")
 
 
 def _checked(batch_ids: Sequence[str]) -> list[str]:

@@ -11,10 +11,9 @@ from stationmart.operators.ordering import OrderedBlocks
 from stationmart.schemas import DAY, HOUR, SITE, SITE_DIMENSION, STRING, schema
 from stationmart.sources.folders import Folder
 from stationmart.sources.tables import Table
+from stationmart.warehouse.dimensions import SITE_ATTRIBUTES
 from stationmart.warehouse.validation import valid_reports
 
-DESCRIPTION = ["site_name", "latitude", "longitude"]
-
 
 def current_sites_table(folder: Folder) -> Table:
     return Table(folder, "current_sites", schema(SITE_DIMENSION, merge_action=STRING))
@@ -30,8 +29,8 @@ def current_sites(stored: DataFrame, observations: DataFrame) -> DataFrame:
 
     `merge_action` is inserted, updated, unchanged, or kept for a site without such a report.
     """
-    described = F.struct(*DESCRIPTION)
-    latest = last_per_group(_described_reports(observations), [SITE], ["hour", "row_id"], DESCRIPTION)
+    described = F.struct(*SITE_ATTRIBUTES)
+    latest = last_per_group(_described_reports(observations), [SITE], ["hour", "row_id"], SITE_ATTRIBUTES)
     known = (
         stored.where(F.col(SITE).isNotNull())
         .withColumns({name: nan_to_null(name) for name in ("latitude", "longitude")})
@@ -47,7 +46,7 @@ def current_sites(stored: DataFrame, observations: DataFrame) -> DataFrame:
     )
     return known.join(latest.select(SITE, described.alias("reported")), SITE, "full").select(
         SITE,
-        *(F.coalesce(reported, greatest)[name].alias(name) for name in DESCRIPTION),
+        *(F.coalesce(reported, greatest)[name].alias(name) for name in SITE_ATTRIBUTES),
         F.coalesce("id", surrogate_key(SITE)).alias("site_id"),
         action.alias("merge_action"),
     )
@@ -55,22 +54,22 @@ def current_sites(stored: DataFrame, observations: DataFrame) -> DataFrame:
 
 def site_versions(observations: DataFrame) -> DataFrame:
     """One row per run of a site's reports with the same name and position, valid until the next run."""
-    reports = _described_reports(observations).select(SITE, "hour", "row_id", F.struct(*DESCRIPTION).alias("was"))
-    changed = ~F.col("was").eqNullSafe(F.col("previous.was"))
+    reports = _described_reports(observations).select(SITE, "hour", "row_id", F.struct(*SITE_ATTRIBUTES).alias("was"))
+    changed = ~F.col("was").eqNullSafe(F.col("previous_was"))
     numbered = (
         OrderedBlocks.cut(reports, [SITE, "hour", "row_id"], n_rows=observations.count())
         .with_neighbors(["was", "hour"], within=[SITE])
-        .with_running_sums({"version_no": changed.cast("int")}, within=[SITE])
+        .with_running_sum("version_no", changed.cast("int"), within=[SITE])
     )
-    ends_run = F.col("was") != F.col("next.was")
-    runs = numbered.rows.groupBy(SITE, "version_no", *(F.col("was")[name].alias(name) for name in DESCRIPTION))
+    ends_run = F.col("was") != F.col("next_was")
+    runs = numbered.rows.groupBy(SITE, "version_no", *(F.col("was")[name].alias(name) for name in SITE_ATTRIBUTES))
     return runs.agg(
         hour_timestamp(F.min("hour")).alias("valid_from"),
-        hour_timestamp(F.max(F.when(ends_run, F.col("next.hour")))).alias("valid_to"),
+        hour_timestamp(F.max(F.when(ends_run, F.col("next_hour")))).alias("valid_to"),
         F.count("*").alias("n_rows"),
     )
 
 
 def _described_reports(observations: DataFrame) -> DataFrame:
-    complete = valid_reports(observations).dropna(subset=DESCRIPTION)
+    complete = valid_reports(observations).dropna(subset=SITE_ATTRIBUTES)
     return complete.withColumns({"site_name": trimmed_name("site_name", SITE), "hour": epoch_hour(DAY, HOUR)})

@@ -17,12 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationmart.concurrency import run_together
 from stationmart.functions.times import month_of
 from stationmart.schemas import DAILY_AGGREGATE, DAY, HOUR, HOURLY_FACT, INT, STRING, schema
 from stationmart.sources.csv_lines import MALFORMED_LINES
 from stationmart.sources.folders import Folder
 from stationmart.sources.tables import Table, no_rows
-from stationmart.warehouse.dimensions import Dimension, unseen_rows, without_repeats
+from stationmart.warehouse.dimensions import GEO, SITES, Dimension, unseen_rows, without_repeats
 from stationmart.warehouse.journal import LoadJournal
 from stationmart.warehouse.validation import QUARANTINE
 
@@ -85,17 +86,27 @@ class StarStore:
             survives = F.col("dt") >= F.coalesce(last_turn[month_of(DAY)], "dt")
             self.replace_daily_batches(daily.where(survives), batch_ids)
 
+    def adopt(self, geo: DataFrame, sites: DataFrame, facts: DataFrame, daily: DataFrame) -> None:
+        """Start a new store as a copy of a star schema kept elsewhere."""
+        run_together(
+            self.root.spark,
+            lambda: self.adopt_dimension(GEO, geo),
+            lambda: self.adopt_dimension(SITES, sites),
+            lambda: self.adopt_facts(facts),
+            lambda: self.adopt_daily(daily),
+        )
+
     def adopt_dimension(self, dimension: Dimension, stored: DataFrame) -> None:
         """Start from a dimension kept elsewhere. Its repeated rows are dropped on the way in."""
         rows = without_repeats(stored, dimension).withColumn("first_dt", F.lit(None).cast(STRING))
-        self.dimension_table(dimension).partition(ADOPTED).write(rows)
+        self.dimension_table(dimension).create(rows.withColumn("load_no", F.lit(ADOPTED)))
 
     def adopt_facts(self, facts: DataFrame) -> None:
         """Start from hourly facts kept elsewhere."""
-        self.fact_table.write(facts)
+        self.fact_table.create(facts)
 
     def adopt_daily(self, daily: DataFrame) -> None:
         """Start from an aggregate kept elsewhere. Each row is filed under the first day of its month."""
         month = month_of(DAY)
         batch_id = F.concat(F.replace(month, F.lit("-")), F.lit("01"))
-        self.daily_table.write(daily.withColumns({"dt": batch_id, "obs_month": month}))
+        self.daily_table.create(daily.withColumns({"dt": batch_id, "obs_month": month}))

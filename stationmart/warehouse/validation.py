@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationmart.functions.measures import measured, nan_to_null
-from stationmart.functions.times import batch_month, is_clock_hour, month_of, report_date
+from stationmart.functions.times import batch_month, date_part, is_clock_hour, month_of, report_date
 from stationmart.schemas import DAY, HOUR, OBSERVATIONS, SITE, SITE_HOUR, STRING, TEMPERATURE, schema
 from stationmart.sources.folders import Folder
 from stationmart.sources.tables import Table
@@ -40,7 +40,7 @@ def is_valid() -> Column:
 def valid_reports(observations: DataFrame) -> DataFrame:
     """The valid reports, with the date parsed and with null for a missing temperature or coordinate."""
     typed = {
-        DAY: report_date(DAY),
+        DAY: date_part(DAY),
         TEMPERATURE: measured(TEMPERATURE),
         "latitude": nan_to_null("latitude"),
         "longitude": nan_to_null("longitude"),

@@ -5,6 +5,7 @@ import pytest
 
 from stationmart.session import build_session
 from stationmart.sources.folders import Folder
+from tests.awkward_tables import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -28,6 +29,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, tmp_path)

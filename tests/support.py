@@ -1,32 +1,61 @@
 """Builders for small inputs, and comparison of results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from stationmart.schemas import OBSERVATIONS
 from stationmart.sources.tables import INPUT_SCHEMAS
 
 
-def duckdb_over(data_dir) -> "duckdb.DuckDBPyConnection":
+def duckdb_over(data_dir):
+    """A DuckDB connection that has the input tables of a data folder under their names."""
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
         connection.execute(f"CREATE TABLE {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return connection
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster, whose settings affect no other test."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def report(site: int | None, hour: int | None, temperature: float | None, day: str = "2024-02-01", **others) -> dict:
+    """A raw report that is sound except where `others` says otherwise, in the batch of its month."""
+    return {
+        "dt": day[:4] + day[5:7] + "01",
+        "forecast_site_code": site,
+        "observation_time": hour,
+        "observation_date": f"{day}T00:00:00",
+        "screen_temperature": temperature,
+        "site_name": f"HILL ({site})",
+        "latitude": 50.0,
+        "longitude": -3.0,
+        "region": "North",
+        "country": "LAND",
+    } | others
+
+
+def observations(spark: SparkSession, reports: Iterable[dict]) -> DataFrame:
+    """Reports as a delivery, numbered in the order given unless they have a `row_id`."""
+    return frame(spark, ({"row_id": n} | row for n, row in enumerate(reports)), OBSERVATIONS)
+
+
+def column(result: DataFrame, name: str, order: str = "row_id") -> list:
+    return [row[name] for row in sorted(result.collect(), key=lambda row: row[order])]
 
 
 def rows_of(result: DataFrame | Iterable) -> list[tuple]:
