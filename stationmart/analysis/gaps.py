@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from stationmart.analysis.geography import site_neighbors
 from stationmart.analysis.series import along_hours, hourly_series, reported_hours
+from stationmart.concurrency import run_together
 from stationmart.functions.times import hour_timestamp
-from stationmart.operators.grouping import join_summary
 from stationmart.operators.ordering import OrderedBlocks
 from stationmart.schemas import DAY, HOUR, SITE, SITE_HOUR, TEMPERATURE
+from stationmart.sources.scratch import materialize
 from stationmart.warehouse.cleaning import NEXT_TEMP, PREVIOUS_TEMP, neighbor_mean
 from stationmart.warehouse.validation import valid_reports
 
@@ -59,12 +60,16 @@ def interpolate_hours(observations: DataFrame, max_apart: int = 6) -> DataFrame:
 
 def fill_from_nearby_sites(observations: DataFrame, k: int = 3) -> DataFrame:
     """For each reported hour without a reading: the mean of what the `k` nearest sites read in that hour."""
-    hours = reported_hours(observations)
+    hours, neighbors = run_together(
+        observations.sparkSession,
+        lambda: materialize(reported_hours(observations), "site-hours"),
+        lambda: materialize(site_neighbors(observations, k).select(SITE, "neighbor_code"), "neighbors"),
+    )
     gaps = hours.where(F.col("temperature").isNull()).select(*SITE_HOUR)
     donors = hours.where(F.col("temperature").isNotNull()).withColumnRenamed(SITE, "neighbor_code")
-    asked = join_summary(gaps, site_neighbors(observations, k).select(SITE, "neighbor_code"), [SITE], "left")
     return (
-        asked.join(donors, ["neighbor_code", DAY, HOUR], "left")
+        gaps.join(neighbors, SITE, "left")
+        .join(donors, ["neighbor_code", DAY, HOUR], "left")
         .groupBy(*SITE_HOUR)
         .agg(F.count("temperature").cast("int").alias("n_donors"), F.avg("temperature").alias("filled_temp"))
     )

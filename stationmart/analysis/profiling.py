@@ -74,7 +74,8 @@ def temperature_quantiles(observations: DataFrame) -> DataFrame:
 
 def flooding_sites(observations: DataFrame, min_share: float = 0.015) -> DataFrame:
     """The sites with at least `min_share` of a batch's rows. Counting before the shuffle makes exact cheap."""
-    counts = observations.where(F.col(SITE).isNotNull()).groupBy("dt", SITE).agg(F.count("*").alias("est_rows"))
+    sites = observations.where(F.col(SITE).isNotNull()).groupBy("dt", SITE)
+    counts = materialize(sites.agg(F.count("*").alias("est_rows")), "site-counts")
     totals = counts.groupBy("dt").agg(F.sum("est_rows").alias("batch_rows"))
     return join_summary(counts, totals, ["dt"]).where(F.col("est_rows") >= min_share * F.col("batch_rows"))
 

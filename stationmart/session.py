@@ -11,6 +11,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A batch has a few dozen date folders; listing them directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A load has more generated classes than the default cache holds, and runs them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state grows with the data, since no report is too late. Keep it on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -1,8 +1,8 @@
 """Turning lines of delivered CSV text into typed reports, in batch and streaming jobs alike.
 
-Spark's CSV source cannot do this job: it takes one null marker, accepts numbers like 1e3 or 4.2d, repairs
-unclosed quotes and does not say what was wrong with a line. So lines are read as text and split with
-regular expressions. No record spans lines, which keeps large files splittable.
+Spark's CSV parser is too forgiving for this: it accepts numbers like 1e3 or 4.2d, repairs unclosed
+quotes, takes only one null marker and does not say what was wrong with a line. So lines are read as text and
+matched against the format. No record spans lines, which keeps large files splittable.
 """
 
 from functools import reduce
@@ -10,10 +10,9 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructField
 
-from stationmart.functions.measures import finite
-from stationmart.schemas import CSV_FIELDS, CSV_HEADER, DOUBLE, STRING, schema
+from stationmart.schemas import CSV_FIELDS, CSV_HEADER, DOUBLE, INT, LONG, STRING, schema
 from stationmart.sources.scratch import materialize
 
 # The ways in which a file writes a missing value, in any column.
@@ -25,30 +24,39 @@ SKIPPED, WRONG_SHAPE, BAD_NUMBER, GOOD = STATUSES = ("skipped", "wrong_shape", "
 
 MALFORMED_LINES = schema(dt=STRING, file_name=STRING, line_text=STRING, status=STRING)
 
-_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
-_INTEGER = r"\A[+-]?\d++\z"
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
+_ANY_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
+_NULL_FIELDS = NULL_MARKERS + [f'"{marker}"' for marker in NULL_MARKERS]
+_NULL = "|".join(NULL_MARKERS)
+_INTEGER, _DECIMAL = (
+    f'(?:{number}|{_NULL}|"(?:{number}|{_NULL})")' for number in (r"[+-]?\d++", r"[+-]?(?:\d++\.?\d*+|\.\d++)")
+)
+_FIELD_OF = {STRING: _ANY_FIELD, INT: _INTEGER, LONG: _INTEGER, DOUBLE: _DECIMAL}
+
+_RIGHT_SHAPE = r"\A" + ",".join(_ANY_FIELD for _ in CSV_FIELDS) + r"\z"
+_RIGHT_TYPES = r"\A" + ",".join(_FIELD_OF[field.dataType] for field in CSV_FIELDS) + r"\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the `status` of each `line_text` and its 15 typed fields, which only a good line has in full."""
     text, fields = F.col("_text"), F.col("_fields")
-    # Exploding a one-element array adds no rows. It stops the optimizer from copying the split into
-    # every later filter and column, which would repeat it dozens of times per line.
-    split = lines.withColumn("_text", _without_mark(F.col("line_text"))).select(
-        "*", F.explode(F.array(_split_fields(text))).alias("_fields")
-    )
-    raw = {f"_{field.name}": _unquoted(F.get(fields, i)) for i, field in enumerate(CSV_FIELDS)}
-    typed = {field.name: _typed(F.col(f"_{field.name}"), field.dataType) for field in CSV_FIELDS}
-    unreadable = reduce(or_, (F.col(f"_{name}").isNotNull() & F.col(name).isNull() for name in typed))
+    values = {field.name: fields[place].try_cast(field.dataType) for place, field in enumerate(CSV_FIELDS)}
+    overflows = (_overflows(fields[place], field) for place, field in enumerate(CSV_FIELDS) if field.dataType != STRING)
     status = (
         F.when(text.isNull() | text.isin("", CSV_HEADER), SKIPPED)
-        .when(fields.isNull() | (F.size(fields) != len(CSV_FIELDS)), WRONG_SHAPE)
-        .when(unreadable, BAD_NUMBER)
+        .when(fields.isNull() & ~text.rlike(_RIGHT_SHAPE), WRONG_SHAPE)
+        .when(fields.isNull() | reduce(or_, overflows), BAD_NUMBER)
         .otherwise(GOOD)
     )
-    record = F.struct(status.alias("status"), *typed)
-    return split.withColumns(raw).withColumns(typed).select(*lines.columns, F.inline(F.array(record)))
+    split = F.when(text.rlike(_RIGHT_TYPES), F.transform(_split_fields(text), _text_of))
+    # Exploding a one-element array adds no rows. It stops the optimizer from copying the split into every
+    # later filter and column, which would repeat it dozens of times per line.
+    return (
+        lines.withColumn("_text", _without_mark(F.col("line_text")))
+        .withColumn("_fields", F.explode(F.array(split)))
+        .withColumns(values)
+        .withColumn("status", status)
+        .drop("_text", "_fields")
+    )
 
 
 def parse_once(lines: DataFrame) -> DataFrame:
@@ -86,23 +94,17 @@ def _without_mark(line: Column) -> Column:
 
 
 def _split_fields(line: Column) -> Column:
-    """The fields, still in their quotes; null if a quote is not closed where its field ends."""
-    terminated = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(rf"\A(?:{_FIELD},)++\z"), F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
-    )
+    """The fields of a well-formed line, still in their quotes."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
+    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
 
 
-def _unquoted(field: Column) -> Column:
+def _text_of(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_null = field.isin(NULL_MARKERS + [f'"{marker}"' for marker in NULL_MARKERS])
-    return F.when(is_null, None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.isin(_NULL_FIELDS), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def _typed(text: Column, kind: DataType) -> Column:
-    """The value; null if the text is not a plain decimal number that fits a numeric type."""
-    if kind == STRING:
-        return text
-    if kind == DOUBLE:
-        return F.when(text.rlike(_DECIMAL), finite(text.try_cast(kind)))
-    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+def _overflows(digits: Column, field: StructField) -> Column:
+    """Whether a number did not fit: a double then comes out infinite, and an integer null."""
+    value = F.col(field.name)
+    return F.abs(value) == float("inf") if field.dataType == DOUBLE else digits.isNotNull() & value.isNull()

@@ -39,8 +39,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Table:
     """The Parquet table `<parent>/<name>`, with one writer at a time.
 
-    Writes replace whole partitions of the table and touch nothing else in `parent`. Rows are spread over
-    tasks by partition, and Spark splits a partition that is too large for one task.
+    Writes replace whole partitions of the table and touch nothing else in `parent`. With `regroup`, rows are
+    first shuffled by partition to get few, large files; Spark splits a partition that is too large for a task.
     """
 
     parent: Folder
@@ -48,6 +48,7 @@ class Table:
     schema: StructType
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    regroup: bool = True
 
     def __post_init__(self):
         plain_name(self.name)
@@ -75,7 +76,7 @@ class Table:
         """One value of the first partition column, as a table of its own that lacks that column."""
         column, *inner = self.partition_by
         fields = StructType([field for field in self.schema if field.name != column])
-        return Table(self.folder, f"{column}={value}", fields, inner, self.sort_by)
+        return Table(self.folder, f"{column}={value}", fields, inner, self.sort_by, self.regroup)
 
     def partition_values(self) -> list[str]:
         return self.folder.partition_values(self.partition_by[0])
@@ -131,7 +132,7 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
-        if self.partition_by:
+        if self.partition_by and self.regroup:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)

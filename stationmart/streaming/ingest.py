@@ -128,7 +128,8 @@ class StarLoad(DeliveryJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.store = StarStore(spark, (self.root / "star").path)
-        self.landing = Table(self.root, "landing", schema(OBSERVATIONS, delivery=LONG), ("delivery", "dt"))
+        fields = schema(OBSERVATIONS, delivery=LONG)
+        self.landing = Table(self.root, "landing", fields, ("delivery", "dt"), regroup=False)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return feed

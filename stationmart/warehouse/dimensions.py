@@ -55,9 +55,13 @@ def without_repeats(stored: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """The `rows` that `stored` lacks. Whole rows are compared, and nulls are equal."""
-    whole = F.struct(*dimension.schema.names)
-    return rows.join(stored.select(whole.alias("_stored")), whole == F.col("_stored"), "left_anti")
+    """The `rows` that `stored` lacks. Whole rows are compared, and nulls are equal.
+
+    This is an outer join on purpose. The optimizer would move an anti join below the aggregate that makes
+    `rows` distinct, and then hash and shuffle every single report.
+    """
+    whole, match = F.struct(*dimension.schema.names), F.col("_stored")
+    return rows.join(stored.select(whole.alias("_stored")), whole == match, "left").where(match.isNull()).drop(match)
 
 
 def attach_key(
