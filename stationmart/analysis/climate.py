@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stationmart.analysis.series import LOCATION_KEY, SITE_KEY, daily_series, days_back, with_day_no
 from stationmart.functions.measures import measured, nan_to_null, zero_filled_mean
 from stationmart.functions.times import DAYTIME_LABELS, day_night, month_of
-from stationmart.operators.grouping import join_summary
+from stationmart.operators.lookup import join_summary
 from stationmart.schemas import DAY, HOUR, MEASURES, SITE, TEMPERATURE
 from stationmart.warehouse.dimensions import GEO
 from stationmart.warehouse.validation import valid_reports

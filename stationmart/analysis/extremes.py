@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from stationmart.analysis.series import LOCATION_KEY, SITE_KEY, along_days, daily_series
 from stationmart.functions.measures import TOLERANCE
 from stationmart.functions.times import month_of
-from stationmart.operators.grouping import join_summary, top_ranks, top_with_ties
+from stationmart.operators.grouping import top_ranks, top_with_ties
+from stationmart.operators.lookup import join_summary, lookup
 from stationmart.operators.runs import RUN, number_runs
 from stationmart.schemas import DAILY_AGGREGATE, DAY, HOUR, MEASURES, SITE_HOUR, TEMPERATURE
 from stationmart.warehouse.dimensions import GEO, describe_keys
@@ -94,4 +95,5 @@ def find_record_highs(daily: DataFrame) -> DataFrame:
 
 
 def _regional_series(daily: DataFrame, geo: DataFrame) -> DataFrame:
-    return daily_series(daily.join(geo, F.col(LOCATION_KEY) == F.col(GEO.key)), "region")
+    regions = geo.select("region", F.col(GEO.key).alias(LOCATION_KEY))
+    return daily_series(lookup(daily, regions, [LOCATION_KEY]), "region")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stationmart.functions.sphere import is_position
 from stationmart.operators.grouping import group_mode
+from stationmart.operators.lookup import lookup
 from stationmart.operators.nearest import nearest, nearest_others
 from stationmart.operators.proximity import proximity_groups
 from stationmart.schemas import SITE
@@ -30,7 +31,7 @@ def suggest_countries(observations: DataFrame) -> DataFrame:
     sites = materialize(site_positions(observations).join(countries, SITE, "left"), "sites")
     stateless = sites.where(F.col("country").isNull()).withColumnRenamed(SITE, "origin")
     donors = sites.where(F.col("country").isNotNull()).withColumnRenamed(SITE, "target")
-    suggestions = nearest(stateless, donors, 1).join(donors.select("target", "country"), "target")
+    suggestions = lookup(materialize(nearest(stateless, donors, 1), "donors"), donors, ["target"])
     return (
         stateless.select("origin")
         .join(suggestions, "origin", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationmart.analysis.series import LOCATION_KEY, SITE_KEY, daily_series
 from stationmart.functions.measures import TOLERANCE
 from stationmart.operators.changepoints import best_splits
-from stationmart.operators.grouping import join_summary
+from stationmart.operators.lookup import join_summary
 from stationmart.schemas import DAY
 
 _SERIES = [LOCATION_KEY, SITE_KEY]

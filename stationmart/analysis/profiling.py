@@ -6,9 +6,10 @@ from pyspark.sql.types import BinaryType
 
 from stationmart.functions.measures import SENTINEL, measured, nan_to_null
 from stationmart.functions.times import DAYTIME_HOURS, month_of
-from stationmart.operators.grouping import join_summary
+from stationmart.operators.lookup import join_summary
 from stationmart.schemas import DAY, HOUR, LONG, MEASURES, SITE, SITE_HOUR, STRING, TEMPERATURE, schema
 from stationmart.sources.folders import Folder
+from stationmart.sources.scratch import materialize
 from stationmart.sources.tables import Table
 from stationmart.warehouse.validation import valid_reports
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stationmart.functions.measures import finite, measured
 from stationmart.functions.times import day_night
-from stationmart.operators.grouping import join_summary
+from stationmart.operators.lookup import join_summary
 from stationmart.schemas import DAY, HOUR, SITE, SITE_HOUR, TEMPERATURE
 from stationmart.warehouse.validation import valid_reports
 

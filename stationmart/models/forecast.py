@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from stationmart.analysis.series import LOCATION_KEY, SITE_KEY, days_back, with_day_no
 from stationmart.functions.measures import finite
 from stationmart.models.linear import RidgeFit
-from stationmart.operators.grouping import join_summary, last_per_group
+from stationmart.operators.grouping import last_per_group
+from stationmart.operators.lookup import join_summary
 from stationmart.schemas import DAY
 from stationmart.sources.scratch import materialize
 

@@ -13,7 +13,7 @@ from stationmart.analysis.series import last_known, with_day_no
 from stationmart.functions.measures import finite, measured
 from stationmart.functions.times import is_daytime
 from stationmart.models.linear import RidgeFit
-from stationmart.operators.grouping import join_summary
+from stationmart.operators.lookup import join_summary
 from stationmart.schemas import DAY, HOUR, SITE, SITE_HOUR, TEMPERATURE
 from stationmart.sources.scratch import materialize
 from stationmart.warehouse.validation import valid_reports

@@ -16,6 +16,7 @@ from stationmart.functions.measures import finite
 from stationmart.functions.sphere import is_position
 from stationmart.models import breaks
 from stationmart.operators.grouping import last_per_group
+from stationmart.operators.lookup import lookup
 from stationmart.operators.nearest import nearest_others
 from stationmart.schemas import DAY
 from stationmart.sources.scratch import materialize
@@ -72,7 +73,7 @@ def _adjust(series: DataFrame, pairs: DataFrame) -> DataFrame:
 
     adjusted = F.zip_with("temps", "adjustments", lambda temp, adjustment: temp + adjustment)
     offered = series.select(F.col(SITE_KEY).alias("neighbor"), F.struct("days", adjusted.alias("temps")).alias("it"))
-    references = pairs.join(offered, "neighbor").groupBy(SITE_KEY).agg(F.collect_list("it").alias("references"))
+    references = lookup(pairs, offered, ["neighbor"]).groupBy(SITE_KEY).agg(F.collect_list("it").alias("references"))
     estimated = series.join(references, SITE_KEY, "left").withColumn(
         "estimate", estimate("days", "temps", F.coalesce("references", F.array()))
     )

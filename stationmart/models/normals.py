@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stationmart.functions.measures import TOLERANCE
 from stationmart.functions.times import is_daytime, month_of
+from stationmart.operators.lookup import lookup
 from stationmart.schemas import DAY, HOUR, SITE, TEMPERATURE
 from stationmart.sources.scratch import materialize
 from stationmart.warehouse.validation import valid_reports
@@ -31,8 +32,8 @@ def clipped_normals(observations: DataFrame, max_histogram: int = 10_000) -> Dat
     large = materialize(sizes.where(F.col("count") > max_histogram), "large-months")
     if large.isEmpty():
         return _clip_histograms(histogram)
-    ordinary = _clip_histograms(histogram.join(large, _SITE_MONTH, "left_anti"))
-    return ordinary.unionByName(_clip_by_aggregates(readings.join(large, _SITE_MONTH, "left_semi")))
+    ordinary = _clip_histograms(lookup(histogram, large, _SITE_MONTH, "left_anti"))
+    return ordinary.unionByName(_clip_by_aggregates(lookup(readings, large, _SITE_MONTH, "left_semi")))
 
 
 def _is_outlier(value: Column, mean: Column, stddev: Column) -> Column:
@@ -99,7 +100,7 @@ def _clip_by_aggregates(readings: DataFrame) -> DataFrame:
         months = materialize(months, "moments")
         has_outliers = F.exists("ends", lambda end: _is_outlier(end, mean, stddev))
         settled.append(months.where(~has_outliers).drop("ends"))
-        unsettled = kept.join(months.where(has_outliers), _SITE_MONTH)
+        unsettled = lookup(kept, months.where(has_outliers), _SITE_MONTH)
         survivors = unsettled.where(~_is_outlier(F.col("value"), mean, stddev))
         kept = materialize(survivors.select(*readings.columns), "readings")
     return totals.join(reduce(DataFrame.unionByName, settled), _SITE_MONTH)

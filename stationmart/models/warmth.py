@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationmart.analysis.series import LOCATION_KEY, SITE_KEY, daily_series
-from stationmart.operators.grouping import join_summary
+from stationmart.operators.lookup import join_summary
 from stationmart.schemas import DAY
 from stationmart.sources.scratch import materialize
 

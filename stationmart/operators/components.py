@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationmart.operators.lookup import lookup
 from stationmart.sources.scratch import materialize
 
 
@@ -23,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for merges in reversed(passes):
-        labels = _relabel(merges, "component", labels)
+        labels = materialize(_relabel(merges, "component", labels), "labels")
     return labels
 
 
@@ -35,11 +36,12 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by("option", F.xxhash64("option", F.lit(seed))).alias("component"))
     )
+    choices = materialize(choices, "choices")
     return _relabel(choices, "component", choices)
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their labels, where they have one."""
     labels = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = rows.join(labels, column, "left")
+    joined = lookup(rows, labels, [column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

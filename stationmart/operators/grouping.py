@@ -5,17 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationmart.sources.scratch import materialize
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a summary of their groups, where one group may hold much of the table.
-
-    The summary is written out first. Spark then knows its size and broadcasts it only if it is small.
-    If it is large, both sides reach the join straight from a shuffle, which is the shape that adaptive
-    execution needs to split a hot key over many tasks; it cannot split a join that follows an aggregate.
-    """
-    return rows.join(materialize(summary, "summary"), list(on), how)
+from stationmart.operators.lookup import join_summary
 
 
 def group_mode(rows: DataFrame, group: Sequence[str], value: str, weight: str | None = None) -> DataFrame:

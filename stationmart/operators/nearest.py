@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationmart.functions.sphere import bounding_box, box_gap_km, distance_km, point_box, unit_vector
+from stationmart.operators.lookup import salted_join
 from stationmart.sources.scratch import materialize
 
 # A cell has 4 x 4 children. Cells of the finest level are so small that they count as one spot.
@@ -20,6 +21,8 @@ BITS_PER_LEVEL = 2
 FINEST_LEVEL = 25
 # About the most rows that one join turns a cell into.
 FAN_OUT = 32
+# Levels with at most this many cells are broadcast. A cell takes about 200 bytes.
+MAX_BROADCAST_CELLS = 100_000
 
 
 def nearest(origins: DataFrame, targets: DataFrame, k: int, scope: Sequence[str] = ()) -> DataFrame:
@@ -30,7 +33,7 @@ def nearest(origins: DataFrame, targets: DataFrame, k: int, scope: Sequence[str]
     `scope`, `origin`, `rank` (from 1), `target` and `distance_km`.
     """
     points = materialize(_eligible_points(targets, k, scope), "points")
-    levels = _levels_to_visit(points, scope)
+    n_cells, levels = _plan_descent(points, scope)
     by_distance = Window.partitionBy(*scope, "origin").orderBy("distance_km", "target")
     all_candidates = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     distance = distance_km(F.col("here"), F.col("point"))
@@ -40,14 +43,15 @@ def nearest(origins: DataFrame, targets: DataFrame, k: int, scope: Sequence[str]
     frontier = origins.select(*scope, "origin", _vector().alias("here"), _cell(_spot(), 0).alias("parent"))
     for parent_level, level in pairwise(levels):
         frontier = (
-            frontier.join(_cells(points, scope, parent_level, level), [*scope, "parent"])
+            _join_children(frontier, _cells(points, scope, parent_level, level), scope, n_cells[level])
             .withColumns({"distance_km": distance, "at_best": F.struct(closest, "target")})
             .withColumn("to_beat", kth_best)
             .where(F.col("to_beat").isNull() | (F.col("at_best") <= F.col("to_beat")))
             .select(*scope, "origin", "here", F.col("cell").alias("parent"))
         )
+    leaves = points.withColumn("parent", _cell(F.col("spot"), levels[-1]))
     return (
-        frontier.join(points.withColumn("parent", _cell(F.col("spot"), levels[-1])), [*scope, "parent"])
+        _join_children(frontier, leaves, scope, k * n_cells.get(FINEST_LEVEL, 0))
         .withColumn("distance_km", distance)
         .withColumn("rank", F.row_number().over(by_distance))
         .where(F.col("rank") <= k)
@@ -67,6 +71,12 @@ def nearest_others(places: DataFrame, key: str, k: int) -> DataFrame:
     )
 
 
+def _join_children(frontier: DataFrame, children: DataFrame, scope: Sequence[str], n_children: int) -> DataFrame:
+    if n_children <= MAX_BROADCAST_CELLS:
+        return frontier.join(F.broadcast(children), [*scope, "parent"])
+    return salted_join(materialize(frontier, "frontier"), children, [*scope, "parent"])
+
+
 def _vector() -> Column:
     return unit_vector(F.col("latitude"), F.col("longitude"))
 
@@ -103,8 +113,11 @@ def _cells(points: DataFrame, scope: Sequence[str], parent_level: int, level: in
     )
 
 
-def _levels_to_visit(points: DataFrame, scope: Sequence[str]) -> list[int]:
-    """From level 0 to the first whose cells all hold few points, skipping levels that split little."""
+def _plan_descent(points: DataFrame, scope: Sequence[str]) -> tuple[dict[int, int], list[int]]:
+    """The number of occupied cells per level, and the levels to visit.
+
+    They run from 0 to the first level whose cells all hold few points, and skip those that split little.
+    """
     census = (
         points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(FINEST_LEVEL))))
         .groupBy("level", *scope, _cell(F.col("spot"), F.col("level")))
@@ -114,8 +127,8 @@ def _levels_to_visit(points: DataFrame, scope: Sequence[str]) -> list[int]:
     )
     per_level = sorted(census.collect())
     last = next((row.level for row in per_level if row.fullest <= FAN_OUT), len(per_level) - 1)
-    levels = [0]
+    n_cells, levels = {row.level: row.cells for row in per_level}, [0]
     for level in range(1, last + 1):
-        if level == last or per_level[level + 1].cells - per_level[levels[-1]].cells > FAN_OUT:
+        if level == last or n_cells[level + 1] - n_cells[levels[-1]] > FAN_OUT:
             levels.append(level)
-    return levels
+    return n_cells, levels

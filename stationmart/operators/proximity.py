@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationmart.functions import sphere
 from stationmart.operators.components import connected_components
-from stationmart.operators.grouping import join_summary
+from stationmart.operators.lookup import join_summary, lookup
 from stationmart.operators.nearest import nearest
 from stationmart.sources.scratch import materialize
 
@@ -29,8 +29,8 @@ def proximity_groups(places: DataFrame, key: str, radius_km: float) -> DataFrame
     located = materialize(located.withColumn("cube", _cube(F.col("point"), radius_km)), "places")
 
     components = connected_components(_linked_cubes(located, key, radius_km))
-    members = located.join(components, F.col("cube") == F.col("node"), "left")
-    members = materialize(members.select(key, F.coalesce("component", "cube").alias("group")), "members")
+    members = lookup(located, components.withColumnRenamed("node", "cube"), ["cube"], "left")
+    members = members.select(key, F.coalesce("component", "cube").alias("group"))
     groups = members.groupBy("group").agg(F.min(key).alias("group_code"), F.count("*").alias("group_size"))
     return join_summary(members, groups, ["group"]).drop("group")
 
@@ -66,7 +66,7 @@ def _linked_cubes(places: DataFrame, key: str, radius_km: float) -> DataFrame:
 
     # One place of each cube did not settle these pairs: each spot of `a` looks for its nearest place in `b`.
     spots = places.groupBy("cube", "latitude", "longitude").agg(F.min(key).alias("place"))
-    origins = spots.withColumnRenamed("cube", "a").join(unsure, "a").withColumn("origin", F.struct("a", "place"))
+    origins = lookup(spots.withColumns({"a": F.col("cube"), "origin": F.struct("cube", "place")}), unsure, ["a"])
     targets = spots.withColumnsRenamed({"cube": "b", "place": "target"}).join(unsure, "b", "left_semi")
     close = nearest(origins, targets, 1, scope=["b"]).where(F.col("distance_km") <= radius_km)
-    return linked.unionByName(close.select("origin.a", "b").distinct())
+    return linked.unionByName(close.select(F.col("origin.cube").alias("a"), "b").distinct())

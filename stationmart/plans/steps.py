@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stationmart.functions import keys, measures, times
 from stationmart.functions.readings import readings_to_json
 from stationmart.operators import grouping
+from stationmart.operators.lookup import join_summary
 from stationmart.operators.ordering import sort_with_position
 from stationmart.schemas import CSV_FIELDS, DAY, HOUR, MEASURES, SITE, SITE_HOUR, TEMPERATURE
 from stationmart.sources import csv_lines
@@ -245,7 +246,7 @@ def filter_exclude_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored aggregate rows that stay when the waiting batches displace their months."""
     months = batch_month(spark, data_dir)
     stored = read_table(spark, data_dir, "stored_daily").withColumn("batch_month", times.month_of(DAY))
-    return grouping.join_summary(stored, months, ["batch_month"], "left_anti").drop("batch_month")
+    return join_summary(stored, months, ["batch_month"], "left_anti").drop("batch_month")
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationmart.schemas import MEASURES, SITE_HOUR, TEMPERATURE
 from stationmart.sources.scratch import scratch_folder
 from stationmart.sources.tables import read_table, read_tables
 from stationmart.streaming import ingest, sequences, summaries
@@ -25,44 +26,47 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed without resent copies, however late they come."""
-    return _replayed(ingest.DistinctReports(spark, _new_root(spark)), data_dir)
+    return _replayed(ingest.DistinctReports(spark, _new_root(spark)), data_dir, *MEASURES)
 
 
 def stream_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live reports as facts keyed by the stored dimensions, marked where a key is still unknown."""
     geo, sites = read_tables(spark, data_dir, "stored_geo", "stored_sites")
-    return _replayed(ingest.KeyLookup(spark, _new_root(spark), geo, sites), data_dir)
+    job = ingest.KeyLookup(spark, _new_root(spark), geo, sites)
+    return _replayed(job, data_dir, TEMPERATURE, "region", "country")
 
 
 def stream_neighbor_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing temperatures of the live feed, each filled when its site's next report arrived."""
-    return _replayed(sequences.NeighborFill(spark, _new_root(spark)), data_dir)
+    return _replayed(sequences.NeighborFill(spark, _new_root(spark)), data_dir, TEMPERATURE)
 
 
 def stream_frost_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's frost episodes, extended and joined as reports arrive."""
-    return _replayed(sequences.FrostEpisodes(spark, _new_root(spark)), data_dir)
+    return _replayed(sequences.FrostEpisodes(spark, _new_root(spark)), data_dir, TEMPERATURE)
 
 
 def stream_daytime_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site-day's daytime mean, kept up to date with late reports included."""
-    return _replayed(summaries.DaytimeMeans(spark, _new_root(spark)), data_dir)
+    return _replayed(summaries.DaytimeMeans(spark, _new_root(spark)), data_dir, TEMPERATURE)
 
 
 def stream_hottest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's hottest site-day, as published after the last delivery."""
-    return _replayed(summaries.MonthlyLeaders(spark, _new_root(spark)), data_dir)
+    return _replayed(summaries.MonthlyLeaders(spark, _new_root(spark)), data_dir, TEMPERATURE)
 
 
 def stream_site_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A board of current conditions: each site's latest report and last known temperature."""
-    return _replayed(summaries.CurrentConditions(spark, _new_root(spark)), data_dir)
+    job = summaries.CurrentConditions(spark, _new_root(spark))
+    return _replayed(job, data_dir, TEMPERATURE, "wind_speed", "pressure")
 
 
 def _new_root(spark: SparkSession) -> str:
     return scratch_folder(spark, "stream").path
 
 
-def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
-    replay_reports(job, read_table(job.root.spark, data_dir, "observations"))
+def _replayed(job: StreamJob, data_dir: str, *used: str) -> DataFrame:
+    """Feed the job each report's id, site and time, and the other columns that it uses."""
+    replay_reports(job, read_table(job.root.spark, data_dir, "observations").select("row_id", *SITE_HOUR, *used))
     return job.result()

@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where the step after the join then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A batch has a few dozen date folders; listing them directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A load has more generated classes than the default cache holds, and runs them again for every batch.

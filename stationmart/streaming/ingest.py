@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from stationmart.functions.times import hour_label
 from stationmart.schemas import (
@@ -17,19 +16,20 @@ from stationmart.schemas import (
     SITE,
     SITE_HOUR_FIELDS,
     STRING,
+    TEMPERATURE,
     schema,
 )
 from stationmart.sources.csv_lines import GOOD, SKIPPED, parse_lines
 from stationmart.sources.scratch import materialize
 from stationmart.sources.tables import Table
-from stationmart.streaming.job import DeliveryJob, StreamJob
+from stationmart.streaming.job import StreamJob
 from stationmart.warehouse.dimensions import GEO, SITES, attach_keys
 from stationmart.warehouse.loading import load_batches
 from stationmart.warehouse.store import StarStore
 from stationmart.warehouse.validation import rejection_reason, valid_reports
 
 
-class CsvIngest(DeliveryJob):
+class CsvIngest(StreamJob):
     """Routes each line of a stream of CSV files to the typed table `loaded` or to the `quarantine`.
 
     The feed comes from `csv_folder.delivered_lines` or `csv_folder.laid_out_lines`. A quarantined line has
@@ -59,7 +59,7 @@ class CsvIngest(DeliveryJob):
         return lines.groupBy("dt", "file_name", "outcome").agg(F.count("*").alias("n_lines"))
 
 
-class DistinctReports(DeliveryJob):
+class DistinctReports(StreamJob):
     """Appends each report once, however often and however late it is sent again.
 
     Reports are copies if they agree in site, date, hour and all measures. `dropDuplicates` would shuffle
@@ -87,7 +87,8 @@ class DistinctReports(DeliveryJob):
 class KeyLookup(StreamJob):
     """Appends one keyed fact per valid report. `resolved` is false while its site or place is unknown.
 
-    The dimensions are read as they are when the job starts. A site's several rows never multiply a report.
+    The dimensions are read as they are when the job is made. A site's several rows never multiply a report.
+    Keys are looked up per delivery, where a hot site can be found and salted, not in a stream-static join.
     """
 
     FIELDS = schema(
@@ -102,23 +103,24 @@ class KeyLookup(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, geo: DataFrame, sites: DataFrame):
         super().__init__(spark, root)
-        self.geo, self.sites = geo, sites
-        self.facts = Table(self.root, "keyed_facts", self.FIELDS)
+        self.geo = geo
+        self.site_keys = materialize(sites.groupBy(SITE).agg(F.min(SITES.key).alias(SITES.key)), "site-keys")
+        self.facts = self.delivery_table("keyed_facts", self.FIELDS)
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        # Written out once, the keys are not aggregated again for every delivery, and their size is known.
-        site_keys = Table(self.root, "site_keys", schema(forecast_site_code=LONG, site_id=STRING))
-        site_keys.write(self.sites.groupBy(SITE).agg(F.min(SITES.key).alias(SITES.key)))
+    def changes(self, feed: DataFrame) -> DataFrame:
+        reports = valid_reports(feed).withColumn(HOUR, hour_label(HOUR))
+        return reports.select("row_id", *SITE_HOUR_FIELDS.names, TEMPERATURE, *GEO.natural_key)
+
+    def apply(self, changes: DataFrame, delivery: int) -> None:
         resolved = F.col(GEO.foreign_key).isNotNull() & F.col(SITES.foreign_key).isNotNull()
-        keyed = attach_keys(valid_reports(feed), self.geo, site_keys.read())
-        facts = keyed.withColumns({HOUR: hour_label(HOUR), "resolved": resolved}).select(*self.FIELDS.names)
-        return facts.writeStream.format("parquet").option("path", self.facts.folder.path)
+        keyed = attach_keys(changes, self.geo, self.site_keys)
+        self.facts.partition(delivery).write(keyed.withColumn("resolved", resolved))
 
     def result(self) -> DataFrame:
-        return self.facts.read()
+        return self.facts.read().select(*self.FIELDS.names)
 
 
-class StarLoad(DeliveryJob):
+class StarLoad(StreamJob):
     """Keeps a star schema current from deliveries that come in ascending batch id.
 
     A new report can change its batch's usual countries, its neighbors' fills and their means. So raw

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stationmart.schemas import LONG, OBSERVATIONS, schema
@@ -28,8 +28,12 @@ class StreamJob(ABC):
         self.root = Folder(spark, root)
 
     @abstractmethod
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        """The query and its sink."""
+    def changes(self, feed: DataFrame) -> DataFrame:
+        """The stream of new or updated rows."""
+
+    @abstractmethod
+    def apply(self, changes: DataFrame, delivery: int) -> None:
+        """Write one micro-batch. After a failure Spark hands it over again, so this must be safe to repeat."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -37,35 +41,19 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Run in the background. `trigger` is passed on, as in `start(feed, processingTime="1 minute")`."""
-        writer = self.writer(feed).option("checkpointLocation", (self.root / "progress").path)
+
+        def apply_and_tidy(changes: DataFrame, delivery: int) -> None:
+            with scratch_scope():
+                self.apply(changes, delivery)
+
+        writer = self.changes(feed).writeStream.outputMode("update").foreachBatch(apply_and_tidy)
+        writer = writer.option("checkpointLocation", (self.root / "progress").path)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
         self.start(feed, availableNow=True).awaitTermination()
 
-
-class DeliveryJob(StreamJob):
-    """A job that writes each micro-batch itself.
-
-    After a failure Spark hands the same delivery over again, so `apply` has to be safe to repeat.
-    """
-
-    @abstractmethod
-    def changes(self, feed: DataFrame) -> DataFrame:
-        """The stream of new or updated rows."""
-
-    @abstractmethod
-    def apply(self, changes: DataFrame, delivery: int) -> None:
-        """Write one micro-batch of `changes`."""
-
     def delivery_table(self, name: str, fields: StructType) -> Table:
         """A table to append to exactly once: a delivery that is repeated writes its own partition again."""
         return Table(self.root, name, schema(fields, delivery=LONG), ("delivery",))
-
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        def apply_and_tidy(changes: DataFrame, delivery: int) -> None:
-            with scratch_scope():
-                self.apply(changes, delivery)
-
-        return self.changes(feed).writeStream.outputMode("update").foreachBatch(apply_and_tidy)

@@ -13,20 +13,28 @@ from stationmart.sources.csv_folder import laid_out_lines, lay_out_files
 from stationmart.sources.scratch import scratch_folder, scratch_scope
 from stationmart.streaming.job import StreamJob, report_feed
 
+# A delivery has about one file per core, unless its files would be smaller than this.
+MIN_ROWS_PER_FILE = 40_000
+
 
 def replay_reports(
     job: StreamJob, observations: DataFrame, order: Sequence[str] = ("row_id",), n_deliveries: int = 3
 ) -> None:
-    """Deliver raw reports in ascending `order`, in deliveries of about equal size."""
+    """Deliver raw reports in ascending `order`, in deliveries of about equal size.
+
+    Columns that the job does not use may be left out; it then reads them as null.
+    """
+    spark, n_rows = observations.sparkSession, observations.count()
+    rows_per_file = max(MIN_ROWS_PER_FILE, n_rows // (n_deliveries * spark.sparkContext.defaultParallelism))
     with scratch_scope():
-        folder = scratch_folder(observations.sparkSession, "feed")
+        folder = scratch_folder(spark, "feed")
         waiting, inbox = folder / "waiting", (folder / "inbox").create()
-        blocks = OrderedBlocks.cut(observations, order, n_blocks=n_deliveries)
-        blocks.rows.withColumnRenamed(BLOCK, "delivery").write.partitionBy("delivery").parquet(waiting.path)
-        feed = report_feed(inbox.spark, inbox.path)
+        blocks = OrderedBlocks.cut(observations, order, n_blocks=n_deliveries, n_rows=n_rows)
+        writer = blocks.rows.withColumnRenamed(BLOCK, "delivery").write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy("delivery").parquet(waiting.path)
         for delivery in sorted(waiting.partition_values("delivery"), key=int):
             (waiting / f"delivery={delivery}").move_to(inbox / delivery)
-            job.catch_up(feed)
+            job.catch_up(report_feed(spark, inbox.path))
 
 
 def replay_csv_files(job: StreamJob, lines: DataFrame, n_deliveries: int = 3) -> None:

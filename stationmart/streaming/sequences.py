@@ -16,7 +16,7 @@ from stationmart.operators.runs import RUN, number_runs
 from stationmart.schemas import DAY, DOUBLE, HOUR, INT, LONG, SITE, TEMPERATURE, TIMESTAMP, schema
 from stationmart.sources.scratch import materialize
 from stationmart.sources.tables import Table
-from stationmart.streaming.job import DeliveryJob
+from stationmart.streaming.job import StreamJob
 from stationmart.warehouse.cleaning import NEXT_TEMP, PREVIOUS_TEMP
 from stationmart.warehouse.validation import valid_reports
 
@@ -24,7 +24,7 @@ from stationmart.warehouse.validation import valid_reports
 MAX_THAW_HOURS = 3
 
 
-class NeighborFill(DeliveryJob):
+class NeighborFill(StreamJob):
     """Emits each report without a reading as soon as its site's next report is there.
 
     `filled_temp` is the mean of the readings before and after it by `row_id`, in which deliveries must
@@ -64,7 +64,7 @@ class NeighborFill(DeliveryJob):
         return Table(self.root, f"last_reports_{delivery % 2}", fields)
 
 
-class FrostEpisodes(DeliveryJob):
+class FrostEpisodes(StreamJob):
     """Keeps a table of each site's frost episodes, which late reports may extend, deepen or join.
 
     An episode stores its frost hours, so merging is a set union and safe to repeat. Only the episodes of

@@ -15,11 +15,11 @@ from stationmart.operators.grouping import top_with_ties
 from stationmart.schemas import DATE, DAY, DOUBLE, HOUR, INT, LONG, SITE, STRING, TEMPERATURE, TIMESTAMP, schema
 from stationmart.sources.scratch import materialize
 from stationmart.sources.tables import Table
-from stationmart.streaming.job import DeliveryJob
+from stationmart.streaming.job import StreamJob
 from stationmart.warehouse.validation import valid_reports
 
 
-class DaytimeMeans(DeliveryJob):
+class DaytimeMeans(StreamJob):
     """Keeps every site-day's daytime mean current. A delivery rewrites only the months that it touches."""
 
     FIELDS = schema(
@@ -76,7 +76,7 @@ class MonthlyLeaders(DaytimeMeans):
         return self.leaders.read()
 
 
-class CurrentConditions(DeliveryJob):
+class CurrentConditions(StreamJob):
     """Keeps a board with each site's latest report and last known temperature, by the time of observation.
 
     The board is split into `n_buckets` partitions by site; keep the number fixed for one `root`.

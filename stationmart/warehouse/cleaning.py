@@ -9,7 +9,8 @@ from stationmart.concurrency import run_together
 from stationmart.functions.keys import trimmed_name
 from stationmart.functions.measures import zero_filled_mean
 from stationmart.functions.times import day_night, hour_label
-from stationmart.operators.grouping import group_mode, join_summary
+from stationmart.operators.grouping import group_mode
+from stationmart.operators.lookup import join_summary, lookup
 from stationmart.operators.ordering import OrderedBlocks
 from stationmart.schemas import DAY, HOUR, SITE, SITE_HOUR, TEMPERATURE
 from stationmart.sources.scratch import materialize
@@ -51,14 +52,14 @@ def region_countries(reports: DataFrame, weight: str | None = None) -> DataFrame
 
 
 def usual_countries(reports: DataFrame, weight: str | None = None) -> DataFrame:
-    """The choices of `region_countries` as a scratch table, which Spark broadcasts if it finds it small."""
+    """The choices of `region_countries` as a scratch table."""
     choices = region_countries(reports, weight).select(*_BATCH_REGION, F.col("country").alias("usual_country"))
     return materialize(choices, "countries")
 
 
 def fill_countries(reports: DataFrame, usual: DataFrame) -> DataFrame:
     """Give each report without a country the `usual_countries` of its batch and region, if there is one."""
-    joined = reports.join(usual, _BATCH_REGION, "left")
+    joined = lookup(reports, usual, _BATCH_REGION, "left")
     return joined.withColumn("country", F.coalesce("country", "usual_country")).select(*reports.columns)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from stationmart.functions.keys import surrogate_key, trimmed_name
 from stationmart.functions.measures import nan_to_null
+from stationmart.operators.lookup import lookup
 from stationmart.schemas import DOUBLE, GEO_DIMENSION, SITE, SITE_DIMENSION
 
 
@@ -78,9 +79,6 @@ def attach_key(
     `columns` maps each natural-key column of the dimension to the column of `rows` that holds it; by default
     the names are the same. The dimension's attributes replace columns of the same name. A row without a
     match gets nulls, and one with several matches appears once for each.
-
-    No broadcast is forced: Spark broadcasts a stored dimension whose files are small, and otherwise
-    shuffles, with adaptive execution splitting a hot site or region.
     """
     if name not in DIMENSIONS or name not in tables:
         raise ValueError(f"Unknown dimension {name!r}; choose from {sorted(DIMENSIONS.keys() & tables.keys())}")
@@ -94,10 +92,10 @@ def attach_key(
 
     on = [columns[column] for column in dimension.natural_key]
     renamed = {**dict(zip(dimension.natural_key, on)), dimension.key: key_name or dimension.foreign_key}
-    lookup = table.toDF(*(renamed.get(column, column) for column in table.columns))
-    added = [column for column in lookup.columns if column not in on]
+    table = table.toDF(*(renamed.get(column, column) for column in table.columns))
+    added = [column for column in table.columns if column not in on]
     kept = rows.drop(*added)
-    return kept.join(lookup, on, "left").select(*kept.columns, *added)
+    return lookup(kept, table, on, "left").select(*kept.columns, *added)
 
 
 def attach_keys(rows: DataFrame, geo: DataFrame, sites: DataFrame, *, require_unique: bool = False) -> DataFrame:
@@ -112,6 +110,7 @@ def describe_keys(rows: DataFrame, geo: DataFrame, sites: DataFrame) -> DataFram
     """Replace both foreign keys by the attributes of their dimension rows; nulls where there is none."""
     attributes = [column for column in rows.columns if column not in (GEO.foreign_key, SITES.foreign_key)]
     for dimension, table in ((GEO, geo), (SITES, sites)):
-        rows = rows.join(table, F.col(dimension.foreign_key) == F.col(dimension.key), "left")
+        key = dimension.foreign_key
+        rows = lookup(rows, table.withColumnRenamed(dimension.key, key), [key], "left")
         attributes += [column for column in dimension.schema.names if column != dimension.key]
     return rows.select(*attributes)

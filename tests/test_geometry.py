@@ -50,7 +50,9 @@ def groups_by_search(linked):
     return labels
 
 
-def test_three_nearest_others(spark):
+@pytest.mark.parametrize("max_broadcast_cells", [100_000, 100])
+def test_three_nearest_others(spark, monkeypatch, max_broadcast_cells):
+    monkeypatch.setattr("stationmart.operators.nearest.MAX_BROADCAST_CELLS", max_broadcast_cells)
     positions = uneven_world(1)
     expected = []
     for code, row in enumerate(distances(positions, positions).tolist()):
