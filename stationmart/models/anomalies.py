@@ -1,8 +1,10 @@
 """Anomaly scores for reports, from a multivariate normal model of each site and season.
 
 The model has a mean and a spread for each measure and the correlations between them, so it also flags a
-report whose values are ordinary one by one but do not go together. It is fitted twice, the second time
-without the gross outliers of the first, which would otherwise widen the spread that should expose them.
+report whose values are ordinary one by one but do not go together. The temperature's departure from
+the region's in the same hour counts as one more measure, which exposes a spike that stays within the season's
+range. The model is fitted twice, the second time without the gross outliers of the first, which would otherwise
+widen the spread that should expose them.
 """
 
 from itertools import combinations
@@ -18,7 +20,7 @@ from stationmart.warehouse.validation import valid_reports
 
 SEASONS = ["DJF", "MAM", "JJA", "SON"]
 # The spread that is assumed before a site has shown its own, on the scales of `_scaled_measures`.
-PRIOR_SPREADS = {TEMPERATURE: 4.0, "pressure": 10.0, "wind_speed": 1.0, "visibility": 1.0}
+PRIOR_SPREADS = {TEMPERATURE: 4.0, "regional_departure": 1.5, "pressure": 10.0, "wind_speed": 1.0, "visibility": 50.0}
 # How many reports the assumed spreads, and the assumption of no correlation, count for.
 PRIOR_REPORTS = 10
 # The second fit leaves out values that are more than this many standard deviations from the first's mean.
@@ -35,9 +37,8 @@ def score_reports(observations: DataFrame, review_above: float = 3.5) -> DataFra
     scale, so reports with two measures and with four compare. It is null for a report without any.
     """
     season = F.get(F.lit(SEASONS), (F.month(DAY) % 12 / 3).cast("int"))
-    reports = valid_reports(observations).select(
-        "row_id", *SITE_HOUR, season.alias("season"), day_night(HOUR).alias("day_night"), *_scaled_measures()
-    )
+    scaled = valid_reports(observations).select("row_id", *SITE_HOUR, "region", *_scaled_measures())
+    reports = _with_regional_departure(scaled).withColumns({"season": season, "day_night": day_night(HOUR)})
     first = join_summary(reports, reports.groupBy(*_GROUP).agg(*_means_and_spreads()), _GROUP)
     trimmed = first.withColumns({m: F.when(F.abs(_z_score(m)) <= GROSS_SIGMAS, F.col(m)) for m in _MEASURES})
     model = trimmed.groupBy(*_GROUP).agg(*_means_and_spreads(), *_correlations())
@@ -58,16 +59,25 @@ def score_reports(observations: DataFrame, review_above: float = 3.5) -> DataFra
 
 
 def _scaled_measures() -> list[Column]:
-    """Wind and visibility are skewed; their root and logarithm are closer to a bell curve."""
-    wind, visibility = (measured(name).cast("double") for name in ("wind_speed", "visibility"))
+    """Wind and visibility are skewed; their square roots are closer to a bell curve."""
+    skewed = {name: measured(name).cast("double") for name in ("wind_speed", "visibility")}
     return [
         finite(TEMPERATURE).alias(TEMPERATURE),
         measured("pressure").cast("double").alias("pressure"),
-        (F.signum(wind) * F.sqrt(F.abs(wind))).alias("wind_speed"),
-        (F.signum(visibility) * F.log1p(F.abs(visibility))).alias("visibility"),
+        *((F.signum(value) * F.sqrt(F.abs(value))).alias(name) for name, value in skewed.items()),
     ]
 
 
+def _with_regional_departure(reports: DataFrame) -> DataFrame:
+    """The departure is null unless at least two sites of the region have a reading in that hour."""
+    region_hour = ["region", DAY, HOUR]
+    shared_mean = F.when(F.min(SITE) < F.max(SITE), F.avg(TEMPERATURE)).alias("regional_mean")
+    means = reports.dropna(subset=["region", TEMPERATURE]).groupBy(*region_hour).agg(shared_mean)
+    departure = F.col(TEMPERATURE) - F.col("regional_mean")
+    compared = join_summary(reports, means, region_hour, "left").withColumn("regional_departure", departure)
+    return compared.drop("region", "regional_mean")
+
+
 def _confidence(n_values: Column) -> Column:
     return n_values / (n_values + PRIOR_REPORTS)
 

@@ -5,7 +5,7 @@ from itertools import pairwise
 import numpy as np
 
 # A break needs this many compared days on each side, this size in degrees, and this test statistic.
-MIN_SEGMENT_DAYS = 15
+MIN_SEGMENT_DAYS = 10
 MIN_SHIFT = 0.5
 MIN_STATISTIC = 5.0
 

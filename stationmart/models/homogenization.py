@@ -11,12 +11,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationmart.analysis.series import SITE_KEY, daily_series
+from stationmart.analysis.series import LOCATION_KEY, SITE_KEY
 from stationmart.functions.measures import finite
 from stationmart.functions.sphere import is_position
 from stationmart.models import breaks
 from stationmart.operators.grouping import last_per_group
-from stationmart.operators.lookup import lookup
+from stationmart.operators.lookup import join_summary, lookup
 from stationmart.operators.nearest import nearest_others
 from stationmart.schemas import DAY
 from stationmart.sources.scratch import materialize
@@ -28,13 +28,12 @@ cloudpickle.register_pickle_by_value(breaks)
 def homogenize(daily: DataFrame, sites: DataFrame, n_neighbors: int = 6, max_passes: int = 3) -> DataFrame:
     """Every site-day with its `adjustment` and `adjusted_temp`; `is_break` marks where a new stretch begins.
 
-    The latest stretch of a series is taken as right. A site without a position, or without two neighbors
-    that overlap it in time, stays as it is.
+    The latest stretch of a series is taken as right. A site that cannot be placed, or that lacks two neighbors
+    which overlap it in time, stays as it is.
     """
     series = materialize(_series_as_arrays(daily), "series")
     comparable = series.where(F.size("days") >= 2 * breaks.MIN_SEGMENT_DAYS)
-    positions = materialize(_positions(sites).join(comparable, SITE_KEY, "left_semi"), "positions")
-    pairs = materialize(nearest_others(positions, SITE_KEY, n_neighbors).select(SITE_KEY, "neighbor"), "pairs")
+    pairs = materialize(_neighbor_pairs(comparable.select(SITE_KEY, LOCATION_KEY), sites, n_neighbors), "pairs")
 
     series = series.withColumn("adjustments", F.array_repeat(F.lit(0.0), F.size("days")))
     for _ in range(max_passes):
@@ -54,15 +53,24 @@ def homogenize(daily: DataFrame, sites: DataFrame, n_neighbors: int = 6, max_pas
 
 
 def _series_as_arrays(daily: DataFrame) -> DataFrame:
-    days = daily_series(daily.where(finite("avg_temp").isNotNull()))
-    entries = F.sort_array(F.collect_list(F.struct(F.unix_date(DAY).alias("day"), "avg_temp")))
-    return days.groupBy(SITE_KEY).agg(entries["day"].alias("days"), entries["avg_temp"].alias("temps"))
+    location = F.min(LOCATION_KEY).alias(LOCATION_KEY)
+    usable = daily.where(finite("avg_temp").isNotNull())
+    days = usable.groupBy(SITE_KEY, DAY).agg(F.max("avg_temp").alias("temp"), location)
+    entries = F.sort_array(F.collect_list(F.struct(F.unix_date(DAY).alias("day"), "temp")))
+    return days.groupBy(SITE_KEY).agg(entries["day"].alias("days"), entries["temp"].alias("temps"), location)
 
 
-def _positions(sites: DataFrame) -> DataFrame:
-    """One position per site key. The dimension does not date a moved site's rows, so any fixed choice does."""
-    placed = sites.where(is_position(F.col("latitude"), F.col("longitude"))).withColumnRenamed("site_id", SITE_KEY)
-    return last_per_group(placed, [SITE_KEY], ["latitude", "longitude"], ["latitude", "longitude"])
+def _neighbor_pairs(wanted: DataFrame, sites: DataFrame, k: int) -> DataFrame:
+    """Each wanted site's nearest other wanted sites. One without a position borrows one from its location.
+
+    The dimension does not date a moved site's rows, so any fixed choice among them has to do.
+    """
+    position = ["latitude", "longitude"]
+    known = sites.where(is_position(*map(F.col, position))).withColumnRenamed("site_id", SITE_KEY)
+    all_sites = materialize(wanted.join(last_per_group(known, [SITE_KEY], position, position), SITE_KEY, "left"), "all")
+    placed, unplaced = all_sites.where("latitude is not null"), all_sites.where("latitude is null").drop(*position)
+    guessed = join_summary(unplaced, last_per_group(placed, [LOCATION_KEY], [SITE_KEY], position), [LOCATION_KEY])
+    return nearest_others(placed.unionByName(guessed), SITE_KEY, k, among=placed).select(SITE_KEY, "neighbor")
 
 
 def _adjust(series: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -59,9 +59,10 @@ def nearest(origins: DataFrame, targets: DataFrame, k: int, scope: Sequence[str]
     )
 
 
-def nearest_others(places: DataFrame, key: str, k: int) -> DataFrame:
-    """Each place's `k` nearest other places, as `key`, `neighbor_rank`, `neighbor` and `distance_km`."""
-    found = nearest(places.withColumnRenamed(key, "origin"), places.withColumnRenamed(key, "target"), k + 1)
+def nearest_others(places: DataFrame, key: str, k: int, among: DataFrame | None = None) -> DataFrame:
+    """Each place's `k` nearest others, by default among all: `key`, `neighbor_rank`, `neighbor`, `distance_km`."""
+    targets = (places if among is None else among).withColumnRenamed(key, "target")
+    found = nearest(places.withColumnRenamed(key, "origin"), targets, k + 1)
     rank = F.row_number().over(Window.partitionBy("origin").orderBy("distance_km", "target"))
     return (
         found.where(F.col("origin") != F.col("target"))

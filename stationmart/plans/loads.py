@@ -14,7 +14,14 @@ from stationmart.sources.tables import read_table, read_tables
 from stationmart.warehouse.cleaning import clean
 from stationmart.warehouse.corrections import current_hours_table, upsert_hours
 from stationmart.warehouse.dimensions import GEO, SITE_ATTRIBUTES, SITES, Dimension, attach_keys, geo_rows, site_rows
-from stationmart.warehouse.loading import LoadOptions, batch_ids_of, load_batches, load_csv_folder, resume_load
+from stationmart.warehouse.loading import (
+    LoadOptions,
+    batch_ids_of,
+    load_batches,
+    load_csv_folder,
+    load_month,
+    resume_load,
+)
 from stationmart.warehouse.reporting import load_then_report
 from stationmart.warehouse.site_history import current_sites_table, upsert_sites
 from stationmart.warehouse.star import derive_star
@@ -67,7 +74,8 @@ def load_batch_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _new_store(spark)
     store.adopt(*read_tables(spark, data_dir, "stored_geo", "stored_sites", "stored_facts", "stored_daily"))
     observations = read_table(spark, data_dir, "observations")
-    load_batches(observations, store, batch_ids_of(observations)[:1], LoadOptions(replace_month=True))
+    if waiting := batch_ids_of(observations):
+        load_month(observations, store.root.path, min(waiting))
     return store.facts()
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from stationmart.schemas import STRING, schema
 from stationmart.sources.folders import Folder
+from stationmart.sources.tables import no_rows
 
 _FILE_NAME = "weather.{}.csv"
 
@@ -29,8 +31,13 @@ def lay_out_files(lines: DataFrame, folder: Folder) -> None:
 
 
 def laid_out_lines(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
-    """The lines of a folder that `lay_out_files` wrote. `reader` is `spark.read` or `spark.readStream`."""
-    lines = reader.schema("line_text string, dt string, file_name string").text(folder.path)
+    """The lines of a folder that `lay_out_files` wrote.
+
+    `reader` is `spark.read`, or `spark.readStream` once the folder has its first file.
+    """
+    fields = schema(line_text=STRING, dt=STRING, file_name=STRING)
+    is_empty = isinstance(reader, DataFrameReader) and not folder.partition_values("dt")
+    lines = no_rows(folder.spark, fields) if is_empty else reader.schema(fields).text(folder.path)
     return lines.select("dt", F.coalesce("file_name", F.lit("")).alias("file_name"), "line_text")
 
 

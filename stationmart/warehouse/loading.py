@@ -75,6 +75,12 @@ def load_batches(
         _load(observations, store, present, options, once_as)
 
 
+def load_month(observations: DataFrame, store_root: str, batch_id: str) -> None:
+    """The monthly run: one batch replaces its own earlier facts, and its whole month in the aggregate."""
+    store = StarStore(observations.sparkSession, store_root)
+    load_batches(observations, store, [batch_id], LoadOptions(replace_month=True))
+
+
 def resume_load(observations: DataFrame, store: StarStore, options: LoadOptions = LoadOptions()) -> list[str]:
     """Load the batches that the store does not hold completely, and return their ids.
 

@@ -7,9 +7,11 @@ from stationmart.functions.keys import surrogate_key, trimmed_name
 from stationmart.functions.measures import nan_to_null
 from stationmart.functions.times import epoch_hour, hour_timestamp
 from stationmart.operators.grouping import last_per_group
+from stationmart.operators.lookup import lookup
 from stationmart.operators.ordering import OrderedBlocks
 from stationmart.schemas import DAY, HOUR, SITE, SITE_DIMENSION, STRING, schema
 from stationmart.sources.folders import Folder
+from stationmart.sources.scratch import materialize
 from stationmart.sources.tables import Table
 from stationmart.warehouse.dimensions import SITE_ATTRIBUTES
 from stationmart.warehouse.validation import valid_reports
@@ -54,22 +56,32 @@ def current_sites(stored: DataFrame, observations: DataFrame) -> DataFrame:
 
 def site_versions(observations: DataFrame) -> DataFrame:
     """One row per run of a site's reports with the same name and position, valid until the next run."""
-    reports = _described_reports(observations).select(SITE, "hour", "row_id", F.struct(*SITE_ATTRIBUTES).alias("was"))
+    stretches = materialize(_uniform_stretches(_described_reports(observations)), "stretches")
     changed = ~F.col("was").eqNullSafe(F.col("previous_was"))
     numbered = (
-        OrderedBlocks.cut(reports, [SITE, "hour", "row_id"], n_rows=observations.count())
+        OrderedBlocks.cut(stretches.withColumn("was", F.struct(*SITE_ATTRIBUTES)), [SITE, "hour", "row_id"])
         .with_neighbors(["was", "hour"], within=[SITE])
         .with_running_sum("version_no", changed.cast("int"), within=[SITE])
     )
     ends_run = F.col("was") != F.col("next_was")
-    runs = numbered.rows.groupBy(SITE, "version_no", *(F.col("was")[name].alias(name) for name in SITE_ATTRIBUTES))
-    return runs.agg(
+    return numbered.rows.groupBy(SITE, "version_no", *SITE_ATTRIBUTES).agg(
         hour_timestamp(F.min("hour")).alias("valid_from"),
         hour_timestamp(F.max(F.when(ends_run, F.col("next_hour")))).alias("valid_to"),
-        F.count("*").alias("n_rows"),
+        F.sum("n_rows").alias("n_rows"),
     )
 
 
+def _uniform_stretches(reports: DataFrame) -> DataFrame:
+    """What has to be sorted: one row for a site-day whose reports all agree, and every report of the others."""
+    days = reports.groupBy(SITE, DAY, *SITE_ATTRIBUTES).agg(
+        F.min("hour").alias("hour"), F.min("row_id").alias("row_id"), F.count("*").alias("n_rows")
+    )
+    days = materialize(days, "described-days")
+    mixed = materialize(days.groupBy(SITE, DAY).count().where("count > 1"), "mixed-days")
+    singles = lookup(reports, mixed, [SITE, DAY], "left_semi").withColumn("n_rows", F.lit(1))
+    return lookup(days, mixed, [SITE, DAY], "left_anti").unionByName(singles.select(*days.columns))
+
+
 def _described_reports(observations: DataFrame) -> DataFrame:
     complete = valid_reports(observations).dropna(subset=SITE_ATTRIBUTES)
     return complete.withColumns({"site_name": trimmed_name("site_name", SITE), "hour": epoch_hour(DAY, HOUR)})

@@ -221,7 +221,7 @@ def test_an_odd_combination_scores_high_although_each_value_is_ordinary(spark):
     chance = random.Random(6)
     ordinary = [chance.gauss(0, 1) for _ in range(2000)]
     reports = [report(1, 12, 5 + 4 * z + chance.gauss(0, 0.5), pressure=round(1010 + 10 * z)) for z in ordinary]
-    reports += [report(2, 12, chance.gauss(30, 2)) for _ in range(200)]
+    reports += [report(2, 12, chance.gauss(30, 2), region="South") for _ in range(200)]
     planted = [report(1, 12, 10.0, pressure=998), report(1, 12, 30.0)]
     planted += [report(1, 12, NAN, pressure=-99), report(3, 1, 9.0)]
     scored = sorted(anomalies.score_reports(observations(spark, planted + reports)).collect())
@@ -232,6 +232,14 @@ def test_an_odd_combination_scores_high_although_each_value_is_ordinary(spark):
     assert len(scored) == 2204 and sum(row.needs_review for row in scored[4:]) <= 3
 
 
+def test_a_spike_within_the_range_of_the_season_stands_out_from_the_region(spark):
+    reports = shared_weather(8)
+    coldest = min(range(240), key=lambda n: reports[n]["screen_temperature"])
+    reports[coldest]["screen_temperature"] += 6
+    flagged = anomalies.score_reports(observations(spark, reports)).where("needs_review")
+    assert_same_rows(flagged.select("row_id", "oddest_measure"), [(coldest, "regional_departure")])
+
+
 def test_homogenization_undoes_planted_breaks_and_leaves_sound_sites_alone(spark):
     chance = random.Random(7)
     weather = [10 * math.sin(day / 50) + chance.gauss(0, 3) for day in range(240)]
@@ -249,13 +257,15 @@ def test_homogenization_undoes_planted_breaks_and_leaves_sound_sites_alone(spark
         if chance.random() < 0.95
     ]
     odd = [values[0], ("L", "0", 300, NAN), ("L", "brief", 5, 1.0)]
+    values += [("M", "remote", day, weather[day] + 5 * (day >= 100)) for day in range(240)]
     placed = [*names[:10], "brief"]
     places = [{"site_id": site, "latitude": 50 + n / 10, "longitude": 0.0} for n, site in enumerate(placed)]
     rows = sorted(homogenize(daily_rows(spark, values + odd), frame(spark, places * 2, SITE_DIMENSION)).collect())
 
     assert len(rows) == len(values) + 1
     found = [(row.fk_site_id, (row.observation_date - FIRST_DAY).days) for row in rows if row.is_break]
-    assert found == [(site, pytest.approx(day, abs=3)) for site in ("0", "1") for day in steps[site]]
+    assert found == [(site, pytest.approx(day, abs=3)) for site in steps for day in steps[site]]
     first_adjustments = {row.fk_site_id: row.adjustment for row in reversed(rows)}
-    assert first_adjustments == pytest.approx(dict.fromkeys([*names, "brief"], 0) | {"0": -1.0, "1": -1.5}, abs=0.25)
+    total_steps = {site: sum(steps.get(site, {}).values()) for site in (*names, "brief", "remote")}
+    assert first_adjustments == pytest.approx(total_steps, abs=0.25)
     assert all(row.adjusted_temp == row.avg_temp + row.adjustment for row in rows)
