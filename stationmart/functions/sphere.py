@@ -3,9 +3,6 @@
 Bounds on distances use boxes around unit vectors, so the poles and the date line need no special care.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,28 +34,36 @@ def distance_km(point: Column, other: Column) -> Column:
 
 def point_box(point: Column) -> Column:
     """The box that holds one unit vector and nothing else."""
-    return F.struct(point.alias("low"), point.alias("high"))
+    return _box([point[axis] for axis in AXES], [point[axis] for axis in AXES])
 
 
 def bounding_box(point: Column) -> Column:
     """Aggregate: the smallest box around a group's unit vectors."""
-    return F.struct(
-        F.struct(*(F.min(point[axis]).alias(axis) for axis in AXES)).alias("low"),
-        F.struct(*(F.max(point[axis]).alias(axis) for axis in AXES)).alias("high"),
-    )
+    return _box([F.min(point[axis]) for axis in AXES], [F.max(point[axis]) for axis in AXES])
 
 
 def box_gap_km(box: Column, other: Column) -> Column:
     """A lower bound on `distance_km` between any point of one box and any point of the other."""
     gaps = [
-        F.greatest(box.low[axis] - other.high[axis], other.low[axis] - box.high[axis], F.lit(0.0))
+        F.greatest(box[f"low_{axis}"] - other[f"high_{axis}"], other[f"low_{axis}"] - box[f"high_{axis}"], F.lit(0.0))
         for axis in AXES
     ]
     return _arc_km(F.greatest(_length(gaps) - _CHORD_SLACK, F.lit(0.0)))
 
 
+def box_reach_km(point: Column, box: Column) -> Column:
+    """An upper bound on `distance_km` between a point and any point of a box."""
+    spans = [F.greatest(point[axis] - box[f"low_{axis}"], box[f"high_{axis}"] - point[axis]) for axis in AXES]
+    return _arc_km(_length(spans) + _CHORD_SLACK)
+
+
+def _box(low: list[Column], high: list[Column]) -> Column:
+    names = (f"{end}_{axis}" for end in ("low", "high") for axis in AXES)
+    return F.struct(*(value.alias(name) for name, value in zip(names, low + high)))
+
+
 def _length(components: list[Column]) -> Column:
-    return F.sqrt(reduce(add, (component * component for component in components)))
+    return F.sqrt(sum(F.pow(component, 2) for component in components))
 
 
 def _arc_km(chord: Column) -> Column:

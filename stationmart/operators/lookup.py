@@ -35,7 +35,8 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     """A shuffle join in which a key with several tasks' worth of `rows` is spread over that many tasks.
 
     Only the hot keys' rows of `table` are copied. Adaptive execution splits large partitions too, but it
-    goes by compressed bytes and so overlooks a flood of near-identical rows.
+    goes by compressed bytes and so overlooks a flood of near-identical rows. The sort-merge join is asked for,
+    or Spark might broadcast `rows`, whose size it underrates after an explode.
     """
     key = F.struct(*on)
     counts = materialize(rows.select(key.alias("_key")).sample(SAMPLE_SHARE, seed=0).groupBy("_key").count(), "keys")
@@ -43,7 +44,7 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_task = max(n_sampled / n_tasks, MIN_SAMPLED_ROWS)
     if largest <= per_task:
-        return rows.join(table, list(on), how)
+        return rows.join(table.hint("merge"), list(on), how)
 
     # Fewer than `n_tasks` keys can have more than a task's share, which bounds this broadcast.
     hot = counts.where(F.col("count") > per_task).select("_key", F.ceil(2 * F.col("count") / per_task).alias("_salts"))
@@ -54,7 +55,7 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 
     spread = salted(rows, F.pmod(_scatter(rows), n_salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _scatter(rows: DataFrame) -> Column:

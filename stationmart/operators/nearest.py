@@ -1,19 +1,19 @@
 """Exact nearest neighbors on the globe, as a short chain of equi-joins.
 
-The targets are summarised on ever finer latitude-longitude grids. Every origin starts with the coarsest
-cells. At each level it joins the cells it still holds to their children, and drops each child that cannot
-beat the k-th best target seen so far. An origin thus meets a few dozen cells per level, whether its
+The targets are summarised on ever finer latitude-longitude grids. The smallest cell around an origin that
+holds enough targets tells how far it has to look at most. The origin then starts with the coarsest cells. At
+each level it joins the cells it still holds to their children, and drops each child that is out of reach or
+cannot beat the k-th best target seen so far. An origin thus meets a few dozen cells per level, whether its
 neighbors are metres or continents away, and a crowded cell is refined instead of being paired up.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationmart.functions.sphere import bounding_box, box_gap_km, distance_km, point_box, unit_vector
-from stationmart.operators.lookup import salted_join
+from stationmart.functions import sphere
+from stationmart.operators.lookup import lookup, salted_join
 from stationmart.sources.scratch import materialize
 
 # A cell has 4 x 4 children. Cells of the finest level are so small that they count as one spot.
@@ -34,25 +34,30 @@ def nearest(origins: DataFrame, targets: DataFrame, k: int, scope: Sequence[str]
     """
     points = materialize(_eligible_points(targets, k, scope), "points")
     n_cells, levels = _plan_descent(points, scope)
+    cells = materialize(_cells(points, scope, levels), "cells")
+
     by_distance = Window.partitionBy(*scope, "origin").orderBy("distance_km", "target")
     all_candidates = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    distance = distance_km(F.col("here"), F.col("point"))
-    closest = box_gap_km(point_box(F.col("here")), F.col("box")).alias("distance_km")
     kth_best = F.nth_value(F.struct("distance_km", "target"), k).over(all_candidates)
+    distance = sphere.distance_km(F.col("here"), F.col("point"))
+    closest = sphere.box_gap_km(sphere.point_box(F.col("here")), F.col("box"))
+    at_best = F.struct(F.col("closest").alias("distance_km"), "target")
 
-    frontier = origins.select(*scope, "origin", _vector().alias("here"), _cell(_spot(), 0).alias("parent"))
-    for parent_level, level in pairwise(levels):
+    frontier = _starting_rows(origins, cells, k, scope, levels)
+    for level in levels[1:]:
         frontier = (
-            _join_children(frontier, _cells(points, scope, parent_level, level), scope, n_cells[level])
-            .withColumns({"distance_km": distance, "at_best": F.struct(closest, "target")})
+            _join_children(frontier, cells.where(F.col("level") == level), scope, n_cells[level])
+            .withColumns({"closest": closest, "distance_km": distance})
+            .where(F.col("closest") <= F.col("reach"))
             .withColumn("to_beat", kth_best)
-            .where(F.col("to_beat").isNull() | (F.col("at_best") <= F.col("to_beat")))
-            .select(*scope, "origin", "here", F.col("cell").alias("parent"))
+            .where(F.col("to_beat").isNull() | (at_best <= F.col("to_beat")))
+            .select(*scope, "origin", "here", "reach", F.col("cell").alias("parent"))
         )
-    leaves = points.withColumn("parent", _cell(F.col("spot"), levels[-1]))
+    leaves = points.withColumn("parent", _cell(F.lit(levels[-1])))
     return (
         _join_children(frontier, leaves, scope, k * n_cells.get(FINEST_LEVEL, 0))
         .withColumn("distance_km", distance)
+        .where(F.col("distance_km") <= F.col("reach"))
         .withColumn("rank", F.row_number().over(by_distance))
         .where(F.col("rank") <= k)
         .select(*scope, "origin", "rank", "target", "distance_km")
@@ -72,46 +77,25 @@ def nearest_others(places: DataFrame, key: str, k: int, among: DataFrame | None
     )
 
 
-def _join_children(frontier: DataFrame, children: DataFrame, scope: Sequence[str], n_children: int) -> DataFrame:
-    if n_children <= MAX_BROADCAST_CELLS:
-        return frontier.join(F.broadcast(children), [*scope, "parent"])
-    return salted_join(materialize(frontier, "frontier"), children, [*scope, "parent"])
-
-
-def _vector() -> Column:
-    return unit_vector(F.col("latitude"), F.col("longitude"))
-
-
-def _spot() -> Column:
-    """The cell of the finest level. The grid spans 512 degrees, so level 0 is one cell."""
+def _located(places: DataFrame, *keys: str) -> DataFrame:
+    """Places as a `point` and a `spot`, their finest cell. The grid spans 512 degrees, so level 0 is one cell."""
+    latitude, longitude = F.col("latitude"), F.col("longitude")
     per_degree = 2.0 ** (BITS_PER_LEVEL * FINEST_LEVEL) / 512
-    return F.struct(
-        F.floor((F.col("latitude") + 90) * per_degree).alias("north"),
-        F.floor((F.col("longitude") + 180) * per_degree).alias("east"),
-    )
+    north, east = F.floor((latitude + 90) * per_degree), F.floor((longitude + 180) * per_degree)
+    spot = F.struct(north.alias("north"), east.alias("east"))
+    return places.select(*keys, sphere.unit_vector(latitude, longitude).alias("point"), spot.alias("spot"))
 
 
-def _cell(spot: Column, level: Column | int) -> Column:
-    shift = (FINEST_LEVEL - F.lit(level)) * BITS_PER_LEVEL
-    return F.struct(*(F.call_function("shiftright", spot[a], shift).alias(a) for a in ("north", "east")))
+def _cell(level: Column) -> Column:
+    """The cell of a level that holds the row's `spot`."""
+    shift = (FINEST_LEVEL - level) * BITS_PER_LEVEL
+    return F.struct(*(F.call_function("shiftright", f"spot.{axis}", shift).alias(axis) for axis in ("north", "east")))
 
 
 def _eligible_points(targets: DataFrame, k: int, scope: Sequence[str]) -> DataFrame:
     """Of the targets on one spot, only the `k` smallest can be among anyone's `k` nearest."""
-    points = targets.select(*scope, "target", _vector().alias("point"), _spot().alias("spot"))
     place = F.row_number().over(Window.partitionBy(*scope, "spot").orderBy("target"))
-    return points.withColumn("place", place).where(F.col("place") <= k).drop("place")
-
-
-def _cells(points: DataFrame, scope: Sequence[str], parent_level: int, level: int) -> DataFrame:
-    """The occupied cells of a level, each with its box and with its smallest target to stand for it."""
-    spot = F.col("spot")
-    cells = points.groupBy(*scope, _cell(spot, parent_level).alias("parent"), _cell(spot, level).alias("cell"))
-    return cells.agg(
-        bounding_box(F.col("point")).alias("box"),
-        F.min("target").alias("target"),
-        F.min_by("point", "target").alias("point"),
-    )
+    return _located(targets, *scope, "target").withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 
 def _plan_descent(points: DataFrame, scope: Sequence[str]) -> tuple[dict[int, int], list[int]]:
@@ -121,7 +105,7 @@ def _plan_descent(points: DataFrame, scope: Sequence[str]) -> tuple[dict[int, in
     """
     census = (
         points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(FINEST_LEVEL))))
-        .groupBy("level", *scope, _cell(F.col("spot"), F.col("level")))
+        .groupBy("level", *scope, _cell(F.col("level")))
         .count()
         .groupBy("level")
         .agg(F.count("*").alias("cells"), F.max("count").alias("fullest"))
@@ -133,3 +117,37 @@ def _plan_descent(points: DataFrame, scope: Sequence[str]) -> tuple[dict[int, in
         if level == last or n_cells[level + 1] - n_cells[levels[-1]] > FAN_OUT:
             levels.append(level)
     return n_cells, levels
+
+
+def _cells(points: DataFrame, scope: Sequence[str], levels: list[int]) -> DataFrame:
+    """The occupied cells of the levels, each with its box and with its smallest target to stand for it."""
+    steps = F.arrays_zip(F.lit(levels), F.lit([0, *levels[:-1]]))
+    on_levels = points.select("*", F.inline(steps).alias("level", "level_above"))
+    cell, parent = _cell(F.col("level")).alias("cell"), _cell(F.col("level_above")).alias("parent")
+    return on_levels.groupBy(*scope, "level", parent, cell).agg(
+        F.count("*").alias("n_targets"),
+        sphere.bounding_box(F.col("point")).alias("box"),
+        F.min("target").alias("target"),
+        F.min_by("point", "target").alias("point"),
+    )
+
+
+def _starting_rows(origins: DataFrame, cells: DataFrame, k: int, scope: Sequence[str], levels: list[int]) -> DataFrame:
+    """Each origin holding the cell of level 0, with the `reach` within which it is sure to find `k` targets."""
+    own_cells = (
+        _located(origins, *scope, "origin")
+        .withColumnRenamed("point", "here")
+        .withColumn("level", F.explode(F.lit(levels)))
+        .withColumns({"cell": _cell(F.col("level")), "parent": _cell(F.lit(0))})
+    )
+    on = [*scope, "level", "cell"]
+    full_enough = cells.where(F.col("n_targets") >= k).select(*on, "box")
+    farthest = sphere.box_reach_km(F.col("here"), F.col("box"))
+    reach = F.min(F.when(F.col("box").isNull(), float("inf")).otherwise(farthest)).alias("reach")
+    return lookup(own_cells, full_enough, on, "left").groupBy(*scope, "origin", "here", "parent").agg(reach)
+
+
+def _join_children(frontier: DataFrame, children: DataFrame, scope: Sequence[str], n_children: int) -> DataFrame:
+    if n_children <= MAX_BROADCAST_CELLS:
+        return frontier.join(F.broadcast(children), [*scope, "parent"])
+    return salted_join(materialize(frontier, "frontier"), children, [*scope, "parent"])

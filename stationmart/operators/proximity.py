@@ -50,12 +50,12 @@ def _linked_cubes(places: DataFrame, key: str, radius_km: float) -> DataFrame:
     cubes = places.groupBy("cube").agg(
         sphere.bounding_box(F.col("point")).alias("box"), F.min_by("point", key).alias("point")
     )
+    cubes = materialize(cubes, "cubes")
     steps = [step for offset in product(range(-2, 3), repeat=3) if (step := _cube_number(*offset)) > 0]
+    around = cubes.select(F.col("cube").alias("a"), F.explode(F.lit(steps)).alias("step"))
+    occupied = lookup(around.withColumn("b", F.col("a") + F.col("step")), cubes.toDF("b", "box_b", "point_b"), ["b"])
     nearby = (
-        cubes.toDF("a", "box_a", "point_a")
-        .withColumn("step", F.explode(F.lit(steps)))
-        .withColumn("b", F.col("a") + F.col("step"))
-        .join(cubes.toDF("b", "box_b", "point_b"), "b")
+        occupied.join(cubes.toDF("a", "box_a", "point_a"), "a")
         .where(sphere.box_gap_km(F.col("box_a"), F.col("box_b")) <= radius_km)
         .select("a", "b", (sphere.distance_km(F.col("point_a"), F.col("point_b")) <= radius_km).alias("sure"))
     )
