@@ -97,7 +97,7 @@ def store_coverage(table: Table, observations: DataFrame) -> None:
             F.hll_sketch_agg(F.xxhash64(*SITE_HOUR), SKETCH_BITS).alias("site_hours"),
         )
     )
-    table.write_partitions(sketches)
+    table.replace_partitions(sketches)
 
 
 def coverage_to_date(sketches: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stationmart.analysis.integrity import date_inventory, site_day_inventory
 from stationmart.schemas import SITE
 from stationmart.sources.csv_folder import lay_out_files
-from stationmart.sources.scratch import materialize, scratch_folder
+from stationmart.sources.scratch import scratch_folder
 from stationmart.sources.tables import read_table, read_tables
 from stationmart.warehouse.cleaning import clean
 from stationmart.warehouse.corrections import current_hours_table, upsert_hours
@@ -118,8 +118,8 @@ def aggregate_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily aggregate after each batch has displaced its calendar month."""
     observations, store = read_table(spark, data_dir, "observations"), _new_store(spark)
     store.adopt_daily(read_table(spark, data_dir, "stored_daily"))
-    daily = materialize(derive_star(observations).daily(), "daily")
-    store.replace_daily_months(daily, batch_ids_of(observations))
+    commit = store.stage_daily(derive_star(observations).daily(), batch_ids_of(observations), replace_month=True)
+    commit()
     return store.daily().drop("dt")
 
 

@@ -58,7 +58,7 @@ def fact_batch_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after those batches that are delivered again have been written over."""
     store = _store_with_facts(spark, data_dir)
     again = _observations(spark, data_dir).where(F.col("dt").isin(store.fact_table.partition_values()))
-    store.fact_table.replace(derive_star(again).facts(), batch_ids_of(again))
+    store.fact_table.replace_partitions(derive_star(again).facts(), batch_ids_of(again))
     return store.facts()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from stationmart.functions.readings import readings_from_json, readings_to_json
 from stationmart.schemas import STRING
 from stationmart.sources.folders import Folder, plain_name
+from stationmart.sources.swapping import new_incoming, swap_in
 
 # Quotes are doubled as in RFC 4180, and white space is data. Empty text is written "", and null as nothing.
 _DIALECT = {
@@ -22,10 +23,11 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, parent: Folder, name: str) -> Folder:
     """Write the export `<parent>/<name>`, replacing an earlier one, and return its folder."""
-    folder = parent / plain_name(name)
+    written = new_incoming(parent, plain_name(name))
     flat = rows.withColumns({column: readings_to_json(column) for column in _reading_lists(rows.schema)})
-    flat.write.mode("overwrite").options(**_DIALECT).csv(folder.path)
-    return folder
+    flat.write.options(**_DIALECT).csv(written.path)
+    swap_in(written, parent, name)
+    return parent / name
 
 
 def read_csv(folder: Folder, schema: StructType) -> DataFrame:

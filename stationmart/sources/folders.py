@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 
 def plain_name(name: str) -> str:
-    """Check the name of a table or partition, so that a write can never reach beyond its parent folder."""
-    if not re.fullmatch(r"\w+(=[\w-]+)?", name):
+    """Check a name like `table` or `table/column=value`, so that a write can never reach beyond it."""
+    if not re.fullmatch(r"[A-Za-z]\w*(/\w+=[\w-]+)*", name):
         raise ValueError(f"Not a plain table or partition name: {name!r}")
     return name
 
@@ -61,6 +61,13 @@ class Folder:
         system.create(path, False).close()
 
     def move_to(self, target: Folder) -> None:
-        system, path = self.hadoop()
-        if target.exists() or not system.rename(path, target.hadoop()[1]):
+        """Rename the folder to a path that is still free."""
+        (system, path), (_, target_path) = self.hadoop(), target.hadoop()
+        system.mkdirs(target_path.getParent())
+        if system.exists(target_path) or not system.rename(path, target_path):
             raise OSError(f"Could not move {self.path} to {target.path}")
+
+    def remove(self) -> None:
+        """Delete the folder and all in it. This is only for folders that the same run has made."""
+        system, path = self.hadoop()
+        system.delete(path, True)

@@ -39,8 +39,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            system, path = folder.hadoop()
-            system.delete(path, True)
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

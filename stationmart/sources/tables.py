@@ -1,13 +1,14 @@
 """Parquet tables: the named inputs of a data folder, and the partitioned tables that jobs maintain."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationmart import schemas
+from stationmart.sources import swapping
 from stationmart.sources.folders import Folder, plain_name
 
 INPUT_SCHEMAS = {
@@ -37,13 +38,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """The Parquet table `<parent>/<name>`, with one writer at a time.
+    """The Parquet table `<root>/<name>`, which one application writes to at a time.
 
-    Writes replace whole partitions of the table and touch nothing else in `parent`. With `regroup`, rows are
-    first shuffled by partition to get few, large files; Spark splits a partition that is too large for a task.
+    Every change is written in full beside the table and then swapped in, so it may read the table itself.
+    With `regroup`, rows are first shuffled by partition to get few, large files; Spark splits a partition that
+    is too large for one task.
     """
 
-    parent: Folder
+    root: Folder
     name: str
     schema: StructType
     partition_by: Sequence[str] = ()
@@ -55,85 +57,89 @@ class Table:
 
     @property
     def folder(self) -> Folder:
-        return self.parent / self.name
+        return self.root / self.name
 
     def read(self) -> DataFrame:
         """All rows; none if the table was never written."""
-        spark = self.parent.spark
+        spark = self.root.spark
         if not self.folder.exists():
             return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).parquet(self.folder.path).select(*self.schema.names)
 
     def read_touched(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which `changes` has rows."""
-        stored = self.read()
-        for column in self.partition_by:
-            touched = changes.select(column).distinct().select(F.col(column).cast("string")).collect()
-            stored = stored.where(F.col(column).cast("string").isin([row[0] for row in touched]))
-        return stored
+        if not self.partition_by:
+            return self.read()
+        value = F.col(self.partition_by[0]).cast("string")
+        touched = [row[0] for row in changes.select(self.partition_by[0]).distinct().select(value).collect()]
+        return self.read().where(value.isin(touched))
 
     def partition(self, value: object) -> "Table":
         """One value of the first partition column, as a table of its own that lacks that column."""
         column, *inner = self.partition_by
         fields = StructType([field for field in self.schema if field.name != column])
-        return Table(self.folder, f"{column}={value}", fields, inner, self.sort_by, self.regroup)
+        return replace(self, name=f"{self.name}/{column}={value}", schema=fields, partition_by=inner)
 
     def partition_values(self) -> list[str]:
         return self.folder.partition_values(self.partition_by[0])
 
     def create(self, rows: DataFrame) -> None:
         """Write a table that must not exist yet."""
-        self._writer(rows).mode("errorifexists").parquet(self.folder.path)
+        if self.folder.exists():
+            raise FileExistsError(self.folder.path)
+        self.write(rows)
 
     def write(self, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content. They must not be read from the table itself."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.folder.path)
+        """Make `rows` the table's whole content."""
+        swapping.swap_in(self.stage(rows), self.root, self.name)
 
-    def write_partitions(self, rows: DataFrame) -> None:
-        """Replace the innermost partitions in which `rows` has rows, and keep all others."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+    def clear(self) -> None:
+        swapping.retire(self.root, self.name)
 
-    def replace(self, rows: DataFrame, values: Sequence[str]) -> None:
-        """Make `rows` the whole content of these values of the first partition column.
+    def replace_partitions(self, rows: DataFrame, values: Sequence[str] = ()) -> None:
+        """Replace each value of the first partition column that `rows` has or `values` names, and keep the others.
 
-        New values share one write. A value that is already stored is written on its own, because that is
-        the only way in which inner partitions that `rows` lacks go too.
+        Unlike a dynamic partition overwrite, this leaves none of a replaced value's inner partitions behind.
         """
-        column = F.col(self.partition_by[0])
-        stored = set(self.partition_values())
-        for value in sorted(stored.intersection(values)):
-            self.partition(value).write(rows.where(column == value))
-        if new := sorted(set(values) - stored):
-            self.write_partitions(rows.where(column.isin(new)))
+        self.commit_partitions(self.stage(rows), values)
+
+    def stage(self, rows: DataFrame, label: str = "write") -> Folder:
+        """The slow half of a change: write `rows` in the table's layout, where its readers do not see them."""
+        rows = rows.select(*self.schema.names)
+        if self.partition_by and self.regroup:
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        staged = swapping.new_incoming(self.root, label)
+        rows.write.partitionBy(*self.partition_by).parquet(staged.path)
+        return staged
+
+    def commit_partitions(self, staged: Folder, values: Sequence[str] = ()) -> None:
+        """The quick half of `replace_partitions`."""
+        if not self.partition_by:
+            swapping.swap_in(staged, self.root, self.name)
+            return
+        column = self.partition_by[0]
+        written = staged.partition_values(column)
+        for value in set(values).difference(written):
+            self.partition(value).clear()
+        for value in written:
+            swapping.swap_in(staged / f"{column}={value}", self.root, self.partition(value).name)
+        self.folder.create()
+        swapping.close_incoming(staged)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `changes` touches as `combine(their stored rows, changes)`.
 
-        The combined rows are staged in full beside the table before a partition is replaced. If the
-        application dies while they are copied in, the next merge first finishes that copy, so no stored
-        row is lost. `changes` is read more than once, and `combine` must not leave a partition empty.
+        If the application dies while partitions are being swapped, the next merge first finishes that, so no
+        stored row is lost. `changes` is read twice, and `combine` must not leave a partition empty.
         """
-        staged = Table(self.parent, f"_staged_{self.name}", self.schema)
-        self._publish(staged)
-        if not self.folder.exists():
-            self.write_partitions(combine(self.read(), changes))
-            return
-        staged.write(combine(self.read_touched(changes), changes))
-        self._publish(staged)
+        label = f"merge-{self.name}"
+        for unfinished in swapping.completed_incoming(self.root, label):
+            self.commit_partitions(unfinished)
+        stored = self.read_touched(changes) if self.folder.exists() else self.read()
+        self.commit_partitions(self.stage(combine(stored, changes), label))
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows that share a key with `changes`, and add the other changes."""
         self.merge(changes, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
-
-    def _publish(self, staged: "Table") -> None:
-        if (staged.folder / "_SUCCESS").exists() and not (staged.folder / "_PUBLISHED").exists():
-            self.write_partitions(staged.read())
-            staged.folder.mark("_PUBLISHED")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*self.schema.names)
-        if self.partition_by and self.regroup:
-            rows = rows.hint("rebalance", *self.partition_by)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows.write.mode("overwrite").partitionBy(*self.partition_by)

@@ -48,5 +48,5 @@ def replay_csv_files(job: StreamJob, lines: DataFrame, n_deliveries: int = 3) ->
         per_delivery = max(1, math.ceil(len(files) / n_deliveries))
         for start in range(0, len(files), per_delivery):
             for batch, name in files[start : start + per_delivery]:
-                (waiting / batch / name).move_to((inbox / batch).create() / name)
+                (waiting / batch / name).move_to(inbox / batch / name)
             job.catch_up(laid_out_lines(inbox.spark.readStream, inbox))

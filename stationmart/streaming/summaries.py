@@ -70,7 +70,7 @@ class MonthlyLeaders(DaytimeMeans):
     def update(self, changed_days: DataFrame) -> None:
         super().update(changed_days)
         contenders = self.means.read_touched(changed_days)
-        self.leaders.write_partitions(top_with_ties(contenders, "avg_temp", ["obs_month"], TOLERANCE))
+        self.leaders.replace_partitions(top_with_ties(contenders, "avg_temp", ["obs_month"], TOLERANCE))
 
     def result(self) -> DataFrame:
         return self.leaders.read()

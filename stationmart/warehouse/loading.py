@@ -17,7 +17,7 @@ from stationmart.schemas import OBSERVATIONS
 from stationmart.sources import csv_lines
 from stationmart.sources.csv_folder import read_batch_lines
 from stationmart.sources.folders import Folder
-from stationmart.sources.scratch import materialize, scratch_scope
+from stationmart.sources.scratch import scratch_scope
 from stationmart.warehouse.cleaning import Adjacency
 from stationmart.warehouse.dimensions import Dimension
 from stationmart.warehouse.star import derive_star
@@ -112,7 +112,7 @@ def load_csv_folder(
             if line := malformed.first():
                 raise RejectedBatchError(f"Batch {line.dt} has a malformed line in {line.file_name}")
             require_accepted(observations)
-        store.malformed_lines.replace(malformed, batch_ids)
+        store.malformed_lines.replace_partitions(malformed, batch_ids)
         by_value = replace(options.adjacency, repeats_by_value=True)
         _load(observations, store, batch_ids, replace(options, strict=False, adjacency=by_value))
 
@@ -134,7 +134,7 @@ def _load(
     load_no = journal.next_load_no
 
     def write_quarantine() -> None:
-        store.quarantine.replace(invalid_reports(observations), batch_ids)
+        store.quarantine.replace_partitions(invalid_reports(observations), batch_ids)
         options.after_write(store.quarantine.name, batch_ids)
 
     def write_dimension(dimension: Dimension, rows: DataFrame) -> DataFrame:
@@ -145,16 +145,17 @@ def _load(
         return store.dimension_table(dimension).read().withColumn("first_dt", known_since)
 
     def write_facts() -> None:
-        store.fact_table.replace(star.facts(), batch_ids)
+        store.fact_table.replace_partitions(star.facts(), batch_ids)
         options.after_write(store.fact_table.name, batch_ids)
 
     spark = observations.sparkSession
     star, _ = run_together(
         spark, lambda: derive_star(observations, options.adjacency, write_dimension), write_quarantine
     )
-    daily, _ = run_together(spark, lambda: materialize(star.daily(), "daily"), write_facts)
-    replace_daily = store.replace_daily_months if options.replace_month else store.replace_daily_batches
-    replace_daily(daily, batch_ids)
+    commit_daily, _ = run_together(
+        spark, lambda: store.stage_daily(star.daily(), batch_ids, options.replace_month), write_facts
+    )
+    commit_daily()
     options.after_write(store.daily_table.name, batch_ids)
     journal.finish(label or f"load-{load_no}")
 

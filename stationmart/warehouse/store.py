@@ -7,12 +7,13 @@
     <root>/quarantine/dt=.../                          invalid reports, with the reason
     <root>/malformed_lines/dt=.../                     CSV lines that are not reports at all
     <root>/journal/                                    which loads finished
+    <root>/_incoming/, <root>/_replaced/               output on its way in, and output that was replaced
 
-A store has one writer at a time. Its tables do not change in one transaction: a batch is consistent once
-the journal lists it as complete.
+A store has one writer at a time. Its tables do not change in one transaction: a batch is consistent once the
+journal lists it as complete. The dimension rows of a load that broke off last only until the next load.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from stationmart.functions.times import month_of
 from stationmart.schemas import DAILY_AGGREGATE, DAY, HOUR, HOURLY_FACT, INT, STRING, schema
 from stationmart.sources.csv_lines import MALFORMED_LINES
 from stationmart.sources.folders import Folder
-from stationmart.sources.tables import Table, no_rows
+from stationmart.sources.tables import Table
 from stationmart.warehouse.dimensions import GEO, SITES, Dimension, unseen_rows, without_repeats
 from stationmart.warehouse.journal import LoadJournal
 from stationmart.warehouse.validation import QUARANTINE
@@ -67,24 +68,27 @@ class StarStore:
         earlier = table.read().where(F.col("load_no") < load_no)
         table.partition(load_no).write(unseen_rows(rows, earlier, dimension))
 
-    def replace_daily_batches(self, daily: DataFrame, batch_ids: Sequence[str]) -> None:
-        """Replace the aggregate rows that were loaded under these batch ids."""
-        self.daily_table.replace(daily.withColumn("obs_month", month_of(DAY)), batch_ids)
+    def stage_daily(self, daily: DataFrame, batch_ids: Sequence[str], replace_month: bool) -> Callable[[], None]:
+        """Write the aggregate rows of these batches, and return the step that puts them in place of the old ones.
 
-    def replace_daily_months(self, daily: DataFrame, batch_ids: Sequence[str]) -> None:
-        """Let each batch in turn displace all aggregate rows of its calendar month, whoever loaded them.
-
-        The turns are settled up front: a new row is written unless a later batch has its month.
+        With `replace_month`, each batch in turn also displaces all rows of its calendar month, whoever loaded
+        them. The turns are settled up front: a new row is written unless a later batch has its month.
         """
-        last_batch = {f"{dt[:4]}-{dt[4:6]}": dt for dt in sorted(batch_ids)}
-        for dt in set(self.daily_table.partition_values()).difference(batch_ids):
-            other_batch = self.daily_table.partition(dt)
-            for month in last_batch.keys() & other_batch.partition_values():
-                other_batch.partition(month).write(no_rows(self.root.spark, DAILY_AGGREGATE))
+        last_batch = {f"{dt[:4]}-{dt[4:6]}": dt for dt in sorted(batch_ids)} if replace_month else {}
+        rows = daily.withColumn("obs_month", month_of(DAY))
         if last_batch:
             last_turn = F.map_from_arrays(F.lit(list(last_batch)), F.lit(list(last_batch.values())))
-            survives = F.col("dt") >= F.coalesce(last_turn[month_of(DAY)], "dt")
-            self.replace_daily_batches(daily.where(survives), batch_ids)
+            rows = rows.where(F.col("dt") >= F.coalesce(last_turn[F.col("obs_month")], "dt"))
+        staged = self.daily_table.stage(rows)
+
+        def commit() -> None:
+            for dt in set(self.daily_table.partition_values()).difference(batch_ids):
+                other_batch = self.daily_table.partition(dt)
+                for month in last_batch:
+                    other_batch.partition(month).clear()
+            self.daily_table.commit_partitions(staged, batch_ids)
+
+        return commit
 
     def adopt(self, geo: DataFrame, sites: DataFrame, facts: DataFrame, daily: DataFrame) -> None:
         """Start a new store as a copy of a star schema kept elsewhere."""

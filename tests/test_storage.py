@@ -1,10 +1,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationmart.concurrency import run_together
 from stationmart.schemas import LONG, STRING, schema
+from stationmart.sources import swapping
 from stationmart.sources.csv_export import write_csv
+from stationmart.sources.folders import Folder
 from stationmart.sources.scratch import materialize, scratch_folder, scratch_scope
 from stationmart.sources.tables import Table
 from tests.support import assert_same_rows, frame
@@ -23,6 +26,17 @@ def table(spark, folder):
     return table
 
 
+@pytest.fixture
+def new_run(monkeypatch):
+    """Call it to go on as if in another process."""
+
+    def start():
+        monkeypatch.setattr(swapping, "_THIS_RUN", "another-process")
+        monkeypatch.setattr(swapping, "_own_output", {})
+
+    return start
+
+
 def test_a_table_that_was_never_written_is_empty(folder):
     assert Table(folder, "values", FIELDS).read().collect() == []
 
@@ -34,19 +48,43 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert set(Path(table.partition("02").folder.path).iterdir()) == other_files
 
 
-def test_an_upsert_that_dies_while_replacing_a_partition_loses_nothing(spark, table, monkeypatch):
-    def lose_a_partition(self, _):
-        self.partition("01").write(rows(spark))
+def test_an_upsert_that_dies_while_replacing_a_partition_loses_nothing(spark, table, monkeypatch, new_run):
+    def die(*_):
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "write_partitions", lose_a_partition)
+        patch.setattr(Folder, "move_to", die)
         table.upsert(rows(spark, ("01", 2, "B")), ["key"])
-    table.upsert(rows(spark, ("01", 2, "B")), ["key"])
-    assert_same_rows(table.read(), [("01", 1, "a"), ("01", 2, "B"), ("02", 3, "c")])
+    assert table.partition_values() == ["02"]
+
+    new_run()
+    for value in ("B", "later"):
+        table.upsert(rows(spark, ("01", 2, value)), ["key"])
+        assert_same_rows(table.read(), [("01", 1, "a"), ("01", 2, value), ("02", 3, "c")])
+
+
+def test_a_write_that_fails_leaves_the_table_as_it_was(table):
+    before = table.read().collect()
+    with pytest.raises(Exception, match="planned failure"):
+        table.write(table.read().withColumn("value", F.raise_error("planned failure").cast("string")))
+    assert_same_rows(table.read(), before)
+
+
+def test_only_output_of_the_same_run_is_ever_deleted(spark, folder, table, tmp_path, new_run):
+    table.upsert(rows(spark, ("01", 1, "same run")), ["key"])
+    assert not (tmp_path / "_replaced").exists() and not list((tmp_path / "_incoming").iterdir())
+
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export/notes.txt").write_text("someone else's")
+    earlier = {file.name for file in tmp_path.rglob("*") if file.is_file()}
+    new_run()
+    table.replace_partitions(rows(spark, ("01", 9, "next run")), ["01", "02"])
+    write_csv(table.read(), folder, "export")
+    assert_same_rows(table.read(), [("01", 9, "next run")])
+    assert {file.name for file in (tmp_path / "_replaced").rglob("*") if file.is_file()} == earlier
 
 
-@pytest.mark.parametrize("name", ["", ".", "..", "a/b", "dt=../x", "*"])
+@pytest.mark.parametrize("name", ["", ".", "..", "a/b", "a/dt=../x", "*", "_replaced"])
 def test_a_name_cannot_reach_outside_its_table(spark, folder, name):
     with pytest.raises(ValueError):
         Table(folder, name, FIELDS)
