@@ -72,5 +72,4 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name}\n    {job.__doc__}")
+    print("\n".join(f"{name}\n    {job.__doc__}" for name, job in JOBS.items()))

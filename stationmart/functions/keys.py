@@ -37,8 +37,3 @@ def md5_decimal(text: Column | str) -> Column:
 
 def surrogate_key(*parts: Column | str, separator: str = "") -> Column:
     return md5_decimal(natural_key(*parts, separator=separator))
-
-
-def site_bucket(code: Column | str, n_buckets: int) -> Column:
-    """The partition, from 0, that a site's rows have in a table that is split by site."""
-    return F.pmod(F.xxhash64(code), F.lit(n_buckets)).cast("int")

@@ -38,6 +38,10 @@ class Folder:
         system, path = self.hadoop()
         return system.exists(path)
 
+    def modified_at(self) -> int:
+        system, path = self.hadoop()
+        return system.getFileStatus(path).getModificationTime()
+
     def names(self) -> list[str]:
         """The names of the direct children; none if the folder does not exist."""
         system, path = self.hadoop()

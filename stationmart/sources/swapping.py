@@ -12,8 +12,8 @@ from datetime import datetime, timezone
 from stationmart.sources.folders import Folder
 
 _THIS_RUN = uuid.uuid4().hex
-# The folders that this run wrote and put in place, with the names that each held.
-_own_output: dict[str, list[str]] = {}
+# The folders that this run wrote and put in place, with the time at which each was last changed.
+_own_output: dict[str, int] = {}
 
 
 def new_incoming(root: Folder, label: str) -> Folder:
@@ -40,7 +40,7 @@ def swap_in(written: Folder, root: Folder, name: str) -> None:
     target = root / name
     written.move_to(target)
     if _THIS_RUN in written.path:
-        _own_output[target.path] = target.names()
+        _own_output[target.path] = target.modified_at()
 
 
 def retire(root: Folder, name: str) -> None:
@@ -48,7 +48,7 @@ def retire(root: Folder, name: str) -> None:
     folder = root / name
     if not folder.exists():
         return
-    if _own_output.pop(folder.path, None) == folder.names():
+    if _own_output.pop(folder.path, None) == folder.modified_at():
         folder.remove()
     else:
         folder.move_to(root / "_replaced" / _unique_stamp() / name)

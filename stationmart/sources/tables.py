@@ -134,12 +134,10 @@ class Table:
         If the application dies while partitions are being swapped, the next merge first finishes that, so no
         stored row is lost. `changes` is read twice, and `combine` must not leave a partition empty.
         """
-        label = f"merge-{self.name}"
-        for unfinished in swapping.completed_incoming(self.root, label):
-            self.commit_partitions(unfinished)
+        self.finish_merge()
         stored = self.read_touched(changes) if self.folder.exists() else self.read()
-        self.commit_partitions(self.stage(combine(stored, changes), label))
+        self.commit_partitions(self.stage(combine(stored, changes), f"merge-{self.name}"))
 
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Replace the stored rows that share a key with `changes`, and add the other changes."""
-        self.merge(changes, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
+    def finish_merge(self) -> None:
+        for unfinished in swapping.completed_incoming(self.root, f"merge-{self.name}"):
+            self.commit_partitions(unfinished)

@@ -4,12 +4,11 @@ Per-key state functions would hand all of a flooding site's reports to one Pytho
 their state in tables instead, and combine it with each delivery by ordinary, evenly spread batch steps.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stationmart.analysis.series import along_hours
-from stationmart.functions.keys import site_bucket
 from stationmart.functions.times import epoch_hour, hour_timestamp
 from stationmart.operators.ordering import OrderedBlocks
 from stationmart.operators.runs import RUN, number_runs
@@ -17,6 +16,7 @@ from stationmart.schemas import DAY, DOUBLE, HOUR, INT, LONG, SITE, TEMPERATURE,
 from stationmart.sources.scratch import materialize
 from stationmart.sources.tables import Table
 from stationmart.streaming.job import StreamJob
+from stationmart.streaming.upserts import DELETED, UpsertTable
 from stationmart.warehouse.cleaning import NEXT_TEMP, PREVIOUS_TEMP
 from stationmart.warehouse.validation import valid_reports
 
@@ -67,48 +67,53 @@ class NeighborFill(StreamJob):
 class FrostEpisodes(StreamJob):
     """Keeps a table of each site's frost episodes, which late reports may extend, deepen or join.
 
-    An episode stores its frost hours, so merging is a set union and safe to repeat. Only the episodes of
-    sites with new frost are worked out again. Keep `n_buckets` fixed for one `root`.
+    An episode stores its frost hours, so an hour that is reported again counts once. A delivery reopens only
+    the episodes near its own frost hours, and replaces them by what they and those hours make together.
     """
 
-    FIELDS = schema(
-        forecast_site_code=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, frost_hours=LONG, min_temp=DOUBLE
-    )
+    FIELDS = schema(forecast_site_code=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, frost_hours=LONG, min_temp=DOUBLE)
 
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 8):
+    def __init__(self, spark: SparkSession, root: str, fold_every: int = 10):
         super().__init__(spark, root)
-        self.n_buckets = n_buckets
-        fields = schema(self.FIELDS, hours=ArrayType(INT), bucket=INT)
-        self.episodes = Table(self.root, "frost_episodes", fields, ("bucket",))
+        table = Table(self.root, "frost_episodes", schema(self.FIELDS, hours=ArrayType(INT)))
+        self.episodes = UpsertTable(table, [SITE, "first_at"], fold_every)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         frost = valid_reports(feed).where(F.col(TEMPERATURE) < 0)
-        return frost.select(
-            SITE,
-            epoch_hour(DAY, HOUR).alias("hour"),
-            F.col(TEMPERATURE).alias("min_temp"),
-            site_bucket(SITE, self.n_buckets).alias("bucket"),
-        )
+        return frost.select(SITE, epoch_hour(DAY, HOUR).alias("hour"), F.col(TEMPERATURE).alias("min_temp"))
 
     def apply(self, changes: DataFrame, delivery: int) -> None:
-        hours = changes.groupBy("bucket", SITE, "hour").agg(F.min("min_temp").alias("min_temp"))
-        self.episodes.merge(materialize(hours, "frost-hours"), _merge_frost)
+        new_hours = materialize(changes.groupBy(SITE, "hour").agg(F.min("min_temp").alias("min_temp")), "frost")
+        reopened = materialize(_episodes_near(self.episodes.read_before(delivery), new_hours), "reopened")
+        known_hours = reopened.withColumn("hour", F.explode("hours")).select(*new_hours.columns)
+        merged = _episodes_of(known_hours.unionByName(new_hours))
+        # A reopened episode whose first hour begins no merged one has become part of an earlier episode.
+        revised = merged.join(reopened.select(*self.episodes.key), self.episodes.key, "full")
+        self.episodes.upsert(revised.withColumn(DELETED, F.col("hours").isNull()), delivery)
 
     def result(self) -> DataFrame:
         return self.episodes.read().select(*self.FIELDS.names)
 
 
-def _merge_frost(episodes: DataFrame, new_hours: DataFrame) -> DataFrame:
-    sites = new_hours.select(SITE).distinct()
-    known_hours = episodes.join(sites, SITE, "left_semi").withColumn("hour", F.explode("hours"))
-    hours = new_hours.unionByName(known_hours.select(*new_hours.columns))
+def _episodes_near(episodes: DataFrame, hours: DataFrame) -> DataFrame:
+    """The episodes that come within reach of a day on which their site has one of `hours`."""
+
+    def day_of(hour: Column) -> Column:
+        return F.floor(hour / 24)
+
+    days = F.sequence(day_of(F.array_min("hours") - MAX_THAW_HOURS), day_of(F.array_max("hours") + MAX_THAW_HOURS))
+    frost_days = hours.select(SITE, day_of(F.col("hour")).alias("day")).distinct()
+    near = episodes.withColumn("day", F.explode(days)).join(frost_days, [SITE, "day"], "left_semi")
+    return near.drop("day").distinct()
+
+
+def _episodes_of(hours: DataFrame) -> DataFrame:
     continues = F.col("hour") - F.lag("hour").over(along_hours()) <= MAX_THAW_HOURS
-    runs = number_runs(hours, along_hours(), continues).groupBy("bucket", SITE, RUN)
-    merged = runs.agg(
+    runs = number_runs(hours, along_hours(), continues).groupBy(SITE, RUN)
+    return runs.agg(
         hour_timestamp(F.min("hour")).alias("first_at"),
         hour_timestamp(F.max("hour")).alias("last_at"),
         F.size(F.collect_set("hour")).cast("long").alias("frost_hours"),
         F.min("min_temp").alias("min_temp"),
         F.collect_set("hour").alias("hours"),
     )
-    return episodes.join(sites, SITE, "left_anti").unionByName(merged.drop(RUN))

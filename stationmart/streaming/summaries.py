@@ -8,19 +8,18 @@ totals, which makes writing them twice harmless.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationmart.functions.keys import site_bucket
 from stationmart.functions.measures import TOLERANCE, zero_filled_mean
 from stationmart.functions.times import epoch_hour, hour_timestamp, is_daytime, month_of
 from stationmart.operators.grouping import top_with_ties
 from stationmart.schemas import DATE, DAY, DOUBLE, HOUR, INT, LONG, SITE, STRING, TEMPERATURE, TIMESTAMP, schema
-from stationmart.sources.scratch import materialize
 from stationmart.sources.tables import Table
 from stationmart.streaming.job import StreamJob
+from stationmart.streaming.upserts import UpsertTable
 from stationmart.warehouse.validation import valid_reports
 
 
 class DaytimeMeans(StreamJob):
-    """Keeps every site-day's daytime mean current. A delivery rewrites only the months that it touches."""
+    """Keeps every site-day's daytime mean current."""
 
     FIELDS = schema(
         forecast_site_code=LONG,
@@ -31,9 +30,10 @@ class DaytimeMeans(StreamJob):
         max_temp=DOUBLE,
     )
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fold_every: int = 10):
         super().__init__(spark, root)
-        self.means = Table(self.root, "daytime_means", schema(self.FIELDS, obs_month=STRING), ("obs_month",))
+        table = Table(self.root, "daytime_means", schema(self.FIELDS, obs_month=STRING), ("obs_month",))
+        self.means = UpsertTable(table, ["obs_month", SITE, DAY], fold_every)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         days = valid_reports(feed).where(is_daytime(HOUR)).groupBy(SITE, DAY)
@@ -46,10 +46,7 @@ class DaytimeMeans(StreamJob):
         )
 
     def apply(self, changes: DataFrame, delivery: int) -> None:
-        self.update(materialize(changes, "changes"))
-
-    def update(self, changed_days: DataFrame) -> None:
-        self.means.upsert(changed_days, [SITE, DAY])
+        self.means.upsert(changes, delivery)
 
     def result(self) -> DataFrame:
         return self.means.read().select(*self.FIELDS.names)
@@ -58,29 +55,32 @@ class DaytimeMeans(StreamJob):
 class MonthlyLeaders(DaytimeMeans):
     """Also publishes each month's hottest site-days.
 
-    A late report can lower a leader's mean, so a running maximum would not do. The leaders of every month
-    that changed are chosen again from its means.
+    Usually the leaders only have to meet the site-days that changed. But a late report can lower a leader's
+    own mean, and then all site-days of that month compete again.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, fold_every: int = 10):
+        super().__init__(spark, root, fold_every)
         fields = schema(obs_month=STRING, forecast_site_code=LONG, observation_date=DATE, avg_temp=DOUBLE)
         self.leaders = Table(self.root, "leaders", fields, ("obs_month",))
 
-    def update(self, changed_days: DataFrame) -> None:
-        super().update(changed_days)
-        contenders = self.means.read_touched(changed_days)
-        self.leaders.replace_partitions(top_with_ties(contenders, "avg_temp", ["obs_month"], TOLERANCE))
+    def apply(self, changes: DataFrame, delivery: int) -> None:
+        super().apply(changes, delivery)
+        self.leaders.merge(self.means.recent.partition(delivery).read(), self._choose_leaders)
+
+    def _choose_leaders(self, leaders: DataFrame, changed: DataFrame) -> DataFrame:
+        unsettled = leaders.join(changed, self.means.key).select("obs_month").distinct()
+        is_open = F.col("obs_month").isin([row.obs_month for row in unsettled.collect()])
+        challenged = leaders.unionByName(changed.select(*leaders.columns)).where(~is_open)
+        contenders = challenged.unionByName(self.means.read().where(is_open).select(*leaders.columns))
+        return top_with_ties(contenders, "avg_temp", ["obs_month"], TOLERANCE)
 
     def result(self) -> DataFrame:
         return self.leaders.read()
 
 
 class CurrentConditions(StreamJob):
-    """Keeps a board with each site's latest report and last known temperature, by the time of observation.
-
-    The board is split into `n_buckets` partitions by site; keep the number fixed for one `root`.
-    """
+    """Keeps a board with each site's latest report and last known temperature, by the time of observation."""
 
     FIELDS = schema(
         forecast_site_code=LONG,
@@ -92,10 +92,9 @@ class CurrentConditions(StreamJob):
         n_rows=LONG,
     )
 
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 8):
+    def __init__(self, spark: SparkSession, root: str, fold_every: int = 10):
         super().__init__(spark, root)
-        self.n_buckets = n_buckets
-        self.board = Table(self.root, "current_conditions", schema(self.FIELDS, bucket=INT), ("bucket",))
+        self.board = UpsertTable(Table(self.root, "current_conditions", self.FIELDS), [SITE], fold_every)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         sites = valid_reports(feed).withColumn("hour", epoch_hour(DAY, HOUR)).groupBy(SITE)
@@ -113,11 +112,10 @@ class CurrentConditions(StreamJob):
             hour_timestamp("reading.hour").alias("last_temp_at"),
             F.col("reading")[TEMPERATURE].alias("last_temp"),
             "n_rows",
-            site_bucket(SITE, self.n_buckets).alias("bucket"),
         )
 
     def apply(self, changes: DataFrame, delivery: int) -> None:
-        self.board.upsert(materialize(changes, "changes"), [SITE])
+        self.board.upsert(changes, delivery)
 
     def result(self) -> DataFrame:
-        return self.board.read().select(*self.FIELDS.names)
+        return self.board.read()

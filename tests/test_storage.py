@@ -19,10 +19,15 @@ def rows(spark, *values):
     return frame(spark, (dict(zip(FIELDS.names, row)) for row in values), FIELDS)
 
 
+def upsert(table, *values):
+    changes = rows(table.root.spark, *values)
+    table.merge(changes, lambda stored, new: stored.join(new, "key", "left_anti").unionByName(new))
+
+
 @pytest.fixture
-def table(spark, folder):
+def table(folder):
     table = Table(folder, "values", FIELDS, ("part",))
-    table.upsert(rows(spark, ("01", 1, "a"), ("01", 2, "b"), ("02", 3, "c")), ["key"])
+    upsert(table, ("01", 1, "a"), ("01", 2, "b"), ("02", 3, "c"))
     return table
 
 
@@ -41,25 +46,25 @@ def test_a_table_that_was_never_written_is_empty(folder):
     assert Table(folder, "values", FIELDS).read().collect() == []
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
+def test_an_upsert_rewrites_only_the_partitions_it_touches(table):
     other_files = set(Path(table.partition("02").folder.path).iterdir())
-    table.upsert(rows(spark, ("01", 2, "B"), ("03", 4, "d")), ["key"])
+    upsert(table, ("01", 2, "B"), ("03", 4, "d"))
     assert_same_rows(table.read(), [("01", 1, "a"), ("01", 2, "B"), ("02", 3, "c"), ("03", 4, "d")])
     assert set(Path(table.partition("02").folder.path).iterdir()) == other_files
 
 
-def test_an_upsert_that_dies_while_replacing_a_partition_loses_nothing(spark, table, monkeypatch, new_run):
+def test_an_upsert_that_dies_while_replacing_a_partition_loses_nothing(table, monkeypatch, new_run):
     def die(*_):
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Folder, "move_to", die)
-        table.upsert(rows(spark, ("01", 2, "B")), ["key"])
+        upsert(table, ("01", 2, "B"))
     assert table.partition_values() == ["02"]
 
     new_run()
     for value in ("B", "later"):
-        table.upsert(rows(spark, ("01", 2, value)), ["key"])
+        upsert(table, ("01", 2, value))
         assert_same_rows(table.read(), [("01", 1, "a"), ("01", 2, value), ("02", 3, "c")])
 
 
@@ -71,7 +76,7 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(table):
 
 
 def test_only_output_of_the_same_run_is_ever_deleted(spark, folder, table, tmp_path, new_run):
-    table.upsert(rows(spark, ("01", 1, "same run")), ["key"])
+    upsert(table, ("01", 1, "same run"))
     assert not (tmp_path / "_replaced").exists() and not list((tmp_path / "_incoming").iterdir())
 
     (tmp_path / "export").mkdir()

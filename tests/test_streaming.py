@@ -59,17 +59,18 @@ def at(hour):
 
 
 @pytest.mark.parametrize(
-    ("job_type", "name"),
+    ("job_type", "options", "name"),
     [
-        (DistinctReports, "stream_distinct_reports"),
-        (DaytimeMeans, "stream_daytime_means"),
-        (CurrentConditions, "stream_site_latest"),
-        (NeighborFill, "stream_neighbor_fill"),
-        (FrostEpisodes, "stream_frost_episodes"),
+        (DistinctReports, {}, "stream_distinct_reports"),
+        (NeighborFill, {}, "stream_neighbor_fill"),
+        (DaytimeMeans, {"fold_every": 2}, "stream_daytime_means"),
+        (MonthlyLeaders, {"fold_every": 1}, "stream_hottest_day"),
+        (CurrentConditions, {"fold_every": 1}, "stream_site_latest"),
+        (FrostEpisodes, {"fold_every": 1}, "stream_frost_episodes"),
     ],
 )
-def test_a_repeated_delivery_counts_once(spark, awkward_dir, tmp_path, job_type, name):
-    job = failing_once(job_type)(spark, tmp_path)
+def test_a_repeated_delivery_counts_once(spark, awkward_dir, tmp_path, job_type, options, name):
+    job = failing_once(job_type)(spark, tmp_path, **options)
     replay_reports(job, read_table(spark, awkward_dir, "observations"), n_deliveries=4)
     assert job.failures == 1
     assert_same_rows(job.result(), duckdb_over(awkward_dir).sql(sql_of(name)).fetchall())
