@@ -75,15 +75,15 @@ def _neighbor_pairs(wanted: DataFrame, sites: DataFrame, k: int) -> DataFrame:
 
 def _adjust(series: DataFrame, pairs: DataFrame) -> DataFrame:
     @F.pandas_udf("array<double>")
-    def estimate(days: pd.Series, temps: pd.Series, references: pd.Series) -> pd.Series:
-        neighbors = ([(other["days"], other["temps"]) for other in others] for others in references)
+    def estimate(days: pd.Series, temps: pd.Series, nearby: pd.Series) -> pd.Series:
+        neighbors = ([(other["days"], other["temps"]) for other in others] for others in nearby)
         return pd.Series(list(map(breaks.adjustments, days, temps, neighbors)))
 
     adjusted = F.zip_with("temps", "adjustments", lambda temp, adjustment: temp + adjustment)
     offered = series.select(F.col(SITE_KEY).alias("neighbor"), F.struct("days", adjusted.alias("temps")).alias("it"))
-    references = lookup(pairs, offered, ["neighbor"]).groupBy(SITE_KEY).agg(F.collect_list("it").alias("references"))
-    estimated = series.join(references, SITE_KEY, "left").withColumn(
-        "estimate", estimate("days", "temps", F.coalesce("references", F.array()))
+    nearby = lookup(pairs, offered, ["neighbor"]).groupBy(SITE_KEY).agg(F.collect_list("it").alias("nearby"))
+    estimated = series.join(nearby, SITE_KEY, "left").withColumn(
+        "estimate", estimate("days", "temps", F.coalesce("nearby", F.array()))
     )
     changed = _break_flags(F.col("estimate")) != _break_flags(F.col("adjustments"))
     return estimated.select(SITE_KEY, "days", "temps", F.col("estimate").alias("adjustments"), changed.alias("changed"))
