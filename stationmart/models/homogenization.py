@@ -67,7 +67,8 @@ def _neighbor_pairs(wanted: DataFrame, sites: DataFrame, k: int) -> DataFrame:
     """
     position = ["latitude", "longitude"]
     known = sites.where(is_position(*map(F.col, position))).withColumnRenamed("site_id", SITE_KEY)
-    all_sites = materialize(wanted.join(last_per_group(known, [SITE_KEY], position, position), SITE_KEY, "left"), "all")
+    positions = last_per_group(known, [SITE_KEY], position, position)
+    all_sites = materialize(wanted.join(positions, SITE_KEY, "left"), "positions")
     placed, unplaced = all_sites.where("latitude is not null"), all_sites.where("latitude is null").drop(*position)
     guessed = join_summary(unplaced, last_per_group(placed, [LOCATION_KEY], [SITE_KEY], position), [LOCATION_KEY])
     return nearest_others(placed.unionByName(guessed), SITE_KEY, k, among=placed).select(SITE_KEY, "neighbor")
@@ -80,8 +81,9 @@ def _adjust(series: DataFrame, pairs: DataFrame) -> DataFrame:
         return pd.Series(list(map(breaks.adjustments, days, temps, neighbors)))
 
     adjusted = F.zip_with("temps", "adjustments", lambda temp, adjustment: temp + adjustment)
-    offered = series.select(F.col(SITE_KEY).alias("neighbor"), F.struct("days", adjusted.alias("temps")).alias("it"))
-    nearby = lookup(pairs, offered, ["neighbor"]).groupBy(SITE_KEY).agg(F.collect_list("it").alias("nearby"))
+    theirs = F.struct("days", adjusted.alias("temps")).alias("theirs")
+    offered = series.select(F.col(SITE_KEY).alias("neighbor"), theirs)
+    nearby = lookup(pairs, offered, ["neighbor"]).groupBy(SITE_KEY).agg(F.collect_list("theirs").alias("nearby"))
     estimated = series.join(nearby, SITE_KEY, "left").withColumn(
         "estimate", estimate("days", "temps", F.coalesce("nearby", F.array()))
     )

@@ -1,6 +1,6 @@
 """A decision tree that tells the kind of weather from the other measures, the hour and the position."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from stationmart.functions.measures import finite, measured
 from stationmart.schemas import HOUR, MEASURES
-from stationmart.sources.scratch import materialize
 from stationmart.warehouse.validation import valid_reports
 
 CODE = "significant_weather_code"
@@ -21,17 +20,17 @@ _FEATURES = [f"_{name}" for name in INPUTS]
 
 def train_code_model(reports: DataFrame, depth: int = 8) -> PipelineModel | None:
     """Fit the tree on the valid reports that have a code. None if there are no such reports."""
-    examples = _with_features(reports.where(F.col(CODE).isNotNull())).select(*_FEATURES, F.col(CODE).alias("code"))
-    # Fitting makes several passes; these then read a narrow, evenly split table instead of the raw reports.
-    examples = materialize(examples.hint("rebalance"), "examples")
-    if examples.isEmpty():
+    examples = _with_features(reports).select("row_id", *_FEATURES, F.col(CODE).alias("code")).dropna(subset="code")
+    indexer = StringIndexer(inputCol="code", outputCol="label").fit(examples.select("code").distinct())
+    if not indexer.labelsArray[0]:
         return None
-    stages = [
-        StringIndexer(inputCol="code", outputCol="label"),
-        VectorAssembler(inputCols=_FEATURES, outputCol="features"),
-        DecisionTreeClassifier(maxDepth=depth, maxBins=64, minInstancesPerNode=10, seed=0),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    # The tree draws its thresholds from a sample. A fixed arrangement of the rows makes that sample, and so
+    # the model, independent of how the input happens to be laid out.
+    n_tasks = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arranged = examples.repartition(n_tasks, "row_id").sortWithinPartitions("row_id")
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    tree = DecisionTreeClassifier(maxDepth=depth, maxBins=64, minInstancesPerNode=10, seed=0)
+    return PipelineModel([indexer, assembler, tree.fit(assembler.transform(indexer.transform(arranged)))])
 
 
 def predict_codes(model: PipelineModel | None, reports: DataFrame) -> DataFrame:

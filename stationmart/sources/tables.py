@@ -1,9 +1,11 @@
 """Parquet tables: the named inputs of a data folder, and the partitioned tables that jobs maintain."""
 
+import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,10 @@ INPUT_SCHEMAS = {
     "stored_daily": schemas.DAILY_AGGREGATE,
 }
 
+# Rows that have this column are regrouped by it as well as by partition. It is not stored.
+SHARD = "_shard"
+MIN_ROWS_PER_SHARD = 200_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan `<data_dir>/<name>.parquet` with its declared schema."""
@@ -83,6 +89,22 @@ class Table:
     def partition_values(self) -> list[str]:
         return self.folder.partition_values(self.partition_by[0])
 
+    def shard_of(self, like: DataFrame) -> Column:
+        """A `SHARD` that spreads each large partition over several tasks, sized by the rows of `like`.
+
+        Spark's own splitting goes by compressed bytes, and overlooks a flood of near-identical rows. One count
+        per partition folder is collected.
+        """
+        key = F.concat_ws("/", *(F.col(name).cast("string") for name in self.partition_by))
+        sizes = dict(like.groupBy(*self.partition_by).count().select(key, "count").collect())
+        n_tasks = int(self.root.spark.conf.get("spark.sql.shuffle.partitions"))
+        per_task = max(sum(sizes.values()) / n_tasks, MIN_ROWS_PER_SHARD)
+        large = {name: math.ceil(size / per_task) for name, size in sizes.items() if size > per_task}
+        if not large:
+            return F.lit(0)
+        n_shards = F.from_json(F.lit(json.dumps(large)), "map<string,int>")[key]
+        return F.pmod(F.spark_partition_id(), F.coalesce(n_shards, F.lit(1)))
+
     def create(self, rows: DataFrame) -> None:
         """Write a table that must not exist yet."""
         if self.folder.exists():
@@ -105,9 +127,9 @@ class Table:
 
     def stage(self, rows: DataFrame, label: str = "write") -> Folder:
         """The slow half of a change: write `rows` in the table's layout, where its readers do not see them."""
-        rows = rows.select(*self.schema.names)
         if self.partition_by and self.regroup:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", *self.partition_by, *{SHARD}.intersection(rows.columns))
+        rows = rows.select(*self.schema.names)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         staged = swapping.new_incoming(self.root, label)

@@ -18,11 +18,12 @@ from stationmart.sources import csv_lines
 from stationmart.sources.csv_folder import read_batch_lines
 from stationmart.sources.folders import Folder
 from stationmart.sources.scratch import scratch_scope
+from stationmart.sources.tables import SHARD
 from stationmart.warehouse.cleaning import Adjacency
 from stationmart.warehouse.dimensions import Dimension
 from stationmart.warehouse.star import derive_star
 from stationmart.warehouse.store import StarStore
-from stationmart.warehouse.validation import RejectedBatchError, invalid_reports, require_accepted
+from stationmart.warehouse.validation import RejectedBatchError, invalid_reports, require_accepted, valid_reports
 
 log = logging.getLogger(__name__)
 
@@ -145,12 +146,15 @@ def _load(
         return store.dimension_table(dimension).read().withColumn("first_dt", known_since)
 
     def write_facts() -> None:
-        store.fact_table.replace_partitions(star.facts(), batch_ids)
+        store.fact_table.replace_partitions(star.facts().withColumn(SHARD, shard), batch_ids)
         options.after_write(store.fact_table.name, batch_ids)
 
     spark = observations.sparkSession
-    star, _ = run_together(
-        spark, lambda: derive_star(observations, options.adjacency, write_dimension), write_quarantine
+    star, shard, _ = run_together(
+        spark,
+        lambda: derive_star(observations, options.adjacency, write_dimension),
+        lambda: store.fact_table.shard_of(valid_reports(observations)),
+        write_quarantine,
     )
     commit_daily, _ = run_together(
         spark, lambda: store.stage_daily(star.daily(), batch_ids, options.replace_month), write_facts

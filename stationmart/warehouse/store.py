@@ -23,7 +23,7 @@ from stationmart.functions.times import month_of
 from stationmart.schemas import DAILY_AGGREGATE, DAY, HOUR, HOURLY_FACT, INT, STRING, schema
 from stationmart.sources.csv_lines import MALFORMED_LINES
 from stationmart.sources.folders import Folder
-from stationmart.sources.tables import Table
+from stationmart.sources.tables import SHARD, Table
 from stationmart.warehouse.dimensions import GEO, SITES, Dimension, unseen_rows, without_repeats
 from stationmart.warehouse.journal import LoadJournal
 from stationmart.warehouse.validation import QUARANTINE
@@ -107,7 +107,7 @@ class StarStore:
 
     def adopt_facts(self, facts: DataFrame) -> None:
         """Start from hourly facts kept elsewhere."""
-        self.fact_table.create(facts)
+        self.fact_table.create(facts.withColumn(SHARD, self.fact_table.shard_of(facts)))
 
     def adopt_daily(self, daily: DataFrame) -> None:
         """Start from an aggregate kept elsewhere. Each row is filed under the first day of its month."""

@@ -179,6 +179,12 @@ def test_weather_codes_beat_the_most_frequent_one(network):
     assert (rows.predicted_code == rows.actual_code).mean() > best_constant + 0.25
 
 
+def test_weather_codes_depend_neither_on_the_layout_nor_on_the_codes_to_predict(network):
+    code = F.when(F.col("dt") < network.agg(F.max("dt")).first()[0], F.col(weather_codes.CODE))
+    altered = network.withColumn(weather_codes.CODE, code).repartition(5)
+    assert_same_rows(*(weather_codes.predict_latest_batch(rows).drop("actual_code") for rows in (network, altered)))
+
+
 def test_weather_codes_are_learnt_from_earlier_batches_only(spark):
     def sighting(visibility, code, **others):
         return report(1, 1, NAN, visibility=visibility, significant_weather_code=code, **others)

@@ -9,8 +9,8 @@ from stationmart.sources import swapping
 from stationmart.sources.csv_export import write_csv
 from stationmart.sources.folders import Folder
 from stationmart.sources.scratch import materialize, scratch_folder, scratch_scope
-from stationmart.sources.tables import Table
-from tests.support import assert_same_rows, frame
+from stationmart.sources.tables import SHARD, Table
+from tests.support import assert_same_rows, frame, session_with
 
 FIELDS = schema(part=STRING, key=LONG, value=STRING)
 
@@ -68,6 +68,17 @@ def test_an_upsert_that_dies_while_replacing_a_partition_loses_nothing(table, mo
         assert_same_rows(table.read(), [("01", 1, "a"), ("01", 2, value), ("02", 3, "c")])
 
 
+def test_a_hot_partition_of_identical_rows_is_written_by_several_tasks(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    part = F.when(F.col("id") % 1000 == 0, "rare").otherwise("hot").alias("part")
+    flood = session.range(1_000_000, numPartitions=20).select(part, F.lit(1).cast(LONG), F.lit("")).toDF(*FIELDS.names)
+    table = Table(Folder(session, tmp_path), "values", FIELDS, ("part",))
+    table.write(flood.withColumn(SHARD, table.shard_of(flood)))
+    per_file = table.read().groupBy("part", F.input_file_name()).count().collect()
+    assert [row["count"] for row in per_file if row.part == "rare"] == [1000]
+    assert max(row["count"] for row in per_file) <= 400_000 and table.read().count() == 1_000_000
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(table):
     before = table.read().collect()
     with pytest.raises(Exception, match="planned failure"):
