@@ -1,20 +1,21 @@
-"""Scratch space in the shared folder that `spark.checkpoint.dir` names.
+"""Scratch space in the shared folder that `spark.checkpoint.dir` names, or else in the session's warehouse.
 
 Intermediate results are written there as Parquet. Unlike a cache, a written table outlives any executor,
 cuts the lineage, and has a size that Spark checks before it chooses to broadcast it.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationmart.sources.folders import Folder
 
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_folders", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
@@ -44,17 +45,21 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` now, into a scratch table, and return a scan of that table."""
-    path = (scratch_folder(rows.sparkSession, label) / "rows").path
+    folder = scratch_folder(rows.sparkSession, label)
+    path = (folder / "rows").path
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folder_of[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            folder.remove()
 
 
 def _shared_folder(spark: SparkSession) -> Folder:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return Folder(spark, configured)
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stationmart-"))
-    return Folder(spark, context.getCheckpointDir())
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return Folder(spark, configured or spark.conf.get("spark.sql.warehouse.dir"))
