@@ -3,9 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationmart.llm import credentials, decontamination, lines, repeats, sharding, simhash
+from stationmart.llm import (
+    credentials,
+    decontamination,
+    language,
+    lines,
+    neighbors,
+    packing,
+    repeats,
+    sharding,
+    simhash,
+    tokens,
+    toxicity,
+)
 from stationmart.llm.documents import bytes_of, text_of
 
+VOCABULARY = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_ID = 1
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -31,6 +47,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the labels of a held-out fifth."""
+    docs, held_out = _texts(spark, data_dir), _in_fold(0, of=5)
+    model = toxicity.fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when long lines that three documents share stay only in the last of them."""
     cleaned = lines.drop_common_lines(_texts(spark, data_dir), min_documents=3, min_length=20)
@@ -51,6 +75,25 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenized document lies among sequences of 4,096 tokens."""
+    return sequence_layout(_texts(spark, data_dir))
+
+
+def sequence_layout(docs: DataFrame) -> DataFrame:
+    """The packing of these documents. A checksum stands for each piece's ids, so the ids are never shuffled."""
+    pieces = tokens.tokenize_pieces(docs, tokens.vocabulary_path(VOCABULARY), SEQUENCE_TOKENS, END_ID)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a network that has not seen a held-out quarter."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    model = language.fit_languages(docs.where(~held_out))
+    identified = language.identify_languages(docs.select("doc_id", "text"), model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def leaked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's strong matches, counted by kind, and the spans of these and of all linked weak ones."""
 
@@ -70,6 +113,13 @@ def leaked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth id."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    index, queries = neighbors.build_index(embeddings), embeddings.where("vec_id % 100 = 0")
+    return neighbors.search(index, queries, k=10, depth=neighbors.depth_for_recall(index, k=10)).drop("cell")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over 3-word shingles, and the smallest id that steps of two bits lead to."""
     groups = simhash.find_near_duplicates(_texts(spark, data_dir), shingle_words=3, radius=2)
@@ -80,5 +130,10 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a row lies in this fold by the checksum of its id. A row without an id lies in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
 def _count(array: Column | str) -> Column:
     return F.size(array).cast("long")
