@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationmart.operators.lookup import lookup
-from stationmart.sources.scratch import materialize
+from stationmart.operators.lookup import lookup, sampled_counts
+from stationmart.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,15 +16,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     edges = materialize(edges, "edges")
     while not edges.isEmpty():
-        merges = materialize(_merge_targets(edges, seed=len(passes)), "merges")
+        merges = _merge_targets(edges, seed=len(passes))
         passes.append(merges)
-        moved = _relabel(_relabel(edges, "a", merges), "b", merges).where(F.col("a") != F.col("b"))
+        moved = _relabel(edges, ["a", "b"], merges).where(F.col("a") != F.col("b"))
         remaining = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(remaining.distinct(), "edges")
+        spent, edges = edges, materialize(remaining.distinct(), "edges")
+        release(spent)
 
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for merges in reversed(passes):
-        labels = materialize(_relabel(merges, "component", labels), "labels")
+        spent, labels = labels, materialize(_relabel(merges, ["component"], labels), "labels")
+        release(spent, merges)
     return labels
 
 
@@ -37,11 +39,15 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         .agg(F.min_by("option", F.xxhash64("option", F.lit(seed))).alias("component"))
     )
     choices = materialize(choices, "choices")
-    return _relabel(choices, "component", choices)
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their labels, where they have one."""
-    labels = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = lookup(rows, labels, [column], "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+    merges = materialize(_relabel(choices, ["component"], choices), "merges")
+    release(choices)
+    return merges
+
+
+def _relabel(rows: DataFrame, columns: list[str], labels: DataFrame) -> DataFrame:
+    """Replace the nodes in `columns` by their labels, where they have one."""
+    moved = rows
+    for column in columns:
+        joined = lookup(moved, labels.toDF(column, "_label"), [column], "left", sampled_counts(rows))
+        moved = joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+    return moved

@@ -5,45 +5,58 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationmart.sources.scratch import materialize
+from stationmart.sources.scratch import materialize, release
 
 # Parquet packs rows so tightly that, unless its files are tiny, a table's rows are counted too before a broadcast.
 MAX_BROADCAST_ROWS = 1_500_000
 TINY_BYTES = 64 << 10
 # Hot keys are looked for in this share of the rows. The sample only balances the join; all rows are joined.
 SAMPLE_SHARE = 0.01
-# A key with fewer sampled rows than this is never worth splitting.
-MIN_SAMPLED_ROWS = 50
+# A key with fewer rows than this is never worth splitting.
+MIN_HOT_ROWS = 5_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join: by broadcast if `table` is small, and else with hot keys salted.
 
-    `table` should be read from files, since Spark can only guess the size of anything else.
+    `table` should be read from files, since Spark can only guess the size of anything else. `key_counts` has the
+    columns `on` and a rough `count` of their rows. Pass it if `rows` is costly, or they are run to draw a sample.
     """
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    return salted_join(rows, table, on, how, key_counts)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+) -> DataFrame:
     """A `lookup` in a result that has yet to be computed. It is written out first, which settles its size."""
-    return lookup(rows, materialize(summary, "summary"), on, how)
+    return lookup(rows, materialize(summary, "summary"), on, how, key_counts)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def sampled_counts(rows: DataFrame) -> DataFrame:
+    """`key_counts` for any columns of `rows`. A chain of lookups can share those of its first input."""
+    return rows.sample(SAMPLE_SHARE, seed=0).withColumn("count", F.lit(round(1 / SAMPLE_SHARE)))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join in which a key with several tasks' worth of `rows` is spread over that many tasks.
 
     Only the hot keys' rows of `table` are copied. Adaptive execution splits large partitions too, but it
     goes by compressed bytes and so overlooks a flood of near-identical rows. The sort-merge join is asked for,
     or Spark might broadcast `rows`, whose size it underrates after an explode.
     """
-    key = F.struct(*on)
-    counts = materialize(rows.select(key.alias("_key")).sample(SAMPLE_SHARE, seed=0).groupBy("_key").count(), "keys")
-    n_sampled, largest = counts.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    key, key_counts = F.struct(*on), sampled_counts(rows) if key_counts is None else key_counts
+    counts = materialize(key_counts.groupBy(key.alias("_key")).agg(F.sum("count").alias("count")), "keys")
+    n_rows, largest = counts.agg(F.sum("count"), F.max("count")).fillna(0).first()
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_task = max(n_sampled / n_tasks, MIN_SAMPLED_ROWS)
+    per_task = max(n_rows / n_tasks, MIN_HOT_ROWS)
     if largest <= per_task:
+        release(counts)
         return rows.join(table.hint("merge"), list(on), how)
 
     # Fewer than `n_tasks` keys can have more than a task's share, which bounds this broadcast.

@@ -36,6 +36,13 @@ class Cut(NamedTuple):
     after: dict
 
 
+class Sample(NamedTuple):
+    """About this `share` of some rows, drawn evenly."""
+
+    rows: DataFrame
+    share: float
+
+
 @dataclass(frozen=True)
 class OrderedBlocks:
     """Rows with a `_block` number that never falls along `order`.
@@ -51,13 +58,23 @@ class OrderedBlocks:
 
     @classmethod
     def cut(
-        cls, rows: DataFrame, order: Sequence[str], *, n_blocks: int | None = None, n_rows: int | None = None
+        cls,
+        rows: DataFrame,
+        order: Sequence[str],
+        *,
+        n_blocks: int | None = None,
+        n_rows: int | None = None,
+        sample: Sample | None = None,
     ) -> OrderedBlocks:
-        """Cut into at most `n_blocks`, by default enough for all cores. A rough `n_rows` saves a count."""
+        """Cut into at most `n_blocks`, by default enough for all cores.
+
+        A rough `n_rows` saves one pass over the rows, and a `sample` of them saves another.
+        """
         n_rows = rows.count() if n_rows is None else n_rows
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_blocks = min(n_blocks or max(cores, math.ceil(n_rows / ROWS_PER_BLOCK)), MAX_BLOCKS)
-        return cls(rows, order, _choose_cuts(rows, order, n_blocks, n_rows))._numbered()
+        drawn, share = sample or Sample(rows, 1.0)
+        return cls(rows, order, _choose_cuts(drawn, order, n_blocks, n_rows * share))._numbered()
 
     def with_neighbors(self, columns: Sequence[str], within: Sequence[str] = ()) -> OrderedBlocks:
         """Add `previous_<column>` and `next_<column>` from the adjacent rows with the same `within`."""
@@ -123,7 +140,7 @@ def sort_with_position(rows: DataFrame, order: Sequence[str], position: str) ->
     return blocks.rows.sortWithinPartitions(BLOCK, *nulls_last).select(*rows.columns, position)
 
 
-def _choose_cuts(rows: DataFrame, order: Sequence[str], n_blocks: int, n_rows: int) -> list[Cut]:
+def _choose_cuts(rows: DataFrame, order: Sequence[str], n_blocks: int, n_rows: float) -> list[Cut]:
     """Cuts at the quantiles of a sample. Only the cuts are collected, not the sample."""
     if n_blocks == 1 or n_rows == 0:
         return []

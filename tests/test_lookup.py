@@ -43,6 +43,12 @@ def test_hot_and_null_keys_are_spread_even_as_identical_rows(shuffling, columns)
     assert max(per_task) < 0.2 * sum(per_task)
 
 
+def test_given_key_counts_the_rows_are_not_run_to_find_hot_keys(shuffling):
+    failing = skewed(shuffling).where(F.raise_error("the rows were run").isNull())
+    joined = lookup(failing, table(shuffling), ["key"], key_counts=skewed(shuffling).groupBy("key").count())
+    assert "_salt" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     def plan(threshold):
         session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold})

@@ -1,4 +1,5 @@
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from stationmart.schemas import LONG, STRING, schema
 from stationmart.sources import swapping
 from stationmart.sources.csv_export import write_csv
 from stationmart.sources.folders import Folder
-from stationmart.sources.scratch import materialize, scratch_folder, scratch_scope
+from stationmart.sources.scratch import materialize, release, scratch_folder, scratch_scope
 from stationmart.sources.tables import SHARD, Table
 from tests.support import assert_same_rows, frame, session_with
 
@@ -115,3 +116,12 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
         assert materialize(spark.range(5), "numbers").count() == 5
     assert outside.path.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert outside.exists() and not inside.exists() and not from_thread.exists()
+
+
+def test_only_a_scratch_table_itself_can_be_released(spark, table):
+    scratch = materialize(table.read(), "copy")
+    file = Path(urlparse(scratch.inputFiles()[0]).path)
+    release(table.read(), scratch.where("key = 1"))
+    assert file.exists() and table.read().count() == 3
+    release(scratch)
+    assert not file.exists()
