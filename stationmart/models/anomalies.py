@@ -1,93 +1,205 @@
 """Anomaly scores for reports, from a multivariate normal model of each site and season.
 
 The model has a mean and a spread for each measure and the correlations between them, so it also flags a
-report whose values are ordinary one by one but do not go together. The temperature's departure from
-the region's in the same hour counts as one more measure, which exposes a spike that stays within the season's
-range. The model is fitted twice, the second time without the gross outliers of the first, which would otherwise
-widen the spread that should expose them.
+report whose values are ordinary one by one but do not go together. Three measures take part indirectly:
+
+- The temperature's departure from other sites of the region in the same hour exposes a spike that stays within
+  the season's range, and a site that is further off all the time than its altitude could explain.
+- The weather code counts by how unusual the temperature is for that code throughout the network.
+- The wind direction counts by how far it lies from the site's prevailing one.
+
+Gross outliers are left out of the fit, as they would widen the spread that should expose them. Where a site has
+shown few values of a measure, the network's mean stands in for its own.
 """
 
+import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationmart.functions.measures import finite, measured
-from stationmart.functions.times import day_night
-from stationmart.operators.lookup import join_summary
-from stationmart.schemas import DAY, HOUR, SITE, SITE_HOUR, TEMPERATURE
-from stationmart.warehouse.validation import valid_reports
+from stationmart.concurrency import run_together
+from stationmart.functions.measures import measured
+from stationmart.functions.times import day_night, report_date
+from stationmart.operators.lookup import join_summary, lookup
+from stationmart.schemas import DAY, HOUR, MEASURES, SITE, SITE_HOUR, TEMPERATURE
+from stationmart.sources.scratch import materialize
+from stationmart.warehouse.validation import rejection_reason
 
 SEASONS = ["DJF", "MAM", "JJA", "SON"]
-# The spread that is assumed before a site has shown its own, on the scales of `_scaled_measures`.
-PRIOR_SPREADS = {TEMPERATURE: 4.0, "regional_departure": 1.5, "pressure": 10.0, "wind_speed": 1.0, "visibility": 50.0}
+CODE, DEPARTURE, DIRECTION = "significant_weather_code", "regional_departure", "wind_direction"
+# What an instrument can report at all: the code tables, and a little more than the records of the weather.
+POSSIBLE = {
+    DIRECTION: (0, 15),
+    "wind_speed": (0, 250),
+    "wind_gust": (0, 300),
+    "visibility": (0, 500_000),
+    TEMPERATURE: (-90, 60),
+    "pressure": (500, 1100),
+    CODE: (0, 30),
+}
+# The spread that is assumed before a site has shown its own, on the scales of `_on_model_scales`.
+PRIOR_SPREADS = {
+    TEMPERATURE: 4.0,
+    DEPARTURE: 1.5,
+    "pressure": 10.0,
+    "wind_speed": 1.0,
+    "wind_gust": 1.0,
+    "visibility": 50.0,
+    CODE: 1.0,
+}
 # How many reports the assumed spreads, and the assumption of no correlation, count for.
 PRIOR_REPORTS = 10
-# The second fit leaves out values that are more than this many standard deviations from the first's mean.
+# The fit leaves out values that are more than this many assumed spreads from the site's mean.
 GROSS_SIGMAS = 4
+# An impossible value counts as this many standard deviations.
+IMPOSSIBLE_SIGMAS = 20.0
+# A site may be this many degrees warmer or colder than its region by nature.
+MAX_SITE_OFFSET = 6.0
+# A region's sites are dealt to this many panels, and a site is compared with all panels but its own.
+N_PANELS = 8
 
 _GROUP = [SITE, "season", "day_night"]
+_REGION_HOUR = ["region", DAY, HOUR]
 _MEASURES = list(PRIOR_SPREADS)
+_SKEWED = ["wind_speed", "wind_gust", "visibility"]
 
 
 def score_reports(observations: DataFrame, review_above: float = 3.5) -> DataFrame:
-    """One row per valid report, with its `anomaly_score` and the measure that stands out most.
+    """One row per raw report, with its `anomaly_score` and the measure that stands out most.
 
     The score is the Mahalanobis distance over the measures that the report has, on a standard normal
-    scale, so reports with two measures and with four compare. It is null for a report without any.
+    scale, so reports with two measures and with six compare. It is null for a report without any. An invalid
+    report has no site or season to be judged by; it needs review for the `reason` that it is given.
     """
-    season = F.get(F.lit(SEASONS), (F.month(DAY) % 12 / 3).cast("int"))
-    scaled = valid_reports(observations).select("row_id", *SITE_HOUR, "region", *_scaled_measures())
-    reports = _with_regional_departure(scaled).withColumns({"season": season, "day_night": day_night(HOUR)})
-    first = join_summary(reports, reports.groupBy(*_GROUP).agg(*_means_and_spreads()), _GROUP)
-    trimmed = first.withColumns({m: F.when(F.abs(_z_score(m)) <= GROSS_SIGMAS, F.col(m)) for m in _MEASURES})
-    model = trimmed.groupBy(*_GROUP).agg(*_means_and_spreads(), *_correlations())
-
-    rows = _whiten(join_summary(reports, model, _GROUP).withColumns({m: _z_score(m) for m in _MEASURES}))
-    n_measures = sum(F.col(m).isNotNull().cast("int") for m in _MEASURES)
-    squared_distance = sum(F.pow(f"white_{m}", 2) for m in _MEASURES)
-    worst = F.greatest(*(F.struct(F.abs(m).alias("z"), F.lit(m).alias("measure")) for m in _MEASURES))
-    scored = rows.select(
+    reports, network_means = _prepare(observations)
+    valid = reports.where("reason is null")
+    first = materialize(valid.groupBy(*_GROUP).agg(F.count("*").alias("count"), *_means(network_means)), "first-fit")
+    is_gross = {m: F.abs(F.col(m) - F.col(f"mean_{m}")) > GROSS_SIGMAS * PRIOR_SPREADS[m] for m in _MEASURES}
+    trimmed = lookup(valid, first, _GROUP, key_counts=first)
+    trimmed = trimmed.withColumns({m: F.when(~gross, F.col(m)) for m, gross in is_gross.items()})
+    model = trimmed.groupBy(*_GROUP).agg(*_means(network_means), *_spreads(), *_correlations(), *_prevailing_wind())
+
+    z_scores = {m: _z_score(m) for m in _MEASURES} | {DIRECTION: _direction_z_score()}
+    rows = _whiten(join_summary(reports, model, _GROUP, "left", first).withColumns(z_scores))
+    n_measures = sum(F.col(m).isNotNull().cast("int") for m in z_scores) + F.size("impossible")
+    terms = [*(F.col(f"white_{m}") for m in _MEASURES), F.coalesce(DIRECTION, F.lit(0.0))]
+    squared_distance = sum(term * term for term in terms) + F.size("impossible") * IMPOSSIBLE_SIGMAS**2
+    worst = F.greatest(*(F.struct(F.abs(m).alias("z"), F.lit(m).alias("measure")) for m in z_scores))
+    is_scored = F.col("reason").isNull() & (n_measures > 0)
+    # Exploding one element stops the optimizer from writing the whole factorisation into a filter on the score.
+    scored = rows.withColumn("squared_distance", F.explode(F.array(squared_distance))).select(
         "row_id",
         *SITE_HOUR,
         "season",
+        "reason",
         n_measures.alias("n_measures"),
-        F.when(n_measures > 0, _as_normal(squared_distance, n_measures)).alias("anomaly_score"),
-        F.when(n_measures > 0, worst.measure).alias("oddest_measure"),
+        F.when(is_scored, _as_normal(F.col("squared_distance"), n_measures)).alias("anomaly_score"),
+        F.when(is_scored, F.coalesce(F.get("impossible", 0), worst.measure)).alias("oddest_measure"),
+    )
+    return scored.withColumn("needs_review", F.coalesce(F.col("anomaly_score") > review_above, F.isnotnull("reason")))
+
+
+def _prepare(observations: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """The reports with all the model's measures as a scratch table, and the network's mean of each measure."""
+    scaled = _on_model_scales(observations)
+    valid = scaled.where("reason is null")
+    panels, (network_means, code_z_score) = run_together(
+        observations.sparkSession,
+        lambda: materialize(_panel_totals(valid), "panels"),
+        lambda: _summarize_network(valid),
+    )
+    others = F.filter("panels", lambda _, panel: panel != _panel())
+    total, n_sites = (F.aggregate(others[part], F.lit(0.0), lambda a, b: a + b) for part in ("total", "n_sites"))
+    derived = {
+        DEPARTURE: F.col(TEMPERATURE) - F.try_divide(total, n_sites),
+        CODE: code_z_score,
+        "season": F.get(F.lit(SEASONS), (F.month(DAY) % 12 / 3).cast("int")),
+        "day_night": day_night(HOUR),
+    }
+    compared = lookup(scaled, panels, _REGION_HOUR, "left").withColumns(derived).drop("region", "panels")
+    return materialize(compared, "reports"), network_means
+
+
+def _on_model_scales(observations: DataFrame) -> DataFrame:
+    """List the `impossible` values and blank them. The square roots of skewed measures are closer to a bell curve."""
+    is_possible = {name: measured(name).between(*POSSIBLE[name]) for name in MEASURES}
+    values = {name: F.sqrt(name) if name in _SKEWED else F.col(name).cast("double") for name in MEASURES}
+    return observations.select(
+        "row_id",
+        SITE,
+        report_date(DAY).alias(DAY),
+        HOUR,
+        "region",
+        rejection_reason().alias("reason"),
+        F.array_compact(F.array(*(F.when(~is_possible[name], name) for name in MEASURES))).alias("impossible"),
+        *(F.when(is_possible[name], values[name]).alias(name) for name in MEASURES),
     )
-    return scored.withColumn("needs_review", F.coalesce(F.col("anomaly_score") > review_above, F.lit(False)))
 
 
-def _scaled_measures() -> list[Column]:
-    """Wind and visibility are skewed; their square roots are closer to a bell curve."""
-    skewed = {name: measured(name).cast("double") for name in ("wind_speed", "visibility")}
-    return [
-        finite(TEMPERATURE).alias(TEMPERATURE),
-        measured("pressure").cast("double").alias("pressure"),
-        *((F.signum(value) * F.sqrt(F.abs(value))).alias(name) for name, value in skewed.items()),
-    ]
+def _panel() -> Column:
+    return F.pmod(F.xxhash64(SITE), F.lit(N_PANELS))
+
+
+def _panel_totals(reports: DataFrame) -> DataFrame:
+    """Per region and hour, each panel's sum and number of temperatures. A site counts once, however often it sent."""
+    sites = reports.dropna(subset=["region", TEMPERATURE]).groupBy(*_REGION_HOUR, SITE)
+    members = (F.when(_panel() == panel, F.col(TEMPERATURE)) for panel in range(N_PANELS))
+    totals = (F.struct(F.zeroifnull(F.sum(own)).alias("total"), F.count(own).alias("n_sites")) for own in members)
+    return sites.agg(F.avg(TEMPERATURE).alias(TEMPERATURE)).groupBy(*_REGION_HOUR).agg(F.array(*totals).alias("panels"))
+
+
+def _summarize_network(reports: DataFrame) -> tuple[dict[str, float], Column]:
+    """The mean of each measure, and a temperature's z-score among the reports with its weather code.
+
+    One row per possible code is collected, and one for all together.
+    """
+    plain = [TEMPERATURE, "pressure", *_SKEWED]
+    summary = [F.grouping(CODE).alias("is_total"), _spread(TEMPERATURE).alias("spread")]
+    rows = reports.rollup(CODE).agg(*summary, *(F.avg(name).alias(name) for name in plain)).collect()
+    means = dict.fromkeys(_MEASURES, 0.0) | {name: row[name] or 0.0 for row in rows if row.is_total for name in plain}
+    by_code = {row[CODE]: row for row in rows}
 
+    def of_code(field: str) -> Column:
+        values = [by_code[code][field] if code in by_code else None for code in range(POSSIBLE[CODE][1] + 1)]
+        return F.get(F.lit(values).cast("array<double>"), F.col(CODE).cast("int"))
 
-def _with_regional_departure(reports: DataFrame) -> DataFrame:
-    """The departure is null unless at least two sites of the region have a reading in that hour."""
-    region_hour = ["region", DAY, HOUR]
-    shared_mean = F.when(F.min(SITE) < F.max(SITE), F.avg(TEMPERATURE)).alias("regional_mean")
-    means = reports.dropna(subset=["region", TEMPERATURE]).groupBy(*region_hour).agg(shared_mean)
-    departure = F.col(TEMPERATURE) - F.col("regional_mean")
-    compared = join_summary(reports, means, region_hour, "left").withColumn("regional_departure", departure)
-    return compared.drop("region", "regional_mean")
+    return means, (F.col(TEMPERATURE) - of_code(TEMPERATURE)) / of_code("spread")
 
 
 def _confidence(n_values: Column) -> Column:
     return n_values / (n_values + PRIOR_REPORTS)
 
 
-def _means_and_spreads() -> list[Column]:
-    columns = []
-    for measure, prior in PRIOR_SPREADS.items():
-        variance = prior**2 + _confidence(F.count(measure)) * (F.var_pop(measure) - prior**2)
-        columns += [F.avg(measure).alias(f"mean_{measure}"), F.sqrt(variance).alias(f"spread_{measure}")]
-    return columns
+def _means(network_means: dict[str, float]) -> list[Column]:
+    """The network's mean counts as two more reports, so that a lone value cannot vouch for itself."""
+    means = {m: (F.zeroifnull(F.sum(m)) + 2 * network_means[m]) / (F.count(m) + 2) for m in _MEASURES}
+    means[DEPARTURE] = F.greatest(F.least(means[DEPARTURE], F.lit(MAX_SITE_OFFSET)), F.lit(-MAX_SITE_OFFSET))
+    return [mean.alias(f"mean_{measure}") for measure, mean in means.items()]
+
+
+def _spread(measure: str) -> Column:
+    prior = PRIOR_SPREADS[measure] ** 2
+    return F.sqrt(prior + _confidence(F.count(measure)) * (F.zeroifnull(F.var_pop(measure)) - prior))
+
+
+def _spreads() -> list[Column]:
+    return [_spread(measure).alias(f"spread_{measure}") for measure in _MEASURES]
+
+
+def _heading() -> dict[str, Column]:
+    angle = F.col(DIRECTION) * (math.tau / (POSSIBLE[DIRECTION][1] + 1))
+    return {"east": F.sin(angle), "north": F.cos(angle)}
+
+
+def _prevailing_wind() -> list[Column]:
+    """The mean of the directions as unit vectors. The steadier the wind, the longer it is."""
+    return [(F.avg(part) * _confidence(F.count(DIRECTION))).alias(name) for name, part in _heading().items()]
+
+
+def _direction_z_score() -> Column:
+    squared_distance = sum(F.pow(part - F.col(name), 2) for name, part in _heading().items())
+    return F.sqrt(squared_distance / (1 - sum(F.pow(name, 2) for name in _heading())))
 
 
 def _correlations() -> list[Column]:

@@ -1,44 +1,25 @@
-"""Step changes in one site's daily series, found against its neighbors' series. Runs inside tasks."""
+"""Steps in the difference between two sites' daily series. Runs inside tasks."""
 
 from itertools import pairwise
 
 import numpy as np
 
-# A break needs this many compared days on each side, this size in degrees, and this test statistic.
+# A step needs this many compared days on each side, this size in degrees, and this test statistic.
 MIN_SEGMENT_DAYS = 10
 MIN_SHIFT = 0.5
 MIN_STATISTIC = 5.0
 
 
-def adjustments(days: np.ndarray, values: np.ndarray, neighbors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """What to add to each value so that the whole series continues the level of its latest stretch."""
-    departures = _departures(days, values, neighbors)
-    compared = np.flatnonzero(~np.isnan(departures))
-    if len(compared) < 2 * MIN_SEGMENT_DAYS:
-        return np.zeros(len(values))
-    series = _without_freak_days(departures[compared])
+def compare(days: np.ndarray, values: np.ndarray, other_days: np.ndarray, other_values: np.ndarray) -> dict:
+    """One series' `steps` (`day`, `shift`) against the other, and the `first` and `last` day that can have one."""
+    shared, ours, theirs = np.intersect1d(days, other_days, assume_unique=True, return_indices=True)
+    if len(shared) < 2 * MIN_SEGMENT_DAYS:
+        return {"first": None, "last": None, "steps": []}
+    series = _without_freak_days(values[ours] - other_values[theirs])
     starts = _confirmed(series, _binary_segmentation(series))
-    levels = np.array([part.mean() for part in np.split(series, starts)])
-    segment = np.searchsorted(compared[starts], np.arange(len(values)), side="right")
-    return levels[-1] - levels[segment]
-
-
-def _departures(days: np.ndarray, values: np.ndarray, neighbors: list) -> np.ndarray:
-    """Per day, the median over the neighbors of the site's centred difference from each.
-
-    A break of the site shows in all differences, while a break of one neighbor is outvoted.
-    """
-    differences = np.full((len(neighbors), len(days)), np.nan)
-    for row, (their_days, their_values) in zip(differences, neighbors):
-        _, ours, theirs = np.intersect1d(days, their_days, assume_unique=True, return_indices=True)
-        if len(ours) >= 2 * MIN_SEGMENT_DAYS:
-            difference = values[ours] - their_values[theirs]
-            row[ours] = difference - np.median(difference)
-    departures = np.full(len(days), np.nan)
-    voted = np.count_nonzero(~np.isnan(differences), axis=0) >= 2
-    if voted.any():
-        departures[voted] = np.nanmedian(differences[:, voted], axis=0)
-    return departures
+    shifts = np.diff([part.mean() for part in np.split(series, starts)])
+    steps = [{"day": day, "shift": shift} for day, shift in zip(shared[starts].tolist(), shifts.tolist())]
+    return {"first": int(shared[MIN_SEGMENT_DAYS]), "last": int(shared[-MIN_SEGMENT_DAYS]), "steps": steps}
 
 
 def _without_freak_days(series: np.ndarray) -> np.ndarray:

@@ -14,6 +14,8 @@ from stationmart.sources.scratch import materialize
 from stationmart.warehouse.validation import valid_reports
 
 TRAITS = ("mean_temp", "day_night_gap")
+# An infinite trait counts as this, so that all distances stay comparable.
+_HUGE = 1e100
 Centers = list[list[float]]
 
 
@@ -25,21 +27,24 @@ def site_traits(observations: DataFrame) -> DataFrame:
     return sites.agg(F.avg(reading).alias("mean_temp"), gap.alias("day_night_gap")).dropna()
 
 
-def cluster_sites(traits: DataFrame, k: int = 4, settled_share: float = 0.99, max_passes: int = 100) -> DataFrame:
+def cluster_sites(traits: DataFrame, k: int = 4, settled_share: float = 0.99) -> DataFrame:
     """Add a `cluster_id`, numbered from the coldest cluster.
 
-    The iteration ends once `settled_share` of the sites are nearest to their own cluster's mean.
+    The iteration ends once `settled_share` of the sites are nearest to their own cluster's mean. Each pass
+    before that lowers the total squared distance, so it always gets there.
     """
-    sites = materialize(traits, "traits")
+    traits = materialize(traits, "traits")
+    bounded = {name: F.greatest(F.least(name, F.lit(_HUGE)), F.lit(-_HUGE)) for name in TRAITS}
+    sites = traits.withColumn("given", F.struct("*")).withColumns(bounded)
     n_sites = sites.count()
     if n_sites == 0:
-        return sites.withColumn("cluster_id", F.lit(0))
+        return traits.withColumn("cluster_id", F.lit(0))
     ranked = sort_with_position(sites, ["mean_temp", SITE], "position")
     bands = ranked.groupBy(F.floor((F.col("position") - 1) * k / n_sites)).avg(*TRAITS)
     centers = sorted(list(band[1:]) for band in bands.collect())
 
     means, _ = _regroup(sites, centers, centers)
-    for _ in range(max_passes):
+    while True:
         proposal = [means.get(i, center) for i, center in enumerate(centers)]
         if len(means) < k and (outlier := _farthest_site(sites, list(means.values()))):
             centers = [*means.values(), outlier]
@@ -51,7 +56,8 @@ def cluster_sites(traits: DataFrame, k: int = 4, settled_share: float = 0.99, ma
         centers, means = proposal, next_means
 
     coldest_first = F.lit(sorted(means, key=means.get))
-    return sites.withColumn("cluster_id", (F.array_position(coldest_first, _nearest(centers).index) - 1).cast("int"))
+    cluster_id = F.array_position(coldest_first, _nearest(centers).index) - 1
+    return sites.select("given.*", cluster_id.cast("int").alias("cluster_id"))
 
 
 def _nearest(centers: Centers) -> Column:
@@ -79,6 +85,7 @@ def _regroup(sites: DataFrame, centers: Centers, previous: Centers) -> tuple[dic
 
 def _farthest_site(sites: DataFrame, centers: Centers) -> list[float] | None:
     """The traits of the site that fits worst, to seed an empty cluster. None if all sites are centers."""
-    misfits = sites.select(_nearest(centers).distance.alias("distance"), *TRAITS).where("distance > 1e-24")
+    rounding = 1e-24 * (1 + sum(F.pow(name, 2) for name in TRAITS))
+    misfits = sites.select(_nearest(centers).distance.alias("distance"), *TRAITS).where(F.col("distance") > rounding)
     worst = misfits.orderBy(F.desc("distance"), *TRAITS).first()
     return list(worst[1:]) if worst else None

@@ -1,14 +1,18 @@
 """Homogenization: removing the steps that moves and new sensors leave in a site's daily series.
 
-Real weather is shared with nearby sites, so a step in the difference from them is artificial. Each pass
-joins every site's raw series to its neighbors' adjusted ones and estimates its breaks anew, until the
-breaks stop changing. A series travels as one row of arrays with one entry per day, so the calendar and the
-number of neighbors bound what a task holds for a site.
+Real weather is shared with nearby sites, so a step in the difference between two neighbors is artificial, though
+it does not say which of them is to blame (Menne and Williams, Journal of Climate 2009). A site's break shows in
+most of its pairs at once. So breaks are chosen to lower one cost: the steps left unexplained, plus for each break
+a penalty of half the pairs that could have shown it. Every pass lowers that cost, which is why the search ends.
+
+A series travels as one row of arrays with one entry per day, so the calendar bounds what a task holds for a pair.
 """
 
-import pandas as pd
+from functools import reduce
+
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationmart.analysis.series import LOCATION_KEY, SITE_KEY
@@ -19,13 +23,19 @@ from stationmart.operators.grouping import last_per_group
 from stationmart.operators.lookup import join_summary, lookup
 from stationmart.operators.nearest import nearest_others
 from stationmart.schemas import DAY
-from stationmart.sources.scratch import materialize
+from stationmart.sources.scratch import materialize, release
 
-# Send the per-site helper along with the tasks, so that executors need not have this package installed.
+# Send the per-pair helper along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(breaks)
 
+# Noise makes the pairs of a site date one break differently, by up to this many days either way.
+DATING_ERROR = 4
+
+_STEP = ["pair", "step_day"]
+_BREAK = [SITE_KEY, "day", "rises"]
 
-def homogenize(daily: DataFrame, sites: DataFrame, n_neighbors: int = 6, max_passes: int = 3) -> DataFrame:
+
+def homogenize(daily: DataFrame, sites: DataFrame, n_neighbors: int = 6) -> DataFrame:
     """Every site-day with its `adjustment` and `adjusted_temp`; `is_break` marks where a new stretch begins.
 
     The latest stretch of a series is taken as right. A site that cannot be placed, or that lacks two neighbors
@@ -33,22 +43,22 @@ def homogenize(daily: DataFrame, sites: DataFrame, n_neighbors: int = 6, max_pas
     """
     series = materialize(_series_as_arrays(daily), "series")
     comparable = series.where(F.size("days") >= 2 * breaks.MIN_SEGMENT_DAYS)
-    pairs = materialize(_neighbor_pairs(comparable.select(SITE_KEY, LOCATION_KEY), sites, n_neighbors), "pairs")
-
-    series = series.withColumn("adjustments", F.array_repeat(F.lit(0.0), F.size("days")))
-    for _ in range(max_passes):
-        series = materialize(_adjust(series, pairs), "adjusted")
-        if series.where("changed").isEmpty():
-            break
+    neighbors = _neighbor_pairs(comparable.select(SITE_KEY, LOCATION_KEY), sites, n_neighbors)
+    found = _attribute(materialize(_compare_pairs(series, neighbors), "comparisons"))
+    by_site = found.groupBy(SITE_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "shift"))).alias("breaks"))
 
-    days = series.withColumn("breaks", _break_flags(F.col("adjustments")))
-    return days.select(SITE_KEY, F.inline(F.arrays_zip("days", "temps", "adjustments", "breaks"))).select(
+    days = series.join(by_site, SITE_KEY, "left").select(
+        SITE_KEY, F.coalesce("breaks", F.array()).alias("breaks"), F.inline(F.arrays_zip("days", "temps"))
+    )
+    later = F.filter("breaks", lambda found: found.start > F.col("days"))
+    adjustment = F.aggregate(later, F.lit(0.0), lambda total, found: total + found.shift)
+    return days.select(
         SITE_KEY,
         F.date_from_unix_date("days").alias(DAY),
         F.col("temps").alias("avg_temp"),
-        F.col("breaks").alias("is_break"),
-        F.col("adjustments").alias("adjustment"),
-        (F.col("temps") + F.col("adjustments")).alias("adjusted_temp"),
+        F.array_contains("breaks.start", F.col("days")).alias("is_break"),
+        adjustment.alias("adjustment"),
+        (F.col("temps") + adjustment).alias("adjusted_temp"),
     )
 
 
@@ -74,22 +84,65 @@ def _neighbor_pairs(wanted: DataFrame, sites: DataFrame, k: int) -> DataFrame:
     return nearest_others(placed.unionByName(guessed), SITE_KEY, k, among=placed).select(SITE_KEY, "neighbor")
 
 
-def _adjust(series: DataFrame, pairs: DataFrame) -> DataFrame:
-    @F.pandas_udf("array<double>")
-    def estimate(days: pd.Series, temps: pd.Series, nearby: pd.Series) -> pd.Series:
-        neighbors = ([(other["days"], other["temps"]) for other in others] for others in nearby)
-        return pd.Series(list(map(breaks.adjustments, days, temps, neighbors)))
-
-    adjusted = F.zip_with("temps", "adjustments", lambda temp, adjustment: temp + adjustment)
-    theirs = F.struct("days", adjusted.alias("temps")).alias("theirs")
-    offered = series.select(F.col(SITE_KEY).alias("neighbor"), theirs)
-    nearby = lookup(pairs, offered, ["neighbor"]).groupBy(SITE_KEY).agg(F.collect_list("theirs").alias("nearby"))
-    estimated = series.join(nearby, SITE_KEY, "left").withColumn(
-        "estimate", estimate("days", "temps", F.coalesce("nearby", F.array()))
+def _compare_pairs(series: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """Each `pair` of sites once, with what `breaks.compare` finds in the first one's series less the second's."""
+
+    @F.arrow_udf("first int, last int, steps array<struct<day: int, shift: double>>")
+    def compare(*columns: pa.Array) -> pa.Array:
+        step = pa.struct({"day": pa.int32(), "shift": pa.float64()})
+        found = [breaks.compare(*(array.values.to_numpy() for array in row)) for row in zip(*columns)]
+        return pa.array(found, pa.struct({"first": pa.int32(), "last": pa.int32(), "steps": pa.list_(step)}))
+
+    ends = F.least(SITE_KEY, "neighbor").alias("one"), F.greatest(SITE_KEY, "neighbor").alias("other")
+    both = pairs = materialize(neighbors.select(*ends).distinct(), "pairs")
+    for end in pairs.columns:
+        arrays = series.select(SITE_KEY, "days", "temps").toDF(end, f"{end}_days", f"{end}_temps")
+        both = lookup(both, arrays, [end], key_counts=pairs.groupBy(end).count())
+    found = compare("one_days", "one_temps", "other_days", "other_temps")
+    return both.select(F.array("one", "other").alias("pair"), found.alias("found")).select("pair", "found.*")
+
+
+def _attribute(comparisons: DataFrame) -> DataFrame:
+    """The breaks (site, `start`, `shift`) that explain the pairs' steps."""
+    sides = comparisons.select("*", F.posexplode("pair").alias("side", SITE_KEY))
+    spans = sides.groupBy(SITE_KEY, "first", "last").count()
+    spans = spans.groupBy(SITE_KEY).agg(F.collect_list(F.struct("first", "last", "count")).alias("spans"))
+    spans = materialize(spans, "compared-spans")
+    steps = sides.select("pair", "side", SITE_KEY, F.inline("steps").alias("step_day", "shift"))
+    steps = steps.withColumn("shift", F.col("shift") * (1 - 2 * F.col("side"))).drop("side")
+
+    passes = []
+    while True:
+        passes.append(materialize(_explained_steps(steps, spans), "explained"))
+        if passes[-1].isEmpty():
+            break
+        spent, steps = steps, materialize(steps.join(passes[-1], _STEP, "left_anti"), "unexplained")
+        release(spent)
+    release(steps, spans)
+    return (
+        reduce(DataFrame.unionByName, passes)
+        .groupBy(*_BREAK)
+        .agg(F.percentile_approx("step_day", 0.5).alias("start"), F.percentile_approx("shift", 0.5).alias("shift"))
     )
-    changed = _break_flags(F.col("estimate")) != _break_flags(F.col("adjustments"))
-    return estimated.select(SITE_KEY, "days", "temps", F.col("estimate").alias("adjustments"), changed.alias("changed"))
 
 
-def _break_flags(adjustments: Column) -> Column:
-    return F.transform(adjustments, lambda value, i: (i > 0) & (value != F.get(adjustments, i - 1)))
+def _explained_steps(steps: DataFrame, spans: DataFrame) -> DataFrame:
+    """One pass: the steps of each break that lowers the cost, and lowers it more than any rival for those steps.
+
+    The best break of all has no better rival, so the result is empty only if no break lowers the cost.
+    """
+    near = F.explode(F.sequence(F.col("step_day") - DATING_ERROR, F.col("step_day") + DATING_ERROR))
+    claims = steps.withColumns({"day": near, "rises": F.col("shift") > 0})
+    possible = claims.groupBy(*_BREAK).agg(
+        F.count("*").alias("n_steps"), F.sum(-F.abs(F.col("day") - F.col("step_day"))).alias("closeness")
+    )
+    covering = F.filter("spans", lambda span: F.col("day").between(span["first"], span["last"]))
+    n_pairs = F.aggregate(covering, F.lit(0).cast("long"), lambda total, span: total + span["count"])
+    gain = (F.col("n_steps") - F.greatest((n_pairs - 1) / 2, F.lit(1.0))).alias("gain")
+    worthwhile = possible.join(spans, SITE_KEY).select(*_BREAK, "n_steps", "closeness", gain).where("gain > 0")
+
+    merit = F.struct("gain", "closeness", *_BREAK)
+    contested = claims.join(worthwhile, _BREAK).withColumn("best", F.max(merit).over(Window.partitionBy(*_STEP)))
+    won = contested.where(merit == F.col("best"))
+    undisputed = won.groupBy(*_BREAK, "n_steps").count().where("count = n_steps")
+    return won.join(undisputed, _BREAK, "left_semi").select(*_BREAK, *_STEP, "shift")

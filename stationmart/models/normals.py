@@ -1,7 +1,7 @@
 """Monthly normals by sigma clipping: readings far from the mean are discarded, again and again.
 
-An ordinary site-month has a few hundred distinct readings, so all its rounds run on one row that holds its
-histogram. A site-month with too many for that is clipped by one distributed aggregate per round instead.
+Each round is one distributed aggregate, so a site-month may be of any size. A round rewrites the readings of only
+those site-months that still have outliers, and these soon become few.
 """
 
 from functools import reduce
@@ -9,98 +9,49 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationmart.functions.measures import TOLERANCE
+from stationmart.functions.measures import TOLERANCE, finite
 from stationmart.functions.times import is_daytime, month_of
 from stationmart.operators.lookup import lookup
 from stationmart.schemas import DAY, HOUR, SITE, TEMPERATURE
-from stationmart.sources.scratch import materialize
+from stationmart.sources.scratch import materialize, release
 from stationmart.warehouse.validation import valid_reports
 
 SIGMAS = 3
 _SITE_MONTH = [SITE, "obs_month"]
 
 
-def clipped_normals(observations: DataFrame, max_histogram: int = 10_000) -> DataFrame:
+def clipped_normals(observations: DataFrame) -> DataFrame:
     """Per site and month, the mean and spread of the daytime readings that survive clipping.
 
-    `rounds` counts the rounds that discarded something. `max_histogram` chooses the method, not the result.
+    `rounds` counts the rounds that discarded something. An infinite reading leaves its site-month without a
+    spread to measure by, so nothing is discarded there.
     """
     daytime = valid_reports(observations).where(is_daytime(HOUR) & F.col(TEMPERATURE).isNotNull())
     readings = daytime.select(SITE, month_of(DAY).alias("obs_month"), F.col(TEMPERATURE).alias("value"))
-    histogram = materialize(readings.groupBy(*_SITE_MONTH, "value").agg(F.count("*").alias("n")), "histogram")
-    sizes = histogram.groupBy(*_SITE_MONTH).count()
-    large = materialize(sizes.where(F.col("count") > max_histogram), "large-months")
-    if large.isEmpty():
-        return _clip_histograms(histogram)
-    ordinary = _clip_histograms(lookup(histogram, large, _SITE_MONTH, "left_anti"))
-    return ordinary.unionByName(_clip_by_aggregates(lookup(readings, large, _SITE_MONTH, "left_semi")))
-
-
-def _is_outlier(value: Column, mean: Column, stddev: Column) -> Column:
-    return F.abs(value - mean) > SIGMAS * stddev + TOLERANCE
-
-
-def _clip_histograms(histogram: DataFrame) -> DataFrame:
-    def state(bars: Column, rounds: Column) -> Column:
-        return F.struct(bars.alias("bars"), _moments(bars).alias("kept"), rounds.alias("rounds"))
-
-    def clip_once(before: Column, _: Column) -> Column:
-        def is_out(bar: Column) -> Column:
-            return _is_outlier(bar.value, before.kept.mean, before.kept.stddev)
-
-        any_out = is_out(F.element_at(before.bars, 1)) | is_out(F.element_at(before.bars, -1))
-        after = state(F.filter(before.bars, lambda bar: ~is_out(bar)), before.rounds + 1)
-        return F.when(any_out, after).otherwise(before)
-
-    months = histogram.groupBy(*_SITE_MONTH).agg(
-        F.sum("n").alias("n_readings"), F.sort_array(F.collect_list(F.struct("value", "n"))).alias("bars")
-    )
-    # A round discards at least one bar, so one turn per bar is always enough.
-    bars, final = F.col("bars"), F.col("final")
-    return months.withColumn("final", F.aggregate(bars, state(bars, F.lit(0)), clip_once)).select(
-        *_SITE_MONTH,
-        "n_readings",
-        final.kept.n.alias("n_kept"),
-        final.rounds.alias("rounds"),
-        final.kept.mean.alias("mean_temp"),
-        final.kept.stddev.alias("stddev_temp"),
-    )
-
-
-def _moments(bars: Column) -> Column:
-    """The count, mean and population standard deviation of a histogram, by Welford's stable update."""
-
-    def sums(n: Column, mean: Column, squares: Column) -> Column:
-        return F.struct(n.cast("long").alias("n"), mean.alias("mean"), squares.alias("squares"))
-
-    def add(so_far: Column, bar: Column) -> Column:
-        n, step = so_far.n + bar.n, bar.value - so_far.mean
-        return sums(n, so_far.mean + step * (bar.n / n), so_far.squares + step * step * so_far.n * (bar.n / n))
-
-    def finish(total: Column) -> Column:
-        return total.withField("stddev", F.sqrt(total.squares / total.n))
-
-    return F.aggregate(bars, sums(F.lit(0), F.lit(0.0), F.lit(0.0)), add, finish)
-
-
-def _clip_by_aggregates(readings: DataFrame) -> DataFrame:
-    """Each round rewrites the readings of only those site-months that still have outliers."""
-    mean, stddev = F.col("mean_temp"), F.col("stddev_temp")
-    kept = materialize(readings, "readings")
-    totals = kept.groupBy(*_SITE_MONTH).agg(F.count("*").alias("n_readings"))
-    settled = []
-    while not kept.isEmpty():
+    kept, rounds = readings, []
+    while True:
         months = kept.groupBy(*_SITE_MONTH).agg(
             F.count("*").alias("n_kept"),
-            F.lit(len(settled)).alias("rounds"),
+            F.lit(len(rounds)).alias("rounds"),
             F.avg("value").alias("mean_temp"),
             F.stddev_pop("value").alias("stddev_temp"),
             F.array(F.min("value"), F.max("value")).alias("ends"),
         )
-        months = materialize(months, "moments")
-        has_outliers = F.exists("ends", lambda end: _is_outlier(end, mean, stddev))
-        settled.append(months.where(~has_outliers).drop("ends"))
-        unsettled = lookup(kept, months.where(has_outliers), _SITE_MONTH)
-        survivors = unsettled.where(~_is_outlier(F.col("value"), mean, stddev))
-        kept = materialize(survivors.select(*readings.columns), "readings")
-    return totals.join(reduce(DataFrame.unionByName, settled), _SITE_MONTH)
+        rounds.append(materialize(months.withColumn("unsettled", F.exists("ends", _is_outlier)), "moments"))
+        unsettled = rounds[-1].where("unsettled")
+        if unsettled.isEmpty():
+            break
+        judged = lookup(kept, unsettled, _SITE_MONTH, key_counts=rounds[-1].withColumnRenamed("n_kept", "count"))
+        survivors = judged.where(~_is_outlier(F.col("value"))).select(*readings.columns)
+        spent, kept = kept, materialize(survivors, "survivors")
+        release(spent)
+    release(kept)
+
+    totals = rounds[0].select(*_SITE_MONTH, F.col("n_kept").alias("n_readings"))
+    settled = reduce(DataFrame.unionByName, rounds).where("not unsettled").drop("ends", "unsettled")
+    return totals.join(settled, _SITE_MONTH)
+
+
+def _is_outlier(value: Column) -> Column:
+    beyond = F.abs(value - F.col("mean_temp")) > SIGMAS * finite("stddev_temp") + TOLERANCE
+    return F.coalesce(beyond, F.lit(False))

@@ -3,6 +3,7 @@
 import datetime
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from stationmart.analysis import profiling
 from stationmart.models import anomalies, climate_types, forecast, gap_model, normals, warmth, weather_codes
 from stationmart.models.homogenization import homogenize
-from stationmart.schemas import DAILY_AGGREGATE, DOUBLE, LONG, SITE_DIMENSION, schema
+from stationmart.schemas import DAILY_AGGREGATE, DOUBLE, LONG, SITE, SITE_DIMENSION, TEMPERATURE, schema
 from stationmart.sources.tables import read_table
 from stationmart.warehouse.validation import valid_reports
 from tests.support import assert_same_rows, frame, observations, report
@@ -54,8 +55,8 @@ def shared_weather(seed, n_sites=8, n_days=20):
     return reports + odd
 
 
-@pytest.mark.parametrize("max_histogram", [10_000, 50])
-def test_clipping_equals_a_plain_loop(spark, max_histogram):
+@pytest.mark.filterwarnings("ignore:invalid value encountered")
+def test_clipping_equals_a_plain_loop_and_keeps_no_copy_of_the_readings(spark):
     chance = random.Random(1)
     samples = {
         1: [0.1] * 30,
@@ -64,6 +65,7 @@ def test_clipping_equals_a_plain_loop(spark, max_histogram):
         4: [0.3] * 40 + [50.0, 1000.0],
         5: [round(chance.gauss(5, 2), 1) for _ in range(300)] + [15.0, 30.0, -40.0, 900.0],
         6: [chance.expovariate(1) for _ in range(500)],
+        8: [2.9] * 60 + [math.inf],
     }
     expected = []
     for site, values in samples.items():
@@ -75,7 +77,9 @@ def test_clipping_equals_a_plain_loop(spark, max_histogram):
 
     reports = [report(site, 12, value) for site, values in samples.items() for value in values]
     reports += [report(1, 7, 99.0), report(1, 12, -99.0), report(7, 12, NAN), report(None, 12, 1.0)]
-    assert_same_rows(normals.clipped_normals(observations(spark, reports), max_histogram), expected)
+    assert_same_rows(normals.clipped_normals(observations(spark, reports)), expected)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    assert not list(scratch.glob("*-survivors-*")) and list(scratch.glob("*-moments-*"))
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
@@ -223,6 +227,14 @@ def test_clusters_are_settled_and_no_worse_than_bands_of_warmth(spark, points):
     assert spread(labels) <= spread(bands) + 1e-9
 
 
+def test_clustering_ends_although_a_trait_is_infinite(spark):
+    points = [(n, float(n), 0.0) for n in range(9)] + [(9, math.inf, math.inf)]
+    traits = spark.createDataFrame(points, "forecast_site_code long, mean_temp double, day_night_gap double")
+    clustered = sorted(climate_types.cluster_sites(traits).collect())
+    assert [row[:3] for row in clustered] == points
+    assert {row.cluster_id for row in clustered[:9]} == {0, 1, 2} and clustered[9].cluster_id == 3
+
+
 def test_an_odd_combination_scores_high_although_each_value_is_ordinary(spark):
     chance = random.Random(6)
     ordinary = [chance.gauss(0, 1) for _ in range(2000)]
@@ -242,8 +254,61 @@ def test_a_spike_within_the_range_of_the_season_stands_out_from_the_region(spark
     reports = shared_weather(8)
     coldest = min(range(240), key=lambda n: reports[n]["screen_temperature"])
     reports[coldest]["screen_temperature"] += 6
-    flagged = anomalies.score_reports(observations(spark, reports)).where("needs_review")
-    assert_same_rows(flagged.select("row_id", "oddest_measure"), [(coldest, "regional_departure")])
+    scored = anomalies.score_reports(observations(spark, reports))
+    invalid = [(len(reports) - 2, None, "no_site"), (len(reports) - 1, None, "bad_hour")]
+    flagged = scored.where("needs_review").select("row_id", "oddest_measure", "reason")
+    assert_same_rows(flagged, [(coldest, "regional_departure", None), *invalid])
+    assert scored.count() == len(reports)
+
+
+def test_gusts_weather_codes_and_directions_are_scored(spark):
+    chance, (snow, rain) = random.Random(9), (24, 12)
+    reports = shared_weather(9)[:-4]
+    for row in reports:
+        row["significant_weather_code"] = snow if row["screen_temperature"] < 7 else rain
+        row["wind_direction"] = chance.choice([15, 0, 0, 0, 1])
+        row["wind_gust"] = chance.randint(25, 45) if row["forecast_site_code"] and chance.random() < 0.1 else None
+    warmest = max(range(len(reports)), key=lambda n: reports[n]["screen_temperature"])
+    # Site 0 has never reported a gust before.
+    planted = {5: ("wind_gust", 190), 300: ("wind_gust", 900), 600: ("wind_direction", 8)}
+    planted[warmest] = ("significant_weather_code", snow)
+    for row_id, (measure, value) in planted.items():
+        reports[row_id][measure] = value
+
+    scored = anomalies.score_reports(observations(spark, reports)).toPandas().set_index("row_id")
+    assert [scored.oddest_measure[row_id] for row_id in planted] == [measure for measure, _ in planted.values()]
+    assert scored.needs_review[[5, 300, warmest]].all() and scored.needs_review.sum() <= 10
+
+
+def test_a_biased_site_cannot_set_its_own_baseline_by_flooding(spark):
+    sound = shared_weather(10)[:-4]
+    flood = [row | {SITE: 50, TEMPERATURE: row[TEMPERATURE] + 18} for row in sound[:240]]
+    scored = anomalies.score_reports(observations(spark, sound + 30 * flood)).toPandas()
+    flagged = scored.groupby("forecast_site_code").needs_review.mean()
+    assert flagged[50] > 0.95 and flagged.drop(50).max() < 0.01
+
+
+def test_homogenization_settles_where_every_site_has_breaks(spark):
+    chance = random.Random(11)
+    weather = [10 * math.sin(day / 50) + chance.gauss(0, 3) for day in range(240)]
+    steps = {
+        str(site): {
+            start + chance.randrange(10): chance.choice([-1, 1]) * chance.uniform(1.5, 4)
+            for start in chance.sample(range(20, 220, 25), chance.randint(1, 3))
+        }
+        for site in range(100)
+    }
+    values = [
+        ("L", site, day, weather[day] + chance.gauss(0, 0.5) + sum(size * (day >= at) for at, size in own.items()))
+        for site, own in steps.items()
+        for day in range(240)
+    ]
+    places = [{"site_id": site, "latitude": 50 + chance.random(), "longitude": chance.random()} for site in steps]
+    breaks = homogenize(daily_rows(spark, values), frame(spark, places, SITE_DIMENSION)).where("is_break").collect()
+
+    found = [(row.fk_site_id, (row.observation_date - FIRST_DAY).days) for row in breaks]
+    true = {(site, start) for site, day in found for start in steps[site] if abs(start - day) <= 3}
+    assert len(true) >= 0.95 * max(len(found), sum(map(len, steps.values())))
 
 
 def test_homogenization_undoes_planted_breaks_and_leaves_sound_sites_alone(spark):
