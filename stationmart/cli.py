@@ -35,11 +35,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="refuse a faulty batch instead of quarantining rows")
     load.add_argument("--replace-month", action="store_true", help="displace other batches' rows of the same month")
     load.add_argument("--within-site", action="store_true", help="never fill a gap from the adjacent site's report")
+    load.add_argument("--by-header", action="store_true", help="find columns by name, and accept 8.0 as an integer")
     load.set_defaults(command=_load)
 
     report = commands.add_parser("report", help="write and show the hottest site-day of a store")
     report.add_argument("store")
     report.set_defaults(command=_report)
+    for reporting in (load, report):
+        reporting.add_argument("--delivered-names", action="store_true", help="head the report like the CSV files")
 
     run = commands.add_parser("run", help="run a named job on a folder of input tables")
     run.add_argument("job", choices=JOBS, metavar="job")
@@ -53,14 +56,16 @@ def _parser() -> argparse.ArgumentParser:
 
 def _load(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
-    options = LoadOptions(arguments.strict, arguments.replace_month, Adjacency(across_sites=not arguments.within_site))
+    adjacency = Adjacency(across_sites=not arguments.within_site)
+    options = LoadOptions(arguments.strict, arguments.replace_month, adjacency, arguments.by_header)
     load_csv_folder(Folder(spark, arguments.csv_folder), StarStore(spark, arguments.store), arguments.batches, options)
     _report(arguments)
 
 
 def _report(arguments: argparse.Namespace) -> None:
-    report = report_store(StarStore(build_session(arguments.master), arguments.store))
-    report.withColumn("temperature", readings_to_json("temperature")).show(truncate=False, vertical=True)
+    report = report_store(StarStore(build_session(arguments.master), arguments.store), arguments.delivered_names)
+    readings = "Temperature" if arguments.delivered_names else "temperature"
+    report.withColumn(readings, readings_to_json(readings)).show(truncate=False, vertical=True)
 
 
 def _run(arguments: argparse.Namespace) -> None:

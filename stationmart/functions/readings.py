@@ -1,12 +1,21 @@
 """The daily aggregate's list of (hour_label, reading) entries, as a map and as JSON text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stationmart.functions.measures import nan_to_null
+from stationmart.functions.times import DAYTIME_LABELS
 from stationmart.schemas import HOURLY_READINGS
 
 
+def daytime_readings(hours: Sequence[tuple[Column, Column]]) -> Column:
+    """The list, given for each daytime hour whether it has an entry and what its reading is."""
+    slots = (F.when(has, F.struct(F.lit(label), reading)) for label, (has, reading) in zip(DAYTIME_LABELS, hours))
+    return F.array_compact(F.array(*(slot.cast(HOURLY_READINGS.elementType) for slot in slots))).cast(HOURLY_READINGS)
+
+
 def readings_map(entries: Column | str) -> Column:
     """A map in ascending label order. Unlabelled entries go, and the last one of a repeated label wins."""
 

@@ -6,6 +6,7 @@ from stationmart.analysis import profiling
 from stationmart.schemas import CSV_FIELDS, DAY, HOUR, SITE
 from stationmart.sources import csv_lines
 from stationmart.sources.csv_folder import laid_out_lines, lay_out_files
+from stationmart.sources.csv_headers import infer_columns
 from stationmart.sources.scratch import scratch_folder
 from stationmart.sources.tables import Table, read_table, read_tables
 from stationmart.warehouse import cleaning, corrections, site_history, validation
@@ -26,6 +27,11 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.audit_files(read_table(spark, data_dir, "csv_lines"))
 
 
+def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CSV file's columns and the types of their values, to show moved, unknown or retyped ones before a load."""
+    return infer_columns(read_table(spark, data_dir, "csv_lines"))
+
+
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw reports into a loadable table and a quarantine, and return why each is quarantined."""
     observations = read_table(spark, data_dir, "observations")
@@ -58,6 +64,12 @@ def site_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_history.site_versions(read_table(spark, data_dir, "observations"))
 
 
+def site_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each resent report with the name and position that its site had at that hour."""
+    earlier, resent = read_tables(spark, data_dir, "observations", "resent_observations")
+    return site_history.versions_as_of(resent, site_history.site_versions(earlier))
+
+
 def resent_batch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the resent files would change, hour by hour, if they replaced the earlier ones."""
     earlier, resent = read_tables(spark, data_dir, "observations", "resent_observations")

@@ -22,7 +22,8 @@ from stationmart.warehouse.loading import (
     load_month,
     resume_load,
 )
-from stationmart.warehouse.reporting import load_then_report
+from stationmart.warehouse.repair import repair_aggregate
+from stationmart.warehouse.reporting import load_then_report, report_csv_folder
 from stationmart.warehouse.site_history import current_sites_table, upsert_sites
 from stationmart.warehouse.star import derive_star
 from stationmart.warehouse.store import ADOPTED, StarStore
@@ -69,6 +70,13 @@ def load_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.daily()
 
 
+def csv_folder_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a folder of CSV files by their own headers, and report the hottest site-day under the files' names."""
+    folder = scratch_folder(spark, "delivery")
+    lay_out_files(read_table(spark, data_dir, "csv_lines"), folder / "files")
+    return report_csv_folder(folder / "files", (folder / "store").path, (folder / "files").partition_values("dt"))
+
+
 def load_batch_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly run: load the earliest waiting batch over its provisional load, and return all facts."""
     store = _new_store(spark)
@@ -123,6 +131,12 @@ def aggregate_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.daily().drop("dt")
 
 
+def aggregate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily aggregate after the site-days that disagree with the hourly facts were rebuilt from them."""
+    facts, daily = read_tables(spark, data_dir, "stored_facts", "stored_daily")
+    return repair_aggregate(facts, daily, scratch_folder(spark, "repair")).mended.read()
+
+
 def fact_date_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored facts with a folder per batch and date, and list what each folder holds."""
     store = _new_store(spark)

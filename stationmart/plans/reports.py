@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationmart.analysis import climate, extremes
+from stationmart.analysis import climate, extremes, maps
 from stationmart.sources.csv_export import write_csv
-from stationmart.sources.scratch import scratch_folder
+from stationmart.sources.scratch import materialize, scratch_folder
 from stationmart.sources.tables import read_table, read_tables
 from stationmart.warehouse.dimensions import describe_keys
 from stationmart.warehouse.reporting import hottest_site_days, publish
@@ -14,7 +14,7 @@ DAILY_STAR = ("stored_daily", "stored_geo", "stored_sites")
 
 def hottest_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site and day with the highest daytime mean, with its readings and region, written as CSV."""
-    report = hottest_site_days(*read_tables(spark, data_dir, *DAILY_STAR))
+    report = materialize(hottest_site_days(*read_tables(spark, data_dir, *DAILY_STAR)), "winners")
     write_csv(report, scratch_folder(spark, "report"), "report")
     return report
 
@@ -90,6 +90,11 @@ def temperature_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.roll_up_temperatures(*read_tables(spark, data_dir, "stored_facts", "stored_geo"))
 
 
+def daily_temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A half-degree map of each day's daytime means, which shows where it was hot regardless of region borders."""
+    return maps.temperature_grid(*read_tables(spark, data_dir, "stored_daily", "stored_sites"))
+
+
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the wind at each site blew from each direction at each strength."""
     return climate.tabulate_winds(read_table(spark, data_dir, "stored_facts"))

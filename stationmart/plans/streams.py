@@ -8,11 +8,12 @@ from stationmart.sources.tables import read_table, read_tables
 from stationmart.streaming import ingest, sequences, summaries
 from stationmart.streaming.job import StreamJob
 from stationmart.streaming.replay import replay_csv_files, replay_reports
+from stationmart.streaming.star_load import StarLoad
 
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily aggregate of a star schema that is kept current as reports arrive."""
-    job = ingest.StarLoad(spark, _new_root(spark))
+    job = StarLoad(spark, _new_root(spark))
     replay_reports(job, read_table(spark, data_dir, "observations"), order=("dt", "row_id"))
     return job.result()
 

@@ -3,42 +3,51 @@
 Two layouts are understood:
 
     <folder>/any/sub/folders/weather.<dt>.csv     as the files are delivered
-    <folder>/dt=<dt>/file_name=<name>/part-*      as `lay_out_files` writes them from a table of lines
+    <folder>/dt=<dt>/file=<digest>/part-*         as `lay_out_files` writes them from a table of lines
+
+A file's name may be too long for a folder, so the second layout keeps the names in `<folder>/_index/names`.
+In a batch read, lines also have a `line_id` that rises down their file.
 """
 
 import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from stationmart.schemas import STRING, schema
+from stationmart.operators.lookup import lookup
+from stationmart.schemas import CSV_LINES, STRING, schema
 from stationmart.sources.folders import Folder
-from stationmart.sources.tables import no_rows
+from stationmart.sources.tables import Table, no_rows
 
 _FILE_NAME = "weather.{}.csv"
 
 
 def lay_out_files(lines: DataFrame, folder: Folder) -> None:
-    """Write a table of lines to a new folder as one text file per `dt` and `file_name`, in `line_id` order.
+    """Add a table of lines to a folder as one new text file per `dt` and `file_name`, in `line_id` order.
 
-    A file that is too large for one task is written in several parts.
+    A file that is too large for one task is written in several parts, whose numbers keep that order.
     """
-    files = lines.hint("rebalance", "dt", "file_name").sortWithinPartitions("dt", "file_name", "line_id")
-    files.select("dt", "file_name", "line_text").write.partitionBy("dt", "file_name").text(folder.path)
+    named = lines.withColumn("file_name", F.coalesce("file_name", F.lit(""))).withColumn("file", F.md5("file_name"))
+    names = _file_names(folder)
+    named.select(*names.schema.names).distinct().write.mode("append").parquet(names.folder.path)
+    order = ["dt", "file", "line_id"]
+    files = named.repartitionByRange(*order).sortWithinPartitions(*order).select("dt", "file", "line_text")
+    files.write.mode("append").partitionBy("dt", "file").text(folder.path)
 
 
 def laid_out_lines(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
-    """The lines of a folder that `lay_out_files` wrote.
+    """The lines of the files that `lay_out_files` has written to a folder so far.
 
     `reader` is `spark.read`, or `spark.readStream` once the folder has its first file.
     """
-    fields = schema(line_text=STRING, dt=STRING, file_name=STRING)
-    is_empty = isinstance(reader, DataFrameReader) and not folder.partition_values("dt")
-    lines = no_rows(folder.spark, fields) if is_empty else reader.schema(fields).text(folder.path)
-    return lines.select("dt", F.coalesce("file_name", F.lit("")).alias("file_name"), "line_text")
+    if isinstance(reader, DataFrameReader) and not folder.partition_values("dt"):
+        return no_rows(folder.spark, CSV_LINES)
+    lines = reader.schema(schema(line_text=STRING, dt=STRING, file=STRING)).text(folder.path)
+    lines, names, file = lines.select("*", *_line_id(lines)), _file_names(folder).read(), ["dt", "file"]
+    return (lines.join(names, file) if lines.isStreaming else lookup(lines, names, file)).drop("file")
 
 
 def delivered_lines(
@@ -54,17 +63,29 @@ def delivered_lines(
         F.substring("_metadata.file_name", _FILE_NAME.index("{") + 1, 8).alias("dt"),
         F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("value").alias("line_text"),
+        *_line_id(lines),
     )
 
 
 def read_batch_lines(folder: Folder, batch_ids: Sequence[str]) -> DataFrame:
     """The lines of the named batches, in either layout. A batch without files is an error."""
-    reader = folder.spark.read
-    if folder.partition_values("dt"):
-        lines, sign = laid_out_lines(reader, folder).where(F.col("dt").isin(list(batch_ids))), "/dt={}/"
+    if present := folder.partition_values("dt"):
+        lines = laid_out_lines(folder.spark.read, folder).where(F.col("dt").isin(list(batch_ids)))
     else:
-        lines, sign = delivered_lines(reader, folder, batch_ids), "/" + _FILE_NAME
-    files = [unquote(path) for path in lines.inputFiles()]
-    if absent := [dt for dt in batch_ids if not any(sign.format(dt) in path for path in files)]:
+        lines = delivered_lines(folder.spark.read, folder, batch_ids)
+        names = {unquote(path).rpartition("/")[2] for path in lines.inputFiles()}
+        present = [dt for dt in batch_ids if _FILE_NAME.format(dt) in names]
+    if absent := [dt for dt in batch_ids if dt not in present]:
         raise FileNotFoundError(f"{folder.path} has no files for the batches {absent}")
     return lines
+
+
+def _file_names(folder: Folder) -> Table:
+    return Table(folder / "_index", "names", schema(dt=STRING, file=STRING, file_name=STRING))
+
+
+def _line_id(lines: DataFrame) -> list[Column]:
+    """The part, the block within it, and the order in which one task read that block. A stream cannot number rows."""
+    part = F.col("_metadata.file_name")
+    place = F.struct(F.length(part), part, "_metadata.file_block_start", F.monotonically_increasing_id())
+    return [] if lines.isStreaming else [place.alias("line_id")]

@@ -5,6 +5,7 @@ quotes, takes only one null marker and does not say what was wrong with a line.
 matched against the format. No record spans lines, which keeps large files splittable.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -24,15 +25,15 @@ SKIPPED, WRONG_SHAPE, BAD_NUMBER, GOOD = STATUSES = ("skipped", "wrong_shape", "
 
 MALFORMED_LINES = schema(dt=STRING, file_name=STRING, line_text=STRING, status=STRING)
 
-_ANY_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
+ANY_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
 _NULL_FIELDS = NULL_MARKERS + [f'"{marker}"' for marker in NULL_MARKERS]
 _NULL = "|".join(NULL_MARKERS)
 _INTEGER, _DECIMAL = (
     f'(?:{number}|{_NULL}|"(?:{number}|{_NULL})")' for number in (r"[+-]?\d++", r"[+-]?(?:\d++\.?\d*+|\.\d++)")
 )
-_FIELD_OF = {STRING: _ANY_FIELD, INT: _INTEGER, LONG: _INTEGER, DOUBLE: _DECIMAL}
+_FIELD_OF = {STRING: ANY_FIELD, INT: _INTEGER, LONG: _INTEGER, DOUBLE: _DECIMAL}
 
-_RIGHT_SHAPE = r"\A" + ",".join(_ANY_FIELD for _ in CSV_FIELDS) + r"\z"
+_RIGHT_SHAPE = r"\A" + ",".join(ANY_FIELD for _ in CSV_FIELDS) + r"\z"
 _RIGHT_TYPES = r"\A" + ",".join(_FIELD_OF[field.dataType] for field in CSV_FIELDS) + r"\z"
 
 
@@ -47,11 +48,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(fields.isNull() | reduce(or_, overflows), BAD_NUMBER)
         .otherwise(GOOD)
     )
-    split = F.when(text.rlike(_RIGHT_TYPES), F.transform(_split_fields(text), _text_of))
+    split = F.when(text.rlike(_RIGHT_TYPES), F.transform(split_fields(text), field_value))
     # Exploding a one-element array adds no rows. It stops the optimizer from copying the split into every
     # later filter and column, which would repeat it dozens of times per line.
     return (
-        lines.withColumn("_text", _without_mark(F.col("line_text")))
+        lines.withColumn("_text", without_mark(F.col("line_text")))
         .withColumn("_fields", F.explode(F.array(split)))
         .withColumns(values)
         .withColumn("status", status)
@@ -59,11 +60,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_once(lines: DataFrame) -> DataFrame:
+def parse_once(lines: DataFrame, parse: Callable[[DataFrame], DataFrame] = parse_lines) -> DataFrame:
     """Parse into a scratch table, for several readers. Lines get a unique `row_id`; good ones lose their text."""
     text_if_needed = F.when(F.col("status") != GOOD, F.col("line_text"))
-    parsed = parse_lines(lines).withColumns({"row_id": F.monotonically_increasing_id(), "line_text": text_if_needed})
-    return materialize(parsed, "parsed")
+    parsed = parse(lines).withColumns({"row_id": F.monotonically_increasing_id(), "line_text": text_if_needed})
+    return materialize(parsed.drop("line_id"), "parsed")
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
@@ -71,13 +72,13 @@ def good_lines(parsed: DataFrame) -> DataFrame:
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status").isin(WRONG_SHAPE, BAD_NUMBER)).select(*MALFORMED_LINES.names)
+    return parsed.where(~F.col("status").isin(SKIPPED, GOOD)).select(*MALFORMED_LINES.names)
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: whether its first line, by `line_id`, is the header, and how many lines have each status."""
     line_id = F.col("line_id")
-    first_header = F.min(F.when(_without_mark(F.col("line_text")) == CSV_HEADER, line_id))
+    first_header = F.min(F.when(without_mark(F.col("line_text")) == CSV_HEADER, line_id))
     return (
         parse_lines(lines)
         .groupBy("dt", "file_name")
@@ -89,19 +90,24 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _without_mark(line: Column) -> Column:
+def without_mark(line: Column) -> Column:
     return F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
 
 
-def _split_fields(line: Column) -> Column:
+def split_fields(line: Column) -> Column:
     """The fields of a well-formed line, still in their quotes."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({ANY_FIELD}),"))
     return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
 
 
-def _text_of(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin(_NULL_FIELDS), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def field_value(field: Column) -> Column:
+    """The text of a field, or null if it is a null marker."""
+    return F.when(~field.isin(_NULL_FIELDS), unquoted(field))
 
 
 def _overflows(digits: Column, field: StructField) -> Column:

@@ -72,13 +72,13 @@ class Table:
             return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).parquet(self.folder.path).select(*self.schema.names)
 
-    def read_touched(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions in which `changes` has rows."""
-        if not self.partition_by:
-            return self.read()
-        value = F.col(self.partition_by[0]).cast("string")
-        touched = [row[0] for row in changes.select(self.partition_by[0]).distinct().select(value).collect()]
-        return self.read().where(value.isin(touched))
+    def read_partitions(self, values: Sequence[str]) -> DataFrame:
+        """The rows with these values of the first partition column. The other folders are not even listed."""
+        paths = [self.partition(value).folder.path for value in self.partition_values() if value in values]
+        if not paths:
+            return no_rows(self.root.spark, self.schema)
+        reader = self.root.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def partition(self, value: object) -> "Table":
         """One value of the first partition column, as a table of its own that lacks that column."""
@@ -89,14 +89,14 @@ class Table:
     def partition_values(self) -> list[str]:
         return self.folder.partition_values(self.partition_by[0])
 
-    def shard_of(self, like: DataFrame) -> Column:
+    def shard_of(self, like: DataFrame, share: float = 1.0) -> Column:
         """A `SHARD` that spreads each large partition over several tasks, sized by the rows of `like`.
 
-        Spark's own splitting goes by compressed bytes, and overlooks a flood of near-identical rows. One count
-        per partition folder is collected.
+        `like` may be a `share` of the rows. Spark's own splitting goes by compressed bytes, and overlooks a flood
+        of near-identical rows. One count per partition folder is collected.
         """
         key = F.concat_ws("/", *(F.col(name).cast("string") for name in self.partition_by))
-        sizes = dict(like.groupBy(*self.partition_by).count().select(key, "count").collect())
+        sizes = dict(like.groupBy(*self.partition_by).count().select(key, F.col("count") / share).collect())
         n_tasks = int(self.root.spark.conf.get("spark.sql.shuffle.partitions"))
         per_task = max(sum(sizes.values()) / n_tasks, MIN_ROWS_PER_SHARD)
         large = {name: math.ceil(size / per_task) for name, size in sizes.items() if size > per_task}
@@ -150,16 +150,36 @@ class Table:
         self.folder.create()
         swapping.close_incoming(staged)
 
+    def replace_inner_partitions(self, rows: DataFrame) -> list[str]:
+        """Replace each pair of values of the first two partition columns that `rows` has, and return the first ones."""
+        outer, inner = self.partition_by[:2]
+        staged = self.stage(rows)
+        values = staged.partition_values(outer)
+        for value in values:
+            written = staged / f"{outer}={value}"
+            for part in written.partition_values(inner):
+                swapping.swap_in(written / f"{inner}={part}", self.root, self.partition(value).partition(part).name)
+        swapping.close_incoming(staged)
+        return values
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `changes` touches as `combine(their stored rows, changes)`.
 
         If the application dies while partitions are being swapped, the next merge first finishes that, so no
-        stored row is lost. `changes` is read twice, and `combine` must not leave a partition empty.
+        stored row is lost. `changes` is read twice.
         """
         self.finish_merge()
-        stored = self.read_touched(changes) if self.folder.exists() else self.read()
-        self.commit_partitions(self.stage(combine(stored, changes), f"merge-{self.name}"))
+        touched = []
+        if self.partition_by and self.folder.exists():
+            values = changes.select(self.partition_by[0]).distinct()
+            touched = [row[0] for row in values.select(F.col(self.partition_by[0]).cast("string")).collect()]
+        stored = self.read_partitions(touched) if self.partition_by else self.read()
+        self.commit_partitions(self.stage(combine(stored, changes), self._merge_label), touched)
 
     def finish_merge(self) -> None:
-        for unfinished in swapping.completed_incoming(self.root, f"merge-{self.name}"):
+        for unfinished in swapping.completed_incoming(self.root, self._merge_label):
             self.commit_partitions(unfinished)
+
+    @property
+    def _merge_label(self) -> str:
+        return f"merge-{self.name.replace('/', '-')}"

@@ -1,6 +1,6 @@
-"""Streaming jobs that take reports in: from CSV text, without copies, with keys, or into the star schema."""
+"""Streaming jobs that take reports in: from CSV text, without copies, or with keys."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationmart.functions.times import hour_label
@@ -12,7 +12,6 @@ from stationmart.schemas import (
     HOUR,
     LONG,
     MEASURE_FIELDS,
-    OBSERVATIONS,
     SITE,
     SITE_HOUR_FIELDS,
     STRING,
@@ -24,8 +23,6 @@ from stationmart.sources.scratch import materialize
 from stationmart.sources.tables import Table
 from stationmart.streaming.job import StreamJob
 from stationmart.warehouse.dimensions import GEO, SITES, attach_keys
-from stationmart.warehouse.loading import load_batches
-from stationmart.warehouse.store import StarStore
 from stationmart.warehouse.validation import rejection_reason, valid_reports
 
 
@@ -63,22 +60,31 @@ class DistinctReports(StreamJob):
     """Appends each report once, however often and however late it is sent again.
 
     Reports are copies if they agree in site, date, hour and all measures. `dropDuplicates` would shuffle
-    every copy to one task. An aggregate folds them first, and its state remembers the trigger in which a
-    report was first seen: the report is new while that is also the last one.
+    every copy to one task. An aggregate folds them first, and its state remembers the time of the trigger in
+    which a report was first seen. A report seen at another time since is a copy. So is one that an earlier
+    delivery has stored under the same time, which takes a look only at deliveries that share a clock reading.
     """
 
     FIELDS = schema(SITE_HOUR_FIELDS, MEASURE_FIELDS)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.reports = self.delivery_table("distinct_reports", self.FIELDS)
+        fields = schema(self.FIELDS, seen=LONG, delivery=LONG)
+        self.reports = Table(self.root, "distinct_reports", fields, ("seen", "delivery"), regroup=False)
+
+    def clock(self) -> Column:
+        return F.unix_millis(F.current_timestamp())
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        sightings = valid_reports(feed).withColumn("seen", F.current_timestamp()).groupBy(*self.FIELDS.names)
-        return sightings.agg((F.min("seen") == F.max("seen")).alias("is_new")).where("is_new")
+        sightings = valid_reports(feed).withColumn("now", self.clock()).groupBy(*self.FIELDS.names)
+        return sightings.agg(F.min("now").alias("seen"), F.max("now").alias("last_seen")).where("seen = last_seen")
 
     def apply(self, changes: DataFrame, delivery: int) -> None:
-        self.reports.partition(delivery).write(changes)
+        fresh, report = materialize(changes, "fresh"), F.struct(*self.FIELDS.names)
+        if row := fresh.select("seen").first():
+            at_that_time = self.reports.partition(row.seen)
+            stored = at_that_time.read().where(F.col("delivery") < delivery).select(report.alias("stored"))
+            at_that_time.partition(delivery).write(fresh.join(stored, report == F.col("stored"), "left_anti"))
 
     def result(self) -> DataFrame:
         return self.reports.read().select(*self.FIELDS.names)
@@ -118,30 +124,3 @@ class KeyLookup(StreamJob):
 
     def result(self) -> DataFrame:
         return self.facts.read().select(*self.FIELDS.names)
-
-
-class StarLoad(StreamJob):
-    """Keeps a star schema current from deliveries that come in ascending batch id.
-
-    A new report can change its batch's usual countries, its neighbors' fills and their means. So raw
-    reports are kept in a landing table, and the batches that a delivery touches are loaded again from it.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.store = StarStore(spark, (self.root / "star").path)
-        fields = schema(OBSERVATIONS, delivery=LONG)
-        self.landing = Table(self.root, "landing", fields, ("delivery", "dt"), regroup=False)
-
-    def changes(self, feed: DataFrame) -> DataFrame:
-        return feed
-
-    def apply(self, changes: DataFrame, delivery: int) -> None:
-        landed = self.landing.partition(delivery)
-        landed.write(changes)
-        reports = self.landing.read().select(*OBSERVATIONS.names)
-        load_batches(reports, self.store, landed.partition_values(), once_as=f"delivery-{delivery}")
-
-    def result(self) -> DataFrame:
-        """The daily aggregate. The other tables are in `store`."""
-        return self.store.daily()

@@ -3,10 +3,10 @@
 The job is stopped after each delivery and restarted from its saved progress for the next.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stationmart.operators.ordering import BLOCK, OrderedBlocks
 from stationmart.sources.csv_folder import laid_out_lines, lay_out_files
@@ -39,14 +39,9 @@ def replay_reports(
 
 def replay_csv_files(job: StreamJob, lines: DataFrame, n_deliveries: int = 3) -> None:
     """Deliver a table of CSV lines as text files, a share of the files at a time."""
+    delivery = F.pmod(F.xxhash64("dt", F.coalesce("file_name", F.lit(""))), F.lit(n_deliveries))
     with scratch_scope():
-        folder = scratch_folder(lines.sparkSession, "feed")
-        waiting, inbox = folder / "waiting", (folder / "inbox").create()
-        lay_out_files(lines, waiting)
-        batches = [f"dt={dt}" for dt in waiting.partition_values("dt")]
-        files = [(batch, name) for batch in batches for name in (waiting / batch).names()]
-        per_delivery = max(1, math.ceil(len(files) / n_deliveries))
-        for start in range(0, len(files), per_delivery):
-            for batch, name in files[start : start + per_delivery]:
-                (waiting / batch / name).move_to(inbox / batch / name)
+        inbox = scratch_folder(lines.sparkSession, "feed") / "inbox"
+        for [number] in sorted(lines.select(delivery).distinct().collect()):
+            lay_out_files(lines.where(delivery == number), inbox)
             job.catch_up(laid_out_lines(inbox.spark.readStream, inbox))

@@ -4,15 +4,18 @@ Per-key state functions would hand all of a flooding site's reports to one Pytho
 their state in tables instead, and combine it with each delivery by ordinary, evenly spread batch steps.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stationmart.analysis.series import along_hours
-from stationmart.functions.times import epoch_hour, hour_timestamp
+from stationmart.functions.times import epoch_hour, hour_timestamp, month_of
 from stationmart.operators.ordering import OrderedBlocks
 from stationmart.operators.runs import RUN, number_runs
-from stationmart.schemas import DAY, DOUBLE, HOUR, INT, LONG, SITE, TEMPERATURE, TIMESTAMP, schema
+from stationmart.schemas import DAY, DOUBLE, HOUR, INT, LONG, SITE, STRING, TEMPERATURE, TIMESTAMP, schema
 from stationmart.sources.scratch import materialize
 from stationmart.sources.tables import Table
 from stationmart.streaming.job import StreamJob
@@ -69,14 +72,16 @@ class FrostEpisodes(StreamJob):
 
     An episode stores its frost hours, so an hour that is reported again counts once. A delivery reopens only
     the episodes near its own frost hours, and replaces them by what they and those hours make together.
+    The table has a folder for each span of `months`, such as 2024-01_2024-02, and those out of reach are not read.
     """
 
     FIELDS = schema(forecast_site_code=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, frost_hours=LONG, min_temp=DOUBLE)
 
     def __init__(self, spark: SparkSession, root: str, fold_every: int = 10):
         super().__init__(spark, root)
-        table = Table(self.root, "frost_episodes", schema(self.FIELDS, hours=ArrayType(INT)))
-        self.episodes = UpsertTable(table, [SITE, "first_at"], fold_every)
+        fields = schema(self.FIELDS, hours=ArrayType(INT), months=STRING)
+        table = Table(self.root, "frost_episodes", fields, ("months",))
+        self.episodes = UpsertTable(table, ["months", SITE, "first_at"], fold_every)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         frost = valid_reports(feed).where(F.col(TEMPERATURE) < 0)
@@ -87,7 +92,7 @@ class FrostEpisodes(StreamJob):
         reopened = materialize(_episodes_near(self.episodes.read_before(delivery), new_hours), "reopened")
         known_hours = reopened.withColumn("hour", F.explode("hours")).select(*new_hours.columns)
         merged = _episodes_of(known_hours.unionByName(new_hours))
-        # A reopened episode whose first hour begins no merged one has become part of an earlier episode.
+        # A reopened episode whose key no merged one has is now part of a longer episode.
         revised = merged.join(reopened.select(*self.episodes.key), self.episodes.key, "full")
         self.episodes.upsert(revised.withColumn(DELETED, F.col("hours").isNull()), delivery)
 
@@ -103,7 +108,11 @@ def _episodes_near(episodes: DataFrame, hours: DataFrame) -> DataFrame:
 
     days = F.sequence(day_of(F.array_min("hours") - MAX_THAW_HOURS), day_of(F.array_max("hours") + MAX_THAW_HOURS))
     frost_days = hours.select(SITE, day_of(F.col("hour")).alias("day")).distinct()
-    near = episodes.withColumn("day", F.explode(days)).join(frost_days, [SITE, "day"], "left_semi")
+    reached = F.array(_month_at(F.col("hour") - MAX_THAW_HOURS), _month_at(F.col("hour") + MAX_THAW_HOURS))
+    first, last = F.substring_index("months", "_", 1), F.substring_index("months", "_", -1)
+    overlaps = [F.lit(row[0]).between(first, last) for row in hours.select(F.explode(reached)).distinct().collect()]
+    in_reach = episodes.where(reduce(or_, overlaps, F.lit(False)))
+    near = in_reach.withColumn("day", F.explode(days)).join(frost_days, [SITE, "day"], "left_semi")
     return near.drop("day").distinct()
 
 
@@ -116,4 +125,9 @@ def _episodes_of(hours: DataFrame) -> DataFrame:
         F.size(F.collect_set("hour")).cast("long").alias("frost_hours"),
         F.min("min_temp").alias("min_temp"),
         F.collect_set("hour").alias("hours"),
+        F.concat_ws("_", _month_at(F.min("hour")), _month_at(F.max("hour"))).alias("months"),
     )
+
+
+def _month_at(hour: Column) -> Column:
+    return month_of(hour_timestamp(hour))

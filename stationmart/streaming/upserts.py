@@ -22,7 +22,7 @@ class UpsertTable:
     def __init__(self, base: Table, key: Sequence[str], fold_every: int):
         self.base, self.key, self.fold_every = base, list(key), fold_every
         fields = schema(base.schema, deleted=BOOLEAN, delivery=LONG)
-        self.recent = Table(base.root, f"{base.name}_recent", fields, ("delivery",))
+        self.recent = Table(base.root, f"{base.name}_recent", fields, ("delivery", *base.partition_by), regroup=False)
 
     def read(self) -> DataFrame:
         """The current row of each key."""

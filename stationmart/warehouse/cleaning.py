@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from stationmart.concurrency import run_together
 from stationmart.functions.keys import trimmed_name
-from stationmart.functions.measures import zero_filled_mean
 from stationmart.functions.times import day_night, hour_label
 from stationmart.operators.grouping import group_mode
 from stationmart.operators.lookup import join_summary, lookup
 from stationmart.operators.ordering import OrderedBlocks
 from stationmart.schemas import DAY, HOUR, SITE, SITE_HOUR, TEMPERATURE
 from stationmart.sources.scratch import materialize
+from stationmart.warehouse.census import Census
 from stationmart.warehouse.validation import valid_reports
 
 PREVIOUS_TEMP, NEXT_TEMP = f"previous_{TEMPERATURE}", f"next_{TEMPERATURE}"
 
 _BATCH_REGION = ["dt", "region"]
+_DAY_PART = ["dt", SITE, DAY, "day_night"]
 
 
 @dataclass(frozen=True)
@@ -57,9 +58,9 @@ def usual_countries(reports: DataFrame, weight: str | None = None) -> DataFrame:
     return materialize(choices, "countries")
 
 
-def fill_countries(reports: DataFrame, usual: DataFrame) -> DataFrame:
+def fill_countries(reports: DataFrame, usual: DataFrame, key_counts: DataFrame | None = None) -> DataFrame:
     """Give each report without a country the `usual_countries` of its batch and region, if there is one."""
-    joined = lookup(reports, usual, _BATCH_REGION, "left")
+    joined = lookup(reports, usual, _BATCH_REGION, "left", key_counts)
     return joined.withColumn("country", F.coalesce("country", "usual_country")).select(*reports.columns)
 
 
@@ -68,7 +69,7 @@ def neighbor_mean() -> Column:
     return (F.col(PREVIOUS_TEMP) + F.col(NEXT_TEMP)) / 2
 
 
-def filled_gaps(reports: DataFrame, adjacency: Adjacency = Adjacency(), n_rows: int | None = None) -> DataFrame:
+def filled_gaps(reports: DataFrame, adjacency: Adjacency = Adjacency(), census: Census | None = None) -> DataFrame:
     """The reports without a reading, with the mean of their two neighbors' readings in its place.
 
     Neighbors are read before any fill, so adjacent gaps stay null. All reports have to be sorted to find the
@@ -77,41 +78,38 @@ def filled_gaps(reports: DataFrame, adjacency: Adjacency = Adjacency(), n_rows:
     sorted_columns = list(dict.fromkeys([*adjacency.order(), TEMPERATURE]))
     others = F.struct(*(name for name in reports.columns if name not in sorted_columns))
     narrow = reports.select(*sorted_columns, F.when(F.col(TEMPERATURE).isNull(), others).alias("others"))
-    blocks = OrderedBlocks.cut(narrow, adjacency.order(), n_rows=n_rows)
+    known = {"n_rows": census.n_rows, "sample": census.sample()} if census else {}
+    blocks = OrderedBlocks.cut(narrow, adjacency.order(), **known)
     gaps = blocks.with_neighbors([TEMPERATURE], within=adjacency.series()).rows.where(F.col(TEMPERATURE).isNull())
     return gaps.withColumn(TEMPERATURE, neighbor_mean()).select("*", "others.*").select(*reports.columns)
 
 
-def fill_temperatures(reports: DataFrame, adjacency: Adjacency = Adjacency(), n_rows: int | None = None) -> DataFrame:
-    """All reports with their lone gaps filled. The fills are computed now, so reading the result sorts nothing."""
-    gaps = materialize(filled_gaps(reports, adjacency, n_rows), "gaps")
+def with_gaps_filled(reports: DataFrame, gaps: DataFrame) -> DataFrame:
+    """All reports, given their `filled_gaps`. If those are a written table, reading the result sorts nothing."""
     return reports.where(F.col(TEMPERATURE).isNotNull()).unionByName(gaps)
 
 
-def with_day_night_means(reports: DataFrame) -> DataFrame:
-    """Add `day_night`, and the `avg_temp` and `count_temp` of that part of the site's date in its batch.
-
-    `count_temp` counts readings. `avg_temp` counts the missing ones as zero, and is null if all are missing.
-    """
-    group = ["dt", SITE, DAY, "day_night"]
-    flagged = reports.withColumn("day_night", day_night(HOUR))
-    means = flagged.groupBy(*group).agg(
-        zero_filled_mean(TEMPERATURE).alias("avg_temp"), F.count(TEMPERATURE).alias("count_temp")
-    )
-    return join_summary(flagged, means, group).select(*flagged.columns, "avg_temp", "count_temp")
-
-
 def clean(observations: DataFrame, adjacency: Adjacency = Adjacency()) -> DataFrame:
     """One cleaned row per valid report.
 
-    Names lose their code, countries and lone temperature gaps are filled, the means of the filled
-    temperatures are added, and the hour becomes HH:00.
+    Names lose their code, countries and lone temperature gaps are filled, and the hour becomes HH:00. Added are
+    `day_night`, and the `avg_temp` and `count_temp` of that part of the site's date in its batch. `count_temp`
+    counts the readings after filling. `avg_temp` counts the missing ones as zero, and is null if all are missing.
     """
-    reports = valid_reports(observations)
-    averaged, countries = run_together(
+    reports, part = valid_reports(observations), day_night(HOUR).alias("day_night")
+    readings = F.sum(TEMPERATURE).alias("total"), F.count(TEMPERATURE).alias("count_temp")
+    census = Census.take(observations, [SITE, DAY, part, "region", "country"], *readings)
+    gaps, countries = run_together(
         observations.sparkSession,
-        lambda: with_day_night_means(fill_temperatures(reports, adjacency, observations.count())),
-        lambda: usual_countries(reports),
+        lambda: materialize(filled_gaps(reports, adjacency, census), "gaps"),
+        lambda: usual_countries(census.groups, weight="count"),
     )
+    # The census has counted the gaps as reports already, so their fills add only to the readings.
+    fills = gaps.groupBy("dt", SITE, DAY, part).agg(*readings)
+    means = census.groups.unionByName(fills, allowMissingColumns=True).groupBy(*_DAY_PART)
+    means = means.agg((F.sum("total") / F.sum("count")).alias("avg_temp"), F.sum("count_temp").alias("count_temp"))
+
+    filled = fill_countries(with_gaps_filled(reports, gaps), countries, census.groups).select("*", part)
+    averaged = join_summary(filled, means, _DAY_PART, key_counts=census.groups)
     labels = {HOUR: hour_label(HOUR), "site_name": trimmed_name("site_name", SITE)}
-    return fill_countries(averaged, countries).withColumns(labels)
+    return averaged.select(*filled.columns, "avg_temp", "count_temp").withColumns(labels)

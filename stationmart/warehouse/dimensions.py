@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from stationmart.functions.keys import surrogate_key, trimmed_name
 from stationmart.functions.measures import nan_to_null
-from stationmart.operators.lookup import lookup
+from stationmart.operators.lookup import lookup, sampled_counts
 from stationmart.schemas import DOUBLE, GEO_DIMENSION, SITE, SITE_DIMENSION
 
 
@@ -73,12 +73,13 @@ def attach_key(
     columns: Mapping[str, str] | None = None,
     key_name: str | None = None,
     require_unique: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add the key of the dimension `name`, and any other attributes that `tables[name]` has.
 
     `columns` maps each natural-key column of the dimension to the column of `rows` that holds it; by default
     the names are the same. The dimension's attributes replace columns of the same name. A row without a
-    match gets nulls, and one with several matches appears once for each.
+    match gets nulls, and one with several matches appears once for each. `key_counts` is that of `lookup`.
     """
     if name not in DIMENSIONS or name not in tables:
         raise ValueError(f"Unknown dimension {name!r}; choose from {sorted(DIMENSIONS.keys() & tables.keys())}")
@@ -95,22 +96,31 @@ def attach_key(
     table = table.toDF(*(renamed.get(column, column) for column in table.columns))
     added = [column for column in table.columns if column not in on]
     kept = rows.drop(*added)
-    return lookup(kept, table, on, "left").select(*kept.columns, *added)
+    return lookup(kept, table, on, "left", key_counts).select(*kept.columns, *added)
 
 
-def attach_keys(rows: DataFrame, geo: DataFrame, sites: DataFrame, *, require_unique: bool = False) -> DataFrame:
+def attach_keys(
+    rows: DataFrame,
+    geo: DataFrame,
+    sites: DataFrame,
+    *,
+    require_unique: bool = False,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """Add `fk_location_id` and `fk_site_id`, matching on columns with the dimensions' own names."""
     tables = {GEO.name: geo, SITES.name: sites}
+    key_counts = sampled_counts(rows) if key_counts is None else key_counts
     for name in tables:
-        rows = attach_key(rows, tables, name, require_unique=require_unique)
+        rows = attach_key(rows, tables, name, require_unique=require_unique, key_counts=key_counts)
     return rows
 
 
 def describe_keys(rows: DataFrame, geo: DataFrame, sites: DataFrame) -> DataFrame:
     """Replace both foreign keys by the attributes of their dimension rows; nulls where there is none."""
     attributes = [column for column in rows.columns if column not in (GEO.foreign_key, SITES.foreign_key)]
+    key_counts = sampled_counts(rows)
     for dimension, table in ((GEO, geo), (SITES, sites)):
         key = dimension.foreign_key
-        rows = lookup(rows, table.withColumnRenamed(dimension.key, key), [key], "left")
+        rows = lookup(rows, table.withColumnRenamed(dimension.key, key), [key], "left", key_counts)
         attributes += [column for column in dimension.schema.names if column != dimension.key]
     return rows.select(*attributes)

@@ -3,41 +3,55 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationmart.functions.times import DAYTIME_HOURS, DAYTIME_LABELS, hour_label, is_daytime
-from stationmart.schemas import DAILY_AGGREGATE, DAY, HOUR, HOURLY_FACT, HOURLY_READINGS, SITE, TEMPERATURE
+from stationmart.functions.readings import daytime_readings
+from stationmart.functions.times import DAYTIME_HOURS, hour_label, is_daytime
+from stationmart.schemas import DAILY_AGGREGATE, DAY, HOUR, HOURLY_FACT, SITE, TEMPERATURE
 from stationmart.warehouse.dimensions import GEO, SITES, attach_key, attach_keys
 
 
-def hourly_facts(cleaned: DataFrame, geo: DataFrame, sites: DataFrame) -> DataFrame:
+def hourly_facts(
+    cleaned: DataFrame, geo: DataFrame, sites: DataFrame, key_counts: DataFrame | None = None
+) -> DataFrame:
     """One fact per report and per row that its site had in the dimension when the batch was loaded.
 
     A row of `sites` counts for the batches from its `first_dt` on, and for all batches if that is null.
     """
-    keyed = attach_keys(cleaned, geo.select(*GEO.schema.names), sites.select(SITE, SITES.key, "first_dt"))
+    site_keys = sites.select(SITE, SITES.key, "first_dt")
+    keyed = attach_keys(cleaned, geo.select(*GEO.schema.names), site_keys, key_counts=key_counts)
     known_by_then = keyed.where(F.col("first_dt").isNull() | (F.col("first_dt") <= F.col("dt")))
     return known_by_then.withColumn(HOUR, hour_label(HOUR)).select(*HOURLY_FACT.names)
 
 
-def daily_aggregates(cleaned: DataFrame, geo: DataFrame, sites: DataFrame) -> DataFrame:
+def daily_aggregates(
+    cleaned: DataFrame, geo: DataFrame, sites: DataFrame, key_counts: DataFrame | None = None
+) -> DataFrame:
     """Per batch, location, site and date: the daytime mean, and the last reading of each daytime hour.
 
     The mean covers all daytime reports of the site and date, under any location or none, and counts
     missing readings as zero. Site-days without a location or without any reading get no row.
     Of several reports of one hour, the one with the greatest `precedence` is the last.
     """
-    daytime = cleaned.where(is_daytime(HOUR))
-    located = attach_key(daytime, {GEO.name: geo.select(*GEO.schema.names)}, GEO.name)
-    parts = located.groupBy("dt", SITE, DAY, GEO.foreign_key).agg(
+    site_day = [SITE, DAY, "dt"]
+    parts = cleaned.where(is_daytime(HOUR)).groupBy(*site_day, *GEO.natural_key)
+    parts = parts.agg(
         F.count("*").alias("n_reports"),
         F.count(TEMPERATURE).alias("n_readings"),
         _sum_in_hour_order().alias("total"),
-        _last_reading_per_hour().alias("temperature"),
+        F.array(*map(_last_report, DAYTIME_HOURS)).alias("hours"),
     )
-    site_day = Window.partitionBy(SITE, DAY, "dt", SITES.foreign_key)
-    total, n_reports, n_readings = (F.sum(name).over(site_day) for name in ("total", "n_reports", "n_readings"))
+    # The mean is taken before the lookup, which repeats a part if its place has several keys.
+    whole_day = Window.partitionBy(*site_day)
+    total, n_reports, n_readings = (F.sum(name).over(whole_day) for name in ("total", "n_reports", "n_readings"))
+    means = parts.withColumn("avg_temp", F.when(n_readings > 0, total / n_reports))
+    located = attach_key(means, {GEO.name: geo.select(*GEO.schema.names)}, GEO.name, key_counts=key_counts)
+
+    # Several places can also share one key, and then their hours make one list.
+    hours = [F.col("hours")[slot] for slot in range(len(DAYTIME_HOURS))]
+    entries = [(F.count(hour.precedence) > 0, F.max_by(hour.reading, hour.precedence)) for hour in hours]
+    days = located.dropna(subset=[GEO.foreign_key, "avg_temp"]).groupBy(*site_day, GEO.foreign_key, "avg_temp")
     site_keys = sites.select(SITE, F.col(SITES.key).alias(SITES.foreign_key)).distinct()
-    means = parts.join(site_keys, SITE).withColumn("avg_temp", F.when(n_readings > 0, total / n_reports))
-    return means.dropna(subset=[GEO.foreign_key, "avg_temp"]).select("dt", *DAILY_AGGREGATE.names)
+    listed = days.agg(daytime_readings(entries).alias("temperature"))
+    return listed.join(site_keys, SITE).select("dt", *DAILY_AGGREGATE.names)
 
 
 def _in_hour(hour: int, column: str) -> Column:
@@ -49,11 +63,7 @@ def _sum_in_hour_order() -> Column:
     return sum(F.coalesce(F.sum(_in_hour(hour, TEMPERATURE)), F.lit(0.0)) for hour in DAYTIME_HOURS)
 
 
-def _last_reading_per_hour() -> Column:
-    """Nine fixed slots instead of a collected list, so a flood of repeats never makes a group grow."""
-    slots = []
-    for hour, label in zip(DAYTIME_HOURS, DAYTIME_LABELS):
-        precedence = _in_hour(hour, "precedence")
-        entry = F.struct(F.lit(label), F.max_by(TEMPERATURE, precedence))
-        slots.append(F.when(F.count(precedence) > 0, entry))
-    return F.array_compact(F.array(*slots)).cast(HOURLY_READINGS)
+def _last_report(hour: int) -> Column:
+    """One fixed slot per hour instead of a collected list, so a flood of repeats never makes a group grow."""
+    precedence = _in_hour(hour, "precedence")
+    return F.struct(F.max(precedence).alias("precedence"), F.max_by(TEMPERATURE, precedence).alias("reading"))

@@ -27,8 +27,8 @@ class LoadJournal:
 
     @property
     def next_load_no(self) -> int:
-        """Loads are numbered from 1. A broken attempt does not use its number up."""
-        return len(self._finished) + 1
+        """Loads are numbered from 1. A broken attempt keeps its number, and so keeps what it wrote under it."""
+        return self._attempt
 
     def has_finished(self, label: str) -> bool:
         return label in self._finished.values()
@@ -38,6 +38,16 @@ class LoadJournal:
         latest = {dt: attempt for attempt in sorted(self._batches) for dt in self._batches[attempt]}
         return {dt for dt, attempt in latest.items() if attempt in self._finished}
 
+    def incomplete_batches(self) -> set[str]:
+        """The batches whose latest attempt broke off or is still running."""
+        return {dt for batch_ids in self._batches.values() for dt in batch_ids} - self.complete_batches()
+
+    def unrepaired(self) -> list[tuple[int, str]]:
+        """The load number and batch of each broken attempt that no later load of that batch has made good."""
+        finished = {dt: attempt for attempt in sorted(self._finished) for dt in self._batches.get(attempt, ())}
+        begun = ((attempt, dt) for attempt, batch_ids in self._batches.items() for dt in batch_ids)
+        return [(attempt, dt) for attempt, dt in begun if attempt > finished.get(dt, 0)]
+
     def begin(self, batch_ids: Sequence[str]) -> None:
         for dt in batch_ids:
             self._folder.mark(f"{self._attempt:06d}.batch.{dt}")

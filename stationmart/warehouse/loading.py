@@ -13,17 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationmart.concurrency import run_together
-from stationmart.schemas import OBSERVATIONS
+from stationmart.functions.times import month_of
+from stationmart.schemas import DAY, HOUR, OBSERVATIONS
 from stationmart.sources import csv_lines
 from stationmart.sources.csv_folder import read_batch_lines
+from stationmart.sources.csv_headers import parse_by_header
 from stationmart.sources.folders import Folder
 from stationmart.sources.scratch import scratch_scope
 from stationmart.sources.tables import SHARD
+from stationmart.warehouse.census import Census
 from stationmart.warehouse.cleaning import Adjacency
 from stationmart.warehouse.dimensions import Dimension
-from stationmart.warehouse.star import derive_star
+from stationmart.warehouse.star import DESCRIPTION, derive_star
 from stationmart.warehouse.store import StarStore
-from stationmart.warehouse.validation import RejectedBatchError, invalid_reports, require_accepted, valid_reports
+from stationmart.warehouse.validation import RejectedBatchError, invalid_reports, require_accepted
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +42,14 @@ class LoadOptions:
     strict: refuse a batch with any fault before writing, instead of quarantining its invalid rows.
     replace_month: a batch also displaces the aggregate rows that other batches hold for its month.
     adjacency: which reports may fill each other's gaps.
+    by_header: find a CSV file's columns by the names in its header, and accept 8.0 or 1e3 as integers.
     after_write: called with a table's name and the batch ids after each write. If it raises, the load stops.
     """
 
     strict: bool = False
     replace_month: bool = False
     adjacency: Adjacency = Adjacency()
+    by_header: bool = False
     after_write: Callable[[str, Sequence[str]], None] = _log_write
 
 
@@ -58,22 +63,15 @@ def load_batches(
     store: StarStore,
     batch_ids: Sequence[str] | None = None,
     options: LoadOptions = LoadOptions(),
-    *,
-    once_as: str | None = None,
 ) -> None:
-    """Load the named batches of raw reports, by default all of them. A named batch without rows is an error.
-
-    With `once_as`, nothing happens if a load with that label has already finished in this store.
-    """
-    if once_as is not None and store.journal().has_finished(once_as):
-        return
+    """Load the named batches of raw reports, by default all of them. A named batch without rows is an error."""
     if batch_ids is not None:
         observations = observations.where(F.col("dt").isin(list(batch_ids)))
-    present = batch_ids_of(observations)
-    if absent := sorted(set(batch_ids or ()).difference(present)):
-        raise ValueError(f"The input has no rows for the batches {absent}")
     with scratch_scope():
-        _load(observations, store, present, options, once_as)
+        census = Census.take(observations, DESCRIPTION)
+        if absent := sorted(set(batch_ids or ()).difference(census.batch_ids)):
+            raise ValueError(f"The input has no rows for the batches {absent}")
+        _load(observations, store, census.batch_ids, options, census)
 
 
 def load_month(observations: DataFrame, store_root: str, batch_id: str) -> None:
@@ -103,10 +101,10 @@ def load_csv_folder(
     A batch may be spread over any number of files, so its lines have no order to go by: several reports of
     one site-hour are ordered by their temperature, missing ones first.
     """
-    batch_ids = _checked(batch_ids)
-    lines = read_batch_lines(folder, batch_ids)
+    batch_ids = checked_batch_ids(batch_ids)
     with scratch_scope():
-        parsed = csv_lines.parse_once(lines)
+        lines = read_batch_lines(folder, batch_ids)
+        parsed = csv_lines.parse_once(lines, parse_by_header if options.by_header else csv_lines.parse_lines)
         malformed = csv_lines.malformed_lines(parsed)
         observations = csv_lines.good_lines(parsed).select(*OBSERVATIONS.names)
         if options.strict:
@@ -123,48 +121,50 @@ def _load(
     store: StarStore,
     batch_ids: Sequence[str],
     options: LoadOptions,
-    label: str | None = None,
+    census: Census | None = None,
 ) -> None:
-    batch_ids = _checked(batch_ids)
+    batch_ids = checked_batch_ids(batch_ids)
     if not batch_ids:
         return
     if options.strict:
         require_accepted(observations)
+    census = census or Census.take(observations, DESCRIPTION)
+    drawn, share = census.sample()
     journal = store.journal()
     journal.begin(batch_ids)
-    load_no = journal.next_load_no
 
     def write_quarantine() -> None:
         store.quarantine.replace_partitions(invalid_reports(observations), batch_ids)
         options.after_write(store.quarantine.name, batch_ids)
 
     def write_dimension(dimension: Dimension, rows: DataFrame) -> DataFrame:
-        store.merge_dimension(dimension, rows, load_no)
+        known = store.grow_dimension(dimension, rows, journal)
         options.after_write(dimension.table, batch_ids)
-        # Rows of earlier loads count for every batch of this one, its own rows from their first batch on.
-        known_since = F.when(F.col("load_no") == load_no, F.col("first_dt"))
-        return store.dimension_table(dimension).read().withColumn("first_dt", known_since)
+        return known
 
     def write_facts() -> None:
-        store.fact_table.replace_partitions(star.facts().withColumn(SHARD, shard), batch_ids)
+        store.fact_table.replace_partitions(star.facts().withColumn(SHARD, fact_shard), batch_ids)
         options.after_write(store.fact_table.name, batch_ids)
 
-    spark = observations.sparkSession
-    star, shard, _ = run_together(
-        spark,
-        lambda: derive_star(observations, options.adjacency, write_dimension),
-        lambda: store.fact_table.shard_of(valid_reports(observations)),
+    def stage_daily() -> Callable[[], None]:
+        return store.stage_daily(star.daily().withColumn(SHARD, daily_shard), batch_ids, options.replace_month)
+
+    # There are about as many site-days as reports at noon.
+    at_noon = drawn.where(F.col(HOUR) == 12).withColumn("obs_month", month_of(DAY))
+    star, fact_shard, daily_shard, _ = run_together(
+        observations.sparkSession,
+        lambda: derive_star(observations, options.adjacency, write_dimension, census),
+        lambda: store.fact_table.shard_of(drawn, share),
+        lambda: store.daily_table.shard_of(at_noon, share),
         write_quarantine,
     )
-    commit_daily, _ = run_together(
-        spark, lambda: store.stage_daily(star.daily(), batch_ids, options.replace_month), write_facts
-    )
+    commit_daily, _ = run_together(observations.sparkSession, stage_daily, write_facts)
     commit_daily()
     options.after_write(store.daily_table.name, batch_ids)
-    journal.finish(label or f"load-{load_no}")
+    journal.finish(f"load-{journal.next_load_no}")
 
 
-def _checked(batch_ids: Sequence[str]) -> list[str]:
+def checked_batch_ids(batch_ids: Sequence[str]) -> list[str]:
     """Batch ids become folder names, so nothing but eight digits may pass."""
     if bad := [dt for dt in batch_ids if not re.fullmatch("[0-9]{8}", dt)]:
         raise ValueError(f"Batch ids are written yyyyMMdd, unlike {bad}")

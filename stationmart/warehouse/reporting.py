@@ -1,18 +1,25 @@
 """The report that the warehouse exists for: which site had the hottest day, and where it stands."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from stationmart.functions.measures import TOLERANCE
 from stationmart.operators.grouping import top_with_ties
-from stationmart.schemas import DAILY_AGGREGATE
+from stationmart.schemas import CSV_FIELDS, CSV_HEADER, DAILY_AGGREGATE
 from stationmart.sources.csv_export import read_csv, write_csv
 from stationmart.sources.folders import Folder
 from stationmart.warehouse.dimensions import GEO, SITES, describe_keys
-from stationmart.warehouse.loading import LoadOptions, load_batches
+from stationmart.warehouse.loading import LoadOptions, load_batches, load_csv_folder
 from stationmart.warehouse.store import StarStore
 
+_DELIVERED_NAMES = dict(zip(CSV_FIELDS.names, CSV_HEADER.split(","))) | {"temperature": "Temperature"}
+
+
+class IncompleteStoreWarning(UserWarning):
+    """A report was made from a store in which a load has broken off."""
+
 
 def hottest_site_days(daily: DataFrame, geo: DataFrame, sites: DataFrame, tolerance: float = 0.0) -> DataFrame:
     """All aggregate rows with the highest daytime mean, with their readings, region and site."""
@@ -25,10 +32,16 @@ def publish(rows: DataFrame, folder: Folder, name: str) -> DataFrame:
     return read_csv(write_csv(rows, folder, name), rows.schema)
 
 
-def report_store(store: StarStore) -> DataFrame:
-    """Write the hottest site-days of everything loaded to `<root>/report`, and return them."""
+def report_store(store: StarStore, delivered_names: bool = False) -> DataFrame:
+    """Write the hottest site-days of everything loaded to `<root>/report`, and return them.
+
+    With `delivered_names`, the columns are named as in the CSV files' header.
+    If a load broke off and was not repeated, its batches may be missing or stale, and a warning says so.
+    """
+    if incomplete := sorted(store.journal().incomplete_batches()):
+        warnings.warn(f"The batches {incomplete} are not completely loaded", IncompleteStoreWarning, stacklevel=2)
     report = hottest_site_days(store.daily(), store.dimension(GEO), store.dimension(SITES), TOLERANCE)
-    return publish(report, store.root, "report")
+    return publish(report.withColumnsRenamed(_DELIVERED_NAMES) if delivered_names else report, store.root, "report")
 
 
 def load_then_report(
@@ -41,3 +54,10 @@ def load_then_report(
     store = StarStore(observations.sparkSession, store_root)
     load_batches(observations, store, batch_ids, options)
     return report_store(store)
+
+
+def report_csv_folder(folder: Folder, store_root: str, batch_ids: Sequence[str]) -> DataFrame:
+    """From files to file: load CSV batches by their own headers, and report under the delivered column names."""
+    store = StarStore(folder.spark, store_root)
+    load_csv_folder(folder, store, batch_ids, LoadOptions(by_header=True))
+    return report_store(store, delivered_names=True)

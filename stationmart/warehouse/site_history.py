@@ -1,13 +1,13 @@
 """Two other ways to keep sites whose name or position changes: current values only, or dated versions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationmart.functions.keys import surrogate_key, trimmed_name
 from stationmart.functions.measures import nan_to_null
 from stationmart.functions.times import epoch_hour, hour_timestamp
 from stationmart.operators.grouping import last_per_group
-from stationmart.operators.lookup import lookup
+from stationmart.operators.lookup import join_summary, lookup
 from stationmart.operators.ordering import OrderedBlocks
 from stationmart.schemas import DAY, HOUR, SITE, SITE_DIMENSION, STRING, schema
 from stationmart.sources.folders import Folder
@@ -71,6 +71,25 @@ def site_versions(observations: DataFrame) -> DataFrame:
     )
 
 
+def versions_as_of(observations: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each valid report, once, with the one of the `site_versions` that held when it was observed, or with nulls.
+
+    The as-of join runs on distinct site-hours, and at most one lasting version begins in an hour. So the calendar
+    bounds a site's window, however many reports it sent and however often it changed.
+    """
+    observed_at = hour_timestamp(epoch_hour(DAY, HOUR)).alias("observed_at")
+    reports, moment = valid_reports(observations).select("row_id", SITE, observed_at), [SITE, "observed_at"]
+    lasting = versions.where("valid_to is null or valid_to > valid_from").select(
+        SITE,
+        F.col("valid_from").alias("observed_at"),
+        F.struct("version_no", "valid_from", *SITE_ATTRIBUTES).alias("version"),
+    )
+    timeline = reports.select(*moment).distinct().unionByName(lasting, allowMissingColumns=True)
+    latest = F.max("version").over(Window.partitionBy(SITE).orderBy("observed_at"))
+    held = timeline.withColumn("held", latest).where("version is null").select(*moment, "held.*")
+    return join_summary(reports, held, moment).select("row_id", *held.columns)
+
+
 def _uniform_stretches(reports: DataFrame) -> DataFrame:
     """What has to be sorted: one row for a site-day whose reports all agree, and every report of the others."""
     days = reports.groupBy(SITE, DAY, *SITE_ATTRIBUTES).agg(

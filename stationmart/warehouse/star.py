@@ -8,25 +8,30 @@ from pyspark.sql import DataFrame
 from stationmart.concurrency import run_together
 from stationmart.schemas import SITE
 from stationmart.sources.scratch import materialize
-from stationmart.warehouse.cleaning import Adjacency, fill_countries, fill_temperatures, usual_countries
+from stationmart.warehouse.census import Census
+from stationmart.warehouse.cleaning import Adjacency, fill_countries, filled_gaps, usual_countries, with_gaps_filled
 from stationmart.warehouse.dimensions import GEO, SITE_ATTRIBUTES, SITES, Dimension, geo_rows, site_rows
 from stationmart.warehouse.facts import daily_aggregates, hourly_facts
 from stationmart.warehouse.validation import valid_reports
 
+# Counts by these columns are enough for both dimensions and the choice of countries.
+DESCRIPTION = [SITE, *SITE_ATTRIBUTES, *GEO.natural_key]
+
 
 @dataclass(frozen=True)
 class Star:
-    """Both dimensions, and the cleaned reports that the two fact tables are made of."""
+    """Both dimensions, the cleaned reports that the two fact tables are made of, and how often their keys occur."""
 
     geo: DataFrame
     sites: DataFrame
     cleaned: DataFrame
+    key_counts: DataFrame
 
     def facts(self) -> DataFrame:
-        return hourly_facts(self.cleaned, self.geo, self.sites)
+        return hourly_facts(self.cleaned, self.geo, self.sites, self.key_counts)
 
     def daily(self) -> DataFrame:
-        return daily_aggregates(self.cleaned, self.geo, self.sites)
+        return daily_aggregates(self.cleaned, self.geo, self.sites, self.key_counts)
 
 
 def _keep_in_scratch(dimension: Dimension, rows: DataFrame) -> DataFrame:
@@ -37,27 +42,25 @@ def derive_star(
     observations: DataFrame,
     adjacency: Adjacency = Adjacency(),
     keep_dimension: Callable[[Dimension, DataFrame], DataFrame] = _keep_in_scratch,
+    census: Census | None = None,
 ) -> Star:
-    """Derive the star schema of any number of batches.
+    """Derive the star schema of any number of batches. A `census` by `DESCRIPTION` saves taking one.
 
     `keep_dimension` stores the rows that the reports bring for a dimension, and returns the table to look
     keys up in. By default that is just these rows, as if the store were empty.
     """
-    spark, reports = observations.sparkSession, valid_reports(observations)
-
-    def describe() -> list[DataFrame]:
-        # One pass over the reports serves both dimensions and the choice of countries.
-        census = materialize(reports.groupBy("dt", SITE, *SITE_ATTRIBUTES, *GEO.natural_key).count(), "census")
-        return run_together(
-            spark,
-            lambda: keep_dimension(GEO, geo_rows(census)),
-            lambda: keep_dimension(SITES, site_rows(census)),
-            lambda: usual_countries(census, weight="count"),
-        )
-
-    def fill() -> DataFrame:
-        measures = reports.drop(*SITE_ATTRIBUTES).withColumn("precedence", adjacency.precedence())
-        return fill_temperatures(measures, adjacency, observations.count())
-
-    (geo, sites, countries), filled = run_together(spark, describe, fill)
-    return Star(geo, sites, fill_countries(filled, countries))
+    census = census or Census.take(observations, DESCRIPTION)
+    measures = valid_reports(observations).drop(*SITE_ATTRIBUTES).withColumn("precedence", adjacency.precedence())
+    gaps, geo, sites, countries = run_together(
+        observations.sparkSession,
+        lambda: materialize(filled_gaps(measures, adjacency, census), "gaps"),
+        lambda: keep_dimension(GEO, geo_rows(census.groups)),
+        lambda: keep_dimension(SITES, site_rows(census.groups)),
+        lambda: usual_countries(census.groups, weight="count"),
+    )
+    return assemble_star(geo, sites, with_gaps_filled(measures, gaps), countries, census.groups)
+
+
+def assemble_star(geo: DataFrame, sites: DataFrame, filled: DataFrame, countries: DataFrame, counts: DataFrame) -> Star:
+    """Fill in the `countries`, both for the reports and for their `counts` by `DESCRIPTION`."""
+    return Star(geo, sites, fill_countries(filled, countries, counts), fill_countries(counts, countries, counts))

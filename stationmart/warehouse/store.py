@@ -10,7 +10,7 @@
     <root>/_incoming/, <root>/_replaced/               output on its way in, and output that was replaced
 
 A store has one writer at a time. Its tables do not change in one transaction: a batch is consistent once the
-journal lists it as complete. The dimension rows of a load that broke off last only until the next load.
+journal lists it as complete. Dimensions only ever gain rows, so even a load that broke off leaves no orphan key.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,6 +23,7 @@ from stationmart.functions.times import month_of
 from stationmart.schemas import DAILY_AGGREGATE, DAY, HOUR, HOURLY_FACT, INT, STRING, schema
 from stationmart.sources.csv_lines import MALFORMED_LINES
 from stationmart.sources.folders import Folder
+from stationmart.sources.scratch import materialize
 from stationmart.sources.tables import SHARD, Table
 from stationmart.warehouse.dimensions import GEO, SITES, Dimension, unseen_rows, without_repeats
 from stationmart.warehouse.journal import LoadJournal
@@ -68,6 +69,24 @@ class StarStore:
         earlier = table.read().where(F.col("load_no") < load_no)
         table.partition(load_no).write(unseen_rows(rows, earlier, dimension))
 
+    def grow_dimension(self, dimension: Dimension, rows: DataFrame, journal: LoadJournal) -> DataFrame:
+        """Merge the `rows` of the journal's next load, and return the whole dimension as that load should see it.
+
+        There, `first_dt` is the first batch for which a row counts, or null if it counts for all. A row counts
+        for all once the batch that brought it is loaded, so a resumed load sees what an unbroken one would.
+        """
+        self.merge_dimension(dimension, rows, journal.next_load_no)
+        unrepaired = [f"{load_no}/{dt}" for load_no, dt in journal.unrepaired()]
+        is_own = F.col("load_no") == journal.next_load_no
+        is_pending = is_own | F.concat_ws("/", "load_no", "first_dt").isin(unrepaired)
+        known = self.dimension_table(dimension).read().withColumn("first_dt", F.when(is_pending, F.col("first_dt")))
+        if not unrepaired:
+            return known
+        # An earlier batch of this load may need a row that a broken load brought for a later one.
+        earliest = F.when(F.every(F.col("first_dt").isNotNull()), F.min("first_dt")).alias("first_dt")
+        both = known.drop("load_no").unionByName(rows)
+        return materialize(both.groupBy(*dimension.schema.names).agg(earliest), dimension.table)
+
     def stage_daily(self, daily: DataFrame, batch_ids: Sequence[str], replace_month: bool) -> Callable[[], None]:
         """Write the aggregate rows of these batches, and return the step that puts them in place of the old ones.
 

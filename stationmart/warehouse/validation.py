@@ -38,15 +38,19 @@ def is_valid() -> Column:
 
 
 def valid_reports(observations: DataFrame) -> DataFrame:
-    """The valid reports, with the date parsed and with null for a missing temperature or coordinate."""
+    """The valid reports, `with_types`."""
+    return with_types(observations.where(is_valid()))
+
+
+def with_types(observations: DataFrame) -> DataFrame:
+    """Parse the date, and put null for a missing temperature or coordinate."""
     typed = {
         DAY: date_part(DAY),
         TEMPERATURE: measured(TEMPERATURE),
         "latitude": nan_to_null("latitude"),
         "longitude": nan_to_null("longitude"),
     }
-    present = {name: typed[name] for name in observations.columns if name in typed}
-    return observations.where(is_valid()).withColumns(present)
+    return observations.withColumns({name: typed[name] for name in observations.columns if name in typed})
 
 
 def invalid_reports(observations: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from stationmart.schemas import OBSERVATIONS
 from stationmart.sources.tables import INPUT_SCHEMAS
+from stationmart.warehouse.dimensions import GEO, SITES
+from stationmart.warehouse.store import StarStore
 
 
 def duckdb_over(data_dir):
@@ -64,6 +66,11 @@ def rows_of(result: DataFrame | Iterable) -> list[tuple]:
     return sorted(map(_plain, rows), key=_sort_key)
 
 
+def contents(store: StarStore) -> list[list[tuple]]:
+    tables = (store.dimension(GEO), store.dimension(SITES), store.facts(), store.daily(), store.quarantine.read())
+    return list(map(rows_of, tables))
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The same rows equally often, in any order, with floats within 1e-9."""
     actual, expected = rows_of(actual), rows_of(expected)

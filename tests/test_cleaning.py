@@ -2,6 +2,9 @@ import datetime
 
 import pytest
 
+from stationmart.schemas import CSV_FIELDS, CSV_HEADER, OBSERVATIONS
+from stationmart.sources.csv_folder import read_batch_lines
+from stationmart.sources.csv_lines import good_lines, parse_once
 from stationmart.warehouse.cleaning import Adjacency, clean
 from tests.support import assert_same_rows, column, observations, report
 
@@ -23,18 +26,25 @@ def temperatures(spark, reports, **adjacency):
         (NO_COUNTRY | {11: {"screen_temperature": -99.0}}, 7.0, 6.544444444),
     ],
 )
-def test_a_whole_day(spark, damage, at_eleven, day_mean):
-    reports = [report(3002, hour, value) | damage.get(hour, {}) for hour, value in enumerate(WINTER_DAY)]
-    cleaned = clean(observations(spark, reports))
-    day, night = ("D", day_mean, 9), ("N", 3.76, 15)
-    expected = [
-        (f"{hour:02d}:00", at_eleven if hour == 11 else value, *(day if 8 <= hour <= 16 else night))
-        for hour, value in enumerate(WINTER_DAY)
-    ]
-    hourly = cleaned.select("observation_time", "screen_temperature", "day_night", "avg_temp", "count_temp")
-    assert_same_rows(hourly, expected)
-    described = cleaned.select("site_name", "country", "observation_date")
-    assert_same_rows(described, [("HILL", "LAND", datetime.date(2024, 2, 1))] * 24)
+def test_a_whole_day_from_its_csv_file(folder, tmp_path, damage, at_eleven, day_mean):
+    def others(hour):
+        wind = {"wind_direction": hour % 16, "wind_speed": hour + 1, "wind_gust": None if hour % 5 else hour + 30}
+        return wind | {"visibility": 1000 * hour, "pressure": 990 + hour, "significant_weather_code": hour + 2}
+
+    reports = [report(3002, hour, temp, **others(hour)) | damage.get(hour, {}) for hour, temp in enumerate(WINTER_DAY)]
+    lines = (",".join("" if row[name] is None else str(row[name]) for name in CSV_FIELDS.names) for row in reports)
+    (tmp_path / "weather.20240201.csv").write_text("\n".join([CSV_HEADER, *lines]), "utf-8-sig")
+    parsed = good_lines(parse_once(read_batch_lines(folder, ["20240201"])))
+    cleaned = clean(parsed.select(*OBSERVATIONS.names)).drop("row_id", "dt")
+
+    expected = []
+    for hour, value in enumerate(WINTER_DAY):
+        row = report(3002, f"{hour:02d}:00", at_eleven if hour == 11 else value, **others(hour))
+        row |= {"observation_date": datetime.date(2024, 2, 1), "site_name": "HILL"}
+        means = ("D", day_mean, 9) if 8 <= hour <= 16 else ("N", 3.76, 15)
+        expected.append((*(row[name] for name in CSV_FIELDS.names), *means))
+    assert cleaned.columns == [*CSV_FIELDS.names, "day_night", "avg_temp", "count_temp"]
+    assert_same_rows(cleaned, expected)
 
 
 def test_only_lone_gaps_are_filled_however_far_their_neighbors(spark):

@@ -2,15 +2,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationmart.cli import main
+from stationmart.plans.catalog import JOBS
 from stationmart.schemas import CSV_HEADER, CSV_LINES, STRING, schema
 from stationmart.sources.csv_folder import lay_out_files, read_batch_lines
+from stationmart.sources.csv_headers import infer_columns, parse_by_header
 from stationmart.sources.csv_lines import parse_lines
 from stationmart.sources.folders import Folder
 from stationmart.warehouse.loading import LoadOptions, load_csv_folder
 from stationmart.warehouse.reporting import publish
 from stationmart.warehouse.store import StarStore
 from stationmart.warehouse.validation import RejectedBatchError
-from tests.support import assert_same_rows, column, frame
+from tests.support import assert_same_rows, column, frame, session_with
 
 
 def line(site="1", hour="8", day="2024-02-01", speed="5", temperature="4.5", name="HILL (1)"):
@@ -22,9 +24,9 @@ def lines_table(spark, texts):
     return frame(spark, rows, CSV_LINES)
 
 
-def deliver(path, *texts, ending="\n"):
+def deliver(path, *texts, header=CSV_HEADER, ending="\n"):
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(ending.join([CSV_HEADER, *texts]).encode("utf-8-sig"))
+    path.write_bytes(ending.join([header, *texts]).encode("utf-8-sig"))
 
 
 def test_each_line_gets_the_first_status_that_applies(spark):
@@ -50,10 +52,73 @@ def test_text_fields_come_through_exactly(spark):
 def test_a_table_of_lines_becomes_one_ordered_file(spark, tmp_path):
     texts = [line(site=str(n)) for n in range(500)]
     lay_out_files(lines_table(spark, texts).orderBy(F.rand(0)), Folder(spark, tmp_path / "files"))
-    [file] = tmp_path.rglob("part-*")
+    [file] = tmp_path.rglob("part-*.txt")
     assert file.read_text().splitlines() == texts
 
 
+@pytest.mark.parametrize("job", ["csv_batch_read", "load_csv_batches", "stream_csv_ingest"])
+def test_a_file_may_have_a_very_long_path(spark, tmp_path, job):
+    path = "Århus north/" * 500 + "weather.csv"
+    lines_table(spark, [line()]).withColumn("file_name", F.lit(path)).write.parquet(str(tmp_path / "csv_lines.parquet"))
+    [row] = JOBS[job](spark, str(tmp_path)).collect()
+    assert row.asDict().get("file_name", path) == path
+
+
+def test_by_header_any_whole_number_is_an_integer(spark):
+    whole = {"8.0": 8, "1e3": 1000, "+7": 7, "1.": 1, "-.5E1": -5, "2500e-2": 25, "0.0e999999": 0}
+    whole |= {'"3.00"': 3, "NA": None}
+    other = [".5", "1e-3", "8." + "0" * 50 + "1", "2.147483648e9", "1e30000", "1e99999999999", ".", "e3", "8.0 ", "0x8"]
+    texts = ["", "\ufeff" + CSV_HEADER, *(line(speed=text, temperature="1e1") for text in [*whole, *other])]
+    parsed = parse_by_header(lines_table(spark, [*texts, line(temperature="1e999"), line() + ",", line(name='"open')]))
+    statuses = ["skipped"] + ["good"] * len(whole) + ["bad_number"] * (len(other) + 1) + ["wrong_shape"] * 2
+    assert column(parsed, "status", "line_id") == statuses
+    numbers = parsed.where("status = 'good'").select("wind_speed", "screen_temperature")
+    assert_same_rows(numbers, [(value, 10.0) for value in whole.values()])
+
+
+def test_the_command_line_finds_columns_by_name_and_reports_under_them(spark, tmp_path):
+    def backwards(text, *extra):
+        return ",".join([*reversed(text.split(",")), *extra])
+
+    inbox, root = tmp_path / "inbox", tmp_path / "store"
+    deliver(inbox / "weather.20240201.csv", line())
+    moved = backwards(line(site="2", speed="8.0", temperature="9", name="TOP (2)"), "ignored", "ignored")
+    deliver(inbox / "moved/weather.20240201.csv", moved, header=backwards(CSV_HEADER, "Remark", "Region"))
+    deliver(inbox / "short/weather.20240201.csv", line(temperature="50"), header=CSV_HEADER.replace("Gust", "Max"))
+    main(["load", str(inbox), str(root), "20240201", "--by-header", "--delivered-names"])
+
+    [report] = root.glob("report/*.csv")
+    assert report.read_text().splitlines() == [
+        "ObservationDate,avg_temp,Temperature,Region,Country,ForecastSiteCode,SiteName,Latitude,Longitude",
+        '2024-02-01,9.0,"{""08:00"":9.0}",North,LAND,2,TOP,50.1,-3.2',
+    ]
+    store = StarStore(spark, root)
+    assert_same_rows(store.facts().select("wind_speed"), [(5,), (8,)])
+    rejected = store.malformed_lines.read().select("file_name", "status")
+    assert_same_rows(rejected, [("short/weather.20240201.csv", "rejected_file")] * 2)
+
+
+def test_the_header_is_found_in_a_file_that_many_tasks_read(spark, tmp_path):
+    settings = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    folder = Folder(session_with(spark, settings), tmp_path / "files")
+    lay_out_files(lines_table(folder.spark, [""] * 100 + [CSV_HEADER] + [line()] * 400), folder)
+    assert len(list(tmp_path.rglob("part-*.txt"))) > 4
+    statuses = parse_by_header(read_batch_lines(folder, ["20240201"])).groupBy("status").count()
+    assert_same_rows(statuses, [("good", 400), ("skipped", 1)])
+
+
+def test_column_types_are_inferred_from_the_lines_that_fit_the_header(spark):
+    header = 'Region,"Odd, name",WindSpeed,NA'
+    texts = [None, '"open', header, "a,1,1,", "7,8.0,-2,NA", f"7,{2**63},+3,", "1,2,3", header]
+    expected = [
+        (1, "Region", 14, 0, 2, 0, 1, "string"),
+        (2, "Odd, name", None, 0, 1, 2, 0, "double"),
+        (3, "WindSpeed", 5, 0, 3, 0, 0, "bigint"),
+        (4, "NA", None, 3, 0, 0, 0, None),
+    ]
+    assert_same_rows(infer_columns(lines_table(spark, texts)).drop("dt", "file_name"), expected)
+
+
 def test_delivered_files_are_found_at_any_depth(spark, tmp_path):
     root = tmp_path / "in box"
     for name in ("weather.20240201.csv", "a+b 50%/weather.20240201.csv", "weather.20240301.csv", "notes.csv"):

@@ -10,11 +10,11 @@ from stationmart.sources.tables import read_table
 from stationmart.warehouse.archive import write_archive
 from stationmart.warehouse.dimensions import GEO, SITES
 from stationmart.warehouse.loading import LoadOptions, load_batches, resume_load
-from stationmart.warehouse.reporting import load_then_report
+from stationmart.warehouse.reporting import IncompleteStoreWarning, load_then_report, report_store
 from stationmart.warehouse.store import StarStore
 from stationmart.warehouse.validation import RejectedBatchError
 from tests.awkward_tables import decimal_md5
-from tests.support import assert_same_rows, observations, report, rows_of
+from tests.support import assert_same_rows, contents, observations, report, rows_of
 
 JANUARY = [
     report(1, 9, 6.0, "2024-01-30"),
@@ -38,11 +38,6 @@ def crash_after(table_name):
     return LoadOptions(after_write=after_write)
 
 
-def contents(store):
-    tables = (store.dimension(GEO), store.dimension(SITES), store.facts(), store.daily(), store.quarantine.read())
-    return list(map(rows_of, tables))
-
-
 def files_under(path):
     return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*") if file.is_file()}
 
@@ -109,6 +104,41 @@ def test_a_broken_load_of_several_batches_resumes_to_the_same_store(spark, store
     assert contents(store) == contents(loaded)
 
 
+@pytest.mark.parametrize("table", ["quarantine", "geo_dimension", "site_dimension", "hourly_fact", "daily_aggregate"])
+def test_another_batch_after_a_broken_load_leaves_no_orphan(spark, store, table):
+    with pytest.raises(Crash):
+        load_batches(observations(spark, [report(2, 9, 30.0, region="West")]), store, options=crash_after(table))
+    before = {dimension.name: set(store.dimension(dimension).collect()) for dimension in (GEO, SITES)}
+    load_batches(observations(spark, [report(3, 9, 1.0, "2024-03-01")]), store)
+
+    for dimension in (GEO, SITES):
+        rows = store.dimension(dimension).collect()
+        used = store.facts().select(dimension.foreign_key).union(store.daily().select(dimension.foreign_key))
+        assert before[dimension.name] <= set(rows)
+        assert {key for [key] in used.collect()} <= {row[dimension.key] for row in rows}
+    with pytest.warns(IncompleteStoreWarning, match="20240201"):
+        [winner] = report_store(store).collect()
+    assert None not in winner
+
+
+def test_an_earlier_batch_can_use_the_site_of_a_broken_load(spark, store):
+    with pytest.raises(Crash):
+        load_batches(observations(spark, [report(2, 9, 3.0)]), store, options=crash_after("site_dimension"))
+    load_batches(observations(spark, [report(2, 9, 1.0, "2024-01-01")]), store)
+    assert_same_rows(store.facts().select("dt", "fk_site_id"), [("20240101", decimal_md5("2"))])
+    assert store.dimension(SITES).count() == 1
+
+
+def test_a_place_with_two_keys_counts_once_in_the_mean(spark, store):
+    store.adopt_dimension(GEO, spark.createDataFrame([("North", "LAND", "second")], GEO.schema))
+    # The last two places differ, but spell the same key.
+    reports = [report(1, 8, 10.0), report(1, 9, 0.0, region="South"), report(1, 9, 5.0, region="Sou", country="thLAND")]
+    load_batches(observations(spark, reports), store)
+    expected = [(key, 5.0, [("08:00", 10.0)]) for key in ("second", decimal_md5("NorthLAND"))]
+    expected.append((decimal_md5("SouthLAND"), 5.0, [("09:00", 5.0)]))
+    assert_same_rows(store.daily().select("fk_location_id", "avg_temp", "temperature"), expected)
+
+
 def test_a_restart_loads_only_what_is_incomplete(spark, store):
     delivery = observations(spark, JANUARY + FEBRUARY)
     load_batches(delivery, store)

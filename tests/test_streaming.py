@@ -1,20 +1,25 @@
 """The streaming jobs delivery by delivery, including deliveries that are repeated after a failure."""
 
 import datetime
+from functools import partial
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stationmart.plans.sql import sql_of
 from stationmart.sources.csv_folder import delivered_lines
 from stationmart.sources.tables import read_table
-from stationmart.streaming.ingest import CsvIngest, DistinctReports, StarLoad
+from stationmart.streaming.ingest import CsvIngest, DistinctReports
 from stationmart.streaming.job import report_feed
 from stationmart.streaming.replay import replay_csv_files, replay_reports
 from stationmart.streaming.sequences import FrostEpisodes, NeighborFill
+from stationmart.streaming.star_load import StarLoad
 from stationmart.streaming.summaries import CurrentConditions, DaytimeMeans, MonthlyLeaders
-from tests.support import assert_same_rows, duckdb_over, observations, report
+from stationmart.warehouse.loading import load_batches
+from stationmart.warehouse.store import StarStore
+from tests.support import assert_same_rows, contents, duckdb_over, observations, report
 
 
 @pytest.fixture
@@ -90,6 +95,55 @@ def test_a_streamed_store_has_the_facts_of_a_batch_load(spark, awkward_dir, tmp_
     assert_same_rows(job.store.facts(), duckdb_over(awkward_dir).sql(sql_of("hourly_fact_load")).fetchall())
 
 
+def test_one_report_rewrites_only_the_dates_that_it_changes(spark, deliver, tmp_path):
+    def files():
+        return {path for table in ("hourly_fact", "daily_aggregate") for path in star.glob(f"{table}/*/*/*.parquet")}
+
+    star = tmp_path / "job/star"
+    reports = [report(1, 9, 2.0, "2024-01-31", dt="20240201"), report(1, 9, None, "2024-02-02"), report(1, 24, 0.0)]
+    reports += [report(1, 9, 4.0, "2024-02-05"), report(2, 9, 5.0, "2024-02-10", region="Edge", country="B")]
+    reports += [report(2, 9, 6.0, "2024-02-11", region="Edge", country=None), report(3, 9, 7.0, "2024-02-20")]
+    deliver(StarLoad, *reports)
+    for late, days in [
+        (report(1, 9, 8.0, "2024-02-03"), ["02", "03"]),
+        (report(2, 9, 1.0, "2024-02-12", region="Edge", country="A"), ["11", "12"]),
+        (report(3, 9, 1.0, "2024-02-21", latitude=51.0), ["20", "21"]),
+        (report(1, 23, None, "2024-02-01"), ["01", "02"]),
+    ]:
+        before = files()
+        reports.append(late)
+        deliver(StarLoad, late)
+        rewritten = {path.parent.name.partition("=")[2] for path in files() ^ before}
+        assert rewritten == {"2024-02", *(f"2024-02-{day}" for day in days)}
+        batch = StarStore(spark, tmp_path / f"batch-{len(reports)}")
+        load_batches(observations(spark, reports), batch)
+        assert contents(StarStore(spark, star)) == contents(batch)
+
+
+def test_a_copy_is_recognized_although_the_clock_stands_still(deliver):
+    class Frozen(DistinctReports):
+        def clock(self):
+            return F.lit(0).cast("long")
+
+    deliver(Frozen, report(1, 1, None))
+    assert_same_rows(deliver(Frozen, report(1, 1, -99.0), report(1, 2, 3.0)).select("observation_time"), [(1,), (2,)])
+
+
+def test_frost_episodes_grow_across_months_and_distant_months_are_not_read(deliver, tmp_path):
+    folding = partial(FrostEpisodes, fold_every=1)
+    deliver(folding, report(1, 23, -1.0, "2024-01-31"), report(1, 5, -9.0, "2023-11-15"))
+    deliver(folding, report(1, 1, -2.0))
+    [november] = tmp_path.glob("job/frost_episodes/months=2023-11_2023-11/*.parquet")
+    intact = november.read_bytes()
+    # The damage is made up for the test: a delivery that read this month would fail.
+    november.write_bytes(b"damaged")
+    deliver(folding, report(1, 4, -3.0))
+    deliver(folding, report(1, 20, -4.0, "2024-01-31"))
+    november.write_bytes(intact)
+    episodes = deliver(folding, report(1, 5, 0.0))
+    assert_same_rows(episodes.select("frost_hours", "min_temp"), [(1, -9.0), (4, -4.0)])
+
+
 def test_a_leader_whose_mean_falls_is_dethroned(deliver):
     leader = deliver(MonthlyLeaders, report(1, 8, 20.0), report(2, 8, 15.0))
     assert_same_rows(leader.select("forecast_site_code", "avg_temp"), [(1, 20.0)])
