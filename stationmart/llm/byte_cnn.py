@@ -60,8 +60,9 @@ class ByteNetwork(NamedTuple):
         for taps, response, share in zip(self.filters, responses, upstream):
             # Only the bytes under a filter's strongest response have a part in the loss.
             peaks, n_filters = response.argmax(axis=0), taps.shape[2]
-            under = [np.take_along_axis(windows, peaks + tap, axis=1).astype(int) + 256 * tap for tap in range(len(taps))]
-            cells = np.ravel(np.array(under) * n_filters + np.arange(n_filters))
+            tap = np.arange(len(taps))[:, None, None]
+            under = windows[np.arange(len(windows))[:, None], peaks + tap]
+            cells = np.ravel_multi_index((tap, under, np.arange(n_filters)), taps.shape).ravel()
             gradients.append(np.bincount(cells, np.tile(share.ravel(), len(taps)), taps.size).reshape(taps.shape))
         return [*gradients, pooled.T @ errors, errors.sum(axis=0)]
 

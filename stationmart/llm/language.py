@@ -22,7 +22,9 @@ class LanguageModel(NamedTuple):
     network: ByteNetwork | None
 
 
-def fit_languages(docs: DataFrame, max_examples: int = 20_000, n_filters: int = 16, n_steps: int = 600) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, max_examples: int = 20_000, n_filters: int = 16, n_steps: int = 600
+) -> LanguageModel:
     """Train on one excerpt each of at most `max_examples` documents, about equally many for each value of `lang`.
 
     Documents and excerpts are drawn by hash. Rows with a null `lang` or without a letter are skipped, and copies

@@ -22,6 +22,50 @@ VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 
+# Two results stated a second time as plain DuckDB SQL, for checking them on small data with unique ids.
+COMMON_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS position
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), judged AS (
+    SELECT *, length(key) >= 20 AND count(DISTINCT doc_id) OVER same >= 3 AND doc_id < max(doc_id) OVER same AS lost
+    FROM keyed
+    WINDOW same AS (PARTITION BY key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (lost) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT lost), '')) AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), widths AS (
+    SELECT DISTINCT least(len(words), 13) AS width FROM texts WHERE doc_id IS NULL AND len(words) > 0
+), windows AS (
+    SELECT doc_id, item_id, width, unnest(list_transform(range(1, len(words) - width + 2),
+        lambda start: {'start': start, 'passage': array_to_string(words[start : start + width - 1], ' ')}),
+        recursive := true)
+    FROM texts JOIN widths ON doc_id IS NOT NULL OR width = least(len(words), 13)
+), hits AS (
+    SELECT d.doc_id, i.item_id::VARCHAR AS item, unnest(range(d.start, d.start + d.width)) AS word
+    FROM windows d JOIN windows i ON d.passage = i.passage AND i.doc_id IS NULL
+)
+SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)
+WHERE doc_id IS NOT NULL
+GROUP BY doc_id, n_words
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -3,8 +3,10 @@
 import random
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ def corpus(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
     return spark.createDataFrame(table).repartition(3)
 
 
+def stored_documents(folder: Path) -> list[Document]:
+    return [(row["doc_id"], row["text"]) for row in pq.read_table(folder / "documents.parquet").to_pylist()]
+
+
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
 

@@ -1,10 +1,12 @@
 """All credentials and hosts here are made up for the tests."""
 
+import hashlib
 import random
 import re
 
+from stationmart.llm import queries
 from stationmart.llm.credentials import find_secrets
-from tests.llm.support import corpus, counted, odd_documents, runs_python, with_clashing_columns
+from tests.llm.support import corpus, counted, odd_documents, runs_python, stored_documents, with_clashing_columns
 
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
 SECRET_KEY = "MadeUp/Key+4Tests" * 2 + "zzzzzz"
@@ -73,3 +75,12 @@ def test_links_end_at_the_reach_and_at_the_scope(spark):
 
 def test_no_rows(spark):
     assert reported(spark) == []
+
+
+def test_the_digests_of_a_stored_corpus(spark, data_root):
+    expected = []
+    for doc_id, text in stored_documents(data_root / "sf0.01"):
+        listed = ",".join(":".join(map(str, span)) for span in strong_spans(text))
+        counts = (listed.count(kind) for kind, *_ in PLAIN_PATTERNS)
+        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+    assert counted(queries.leaked_credentials(spark, str(data_root / "sf0.01")), "*") == counted(expected)

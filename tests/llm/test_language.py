@@ -45,7 +45,7 @@ def test_whole_texts_are_judged_and_letterless_ones_are_undetermined(spark):
     docs = with_clashing_columns(corpus(spark, rows)).withColumn("lang", F.lit("bb"))
 
     found = counted(identify_languages(docs, model), "doc_id", "lang_pred", F.round("score", 1))
-    assert found == counted([(1, "bb", 1), (2, "aa", 1), (2, "aa", 1), (None, "aa", 1), *((n, "und", 0) for n in (3, 4, 5))])
+    assert found == counted([(1, "bb", 1), *((n, "aa", 1) for n in (2, 2, None)), *((n, "und", 0) for n in (3, 4, 5))])
     kept = keep_identified(docs, model)
     assert (kept.columns, counted(kept, "doc_id", "text")) == (docs.columns, counted(rows[:4]))
     assert identify_languages(corpus(spark, []), model).collect() == []
@@ -58,5 +58,6 @@ def test_without_labels_everything_is_undetermined(spark):
 
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.01")
-    judged = queries.document_languages(spark, folder).join(queries.read_corpus_table(spark, folder, "documents"), "doc_id")
+    docs = queries.read_corpus_table(spark, folder, "documents")
+    judged = queries.document_languages(spark, folder).join(docs, "doc_id")
     assert judged.where("held_out").agg(F.avg(F.expr("int(lang_pred = lang)"))).first()[0] >= 0.97

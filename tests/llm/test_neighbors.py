@@ -60,7 +60,8 @@ def test_clustered_vectors_need_only_a_short_walk(spark):
 def test_odd_vectors_take_no_part(spark):
     sound = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [4.0, 4.0]}
     odd = [(4, None), (5, []), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [math.nan, 1.0]), (9, [-math.inf, 1.0])]
-    rows = table(spark, [*sound.items(), *odd, (10, [1.0, 1.0, 1.0]), (None, [1.0, 1.0]), (1, [1.0, 0.0]), (2, [7.0, 7.0])])
+    odd += [(10, [1.0, 1.0, 1.0]), (None, [1.0, 1.0]), (1, [1.0, 0.0]), (2, [7.0, 7.0])]
+    rows = table(spark, [*sound.items(), *odd])
     index = build_index(rows)
     assert_same_rows(search(index, rows, 10, depth_for_recall(index, 10)).drop("cell"), brute_force(sound, sound, 10))
 

@@ -73,6 +73,7 @@ def test_sequences_are_gapless_and_give_every_piece_back(spark):
 
 
 def test_no_rows_and_pieces_that_cannot_fit(spark):
-    assert pack_pieces(tokenize_pieces(corpus(spark, []), vocabulary_path("word_bpe_49k.json"), 8, 1), 8).collect() == []
+    no_pieces = tokenize_pieces(corpus(spark, []), vocabulary_path("word_bpe_49k.json"), 8, end_id=1)
+    assert pack_pieces(no_pieces, 8).collect() == []
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(spark.createDataFrame([(9,), (None,), (8,)], "length int"), 8)

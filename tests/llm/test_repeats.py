@@ -1,12 +1,14 @@
+import hashlib
 import random
 from itertools import groupby
 
 import numpy as np
 import pytest
 
+from stationmart.llm import queries
 from stationmart.llm.repeats import remove_repeats
 from stationmart.llm.suffix_sort import sort_suffixes
-from tests.llm.support import corpus, counted, odd_documents, prose, with_clashing_columns
+from tests.llm.support import corpus, counted, odd_documents, prose, stored_documents, with_clashing_columns
 
 
 def brute_force(rows, width):
@@ -67,3 +69,11 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_no_rows(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
+
+
+def test_the_digests_of_a_stored_corpus(spark, data_root):
+    expected = []
+    for doc_id, spans, kept in brute_force(stored_documents(data_root / "sf0.001"), 100):
+        n_removed = sum(end - start for start, end in spans)
+        expected.append((doc_id, n_removed + len(kept), n_removed, len(spans), hashlib.sha256(kept).hexdigest()))
+    assert counted(queries.repeated_passages(spark, str(data_root / "sf0.001")), "*") == counted(expected)

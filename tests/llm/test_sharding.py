@@ -1,11 +1,13 @@
 import random
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
 
+from stationmart.llm import queries
 from stationmart.llm.sharding import minimax_partition, shard_documents, write_shards
-from tests.llm.support import corpus, counted, odd_documents, prose, with_clashing_columns
+from tests.llm.support import corpus, counted, odd_documents, prose, stored_documents, with_clashing_columns
 
 
 def best_capacity(sizes: list[int], n_shards: int) -> int:
@@ -62,3 +64,11 @@ def test_written_shards_hold_every_document(spark, tmp_path):
     write_shards(corpus(spark, rows), 4, str(tmp_path / "shards"))
     assert len(list((tmp_path / "shards").glob("shard=*"))) == 4
     assert counted(spark.read.parquet(str(tmp_path / "shards")), "doc_id", "text") == Counter(rows)
+
+
+def test_the_shards_of_a_stored_corpus_are_nearly_equal(spark, data_root):
+    placed = queries.balanced_shards(spark, str(data_root / "sf0.1")).toPandas()
+    checksums = {doc_id: zlib.crc32(text.encode()) for doc_id, text in stored_documents(data_root / "sf0.1")}
+    assert dict(zip(placed.doc_id, placed.text_crc32)) == checksums
+    sizes = placed.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() < 1.01 * sizes.min()

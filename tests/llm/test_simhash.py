@@ -4,9 +4,10 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from stationmart.llm import queries
 from stationmart.llm.components import label_components
 from stationmart.llm.simhash import drop_near_duplicates, find_near_duplicates, link_fingerprints
-from tests.llm.support import corpus, counted, odd_documents, prose, with_clashing_columns
+from tests.llm.support import corpus, counted, odd_documents, prose, stored_documents, with_clashing_columns
 
 
 def signed(value: int) -> int:
@@ -75,3 +76,10 @@ def test_documents_match_brute_force_and_one_of_each_group_stays(spark):
 
 def test_no_rows(spark):
     assert find_near_duplicates(corpus(spark, [])).collect() == []
+
+
+def test_the_groups_of_a_stored_corpus(spark, data_root):
+    prints = {doc_id: plain_fingerprint(text) % 2**64 for doc_id, text in stored_documents(data_root / "sf0.01")}
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    expected = [(doc, f"{prints[doc]:016x}", min(group)) for group in groups_of(prints, links) for doc in group]
+    assert counted(queries.near_duplicate_groups(spark, str(data_root / "sf0.01")), "*") == counted(expected)

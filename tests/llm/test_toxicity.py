@@ -67,7 +67,7 @@ def test_stems_are_learned_and_the_other_words_of_a_copied_text_are_not(spark):
 def test_odd_rows_and_no_labels(spark):
     rows = [*odd_documents(), (999, prose(1, 100_000) + ". You idiot")]
     docs = with_clashing_columns(corpus(spark, rows))
-    assert fit_toxicity(docs, labels_of(spark, [])) == fit_toxicity(docs, labels_of(spark, [(900, 1)])) == ToxicityModel()
+    assert all(fit_toxicity(docs, labels_of(spark, labels)) == ToxicityModel() for labels in ([], [(900, 1)]))
     flagged = counted(score_toxicity(docs), "doc_id", F.col("score") >= 0.5)
     assert flagged == counted((doc_id, doc_id == 999) for doc_id, _ in rows)
     assert score_toxicity(corpus(spark, [])).collect() == []
