@@ -7,7 +7,7 @@ import numpy as np
 # A step needs this many compared days on each side, this size in degrees, and this test statistic.
 MIN_SEGMENT_DAYS = 10
 MIN_SHIFT = 0.5
-MIN_STATISTIC = 5.0
+MIN_STATISTIC = 4.0
 
 
 def compare(days: np.ndarray, values: np.ndarray, other_days: np.ndarray, other_values: np.ndarray) -> dict:
