@@ -1,10 +1,9 @@
 """Tokenizing documents into pieces that fit a training sequence."""
 
 import os
-import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,15 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stationmart.llm.batches import WHITE_SPACE, Words, chunks, word_table
+from stationmart.llm.batches import WHITE_SPACE, Words, chunks, offsets_of, word_table
 from stationmart.llm.documents import bytes_of
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 500_000
+MAX_KNOWN_WORDS = 500_000
+# Large chunks have fewer distinct words to look up for their size.
+_CHUNK_BYTES = 1 << 21
 _WORD_TABLE = word_table(WHITE_SPACE, lower_case=False)
-_MARK_AFTER_WORD = re.compile(rb"[.,!?](?<=[A-Za-z].)")
 # Text on which a vocabulary shows whether its tokens depend on white space or reach beyond a word.
-_PROBE = b"It's one,  two\tthree...\n\n(4.5 four)! Five? six.seven "
+_PROBE = "It's one,  two\tthree...\n\n(4.5 four)! Five? six.seven "
 _PIECE_SCHEMA = pa.schema({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
 
 
@@ -40,21 +40,24 @@ def tokenize_pieces(docs: DataFrame, vocabulary: Path | str, max_tokens: int, en
 
     A null or empty text is `end_id` alone. Repeated rows and rows without an id each get their own pieces.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text("utf-8"))
-    cut = partial(_cut_pieces, definition=definition, max_tokens=max_tokens, end_id=end_id)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(vocabulary).read_text("utf-8")})
+    cut = partial(_cut_pieces, shared=shared, max_tokens=max_tokens, end_id=end_id)
     texts = docs.select(F.col("doc_id").cast("long"), bytes_of().alias("bytes"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _cut_pieces(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, max_tokens: int, end_id: int
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, max_tokens: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, width = _Encoder(definition.value), ID_TYPE.itemsize
+    # A worker keeps its copy of a broadcast between tasks, and with it the words that the encoder has met.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = _Encoder(shared.value["definition"])
+    encoder, end, width = shared.value["encoder"], np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
     for batch in batches:
-        for first_row, texts in chunks(batch["bytes"]):
+        for first_row, texts in chunks(batch["bytes"], _CHUNK_BYTES):
             rows, pieces = [], []
-            for row, ids in enumerate(encoder.encode(texts), first_row):
-                ids += _packed([end_id])
+            for row, ids in enumerate(encoder.encode(texts).to_pylist(), first_row):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids) // width, max_tokens)):
                     part = ids[width * start : width * (start + max_tokens)]
                     rows.append(row)
@@ -62,50 +65,65 @@ def _cut_pieces(
             yield pa.record_batch(list(zip(*pieces)), _PIECE_SCHEMA).add_column(0, "doc_id", batch["doc_id"].take(rows))
 
 
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
-
-
 class _Encoder:
     """Encodes texts to packed ids. Where tokens end with their word, each distinct word is encoded only once."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.remembered: dict[bytes, bytes] = {}
+        self.known = pa.schema({"word": pa.string(), "ids": pa.large_binary()}).empty_table()
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        if suffix:
-            self.ends_word[[id_ for token, id_ in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        self.is_wordwise = bool(suffix) and self._by_words([_PROBE]) == self._one_by_one([_PROBE])
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        return self._by_words(texts) if self.is_wordwise else self._one_by_one(texts)
-
-    def _by_words(self, texts: list[bytes]) -> list[bytes]:
-        words = Words.split([_MARK_AFTER_WORD.sub(rb" \g<0>", text) for text in texts], _WORD_TABLE)
-        encoded = words.to_arrow().dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.remembered) > MAX_REMEMBERED_WORDS:
-            self.remembered.clear()
-        plain, mixed = [], []
-        for word in distinct:
-            if word not in self.remembered:
-                (plain if word.decode().isalpha() else mixed).append(word)
-        self.remembered.update(zip(plain + mixed, self._in_one_text(plain) + self._one_by_one(mixed)))
-
-        ids = pa.array([self.remembered[word] for word in distinct], pa.binary()).take(encoded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.text_offsets, ids), b"").to_pylist()
-
-    def _in_one_text(self, words: list[bytes]) -> list[bytes]:
-        """Words of letters only are encoded in long lines, which is twice as fast, and parted at their end marks."""
-        lines = [b" ".join(words[first : first + 256]) for first in range(0, len(words), 256)]
-        ids = b"".join(self._one_by_one(lines))
-        ends = ID_TYPE.itemsize * (np.flatnonzero(self.ends_word[np.frombuffer(ids, ID_TYPE)]) + 1)
-        if len(ends) != len(words):
-            return self._one_by_one(words)
-        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
-
-    def _one_by_one(self, texts: list[bytes]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [_packed(encoding.ids) for encoding in encodings]
+        self.last_ids = [id_ for token, id_ in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
+        self.is_wordwise = bool(suffix) and self._by_words([_PROBE.encode()]) == self._one_by_one([_PROBE])
+
+    def encode(self, texts: list[bytes]) -> pa.Array:
+        if self.is_wordwise:
+            return self._by_words(texts)
+        return pa.concat_arrays([self._one_by_one([text.decode()]) for text in texts])
+
+    def _by_words(self, texts: list[bytes]) -> pa.Array:
+        words, text_offsets = _split_words(texts)
+        encoded = words.dictionary_encode()
+        ids = self._ids_of(encoded.dictionary).take(encoded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(text_offsets, ids), pa.scalar(b"", ids.type))
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The words that were met first stay known. They include the frequent ones."""
+        places = pc.index_in(distinct, self.known["word"]).fill_null(-1).to_numpy().copy()
+        is_plain = pc.utf8_is_alpha(distinct).to_numpy(zero_copy_only=False)
+        known = self.known
+        for encode, is_kind in ((self._in_lines, is_plain), (self._one_by_one, ~is_plain)):
+            new = np.flatnonzero((places < 0) & is_kind)
+            places[new], words = len(known) + np.arange(len(new)), distinct.take(new)
+            ids = encode(words.to_numpy(zero_copy_only=False).tolist())
+            known = pa.concat_tables([known, pa.table({"word": words, "ids": ids})])
+        self.known = known[:MAX_KNOWN_WORDS]
+        return known["ids"].take(places).combine_chunks()
+
+    def _in_lines(self, words: list[str]) -> pa.Array:
+        """Words of letters only are encoded in long lines, which is twice as fast, and parted at their last tokens."""
+        ids, _ = self._flat_ids([" ".join(words[first : first + 256]) for first in range(0, len(words), 256)])
+        ends = np.flatnonzero(np.isin(ids, self.last_ids, kind="table")) + 1
+        return _packed(ids, np.append(0, ends)) if len(ends) == len(words) else self._one_by_one(words)
+
+    def _one_by_one(self, texts: list[str]) -> pa.Array:
+        return _packed(*self._flat_ids(texts))
+
+    def _flat_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(list(map(len, lists)))
+
+
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets * ID_TYPE.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """All words, and where each text's begin. A final full stop or comma after a letter is a word of its own."""
+    words = Words.split(texts, _WORD_TABLE)
+    last = words.offsets[1:] - 2
+    before = words.data[last - 1]
+    marked = np.flatnonzero(np.isin(words.data[last], list(b".,")) & (before >= ord("a")) & (before <= ord("z")))
+    parted = words._replace(offsets=np.insert(words.offsets, marked + 1, last[marked])).to_arrow()
+    return pc.ascii_rtrim(parted.cast(pa.string()), " "), words.text_offsets + marked.searchsorted(words.text_offsets)
