@@ -23,13 +23,16 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out of the texts, and update `n_chars`. A document that loses all its lines goes."""
+    """Take boilerplate lines out of the texts, and update `n_chars`.
+
+    Every row stays. Those that are left empty are copies of each other to the next stage.
+    """
     cleaned = lines.drop_common_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     rewritten = F.when(F.col("n_dropped") > 0, row).otherwise(F.col("row"))
-    return cleaned.where("n_dropped < n_lines").select(rewritten.alias("row")).select("row.*")
+    return cleaned.select(rewritten.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
