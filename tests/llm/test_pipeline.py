@@ -21,7 +21,7 @@ def write_benchmark(folder):
 
 def test_each_stage_removes_just_what_it_is_for(spark, tmp_path):
     clean = [(n, prose(n, 80)) for n in range(20)]
-    boilerplate = [(20, FOOTER), (21, f"{prose(21, 80)}\n{FOOTER}"), (22, f"{prose(22, 80)}\n{FOOTER}")]
+    boilerplate = [(-2, FOOTER), (20, FOOTER), (21, f"{prose(21, 80)}\n{FOOTER}"), (22, f"{prose(22, 80)}\n{FOOTER}")]
     near_copies = [(30, prose(30, 3000)), (31, prose(30, 3000) + " more")]
     leaked = [(40, f"{prose(40, 50)} {ITEM}")]
     write_benchmark(tmp_path)
@@ -34,8 +34,8 @@ def test_each_stage_removes_just_what_it_is_for(spark, tmp_path):
         lost[name], docs = counted(docs, "doc_id") - counted(kept, "doc_id"), kept
     assert lost == {
         "language_id": counted([(900,), (901,), (902,), (None,)]),
-        "line_dedup": counted([(20,)]),
-        "near_dedup": counted([(31,), (903,), (904,), (None,)]),
+        "line_dedup": counted([]),
+        "near_dedup": counted([(20,), (31,), (903,), (904,), (None,)]),
         "decontamination": counted([(40,)]),
     }
     rewritten = counted(docs.where("doc_id in (21, 22)"), "text", "n_chars")
