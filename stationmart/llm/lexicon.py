@@ -12,7 +12,7 @@ Lexicon = dict[str, tuple[int, float]]
 
 STEM_LENGTHS = range(3, 8)
 MAX_LEARNED_TERMS = 20_000
-# A learned term needs this share of toxic documents among its own, and this log-likelihood ratio against chance.
+# A learned term needs this share of its uses in toxic documents, and this log-likelihood ratio against chance.
 MIN_PRECISION = 0.8
 MIN_EVIDENCE = 6.0
 
@@ -34,9 +34,10 @@ SEED_LEXICON: Lexicon = {f"{word} ": (symbol, 1.0) for symbol, words in _SEED_WO
 def learn_insults(examples: DataFrame) -> Lexicon:
     """The words and stems that mark the toxic ones among `examples` (`text`, `toxic`), weighted by their precision.
 
-    Near copies count as one witness. A term is dropped if wherever it occurs a far better attested one occurs too,
-    as happens to the harmless rare words of a much-copied toxic text. So is a stem that a longer term accounts
-    for, or "worthless" would teach that "world" is an insult.
+    Near copies count as one witness, and a term needs two. A stem counts once for each of a witness's distinct
+    words that continue it. A term is dropped if wherever it occurs a far better attested one occurs too, as
+    happens to the harmless rare words of a much-copied toxic text. So is a stem that one longer term mostly
+    accounts for, or "worthless" would teach that "world" is an insult.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     shingles = F.transform("words", lambda _, i: F.xxhash64(F.slice("words", i + 1, 5)))
@@ -50,14 +51,19 @@ def learn_insults(examples: DataFrame) -> Lexicon:
     if base_rate in (None, 0, 1):
         return {}
 
-    terms = F.array_distinct(F.flatten(F.transform("words", _terms_of)))
+    terms = F.flatten(F.transform("words", _terms_of))
     uses = witnesses.select("toxic", "witness", F.explode_outer(terms).alias("term")).dropna()
     n, precision = F.col("n"), F.col("n_toxic") / F.col("n")
     evidence = n * (_surprise(precision, base_rate) + _surprise(1 - precision, 1 - base_rate))
+    toxic_witness = F.when(F.col("toxic") == 1, F.col("witness"))
     telling = (
         uses.groupBy("term")
-        .agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
-        .where((precision >= max(MIN_PRECISION, base_rate)) & (evidence >= MIN_EVIDENCE))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("toxic").alias("n_toxic"),
+            (F.min(toxic_witness) < F.max(toxic_witness)).alias("corroborated"),
+        )
+        .where(F.col("corroborated") & (precision >= max(MIN_PRECISION, base_rate)) & (evidence >= MIN_EVIDENCE))
         .orderBy(F.desc("n_toxic"), "term")
         .limit(MAX_LEARNED_TERMS)
     )
@@ -67,13 +73,13 @@ def learn_insults(examples: DataFrame) -> Lexicon:
     release(witnesses)
 
     stems = ((term[:length], row) for term, row in kept.items() for length in range(len(term)))
-    needless = {stem for stem, longer in stems if stem in kept and longer.n_toxic == kept[stem].n_toxic}
+    needless = {stem for stem, longer in stems if stem in kept and 4 * longer.n_toxic >= 3 * kept[stem].n_toxic}
     return {term: (grammar.INSULT, kept[term].n_toxic / (kept[term].n + 2)) for term in sorted(kept.keys() - needless)}
 
 
 def _terms_of(word: Column) -> Column:
-    whole = F.concat(word, F.lit(" "))
-    return F.array(whole, *(F.substring(whole, 1, length) for length in STEM_LENGTHS))
+    stems = (F.when(F.length(word) > length, F.substring(word, 1, length)) for length in STEM_LENGTHS)
+    return F.array(F.concat(word, F.lit(" ")), *stems)
 
 
 def _surprise(share: Column, expected: float) -> Column:

@@ -122,8 +122,8 @@ def _classify(words: Words, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     encoded = words.to_arrow().dictionary_encode()
     distinct, terms = encoded.dictionary.cast(pa.string()), pa.array(lexicon, pa.string())
     symbols, weights = map(np.array, zip(*lexicon.values(), (grammar.OTHER, 0.0)))
-    best = np.full(len(distinct), -1)
-    for forms in [distinct, *(pc.utf8_slice_codeunits(distinct, 0, length) for length in STEM_LENGTHS)]:
+    best, beginnings = np.full(len(distinct), -1), pc.utf8_slice_codeunits(distinct, 0, -2)
+    for forms in [distinct, *(pc.utf8_slice_codeunits(beginnings, 0, length) for length in STEM_LENGTHS)]:
         entries = pc.index_in(forms, terms).fill_null(-1).to_numpy()
         best = np.where(weights[entries] > weights[best], entries, best)
     entries = best[encoded.indices.to_numpy()]
