@@ -7,6 +7,8 @@ Everything here is a built-in Spark function. The patterns run in one scan, and
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,34 +20,41 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
 
 class Rule(NamedTuple):
-    """A Java pattern. Its capturing `group`, which must end the match, is reported if it has `min_length`."""
+    """A Java pattern. Its capturing `group`, which must end the match, is reported if it has `min_length`.
+
+    Every match must hold one of the `clues`. Looking for those first is far quicker than running the pattern.
+    """
 
     kind: str
     role: str
     pattern: str
+    clues: Sequence[str] = ("",)
     group: int = 0
     min_length: int = 1
     strong: bool = False
 
+    @classmethod
+    def setting(cls, kind: str, role: str, names: str, value: str, min_length: int, strong: bool = False) -> "Rule":
+        """A rule for the `value` in `name = value` or `"name": "value"`, with letters in either case."""
+        return cls(kind, role, rf"""(?i)({names})["']? *[:=] *["']?({value})""", (":", "="), 2, min_length, strong)
 
-_IS_SET_TO = r"""["']? *[:=] *["']?"""
 
 STRONG_RULES = (
-    Rule("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_IS_SET_TO}([a-z0-9+/_.=-]+)", 2, 6, True),
-    Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", strong=True),
-    Rule("hex", SECRET, r"[0-9a-f]{24,}", strong=True),
+    Rule.setting("assign", SECRET, "password|passwd|secret|token|api_?key", "[a-z0-9+/_.=-]+", 6, strong=True),
+    Rule("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", ["AKIA"], strong=True),
+    Rule("hex", SECRET, "[0-9a-f]{24,}", strong=True),
 )
 WEAK_RULES = (
-    Rule("account", IDENTIFIER, rf"(?i)(user(?:_?name)?|login|(?:client|account|key)_?id){_IS_SET_TO}([\w.@-]+)", 2, 3),
-    Rule("passcode", SECRET, rf"""(?i)(?<![a-z])(pwd|pass|pin|auth|access_key){_IS_SET_TO}([^\s"',;]+)""", 2, 4),
-    Rule("base64", SECRET, r"(?<![A-Za-z0-9+/])(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])[A-Za-z0-9+/]{32,}={0,2}"),
-    Rule("url", ENDPOINT, r"://(?:[^\s/@]{1,200}@)?([\w-][\w.-]*(?::\d+)?)", 1),
-    Rule("host", ENDPOINT, rf"(?i)(host(?:name)?|server|endpoint){_IS_SET_TO}([\w.-]++(?::\d+)?)(?!://)", 2, 4),
+    Rule.setting("account", IDENTIFIER, "user(?:_?name)?|login|(?:client|account|key)_?id", r"[\w.@-]+", 3),
+    Rule.setting("passcode", SECRET, "(?<![a-z])(?:pwd|pass|pin|auth|access_key)", r"""[^\s"',;]+""", 4),
+    Rule.setting("host", ENDPOINT, "host(?:name)?|server|endpoint", r"[\w.-]++(?!://)(?::\d+)?", 4),
+    Rule("url", ENDPOINT, r"://(?:[^\s/@]{1,200}@)?([\w-][\w.-]*(?::\d+)?)", ["://"], group=1),
+    Rule("base64", SECRET, "(?<![A-Za-z0-9+/])(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])[A-Za-z0-9+/]{32,}={0,2}"),
 )
 RULES = STRONG_RULES + WEAK_RULES
 
 # An empty line or a section header begins a new scope.
-_SCOPE_BREAK = Rule("", "", r"\n[ \t\r]*+(?:\n|\[[^\]\n]{1,200}\])")
+_SCOPE_BREAK = Rule("", "", r"\n[ \t\r]*+(?:\n|\[[^\]\n]{1,200}\])", ["\n"])
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 256) -> DataFrame:
@@ -68,21 +77,24 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 25
 
 def _candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """All matches that are long enough, with their positions and the number of their scope."""
-    rules = [*rules, _SCOPE_BREAK]
 
     def of_rule(field: str) -> Column:
         return F.get(F.lit([getattr(rule, field) for rule in rules]), "rule").alias(field)
 
-    scanned = docs.select(*identity(), F.array(*(_measure_matches(text_of(), rule) for rule in rules)).alias("all"))
+    # Exploding one element has the patterns run once. Only the few texts with a match are then cut into scopes.
+    by_rule = F.array(*(_measure_matches(text_of(), rule) for rule in rules))
+    scanned = docs.select("doc_id", "text", F.explode(F.array(by_rule)).alias("by_rule"))
+    with_breaks = F.array_append("by_rule", _measure_matches(text_of(), _SCOPE_BREAK))
     matches = (
-        scanned.select(*IDENTITY, F.posexplode_outer("all").alias("rule", "matches"))
+        scanned.where(F.exists("by_rule", F.isnotnull))
+        .select(*identity(), F.posexplode_outer(with_breaks).alias("rule", "matches"))
         .select(*IDENTITY, "rule", F.posexplode("matches").alias("index", "match"))
         .distinct()
         .repartition(*IDENTITY)
     )
     end = F.sum("match.advance").over(Window.partitionBy(*IDENTITY, "rule").orderBy("index"))
     located = matches.withColumn("end", end).withColumn("start", F.col("end") - F.col("match.length"))
-    is_break = F.col("rule") == len(rules) - 1
+    is_break = F.col("rule") == len(rules)
     scoped = located.withColumn("scope", F.count_if(is_break).over(Window.partitionBy(*IDENTITY).orderBy("start")))
     return scoped.where(~is_break & (F.col("match.length") >= of_rule("min_length"))).select(
         *IDENTITY, "scope", "rule", "start", "end", *map(of_rule, ("kind", "role", "strong"))
@@ -106,7 +118,8 @@ def _measure_matches(text: Column, rule: Rule) -> Column:
         return F.struct(advance.alias("advance"), F.length(part["group"]).alias("length"))
 
     matched = F.filter(parts, lambda part: part["whole"].isNotNull())
-    return F.when(text.rlike(rule.pattern), F.transform(matched, measure))
+    has_clue = reduce(or_, map(text.contains, rule.clues))
+    return F.when(has_clue & text.rlike(rule.pattern), F.transform(matched, measure))
 
 
 def _links(candidates: DataFrame, reach: int) -> DataFrame:
