@@ -46,18 +46,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_stretches: int
     if min_bytes <= SHALLOW_BYTES or bucket_stretches < 2:
         raise ValueError(f"min_bytes must be over {SHALLOW_BYTES}, and bucket_stretches at least 2")
     passages = docs.select(*identity(), F.lit(0).cast("long").alias("base"), bytes_of().alias("bytes"))
-    found = []
+    passes = []
     for gram_bytes in chain([max(min_bytes // 3, 8), min_bytes * 4 // 5], repeat(min_bytes)):
-        verdicts = _judge_windows(passages, min_bytes, gram_bytes, bucket_stretches)
-        found.append(verdicts.where("undecided is null"))
-        undecided = verdicts.where("undecided is not null")
+        passes.append(_judge_windows(passages, min_bytes, gram_bytes, bucket_stretches))
+        undecided = passes[-1].where("undecided is not null")
         passages = undecided.select(*IDENTITY, F.col("start").alias("base"), F.col("undecided").alias("bytes"))
         if passages.isEmpty():
             break
 
-    by_document = reduce(DataFrame.unionByName, found).groupBy(*IDENTITY)
+    by_document = reduce(DataFrame.unionByName, passes).where("undecided is null").groupBy(*IDENTITY)
     edges = by_document.agg(*(F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")))
     spans = settle(edges.select(*IDENTITY, _merge(F.col("starts"), F.col("ends")).alias("removed")), "repeats")
+    release(*passes)
     rows = boxed(docs).join(spans, IDENTITY, "left").withColumn("removed", F.coalesce("removed", F.array()))
     kept = F.arrow_udf(_cut_away, "binary")(bytes_of("doc.text"), "removed")
     return unboxed(rows, {"removed": F.col("removed"), "kept": kept})
@@ -70,14 +70,15 @@ def _judge_windows(passages: DataFrame, min_bytes: int, gram_bytes: int, bucket_
     anchors = stretches.groupBy("anchor").agg(F.sum(1 + F.col("periodic").cast("int")).alias("uses"))
     n_salts = F.ceil(F.col("uses") / bucket_stretches).alias("n_salts")
     shared = settle(anchors.where("uses > 1").select("anchor", n_salts), "shared-anchors")
-    stretch = F.struct("start", "n_windows", "anchor", "n_salts")
-    wanted = lookup(stretches, shared, ["anchor"]).groupBy(*_PASSAGE).agg(F.collect_set(stretch).alias("wanted"))
-    wanted = settle(wanted, "shared-stretches")
+    # Spark would drop a constant `base` from a join key, and then shuffle the distinct passages a second time.
+    passage, key = F.xxhash64("doc_hash", "base").alias("passage"), ["doc_rank", "passage"]
+    listed = F.collect_set(F.struct("start", "n_windows", "anchor", "n_salts")).alias("wanted")
+    wanted = settle(lookup(stretches, shared, ["anchor"]).groupBy("doc_rank", passage).agg(listed), "shared-stretches")
     release(stretches, shared)
 
     def cut_out(stretch: Column) -> Column:
         start = F.col("base") + stretch["start"]
-        salt = F.pmod(F.xxhash64("doc_hash", start), stretch["n_salts"])
+        salt = F.pmod(F.xxhash64("passage", start), stretch["n_salts"])
         return F.struct(
             stretch["anchor"].bitwiseXOR(salt).alias("bucket"),
             (stretch["n_salts"] > 1).alias("salted"),
@@ -86,8 +87,9 @@ def _judge_windows(passages: DataFrame, min_bytes: int, gram_bytes: int, bucket_
         )
 
     in_buckets = (
-        passages.dropDuplicates(_PASSAGE)
-        .join(wanted, _PASSAGE)
+        passages.select("*", passage)
+        .dropDuplicates(key)
+        .join(wanted, key)
         .select(*IDENTITY, F.inline(F.transform("wanted", cut_out)))
         .repartition("bucket")
         .sortWithinPartitions("bucket", *IDENTITY, "start")
