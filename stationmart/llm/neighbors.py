@@ -102,7 +102,9 @@ def _search(index: MultiIndex, queries: DataFrame, k: int, depth: int) -> DataFr
     n_blocks = max(math.ceil(queries.count() / QUERIES_PER_BLOCK), 1)
     layout = {"codebooks": index.codebooks, "offsets": index.cell_offsets, "shard_size": index.shard_size}
     route = partial(_route, depth=max(depth, k + 1), **layout)
-    probes = queries.mapInArrow(route, "query_id long, query array<double>, shard long, cells array<long>")
+    # A walk costs far more than a query's few bytes suggest, so Spark is not left to size these tasks.
+    spread = queries.repartition(n_blocks, "vec_id")
+    probes = spread.mapInArrow(route, "query_id long, query array<double>, shard long, cells array<long>")
     probes = settle(probes.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks))), "probes")
     blocks = probes.groupBy("shard").agg(F.collect_set("block").alias("blocks"))
     entries = index.entries.join(blocks, "shard").withColumn("block", F.explode("blocks")).drop("blocks")
