@@ -39,7 +39,7 @@ def test_each_stage_removes_just_what_it_is_for(spark, tmp_path):
         "decontamination": counted([(40,)]),
     }
     rewritten = counted(docs.where("doc_id in (21, 22)"), "text", "n_chars")
-    assert rewritten == counted((text, len(text)) for text in (prose(21, 80), boilerplate[2][1]))
+    assert rewritten == counted((text, len(text)) for text in (prose(21, 80), boilerplate[-1][1]))
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert counted(packed.where("piece = 0"), "doc_id") == counted(docs, "doc_id")
 
