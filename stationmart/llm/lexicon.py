@@ -14,7 +14,9 @@ STEM_LENGTHS = range(3, 8)
 MAX_LEARNED_TERMS = 20_000
 # A learned term needs this share of its uses in toxic documents, and this log-likelihood ratio against chance.
 MIN_PRECISION = 0.8
-MIN_EVIDENCE = 6.0
+MIN_EVIDENCE = 10.0
+# A word is outshone by a word, and a stem by a stem, that has this many times its uses in toxic documents.
+OUTSHINING = 4
 
 # Everyday English words by their part in a clause. Apostrophes split words, which leaves "t" of "isn't".
 _SEED_WORDS = {
@@ -68,8 +70,10 @@ def learn_insults(examples: DataFrame) -> Lexicon:
         .limit(MAX_LEARNED_TERMS)
     )
     rivals = uses.where("toxic = 1").join(F.broadcast(telling), "term")
-    rivals = rivals.withColumn("best", F.max("n_toxic").over(Window.partitionBy("witness")))
-    kept = {row.term: row for row in rivals.where("4 * n_toxic >= best").select(*telling.columns).distinct().collect()}
+    alike = Window.partitionBy("witness", F.col("term").endswith(" "))
+    rivals = rivals.withColumn("best", F.max("n_toxic").over(alike))
+    standing = rivals.where(OUTSHINING * F.col("n_toxic") >= F.col("best")).select(*telling.columns)
+    kept = {row.term: row for row in standing.distinct().collect()}
     release(witnesses)
 
     stems = ((term[:length], row) for term, row in kept.items() for length in range(len(term)))
