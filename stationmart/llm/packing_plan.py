@@ -9,7 +9,6 @@ Bins with the same content are one entry with a count, so the work depends on th
 
 import math
 from bisect import bisect_left, insort
-from collections import Counter, deque
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -18,13 +17,16 @@ import numpy as np
 # An item is large if a bin cannot hold more than this many of its length.
 LARGE_PER_BIN = 3
 
+# A length, and how many items have it.
+Run = tuple[int, int]
+
 
 class Bins(NamedTuple):
-    """`count` bins that each have `free` room after their `content`: runs of (length, number of items)."""
+    """`count` bins that each have `free` room after their `content`."""
 
     free: int
     count: int
-    content: tuple[tuple[int, int], ...]
+    content: tuple[Run, ...]
 
     def holding(self, length: int, n_items: int, count: int) -> "Bins":
         return Bins(self.free - length * n_items, count, (*self.content, (length, n_items)))
@@ -32,32 +34,26 @@ class Bins(NamedTuple):
 
 def plan_bins(histogram: Mapping[int, int], capacity: int, n_groups: int) -> list[Bins]:
     """Bins for all items of a histogram that maps lengths from 1 to `capacity` to their numbers."""
-    large = {length: n for length, n in histogram.items() if capacity // length <= LARGE_PER_BIN}
-    groups, bins = _equal_groups(large, n_groups), []
-    if groups:
-        sizes, demands = [group[0][0] for group in groups], [sum(n for _, n in group) for group in groups]
-        for configuration, count in _cover(_configurations(np.array(sizes), capacity), np.array(demands)):
-            bins += _substitute([groups[index] for index in configuration if index < len(groups)], count, capacity)
-
-    # The large items that the fractions of the program stand for are placed with the small ones.
-    rest = Counter({length: n for length, n in histogram.items() if length not in large})
-    for group in groups:
-        rest.update(dict(group))
-    return _best_fit(bins, rest, capacity)
-
-
-def _equal_groups(histogram: Mapping[int, int], n_groups: int) -> list[deque]:
-    """Runs of [length, number], longest first, in groups of equally many items; the last may have fewer."""
-    per_group, groups, room = math.ceil(sum(histogram.values()) / n_groups), [], 0
-    for length, n in sorted(histogram.items(), reverse=True):
-        while n:
-            if room == 0:
-                groups.append(deque())
-                room = per_group
-            taken = min(n, room)
-            groups[-1].append([length, taken])
-            n, room = n - taken, room - taken
-    return groups
+    small = {length: n for length, n in histogram.items() if capacity // length > LARGE_PER_BIN}
+    large, bins = sorted((length, n) for length, n in histogram.items() if n and length not in small), []
+    if large:
+        sizes, demands = _round_up(large, n_groups)
+        for configuration, count in sorted(_cover(_configurations(sizes, capacity), demands)):
+            places = [int(sizes[index]) for index in configuration if index < len(sizes)]
+            if len(places) > 1:
+                bins += _substitute(places, count, large, capacity)
+
+    # The large items that the fractions of the program stand for are placed with the small ones. So are those that
+    # it leaves alone in a bin, as they may share one at their actual lengths.
+    return _best_fit(bins, small | dict(large), capacity)
+
+
+def _round_up(items: list[Run], n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The longest length and the size of each group of equally many items, longest first. The last may have fewer."""
+    lengths, numbers = np.array(items[::-1]).T
+    ends = numbers.cumsum()
+    firsts = np.arange(0, ends[-1], math.ceil(ends[-1] / n_groups))
+    return lengths[ends.searchsorted(firsts, side="right")], np.diff(firsts, append=ends[-1])
 
 
 def _configurations(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -93,21 +89,28 @@ def _cover(configurations: np.ndarray, demands: np.ndarray) -> Iterator[tuple[li
     return zip(basis.tolist(), np.floor(inverse @ demands + 1e-6).astype(int).tolist())
 
 
-def _substitute(places: list[deque], count: int, capacity: int) -> list[Bins]:
-    """Fill `count` bins with one actual item from each of these groups, taking the items out of them."""
+def _substitute(places: list[int], count: int, stock: list[Run], capacity: int) -> list[Bins]:
+    """Fill `count` bins that have places of these rounded sizes with actual items, taken out of the sorted `stock`.
+
+    A place takes the longest item that leaves room for the bin's later places. If that was meant for another
+    place, the shorter one that it displaces fits there. So no further bin is needed, and the room that rounding
+    has freed gathers in a few bins, where small items can use it, instead of leaving a sliver in each.
+    """
     bins = [Bins(capacity, count, ())] if count > 0 else []
-    for group in places:
-        waiting, bins = bins, []
-        while waiting and group:
-            some, run = waiting.pop(), group[0]
-            taken = min(some.count, run[1])
-            bins.append(some.holding(run[0], 1, taken))
-            if taken < some.count:
-                waiting.append(some._replace(count=some.count - taken))
-            run[1] -= taken
-            if run[1] == 0:
-                group.popleft()
-        bins += waiting
+    for place in range(len(places)):
+        waiting, bins, reserved = bins, [], sum(places[place + 1 :])
+        while waiting:
+            some = waiting.pop()
+            n_fitting = bisect_left(stock, (some.free - reserved + 1,))
+            if n_fitting == 0:
+                bins.append(some)
+                continue
+            length, n = stock.pop(n_fitting - 1)
+            bins.append(some.holding(length, 1, min(some.count, n)))
+            if n < some.count:
+                waiting.append(some._replace(count=some.count - n))
+            elif n > some.count:
+                insort(stock, (length, n - some.count))
     return [some for some in bins if some.content]
 
 

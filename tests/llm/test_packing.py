@@ -32,7 +32,11 @@ def test_the_plan_is_near_the_volume_bound_at_any_size(copies):
     draw = random.Random(0)
     lengths = Counter(min(math.ceil(draw.lognormvariate(6.4, 1)), 4096) for _ in range(20_000))
     histogram = {length: n * copies for length, n in lengths.items()}
-    assert n_bins(histogram, 4096) <= 1.004 * sum(length * n for length, n in histogram.items()) / 4096
+    assert n_bins(histogram, 4096) <= 1.001 * sum(length * n for length, n in histogram.items()) / 4096
+
+
+def test_items_that_only_rounding_keeps_apart_share_a_bin():
+    assert n_bins({51: 1, 50: 98, 49: 1}, 100, n_groups=1) == 50
 
 
 @pytest.mark.parametrize("seed", range(20))
