@@ -8,6 +8,7 @@ otherwise:
 - Rows with the same id and text are one document listed twice, and get the same result. Rows that share only
   their id are different documents, in a fixed but arbitrary order. A null id comes after all others.
 - Other columns pass through unread. One that has the name of a result column is replaced.
+- Invalid UTF-8 is no error. Operators on bytes take it as it is, and those on characters read U+FFFD for it.
 - A text is processed whole, however long. A task needs a small multiple of its longest text in memory.
 """
 
@@ -35,6 +36,11 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def characters_of(column: str = "text") -> Column:
+    """Spark lets any bytes into a string, but Arrow's text functions and the tokenizers accept only valid UTF-8."""
+    return F.make_valid_utf8(text_of(column))
+
+
 def bytes_of(column: str = "text") -> Column:
     return text_of(column).cast("binary")
 

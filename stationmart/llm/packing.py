@@ -24,7 +24,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, n_groups: int = 128) -> Data
     is null or not from 1 to `max_tokens` raises a ValueError. More groups round less and take longer to plan.
     """
     rows = pieces.select(F.struct("*").alias("doc"), F.col("length").cast("long"))
-    rows = settle(rows.withColumn("tie_break", F.xxhash64("doc")), "pieces")
+    # The row is hashed as text, since Spark refuses to hash a map.
+    rows = settle(rows.withColumn("tie_break", F.xxhash64(F.col("doc").cast("string"))), "pieces")
     fitting = F.when(F.col("length").between(1, max_tokens), F.col("length"))
     histogram = dict(rows.groupBy(fitting).count().collect())
     if None in histogram:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stationmart.llm.batches import WHITE_SPACE, Words, chunks, offsets_of, word_table
-from stationmart.llm.documents import bytes_of
+from stationmart.llm.documents import characters_of
 
 ID_TYPE = np.dtype("<u4")
 MAX_KNOWN_WORDS = 500_000
@@ -42,7 +42,7 @@ def tokenize_pieces(docs: DataFrame, vocabulary: Path | str, max_tokens: int, en
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(vocabulary).read_text("utf-8")})
     cut = partial(_cut_pieces, shared=shared, max_tokens=max_tokens, end_id=end_id)
-    texts = docs.select(F.col("doc_id").cast("long"), bytes_of().alias("bytes"))
+    texts = docs.select(F.col("doc_id").cast("long"), characters_of().cast("binary").alias("bytes"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

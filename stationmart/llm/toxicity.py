@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationmart.llm import grammar
 from stationmart.llm.batches import Words, chunks, word_table
-from stationmart.llm.documents import boxed, settle, text_of, unboxed
+from stationmart.llm.documents import boxed, characters_of, settle, unboxed
 from stationmart.llm.lexicon import SEED_LEXICON, STEM_LENGTHS, Lexicon, learn_insults
 from stationmart.sources.scratch import release
 
@@ -41,8 +41,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000)
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(drawn), "doc_id").select("text", "toxic")
-    examples = settle(examples.distinct(), "examples")
+    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    examples = settle(examples.select(characters_of().alias("text"), "toxic").distinct(), "examples")
     model = ToxicityModel()
     if examples.select("toxic").distinct().count() == 2:
         lexicon = learn_insults(examples) | SEED_LEXICON
@@ -58,7 +58,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
 
     Only the text is read. A null or empty one has no clauses, and gets the score of any text without a match.
     """
-    rows = boxed(docs).withColumn("found", _match(text_of("doc.text"), model.lexicon))
+    rows = boxed(docs).withColumn("found", _match(characters_of("doc.text"), model.lexicon))
     logit = sum(weight * feature for weight, feature in zip(model.weights, _features(F.col("found"))))
     return unboxed(rows, {"score": 1 / (1 + F.exp(-logit)), "clauses": F.col("found.clauses")})
 
