@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
 
+from stationmart.llm.batches import ranges
+
 SYMBOLS = OTHER, INSULT, INTENSIFIER, INTENT, VIOLENCE, TARGET, NEGATION, REPORT, QUOTE, MATCH = range(10)
 # A negation or a stated intent reaches over this many words.
 SCOPE = 4
@@ -45,16 +48,18 @@ class Transducer(NamedTuple):
         return Transducer(*(table.reshape(-1, len(SYMBOLS)) for table in tables), final_weight)
 
     def score(self, symbols: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Run all clauses `symbols[start:end]` side by side. A match also counts with the weight of its word."""
-        states, totals, places = np.zeros(len(starts), int), np.zeros(len(starts)), starts.copy()
-        running = np.flatnonzero(starts < ends)
-        while len(running):
-            arcs = states[running], symbols[places[running]]
-            totals[running] += (self.output[arcs] == MATCH) * self.weight[arcs] * weights[places[running]]
-            states[running] = self.next_state[arcs]
-            places[running] += 1
-            running = running[places[running] < ends[running]]
-        return totals * self.final_weight[states]
+        """The score of each clause `symbols[start:end]`. A match also counts with the weight of its word."""
+        next_state, lengths = self.next_state.tolist(), ends - starts
+        paths = (
+            accumulate(symbols[start:end].tolist(), lambda state, symbol: next_state[state][symbol], initial=0)
+            for start, end in zip(starts.tolist(), ends.tolist())
+        )
+        states, lasts = np.fromiter(chain.from_iterable(paths), int), np.cumsum(lengths + 1) - 1
+        places = ranges(starts, lengths)
+        arcs = np.delete(states, lasts), symbols[places]
+        matches = (self.output[arcs] == MATCH) * self.weight[arcs] * weights[places]
+        totals = np.bincount(np.repeat(np.arange(len(starts)), lengths), matches, len(starts))
+        return totals * self.final_weight[states[lasts]]
 
 
 def abuse_grammar() -> Transducer:

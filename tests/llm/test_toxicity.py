@@ -53,6 +53,11 @@ def test_clauses_are_judged_rather_than_words(spark):
     assert [tuple(clause) for clause in rows[4].clauses] == [("you idiot", 1.5)]
 
 
+def test_a_clause_of_a_million_words_is_judged_as_one(spark):
+    (row,) = score_toxicity(corpus(spark, [(1, "you " + "very " * 10**6 + "idiot")])).select("clauses.score").collect()
+    assert np.allclose(row.score, [1.5 * 1.3])
+
+
 def test_stems_are_learned_and_the_other_words_of_a_copied_text_are_not(spark):
     draw = random.Random(0)
     rows = [(n, prose(n, 40) + (f" grölf{draw.choice('aeiou')}x" if n % 5 == 0 else "")) for n in range(200)]
