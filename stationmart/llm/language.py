@@ -60,7 +60,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 1 / 3) -> DataFrame:
-    """The rows, unchanged, that are not `und` and reach `min_score`. The default lets bilingual texts pass."""
+    """The rows, unchanged, that are not `und` and reach `min_score`. The default lets bilingual texts pass.
+
+    A model that knows no language has no grounds to reject a text, so then all that have a letter stay.
+    """
+    if not model.languages:
+        return docs.where(text_of().rlike(_LETTER))
     identified = (F.col("guess.language") != UNDETERMINED) & (F.col("guess.score") >= min_score)
     return unboxed(_with_guess(docs, model).where(identified))
 

@@ -56,6 +56,11 @@ def test_without_labels_everything_is_undetermined(spark):
     assert counted(identify_languages(corpus(spark, [(1, "kari")]), model), "lang_pred", "score") == {("und", 0): 1}
 
 
+def test_without_labels_only_letterless_texts_are_rejected(spark):
+    docs = corpus(spark, [(1, "kari"), (2, "12"), (3, None)]).withColumn("lang", F.lit(None).cast("string"))
+    assert counted(keep_identified(docs, fit_languages(docs)), "doc_id") == {(1,): 1}
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.01")
     docs = queries.read_corpus_table(spark, folder, "documents")
