@@ -17,7 +17,7 @@ from stationmart.sources.scratch import release
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and drop the texts that are in none of them.
 
-    Null, empty and letterless texts go. A null `lang` is no reason to go, unless no row has one to learn from.
+    Null, empty and letterless texts go. A null `lang` is no reason to go, even if no row has one to learn from.
     """
     return language.keep_identified(docs, language.fit_languages(docs))
 
