@@ -11,7 +11,6 @@ In a batch read, lines also have a `line_id` that rises down their file.
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -54,13 +53,12 @@ def delivered_lines(
     reader: DataFrameReader | DataStreamReader, folder: Folder, batch_ids: Sequence[str] | None = None
 ) -> DataFrame:
     """The lines of the files named weather.<dt>.csv at any depth. `file_name` is relative to the folder."""
-    wanted = "[0-9]" * 8 if batch_ids is None else "{" + ",".join(batch_ids) + "}"
-    lines = reader.options(recursiveFileLookup=True, pathGlobFilter=_FILE_NAME.format(wanted)).text(folder.path)
+    lines = reader.options(**_file_filter(batch_ids)).text(folder.path)
     # File URIs vary in their number of slashes, and a plus sign in them stands for itself.
     depth = len(re.split("/+", folder.uri()))
     relative = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{{depth}}}", "")
     return lines.select(
-        F.substring("_metadata.file_name", _FILE_NAME.index("{") + 1, 8).alias("dt"),
+        _batch_of_file(),
         F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("value").alias("line_text"),
         *_line_id(lines),
@@ -68,18 +66,31 @@ def delivered_lines(
 
 
 def read_batch_lines(folder: Folder, batch_ids: Sequence[str]) -> DataFrame:
-    """The lines of the named batches, in either layout. A batch without files is an error."""
+    """The lines of the named batches, in either layout.
+
+    A batch without files, or with only files of no bytes, is an error: loading it would blank the stored batch.
+    """
     if present := folder.partition_values("dt"):
         lines = laid_out_lines(folder.spark.read, folder).where(F.col("dt").isin(list(batch_ids)))
     else:
         lines = delivered_lines(folder.spark.read, folder, batch_ids)
-        names = {unquote(path).rpartition("/")[2] for path in lines.inputFiles()}
-        present = [dt for dt in batch_ids if _FILE_NAME.format(dt) in names]
+        # This source gives one row per file, and opens none of them unless its content is asked for.
+        files = folder.spark.read.options(**_file_filter(batch_ids)).load(folder.path, "binaryFile")
+        present = [file.dt for file in files.where("length > 0").select(_batch_of_file()).distinct().collect()]
     if absent := [dt for dt in batch_ids if dt not in present]:
         raise FileNotFoundError(f"{folder.path} has no files for the batches {absent}")
     return lines
 
 
+def _file_filter(batch_ids: Sequence[str] | None) -> dict:
+    wanted = "[0-9]" * 8 if batch_ids is None else "{" + ",".join(batch_ids) + "}"
+    return {"recursiveFileLookup": True, "pathGlobFilter": _FILE_NAME.format(wanted)}
+
+
+def _batch_of_file() -> Column:
+    return F.substring("_metadata.file_name", _FILE_NAME.index("{") + 1, 8).alias("dt")
+
+
 def _file_names(folder: Folder) -> Table:
     return Table(folder / "_index", "names", schema(dt=STRING, file=STRING, file_name=STRING))
 

@@ -133,6 +133,14 @@ def test_a_batch_without_files_is_an_error(folder, tmp_path):
         read_batch_lines(folder, ["20240201", "20240301"])
 
 
+def test_a_batch_whose_files_have_no_bytes_is_an_error(folder, tmp_path):
+    deliver(tmp_path / "west/weather.20240201.csv", line())
+    for name in ("weather.20240201.csv", "weather.20240301.csv"):
+        (tmp_path / name).touch()
+    with pytest.raises(FileNotFoundError, match=r"\['20240301'\]"):
+        read_batch_lines(folder, ["20240201", "20240301"])
+
+
 def test_a_strict_load_refuses_a_malformed_line(spark, folder, tmp_path):
     deliver(tmp_path / "weather.20240201.csv", line(), line(speed="calm"))
     store = StarStore(spark, tmp_path / "store")
