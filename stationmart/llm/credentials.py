@@ -58,18 +58,20 @@ _SCOPE_BREAK = Rule("", "", r"\n[ \t\r]*+(?:\n|\[[^\]\n]{1,200}\])", ["\n"])
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 256) -> DataFrame:
-    """Add `findings`: structs of `start`, `end`, `kind`, `role` and `linked_to`, by start and then by rule.
+    """Add `findings`: structs of `start`, `end`, `kind`, `role`, `linked_to` and `match_start`, by start and rule.
 
-    Positions count code points from 0, and `end` is exclusive. Each rule's matches are leftmost and do not
-    overlap. `linked_to` lists the roles of the complementary parts at most `reach` code points away: identifiers
-    and endpoints for a secret, and secrets for those.
+    Positions count code points from 0, and `end` is exclusive. The value begins at `start`, and the whole match,
+    with the name of a setting, at `match_start`. Each rule's matches are leftmost and do not overlap. `linked_to`
+    lists the roles of the complementary parts at most `reach` code points away: identifiers and endpoints for a
+    secret, and secrets for those.
 
     A null or empty text has no findings. Repeated rows get the same findings, and ids play no part.
     """
     candidates = settle(_candidates(docs, rules), "credential-parts")
     links = _links(candidates, reach)
     reported = candidates.join(links, [*IDENTITY, "rule", "start"], "left").where("strong or linked_to is not null")
-    finding = F.struct("start", "rule", "end", "kind", "role", F.coalesce("linked_to", F.array()).alias("linked_to"))
+    linked_to = F.coalesce("linked_to", F.array()).alias("linked_to")
+    finding = F.struct("start", "rule", "end", "kind", "role", linked_to, "match_start")
     in_order = F.transform(F.sort_array(F.collect_list(finding)), lambda found: found.dropFields("rule"))
     findings = reported.groupBy(*IDENTITY).agg(in_order.alias("findings"))
     return unboxed(boxed(docs).join(findings, IDENTITY, "left"), {"findings": F.coalesce("findings", F.array())})
@@ -96,13 +98,14 @@ def _candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     located = matches.withColumn("end", end).withColumn("start", F.col("end") - F.col("match.length"))
     is_break = F.col("rule") == len(rules)
     scoped = located.withColumn("scope", F.count_if(is_break).over(Window.partitionBy(*IDENTITY).orderBy("start")))
+    match_start = (F.col("end") - F.col("match.whole_length")).alias("match_start")
     return scoped.where(~is_break & (F.col("match.length") >= of_rule("min_length"))).select(
-        *IDENTITY, "scope", "rule", "start", "end", *map(of_rule, ("kind", "role", "strong"))
+        *IDENTITY, "scope", "rule", "start", "end", match_start, *map(of_rule, ("kind", "role", "strong"))
     )
 
 
 def _measure_matches(text: Column, rule: Rule) -> Column:
-    """Per match, the `length` of its group and how far its end lies beyond the previous match's end.
+    """Per match, its `whole_length`, the `length` of its group, and how far its end lies beyond the previous one.
 
     Spark has no function for the positions of all matches, but splitting at them gives the gaps in between.
     """
@@ -114,8 +117,8 @@ def _measure_matches(text: Column, rule: Rule) -> Column:
     )
 
     def measure(part: Column) -> Column:
-        advance = F.length(part["gap"]) + F.length(part["whole"])
-        return F.struct(advance.alias("advance"), F.length(part["group"]).alias("length"))
+        gap, whole, group = (F.length(part[name]) for name in ("gap", "whole", "group"))
+        return F.struct((gap + whole).alias("advance"), whole.alias("whole_length"), group.alias("length"))
 
     matched = F.filter(parts, lambda part: part["whole"].isNotNull())
     has_clue = reduce(or_, map(text.contains, rule.clues))

@@ -139,21 +139,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's strong matches, counted by kind, and the spans of these and of all linked weak ones."""
+    """Each document's strong matches, counted by kind, and the spans of these and of all linked weak ones.
 
-    def of_kind(*kinds: str) -> Column:
-        return F.filter("findings", lambda found: found["kind"].isin(*kinds))
+    A strong match spans all that its pattern matched, so an assignment begins with its name.
+    """
+    kinds, strong = ([rule.kind for rule in rules] for rules in (credentials.RULES, credentials.STRONG_RULES))
 
-    def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
-        return F.array_join(spans, ",")
+    def span_of(found: Column) -> Column:
+        start = F.when(found["kind"].isin(strong), found["match_start"]).otherwise(found["start"])
+        rule = F.array_position(F.lit(kinds), found["kind"]).alias("rule")
+        return F.struct(start.alias("start"), rule, found["kind"].alias("kind"), found["end"].alias("end"))
 
-    strong = [rule.kind for rule in credentials.STRONG_RULES]
-    return credentials.find_secrets(_texts(spark, data_dir)).select(
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
+
+    scanned = credentials.find_secrets(_texts(spark, data_dir))
+    return scanned.withColumn("found", F.sort_array(F.transform("findings", span_of))).select(
         "doc_id",
         *(_count(of_kind(kind)).alias(f"n_{kind}") for kind in strong),
         F.sha2(listed(of_kind(*strong)), 256).alias("base_sha256"),
-        listed(F.col("findings")).alias("spans"),
+        listed(F.col("found")).alias("spans"),
     )
 
 

@@ -17,9 +17,9 @@ PLAIN_PATTERNS = [
 ]
 
 
-def strong_spans(text):
+def strong_spans(text, whole=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in PLAIN_PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -80,7 +80,24 @@ def test_no_rows(spark):
 def test_the_digests_of_a_stored_corpus(spark, data_root):
     expected = []
     for doc_id, text in stored_documents(data_root / "sf0.01"):
-        listed = ",".join(":".join(map(str, span)) for span in strong_spans(text))
+        listed = ",".join(":".join(map(str, span)) for span in strong_spans(text, whole=True))
         counts = (listed.count(kind) for kind, *_ in PLAIN_PATTERNS)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert counted(queries.leaked_credentials(spark, str(data_root / "sf0.01")), "*") == counted(expected)
+
+
+def test_the_digests_cover_whole_matches_also_in_odd_texts(spark, tmp_path):
+    draw = random.Random(1)
+    parts = ["token", "Api_Key", "apikey", "PASSWD", "secret", "\u017fecret", "to\u212aen", "ap\u0131key", "token="]
+    parts += [*":= '\"\t\r\n\x00\x85\xa0\u0130\u0301\u2028\ufffd\U0001f600"]
+    parts += ["abc", "+/_.-", "AKIA", ACCESS_ID, "f" * 23]
+    texts = [f'\U0001f600 token = "{"f" * 24}"', None, "", *("".join(draw.choices(parts, k=60)) for _ in range(2000))]
+    corpus(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+
+    rows = sorted(queries.leaked_credentials(spark, str(tmp_path)).collect())
+
+    assert rows[0].spans == "assign:2:35,hex:11:35"
+    for row, text in zip(rows, texts, strict=True):
+        listed = ",".join(":".join(map(str, span)) for span in strong_spans(text, whole=True))
+        assert [row.n_assign, row.n_access, row.n_hex] == [listed.count(kind) for kind, *_ in PLAIN_PATTERNS]
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
