@@ -147,7 +147,8 @@ def _load(
         options.after_write(store.fact_table.name, batch_ids)
 
     def stage_daily() -> Callable[[], None]:
-        return store.stage_daily(star.daily().withColumn(SHARD, daily_shard), batch_ids, options.replace_month)
+        daily = star.daily().withColumn("obs_month", month_of(DAY)).withColumn(SHARD, daily_shard)
+        return store.stage_daily(daily, batch_ids, options.replace_month)
 
     # There are about as many site-days as reports at noon.
     at_noon = drawn.where(F.col(HOUR) == 12).withColumn("obs_month", month_of(DAY))
