@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, duckdb_over, rows_of
 LOADS = [
     "csv_folder_to_report",
     "hourly_fact_load",
+    "daily_aggregate_load",
 ]
 
 
