@@ -12,6 +12,7 @@ LOADS = [
     "csv_folder_to_report",
     "hourly_fact_load",
     "daily_aggregate_load",
+    "load_batch",
 ]
 
 
