@@ -13,6 +13,7 @@ LOADS = [
     "hourly_fact_load",
     "daily_aggregate_load",
     "load_batch",
+    "load_and_report",
 ]
 
 
