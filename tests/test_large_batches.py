@@ -14,6 +14,7 @@ LOADS = [
     "daily_aggregate_load",
     "load_batch",
     "load_and_report",
+    "load_csv_batches",
 ]
 
 
