@@ -16,6 +16,7 @@ LOADS = [
     "load_and_report",
     "load_csv_batches",
     "load_batch_into_store",
+    "resume_interrupted_load",
 ]
 
 
