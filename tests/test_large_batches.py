@@ -17,6 +17,7 @@ LOADS = [
     "load_csv_batches",
     "load_batch_into_store",
     "resume_interrupted_load",
+    "reload_resent_batches",
 ]
 
 
