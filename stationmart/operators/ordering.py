@@ -12,7 +12,6 @@ constants in the plan, so a task that is run again puts every row in the same bl
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -21,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from stationmart.operators.tasks import task_count
+
 BLOCK = "_block"
-ROWS_PER_BLOCK = 4_000_000
 # These bound the sample, the cuts, and the per-block summary that is broadcast.
 MAX_BLOCKS = 65_536
 MAX_SAMPLES = 1_000_000
@@ -66,13 +66,12 @@ class OrderedBlocks:
         n_rows: int | None = None,
         sample: Sample | None = None,
     ) -> OrderedBlocks:
-        """Cut into at most `n_blocks`, by default enough for all cores.
+        """Cut into at most `n_blocks`, by default the `task_count` of the rows.
 
         A rough `n_rows` saves one pass over the rows, and a `sample` of them saves another.
         """
         n_rows = rows.count() if n_rows is None else n_rows
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_blocks = min(n_blocks or max(cores, math.ceil(n_rows / ROWS_PER_BLOCK)), MAX_BLOCKS)
+        n_blocks = min(n_blocks or task_count(rows.sparkSession, n_rows), MAX_BLOCKS)
         drawn, share = sample or Sample(rows, 1.0)
         return cls(rows, order, _choose_cuts(drawn, order, n_blocks, n_rows * share))._numbered()
 

@@ -58,3 +58,8 @@ def test_positions_put_nulls_last_and_match_the_physical_order(spark):
     result = sort_with_position(frame(spark, rows, FIELDS), ORDER, "position").collect()
     assert [row.id for row in result] == [row["id"] for row in in_order(rows, nulls_last=True)]
     assert [row.position for row in result] == list(range(1, 3001))
+
+
+def test_more_rows_make_more_blocks_rather_than_larger_ones(spark):
+    blocks = OrderedBlocks.cut(spark.range(1_000_000 * spark.sparkContext.defaultParallelism), ["id"])
+    assert max(row["count"] for row in blocks.rows.groupBy(BLOCK).count().collect()) < 750_000
