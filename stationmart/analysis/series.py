@@ -1,6 +1,6 @@
 """Series with one value per site and hour, or per site and day.
 
-Reducing to these grains folds repeats together before the shuffle. However many rows a site sent, its series
+Reducing to these grains folds repeats before a site's rows meet. However many rows a site sent, its series
 is then no longer than the calendar, so the windows that other modules partition by site stay small.
 """
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationmart.functions.times import epoch_hour
+from stationmart.operators.grouping import fold_repeats
 from stationmart.schemas import DAY, HOUR, SITE, SITE_HOUR, TEMPERATURE
 from stationmart.warehouse.validation import valid_reports
 
@@ -21,9 +22,15 @@ def last_known(value: Column) -> Column:
 
 
 def reported_hours(observations: DataFrame) -> DataFrame:
-    """One row per site-hour with a valid report. `temperature` is its last reading, null if it has none."""
-    hours = valid_reports(observations).groupBy(*SITE_HOUR)
-    return hours.agg(last_known(F.col(TEMPERATURE)).alias("temperature"))
+    """One row per site-hour with a valid report. `temperature` is its last reading, null if it has none.
+
+    The rows are partitioned by site into tasks of bounded size, which a window by site takes over as they are.
+    """
+    reading = F.col("temperature")
+    readings = valid_reports(observations).select(*SITE_HOUR, "row_id", F.col(TEMPERATURE).alias("temperature"))
+    last_id = F.max(F.when(reading.isNotNull(), F.col("row_id")))
+    last = [last_known(reading).alias("temperature"), last_id.alias("row_id")]
+    return fold_repeats(readings, SITE_HOUR, last, observations.count(), together=[SITE]).drop("row_id")
 
 
 def hourly_series(observations: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Choosing values and rows per group. Each aggregates before it shuffles, so a hot group stays cheap."""
+"""Choosing values and rows per group. Each aggregates a group in parts first, so a hot group stays cheap."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationmart.operators.lookup import join_summary
+from stationmart.operators.tasks import task_count
+
+
+def fold_repeats(
+    rows: DataFrame, group: Sequence[str], folds: Sequence[Column], n_rows: int, together: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregate about `n_rows` rows of which most are alone in their group, in tasks of bounded size.
+
+    A plain aggregate would hold all that a task reads from its files, and hardly shrink it. Here the rows are dealt
+    out first, a flooded group in as many parts as tasks have read it. The parts are then folded again, so `folds`
+    must accept their own results. Groups that agree in their columns `together` end up in the same partition.
+    """
+    n_tasks, part = task_count(rows.sparkSession, n_rows), [*group, "_part"]
+    parts = rows.withColumn("_part", F.spark_partition_id()).repartition(n_tasks, *part).groupBy(*part).agg(*folds)
+    return parts.repartition(n_tasks, *(together or group)).groupBy(*group).agg(*folds)
 
 
 def group_mode(rows: DataFrame, group: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
