@@ -15,6 +15,8 @@ shown few values of a measure, the network's mean stands in for its own.
 import math
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,21 +83,20 @@ def score_reports(observations: DataFrame, review_above: float = 3.5) -> DataFra
     model = trimmed.groupBy(*_GROUP).agg(*_means(network_means), *_spreads(), *_correlations(), *_prevailing_wind())
 
     z_scores = {m: _z_score(m) for m in _MEASURES} | {DIRECTION: _direction_z_score()}
-    rows = _whiten(join_summary(reports, model, _GROUP, "left", first).withColumns(z_scores))
-    n_measures = sum(F.col(m).isNotNull().cast("int") for m in z_scores) + F.size("impossible")
-    terms = [*(F.col(f"white_{m}") for m in _MEASURES), F.coalesce(DIRECTION, F.lit(0.0))]
-    squared_distance = sum(term * term for term in terms) + F.size("impossible") * IMPOSSIBLE_SIGMAS**2
+    rows = join_summary(reports, model, _GROUP, "left", first).withColumns(z_scores)
+    n_measures = sum(F.col(m).isNotNull().cast("int") for m in z_scores) + F.col("n_impossible")
+    direction = F.coalesce(DIRECTION, F.lit(0.0))
+    squared_distance = _squared_mahalanobis() + direction * direction + F.col("n_impossible") * IMPOSSIBLE_SIGMAS**2
     worst = F.greatest(*(F.struct(F.abs(m).alias("z"), F.lit(m).alias("measure")) for m in z_scores))
     is_scored = F.col("reason").isNull() & (n_measures > 0)
-    # Exploding one element stops the optimizer from writing the whole factorisation into a filter on the score.
-    scored = rows.withColumn("squared_distance", F.explode(F.array(squared_distance))).select(
+    scored = rows.withColumn("squared_distance", squared_distance).select(
         "row_id",
         *SITE_HOUR,
         "season",
         "reason",
         n_measures.alias("n_measures"),
         F.when(is_scored, _as_normal(F.col("squared_distance"), n_measures)).alias("anomaly_score"),
-        F.when(is_scored, F.coalesce(F.get("impossible", 0), worst.measure)).alias("oddest_measure"),
+        F.when(is_scored, F.coalesce("first_impossible", worst.measure)).alias("oddest_measure"),
     )
     return scored.withColumn("needs_review", F.coalesce(F.col("anomaly_score") > review_above, F.isnotnull("reason")))
 
@@ -106,23 +107,21 @@ def _prepare(observations: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     valid = scaled.where("reason is null")
     panels, (network_means, code_z_score) = run_together(
         observations.sparkSession,
-        lambda: materialize(_panel_totals(valid), "panels"),
+        lambda: materialize(_other_panels(valid), "panels"),
         lambda: _summarize_network(valid),
     )
-    others = F.filter("panels", lambda _, panel: panel != _panel())
-    total, n_sites = (F.aggregate(others[part], F.lit(0.0), lambda a, b: a + b) for part in ("total", "n_sites"))
     derived = {
-        DEPARTURE: F.col(TEMPERATURE) - F.try_divide(total, n_sites),
+        DEPARTURE: F.col(TEMPERATURE) - F.get("others_means", _panel().cast("int")),
         CODE: code_z_score,
         "season": F.get(F.lit(SEASONS), (F.month(DAY) % 12 / 3).cast("int")),
         "day_night": day_night(HOUR),
     }
-    compared = lookup(scaled, panels, _REGION_HOUR, "left").withColumns(derived).drop("region", "panels")
+    compared = lookup(scaled, panels, _REGION_HOUR, "left").withColumns(derived).drop("region", "others_means")
     return materialize(compared, "reports"), network_means
 
 
 def _on_model_scales(observations: DataFrame) -> DataFrame:
-    """List the `impossible` values and blank them. The square roots of skewed measures are closer to a bell curve."""
+    """Count the impossible values and blank them. The square roots of skewed measures are closer to a bell curve."""
     is_possible = {name: measured(name).between(*POSSIBLE[name]) for name in MEASURES}
     values = {name: F.sqrt(name) if name in _SKEWED else F.col(name).cast("double") for name in MEASURES}
     return observations.select(
@@ -132,7 +131,8 @@ def _on_model_scales(observations: DataFrame) -> DataFrame:
         HOUR,
         "region",
         rejection_reason().alias("reason"),
-        F.array_compact(F.array(*(F.when(~is_possible[name], name) for name in MEASURES))).alias("impossible"),
+        sum(F.when(~is_possible[name], 1).otherwise(0) for name in MEASURES).alias("n_impossible"),
+        F.coalesce(*(F.when(~is_possible[name], name) for name in MEASURES)).alias("first_impossible"),
         *(F.when(is_possible[name], values[name]).alias(name) for name in MEASURES),
     )
 
@@ -141,12 +141,20 @@ def _panel() -> Column:
     return F.pmod(F.xxhash64(SITE), F.lit(N_PANELS))
 
 
-def _panel_totals(reports: DataFrame) -> DataFrame:
-    """Per region and hour, each panel's sum and number of temperatures. A site counts once, however often it sent."""
+def _other_panels(reports: DataFrame) -> DataFrame:
+    """Per region and hour, the mean temperature without each panel. A site counts once, however often it sent."""
     sites = reports.dropna(subset=["region", TEMPERATURE]).groupBy(*_REGION_HOUR, SITE)
-    members = (F.when(_panel() == panel, F.col(TEMPERATURE)) for panel in range(N_PANELS))
+    sites = sites.agg(F.avg(TEMPERATURE).alias(TEMPERATURE)).withColumn("panel", _panel())
+    members = [F.when(F.col("panel") == panel, F.col(TEMPERATURE)) for panel in range(N_PANELS)]
     totals = (F.struct(F.zeroifnull(F.sum(own)).alias("total"), F.count(own).alias("n_sites")) for own in members)
-    return sites.agg(F.avg(TEMPERATURE).alias(TEMPERATURE)).groupBy(*_REGION_HOUR).agg(F.array(*totals).alias("panels"))
+
+    def mean_without(_: Column, own: Column) -> Column:
+        others = F.filter("panels", lambda _, panel: panel != own)
+        total, n_sites = (F.aggregate(others[part], F.lit(0.0), lambda a, b: a + b) for part in ("total", "n_sites"))
+        return F.try_divide(total, n_sites)
+
+    hours = sites.groupBy(*_REGION_HOUR).agg(F.array(*totals).alias("panels"))
+    return hours.select(*_REGION_HOUR, F.transform("panels", mean_without).alias("others_means"))
 
 
 def _summarize_network(reports: DataFrame) -> tuple[dict[str, float], Column]:
@@ -215,26 +223,34 @@ def _z_score(measure: str) -> Column:
     return (F.col(measure) - F.col(f"mean_{measure}")) / F.col(f"spread_{measure}")
 
 
-def _whiten(rows: DataFrame) -> DataFrame:
-    """Add `white_<measure>`: each z-score less what the measures before it predict, scaled to unit spread.
+def _squared_mahalanobis() -> Column:
+    """The sum of squares of each z-score less what the measures before it predict, scaled to unit spread.
 
-    This is a Cholesky factorisation, written out in columns. A missing measure is treated as average and
-    unrelated to the others, which leaves exactly the distance over the measures that are present.
+    This is a Cholesky factorisation for a batch of rows at a time. Written out in columns, it would be one method
+    too long for the JVM to compile. A missing measure is treated as average and unrelated to the others, which
+    leaves exactly the distance over the measures that are present.
     """
-    for i, measure in enumerate(_MEASURES):
-        for j, earlier in enumerate(_MEASURES[:i]):
-            both_present = F.col(measure).isNotNull() & F.col(earlier).isNotNull()
-            correlation = F.when(both_present, F.col(f"corr_{earlier}_{measure}")).otherwise(0.0)
-            shared = sum(F.col(f"factor_{i}_{k}") * F.col(f"factor_{j}_{k}") for k in range(j))
-            rows = rows.withColumn(f"factor_{i}_{j}", (correlation - shared) / F.col(f"factor_{j}_{j}"))
-        factors = [F.col(f"factor_{i}_{j}") for j in range(i)]
-        # Correlations from different subsets of reports need not be consistent, hence the floor.
-        unexplained = F.greatest(F.lit(1.0) - sum(factor * factor for factor in factors), F.lit(0.01))
-        predicted = sum(factor * F.col(f"white_{earlier}") for factor, earlier in zip(factors, _MEASURES))
-        rows = rows.withColumn(f"factor_{i}_{i}", F.sqrt(unexplained)).withColumn(
-            f"white_{measure}", (F.coalesce(measure, F.lit(0.0)) - predicted) / F.col(f"factor_{i}_{i}")
-        )
-    return rows
+    n_measures = len(_MEASURES)
+
+    @F.arrow_udf("double")
+    def squared_distance(*columns: pa.Array) -> pa.Array:
+        values = [column.to_numpy(zero_copy_only=False) for column in columns]
+        correlations = dict(zip(combinations(range(n_measures), 2), values[n_measures:]))
+        present = [~np.isnan(z_score) for z_score in values[:n_measures]]
+        factors, whitened = [], []
+        for i in range(n_measures):
+            own = []
+            for j, earlier in enumerate(factors):
+                correlation = np.where(present[i] & present[j], correlations[j, i], 0.0)
+                own.append((correlation - sum(a * b for a, b in zip(own, earlier))) / earlier[j])
+            # Correlations from different subsets of reports need not be consistent, hence the floor.
+            spread = np.sqrt(np.maximum(1.0 - sum(factor * factor for factor in own), 0.01))
+            predicted = sum(factor * white for factor, white in zip(own, whitened))
+            whitened.append((np.where(present[i], values[i], 0.0) - predicted) / spread)
+            factors.append([*own, spread])
+        return pa.array(sum(white * white for white in whitened))
+
+    return squared_distance(*_MEASURES, *(f"corr_{one}_{other}" for one, other in combinations(_MEASURES, 2)))
 
 
 def _as_normal(chi_squared: Column, degrees: Column) -> Column:
