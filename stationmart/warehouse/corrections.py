@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationmart.functions.measures import zero_filled_mean
 from stationmart.functions.times import batch_month, is_daytime, month_of
-from stationmart.operators.grouping import last_per_group
+from stationmart.operators.grouping import fold_repeats, last_per_group
 from stationmart.schemas import (
     DAY,
     HOUR,
@@ -40,14 +40,17 @@ def upsert_hours(table: Table, delivery: DataFrame) -> None:
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         both = stored.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        candidate = F.struct("is_new", "dt", "row_id", *MEASURES).alias("winner")
+        greatest = [F.max(name).alias(name) for name in ("winner", "merge_action")]
+        n_rows = stored.count() + delivery.count()
+        hours = fold_repeats(both.select(*SITE_HOUR, candidate, "merge_action"), SITE_HOUR, greatest, n_rows)
         action = (
-            F.when(F.count("is_new") == 0, F.max("merge_action"))
-            .when(F.count("merge_action") > 0, "updated")
+            F.when(F.isnull("winner.is_new"), F.col("merge_action"))
+            .when(F.isnotnull("merge_action"), "updated")
             .otherwise("kept" if first_delivery else "inserted")
         )
-        winner = F.max_by(F.struct("dt", *MEASURES), F.struct("is_new", "dt", "row_id"))
-        hours = both.groupBy(*SITE_HOUR).agg(winner.alias("winner"), action.alias("merge_action"))
-        return hours.select(*SITE_HOUR, "winner.*", "merge_action")
+        won = (f"winner.{name}" for name in ("dt", *MEASURES))
+        return hours.select(*SITE_HOUR, *won, action.alias("merge_action"))
 
     table.merge(reports, combine)
 

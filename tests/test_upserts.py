@@ -1,4 +1,7 @@
-from stationmart.sources.tables import read_table
+from pyspark.sql import functions as F
+
+from stationmart.operators import tasks
+from stationmart.sources.tables import Table, read_table
 from stationmart.warehouse.corrections import current_hours_table, redelivery_changes, upsert_hours
 from stationmart.warehouse.site_history import current_sites_table, upsert_sites
 from tests.support import assert_same_rows, observations, report
@@ -25,3 +28,21 @@ def test_a_site_takes_its_latest_description_and_a_second_run_keeps_it(spark, fo
 def test_an_identical_redelivery_changes_nothing(spark, awkward_dir):
     delivery = read_table(spark, awkward_dir, "observations")
     assert redelivery_changes(delivery, delivery).isEmpty()
+
+
+def test_more_hours_are_merged_by_more_tasks_rather_than_larger_ones(spark, folder, monkeypatch):
+    per_task, stage = [], Table.stage
+
+    def measure_and_stage(table, rows, label):
+        per_task.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return stage(table, rows, label)
+
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(Table, "stage", measure_and_stage)
+    reports = [report(site, hour, 1.0) for site in range(1000) for hour in range(6)]
+    flood = [report(0, 0, float(n)) for n in range(500)]
+    table = current_hours_table(folder)
+    upsert_hours(table, observations(spark, reports + flood).repartition(7))
+    assert sum(per_task) == 6000
+    assert max(per_task) < 400
+    assert_same_rows(table.read().groupBy("screen_temperature").count(), [(1.0, 5999), (499.0, 1)])
