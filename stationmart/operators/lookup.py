@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationmart.operators.tasks import tasks_needed
 from stationmart.sources.scratch import materialize, release
 
 # Parquet packs rows so tightly that, unless its files are tiny, a table's rows are counted too before a broadcast.
@@ -48,16 +49,24 @@ def salted_join(
 
     Only the hot keys' rows of `table` are copied. Adaptive execution splits large partitions too, but it
     goes by compressed bytes and so overlooks a flood of near-identical rows. The sort-merge join is asked for,
-    or Spark might broadcast `rows`, whose size it underrates after an explode.
+    or Spark might broadcast `rows`, whose size it underrates after an explode. Where the session's shuffle
+    partitions are too few for the rows, the join takes more.
     """
     key, key_counts = F.struct(*on), sampled_counts(rows) if key_counts is None else key_counts
     counts = materialize(key_counts.groupBy(key.alias("_key")).agg(F.sum("count").alias("count")), "keys")
     n_rows, largest = counts.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(n_partitions, tasks_needed(n_rows))
     per_task = max(n_rows / n_tasks, MIN_HOT_ROWS)
+
+    def merged(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        if n_tasks > n_partitions:
+            left, right = left.repartition(n_tasks, *keys), right.repartition(n_tasks, *keys)
+        return left.join(right.hint("merge"), keys, how)
+
     if largest <= per_task:
         release(counts)
-        return rows.join(table.hint("merge"), list(on), how)
+        return merged(rows, table, list(on))
 
     # Fewer than `n_tasks` keys can have more than a task's share, which bounds this broadcast.
     hot = counts.where(F.col("count") > per_task).select("_key", F.ceil(2 * F.col("count") / per_task).alias("_salts"))
@@ -68,7 +77,7 @@ def salted_join(
 
     spread = salted(rows, F.pmod(_scatter(rows), n_salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return merged(spread, copied, [*on, "_salt"]).drop("_salt")
 
 
 def _scatter(rows: DataFrame) -> Column:

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationmart.operators.ordering import BLOCK, OrderedBlocks
+from stationmart.session import tuned
 from stationmart.sources.csv_folder import laid_out_lines, lay_out_files
 from stationmart.sources.scratch import scratch_folder, scratch_scope
 from stationmart.streaming.job import StreamJob, report_feed
 
 # A delivery has about one file per core, unless its files would be smaller than this.
 MIN_ROWS_PER_FILE = 40_000
+# With a file open for each delivery, a task passes its rows straight on instead of first sorting all that it reads.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def replay_reports(
@@ -31,7 +34,8 @@ def replay_reports(
         waiting, inbox = folder / "waiting", (folder / "inbox").create()
         blocks = OrderedBlocks.cut(observations, order, n_blocks=n_deliveries, n_rows=n_rows)
         writer = blocks.rows.withColumnRenamed(BLOCK, "delivery").write.option("maxRecordsPerFile", rows_per_file)
-        writer.partitionBy("delivery").parquet(waiting.path)
+        with tuned(spark, _OPEN_FILES):
+            writer.partitionBy("delivery").parquet(waiting.path)
         for delivery in sorted(waiting.partition_values("delivery"), key=int):
             (waiting / f"delivery={delivery}").move_to(inbox / delivery)
             job.catch_up(report_feed(spark, inbox.path))

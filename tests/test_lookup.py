@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stationmart.operators import tasks
 from stationmart.operators.lookup import lookup
 from stationmart.sources.scratch import materialize
 from tests.support import assert_same_rows, session_with
@@ -56,3 +57,13 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark):
 
     assert "SortMergeJoin" not in plan("1m")
     assert "SortMergeJoin" in plan("1k")
+
+
+@pytest.mark.parametrize("kept", ["true", "key != 7"])
+def test_a_join_takes_more_tasks_than_too_few_shuffle_partitions(spark, monkeypatch, kept):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 3000)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"})
+    joined = lookup(skewed(session).where(kept), table(session), ["key"], "left")
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == skewed(spark).where(kept).join(table(spark), ["key"], "left").count()
+    assert max(per_task) < 0.2 * sum(per_task)
