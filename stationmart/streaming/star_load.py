@@ -11,6 +11,7 @@ from stationmart.functions.times import date_part, month_of
 from stationmart.operators.lookup import join_summary
 from stationmart.operators.ordering import OrderedBlocks
 from stationmart.schemas import DATE, DAY, HOUR, LONG, OBSERVATIONS, SITE, TEMPERATURE, schema
+from stationmart.session import tuned
 from stationmart.sources.scratch import materialize
 from stationmart.sources.tables import SHARD, Table
 from stationmart.streaming.job import StreamJob
@@ -19,7 +20,7 @@ from stationmart.warehouse.dimensions import GEO, SITE_ATTRIBUTES, SITES, geo_ro
 from stationmart.warehouse.loading import checked_batch_ids
 from stationmart.warehouse.star import DESCRIPTION, assemble_star
 from stationmart.warehouse.store import StarStore
-from stationmart.warehouse.validation import invalid_reports, is_valid, valid_reports
+from stationmart.warehouse.validation import invalid_reports, is_valid, with_types
 
 # Some dates, written yyyy-MM-dd, for each of some batches.
 Dates = dict[str, list[str]]
@@ -27,6 +28,8 @@ Dates = dict[str, list[str]]
 _ADJACENCY = Adjacency()
 # What a report needs in order to be somebody's neighbor, beside its batch, site and date.
 _END = [HOUR, "row_id", TEMPERATURE]
+# Stray dates leave many tiny files. Spark counts each as 4 MB, and so would pack the full ones into a few tasks.
+_EVEN_SCANS = {"spark.sql.files.openCostInBytes": "128k", "spark.sql.files.maxPartitionBytes": "8m"}
 
 
 class StarLoad(StreamJob):
@@ -50,6 +53,14 @@ class StarLoad(StreamJob):
         return feed.withColumn("day", F.when(is_valid(), date_part(DAY)))
 
     def apply(self, changes: DataFrame, delivery: int) -> None:
+        with tuned(self.root.spark, _EVEN_SCANS):
+            self._load(changes, delivery)
+
+    def result(self) -> DataFrame:
+        """The daily aggregate. The other tables are in `store`."""
+        return self.store.daily()
+
+    def _load(self, changes: DataFrame, delivery: int) -> None:
         spark, store, journal = self.root.spark, self.store, self.store.journal()
         if journal.has_finished(f"delivery-{delivery}"):
             return
@@ -76,16 +87,13 @@ class StarLoad(StreamJob):
             )
         journal.finish(f"delivery-{delivery}")
 
-    def result(self) -> DataFrame:
-        """The daily aggregate. The other tables are in `store`."""
-        return self.store.daily()
-
     def _land(self, changes: DataFrame, delivery: int) -> list[str]:
         """Store a delivery and its outline, and return its batch ids."""
         batch_ids = checked_batch_ids(self.landing.replace_inner_partitions(changes))
-        reports = valid_reports(self.landing.read_partitions(batch_ids).where(F.col("delivery") == delivery))
+        reports = _landed_reports(self.landing.read_partitions(batch_ids).where(F.col("delivery") == delivery))
         ends = F.array_distinct(F.array(F.min(F.struct(*_END)), F.max(F.struct(*_END)))).alias("ends")
-        site_days = reports.groupBy("dt", "delivery", DAY, *DESCRIPTION).agg(F.count("*").alias("count"), ends)
+        # This aggregate sorts, which is quickest if the first key tells most rows apart.
+        site_days = reports.groupBy(*DESCRIPTION, DAY, "dt", "delivery").agg(F.count("*").alias("count"), ends)
         self.outline.replace_inner_partitions(site_days)
         return batch_ids
 
@@ -105,6 +113,11 @@ class StarLoad(StreamJob):
             self.store.daily_table.partition(dt).merge(months.select(month_of(DAY).alias("obs_month")), combine)
 
 
+def _landed_reports(landed: DataFrame) -> DataFrame:
+    """The valid reports, typed. They were checked on landing, and their folder has their date."""
+    return with_types(landed.where("day is not null")).withColumn(DAY, F.col("day")).drop("day")
+
+
 def _changed_dates(outline: DataFrame, countries: DataFrame, delivery: int) -> Dates:
     """The calendar bounds what is collected."""
     is_new = F.col("delivery") == delivery
@@ -125,7 +138,7 @@ def _changed_dates(outline: DataFrame, countries: DataFrame, delivery: int) -> D
 
 def _refilled(landed: DataFrame, outline: DataFrame, dates: Dates) -> DataFrame:
     """All reports of these dates with their gaps filled. Of other dates, only a site-day's ends can be neighbors."""
-    reports = valid_reports(landed.where(_is_on(dates, "day"))).drop(*SITE_ATTRIBUTES, "delivery", "day")
+    reports = _landed_reports(landed.where(_is_on(dates, "day"))).drop(*SITE_ATTRIBUTES, "delivery")
     context = _end_reports(outline.where(~_is_on(dates, DAY))).drop("delivery")
     gaps = filled_gaps(reports.unionByName(context, allowMissingColumns=True), _ADJACENCY).where(_is_on(dates, DAY))
     return with_gaps_filled(reports, materialize(gaps, "gaps")).withColumn("precedence", _ADJACENCY.precedence())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stationmart.plans.sql import sql_of
 from stationmart.sources.csv_folder import delivered_lines
 from stationmart.sources.tables import read_table
+from stationmart.streaming import star_load
 from stationmart.streaming.ingest import CsvIngest, DistinctReports
 from stationmart.streaming.job import report_feed
 from stationmart.streaming.replay import replay_csv_files, replay_reports
@@ -19,7 +20,7 @@ from stationmart.streaming.star_load import StarLoad
 from stationmart.streaming.summaries import CurrentConditions, DaytimeMeans, MonthlyLeaders
 from stationmart.warehouse.loading import load_batches
 from stationmart.warehouse.store import StarStore
-from tests.support import assert_same_rows, contents, duckdb_over, observations, report
+from tests.support import assert_same_rows, contents, duckdb_over, observations, report, session_with
 
 
 @pytest.fixture
@@ -183,3 +184,22 @@ def test_a_running_job_picks_up_files_as_they_appear(spark, folder, tmp_path):
         query.stop()
     expected = [("20240201", "weather.20240201.csv", "loaded", 1), ("20240301", "weather.20240301.csv", "malformed", 1)]
     assert_same_rows(job.result(), expected)
+
+
+def test_landed_dates_are_read_evenly_beside_stray_ones_and_not_checked_again(spark, tmp_path, monkeypatch):
+    session, per_task, plans = session_with(spark, {"spark.sql.files.minPartitionNum": "8"}), [], []
+    fill = star_load.filled_gaps
+
+    def measure_and_fill(reports, adjacency):
+        per_task.extend(row["count"] for row in reports.groupBy(F.spark_partition_id()).count().collect())
+        plans.append(reports._jdf.queryExecution().optimizedPlan().toString())
+        return fill(reports, adjacency)
+
+    monkeypatch.setattr(star_load, "filled_gaps", measure_and_fill)
+    days = observations(session, [report(1, 8, 1.0, f"2024-02-0{day}") for day in range(1, 9)])
+    copies = days.withColumn("n", F.explode(F.sequence(F.lit(10), F.lit(60_000))))
+    full = copies.withColumns({"row_id": F.expr("8 * n + row_id"), "screen_temperature": F.rand(0)}).drop("n")
+    stray = observations(session, [report(1, 8, 1.0, f"{1980 + n}-02-01", dt="20240201") for n in range(40)])
+    replay_reports(StarLoad(session, tmp_path), full.union(stray), n_deliveries=1)
+    assert max(per_task) < 0.4 * sum(per_task)
+    assert "RLIKE" not in plans[0]
